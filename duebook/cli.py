@@ -1,0 +1,208 @@
+"""The command line: one command per job. It exits with 1, having published nothing, on a failure."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from duebook.jobs import maintenance
+from duebook.jobs.close import close_day
+from duebook.jobs.intake import ingest_submissions
+from duebook.jobs.loading import load_ledger, reset_ledger
+from duebook.jobs.netting import net_requests, net_single_pairs
+from duebook.jobs.reminders import prepare_reminders
+from duebook.ledger import Ledger
+from duebook.operators.aging import aging, aging_report, register_views
+from duebook.operators.quality import ledger_violations
+from duebook.operators.reminders import NOTICE_TEMPLATE
+from duebook.plans.scratch import materialize, scratch_scope
+from duebook.schema import AR, NETTING_REQUESTS, PARTNERS, SIDES, SUBMISSIONS, UPDATES, load_feed
+from duebook.session import build_session
+from duebook.sources.csv import export_ledger, scan_ledger
+from duebook.sources.files import FEED_FORMATS, read_feed, read_ledger, read_load_lines
+from duebook.sources.outbox import Outbox
+from duebook.sources.store import Run, TableStore, attach_ledger, write_ledger
+from duebook.streaming import alerts, feeds, live_tables
+from duebook.streaming.runner import StreamRunner
+
+_log = logging.getLogger("duebook")
+
+_FEED_JOBS = {
+    "ingest": (SUBMISSIONS, ingest_submissions, "take in submitted invoice forms"),
+    "net": (NETTING_REQUESTS, net_requests, "carry out netting requests"),
+    "update": (UPDATES, maintenance.apply_updates, "apply keyed changes"),
+    "upsert-partners": (load_feed(PARTNERS), maintenance.upsert_partners, "merge in partners"),
+}
+_LEDGER_JOBS = {
+    "net-all": (net_single_pairs, "net every company with one account on each side"),
+    "repair-statuses": (maintenance.repair_statuses, "set invoice statuses from the payments"),
+    "merge-partners": (maintenance.merge_duplicate_partners, "fold duplicate accounts into one"),
+}
+_STREAMS = {
+    "intake": feeds.start_intake,
+    "netting": feeds.start_netting,
+    "updates": feeds.start_updates,
+    "balances": live_tables.start_balances,
+    "cash": live_tables.start_daily_cash,
+    "alerts": lambda runner: alerts.start_credit_alerts(runner, runner.store.current().ledger()),
+}
+
+Arguments = argparse.Namespace
+
+
+def _ledger(spark: SparkSession, args: Arguments) -> Ledger:
+    published = TableStore(spark, args.ledger).current()
+    return published.ledger() if published.number else read_ledger(spark, args.ledger)
+
+
+def _publish(spark: SparkSession, args: Arguments, job: Callable[..., None], *inputs: object) -> None:
+    run = Run(args.command, args.run_id) if args.run_id else None
+    version = TableStore(spark, args.store).apply(job, *inputs, run=run)
+    print(f"{args.store} is at version {version.number}")
+
+
+def _deliver(rows: DataFrame, args: Arguments) -> None:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show(args.show, truncate=False)
+
+
+def _init(spark: SparkSession, args: Arguments) -> None:
+    if args.tables:
+        _publish(spark, args, attach_ledger, args.tables)
+    elif args.csv:
+        _publish(spark, args, write_ledger, scan_ledger(spark, args.csv))
+    else:
+        _publish(spark, args, reset_ledger)
+
+
+def _load(spark: SparkSession, args: Arguments) -> None:
+    _publish(spark, args, load_ledger, read_load_lines(spark, args.folder), args.now)
+
+
+def _apply_feed(spark: SparkSession, args: Arguments) -> None:
+    feed, job, _ = _FEED_JOBS[args.command]
+    _publish(spark, args, job, read_feed(spark, args.path, feed, args.format), args.now)
+
+
+def _apply_job(spark: SparkSession, args: Arguments) -> None:
+    job, _ = _LEDGER_JOBS[args.command]
+    _publish(spark, args, job, args.now)
+
+
+def _stream(spark: SparkSession, args: Arguments) -> None:
+    runner = StreamRunner(TableStore(spark, args.store), args.inbox, args.checkpoint, args.interval)
+    _STREAMS[args.name](runner).awaitTermination()
+
+
+def _close(spark: SparkSession, args: Arguments) -> None:
+    close_day(spark, args.input, args.output, args.now).show(truncate=False)
+
+
+def _aging(spark: SparkSession, args: Arguments) -> None:
+    _deliver(aging(_ledger(spark, args), args.side, args.day), args)
+
+
+def _report(spark: SparkSession, args: Arguments) -> None:
+    _deliver(aging_report(_ledger(spark, args), args.side, args.day, args.id, args.code), args)
+
+
+def _sql(spark: SparkSession, args: Arguments) -> None:
+    register_views(_ledger(spark, args), args.day)
+    _deliver(spark.sql(args.statement), args)
+
+
+def _verify(spark: SparkSession, args: Arguments) -> None:
+    violations = materialize(ledger_violations(_ledger(spark, args)))
+    _deliver(violations, args)
+    if not violations.isEmpty():
+        raise ValueError(f"the ledger has {violations.count()} violations")
+
+
+def _remind(spark: SparkSession, args: Arguments) -> None:
+    template = args.template.read_text("utf-8") if args.template else NOTICE_TEMPLATE
+    prepare_reminders(Outbox(spark, args.outbox), _ledger(spark, args), args.day, template)
+
+
+def _export(spark: SparkSession, args: Arguments) -> None:
+    export_ledger(_ledger(spark, args), args.folder)
+
+
+def _parser() -> argparse.ArgumentParser:
+    timed, writes, reads, dated, sided, lists = (
+        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    )
+    timed.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(), help="run time")
+    writes.add_argument("store", help="folder of published versions")
+    writes.add_argument("--run-id", help="skip the job if its last published run had this id")
+    reads.add_argument("ledger", help="a store, or a folder of Parquet tables")
+    dated.add_argument("--day", type=date.fromisoformat, default=date.today(), help="default today")
+    sided.add_argument("--side", choices=SIDES, default=AR)
+    lists.add_argument("--output", help="write all rows to this new Parquet folder")
+    lists.add_argument("--show", type=int, default=20, help="rows to print without --output")
+
+    parser = argparse.ArgumentParser(prog="duebook", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(
+        name: str, summary: str, run: Callable[..., None], *parents: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=summary, description=summary, parents=parents)
+        added.set_defaults(run=run)
+        return added
+
+    init = command("init", "create or reset the six tables", _init, writes)
+    source = init.add_mutually_exclusive_group()
+    source.add_argument("--tables", help="start from this folder of Parquet tables, uncopied")
+    source.add_argument("--csv", help="start from this CSV export")
+
+    load = command("load", "fill the ledger from supplied lines", _load, writes, timed)
+    load.add_argument("folder", help="holds load_partners, load_invoices and load_payments")
+    for name, (feed, _, summary) in _FEED_JOBS.items():
+        fed = command(name, summary, _apply_feed, writes, timed)
+        fed.add_argument("path", help=f"files of {feed.name}")
+        fed.add_argument("--format", choices=FEED_FORMATS, default="parquet")
+    for name, (_, summary) in _LEDGER_JOBS.items():
+        command(name, summary, _apply_job, writes, timed)
+
+    stream = command("stream", "work off files as they arrive", _stream)
+    stream.add_argument("name", choices=_STREAMS)
+    for name in ("store", "inbox", "checkpoint"):
+        stream.add_argument(name)
+    stream.add_argument("--interval", help='keep running, such as "1 minute"')
+
+    close = command("close", "update, take in, net, age and remind", _close, timed)
+    close.add_argument("input", help="folder with the ledger and the three feeds")
+    close.add_argument("output", help="folder for the closed ledger and the outbox")
+
+    command("aging", "age one side's invoices", _aging, reads, dated, sided, lists)
+    report = command("report", "one side as it stood on a day", _report, reads, dated, sided, lists)
+    report.add_argument("--id", type=int, help="only the partner with this id")
+    report.add_argument("--code", help="only the partner with this code")
+    sql = command("sql", "query v_ar_aging and v_ap_aging", _sql, reads, dated, lists)
+    sql.add_argument("statement")
+    command("verify", "check a ledger against its rules", _verify, reads, lists)
+
+    remind = command("remind", "prepare notices and the digest", _remind, reads, dated)
+    remind.add_argument("outbox")
+    remind.add_argument("--template", type=Path, help="HTML file for the overdue notice")
+    command("export", "write the six tables as CSV", _export, reads).add_argument("folder")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return the exit status."""
+    args = _parser().parse_args(argv)
+    try:
+        with scratch_scope():
+            args.run(spark or build_session(), args)
+    except Exception:
+        _log.exception("%s failed", args.command)
+        return 1
+    return 0

@@ -11,13 +11,13 @@ from duebook.functions.aging import days_past_due
 from duebook.jobs.intake import REJECTED_SUBMISSIONS, ingest_submissions
 from duebook.jobs.maintenance import REFUSED_UPDATES, apply_updates
 from duebook.jobs.netting import REFUSED_REQUESTS, net_requests
-from duebook.operators import reminders
+from duebook.jobs.reminders import prepare_reminders
 from duebook.operators.aging import aging
+from duebook.operators.reminders import DUE_SOON_DAYS
 from duebook.plans.frames import stack
-from duebook.plans.scratch import scratch_scope
 from duebook.schema import AP, AR, NETTING_REQUESTS, SUBMISSIONS, UPDATES
 from duebook.sources.files import read_table
-from duebook.sources.outbox import DUE_SOON_DIGEST, OVERDUE_NOTICES, Outbox
+from duebook.sources.outbox import Outbox
 from duebook.sources.store import (
     Draft,
     Replace,
@@ -56,11 +56,7 @@ def close_day(
     closed = TableStore(spark, f"{output_folder}/ledger").apply(
         _write_results, work.current(), day, run=Run("close", run_id)
     )
-    outbox, ledger = Outbox(spark, f"{output_folder}/outbox"), closed.ledger()
-    with scratch_scope():
-        notices = reminders.render_notices(reminders.overdue_notices(ledger, day))
-        outbox.put(OVERDUE_NOTICES, day, notices)
-        outbox.put(DUE_SOON_DIGEST, day, reminders.digest_pages(reminders.due_soon(ledger, day)))
+    prepare_reminders(Outbox(spark, f"{output_folder}/outbox"), closed.ledger(), day)
     return close_summary(closed, day)
 
 
@@ -77,7 +73,7 @@ def close_summary(closed: Version, day: date) -> DataFrame:
     """Per side and age bucket of a closed day: invoices, their sums, and the reminders due."""
     late = days_past_due(day)
     reminded = F.when(F.col("side") == AR, late > 0).otherwise(
-        late.between(-reminders.DUE_SOON_DAYS, 0)
+        late.between(-DUE_SOON_DAYS, 0)
     )
     aged = stack(
         closed.read(name).withColumn("side", F.lit(side)) for side, name in AGING_REPORTS.items()

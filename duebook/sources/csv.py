@@ -7,12 +7,14 @@ quoted field may span lines.
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from duebook.ledger import Ledger
+from duebook.plans.concurrency import side_by_side
 from duebook.schema import MONEY, TABLES, Feed, Table
 
 _DIALECT = {
@@ -86,8 +88,8 @@ def _typed(field: StructField, source_name: str, required: bool) -> Column:
 
 def export_ledger(ledger: Ledger, folder: str) -> None:
     """Write one CSV folder per table, deleted rows included."""
-    for table in TABLES:
-        write_csv(ledger.table(table), f"{folder}/{table.name}")
+    writes = (partial(write_csv, ledger.table(table), f"{folder}/{table.name}") for table in TABLES)
+    side_by_side(ledger.spark, *writes)
 
 
 def scan_ledger(spark: SparkSession, folder: str) -> Ledger:

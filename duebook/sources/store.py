@@ -12,14 +12,14 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.ledger import Ledger, to_stored
+from duebook.plans.concurrency import side_by_side
 from duebook.plans.frames import empty, schema_of
 from duebook.plans.scratch import scratch_scope
 from duebook.schema import SIDES, TABLES, Entity, Table
@@ -138,12 +138,8 @@ class Draft(Version):
         names = [change.table for change in changes]
         if len(set(names)) < len(names):
             raise ValueError(f"one write can change a table only once: {names}")
-        with ThreadPoolExecutor() as pool:
-            pending = [
-                pool.submit(inheritable_thread_target(self.spark)(self._store), change)
-                for change in changes
-            ]
-        self.tables.update({name: done.result() for name, done in zip(names, pending)})
+        stored = side_by_side(self.spark, *(partial(self._store, change) for change in changes))
+        self.tables.update(zip(names, stored))
 
     def publish(self, run: Run | None = None) -> Version:
         """Make everything written so far visible at once."""
