@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"\A([+-]?)(?=[0-9])0*+([0-9]*+)(?:(\.[0-9]{1,7}+)[0-9]*+)?\z"
+_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 _DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _NUMBER_TYPE = "decimal(31,6)"
 _HUGE = Decimal(10**25 - 1)
@@ -22,10 +22,8 @@ def parse_number(text: Column) -> Column:
     A number of more than 25 digits becomes the largest one of its sign. That is far beyond any
     amount the ledger can store, so it still fails every rule that the true value would fail.
     """
-    # Leading zeros and all decimals after the seventh cannot change the rounded value.
-    significant = F.regexp_replace(text, _NUMBER, r"$1\0$2$3")
     huge = F.when(text.startswith("-"), -_HUGE).otherwise(_HUGE)
-    return F.when(text.rlike(_NUMBER), F.coalesce(significant.try_cast(_NUMBER_TYPE), huge))
+    return F.when(text.rlike(_NUMBER), F.coalesce(text.try_cast(_NUMBER_TYPE), huge))
 
 
 def parse_day(text: Column) -> Column:

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.operators.identifiers import appended_rows
 from duebook.operators.intake import ACCEPTED, judge_submissions, new_invoices
 from duebook.plans.frames import shaped, stack
 from duebook.plans.scratch import materialize
@@ -35,7 +36,8 @@ def ingest_submissions(draft: Draft, submissions: DataFrame, now: datetime) -> N
 
 def ingested_invoices(version: Version) -> DataFrame:
     """The stored invoices that came from forms, each with its ``submission_id``."""
-    return version.ledger().invoices.join(version.read(ACCEPTED_SUBMISSIONS), INVOICE)
+    accepted = version.read(ACCEPTED_SUBMISSIONS)
+    return appended_rows(version.ledger().invoices, accepted, "invoice_id")
 
 
 def submission_outcomes(version: Version) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import stamp
 from duebook.ledger import Ledger
-from duebook.operators import running_balances
 from duebook.operators.identity import plan_merge
 from duebook.operators.partners import plan_upsert
+from duebook.operators.running_balances import BALANCES, merge_balances
 from duebook.operators.statuses import corrected_invoices
 from duebook.operators.updates import judge_updates, revised_rows, winning_values
 from duebook.plans.frames import stack
@@ -92,20 +92,14 @@ def repair_statuses(draft: Draft, now: datetime) -> None:
     )
 
 
-def merge_into_balances(draft: Draft, invoices: DataFrame, payments: DataFrame) -> None:
-    """Add invoices and payments that ``invoice_balances`` has not seen, in any order."""
-    stored = draft.read(INVOICE_BALANCES, running_balances.SCHEMA)
-    changed = running_balances.merge_balances(stored, invoices, payments)
-    draft.write(Upsert(INVOICE_BALANCES, changed, INVOICE))
-
-
 def refresh_balances(draft: Draft, ledger: Ledger) -> None:
-    """Bring ``invoice_balances`` up to date with the rows entered after the last one it has seen."""
-    if INVOICE_BALANCES in draft.tables:
-        (seen_until,) = draft.read(INVOICE_BALANCES).agg(F.max("last_entered_at")).first()
-        if seen_until:
-            ledger = ledger.where(F.col("created_at") > stamp(seen_until))
-    merge_into_balances(draft, ledger.invoices, ledger.payments)
+    """Merge into ``invoice_balances`` the rows entered after the last one that it has seen."""
+    stored = draft.read(INVOICE_BALANCES, BALANCES)
+    (seen_until,) = stored.agg(F.max("last_entered_at")).first()
+    if seen_until:
+        ledger = ledger.where(F.col("created_at") > stamp(seen_until))
+    changed = merge_balances(stored, ledger.invoices, ledger.payments)
+    draft.write(Upsert(INVOICE_BALANCES, changed, INVOICE))
 
 
 def record_limit_history(draft: Draft, ledger: Ledger, changes: DataFrame) -> None:

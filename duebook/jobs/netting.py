@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from duebook.ledger import Ledger
+from duebook.operators.identifiers import appended_rows
 from duebook.operators.netting.allocation import allocate, netted_invoices, netting_payments
 from duebook.operators.netting.companies import plan_single_pairs
 from duebook.operators.netting.requests import NettingPlan, judge_requests, plan_requests
@@ -18,8 +19,6 @@ ALLOCATIONS = "netting_allocations"
 VALID_REQUESTS = "valid_requests"
 REFUSED_REQUESTS = "refused_requests"
 
-_PAYMENT = ["side", "payment_id"]
-
 
 def net_requests(draft: Draft, requests: DataFrame, now: datetime) -> None:
     """Carry out netting requests in order of ``request_id`` and record the refused ones."""
@@ -45,10 +44,10 @@ def _bookings(ledger: Ledger, plan: NettingPlan, now: datetime) -> list[Change]:
     return [
         *inserts(PAYMENTS, payments),
         *updates(INVOICES, netted_invoices(ledger, allocations, now)),
-        Append(ALLOCATIONS, payments.select(*_PAYMENT, *trail)),
+        Append(ALLOCATIONS, payments.select("side", "payment_id", *trail)),
     ]
 
 
 def booked_payments(version: Version) -> DataFrame:
     """The stored payments that netting made, each with its request and its effect on the invoice."""
-    return version.ledger().payments.join(version.read(ALLOCATIONS), _PAYMENT)
+    return appended_rows(version.ledger().payments, version.read(ALLOCATIONS), "payment_id")

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.text import match_key
+from duebook.functions.dates import stamp
 from duebook.plans.frames import stack
-from duebook.schema import ACCOUNT, ENTITIES, INVOICE, SIDES, Entity, Table
+from duebook.schema import ENTITIES, SIDES, Entity, Table
 
 
 def from_stored(rows: DataFrame, table: Table) -> DataFrame:
@@ -82,6 +82,10 @@ class Ledger:
         """The rows that are not soft-deleted. A parent's flag does not pass to its children."""
         return self.where("NOT is_deleted")
 
+    def written_at(self, now: datetime) -> Ledger:
+        """The rows that a run at ``now`` inserted or changed. Older files are skipped unread."""
+        return self.where(F.col("updated_at") == stamp(now))
+
     def as_of(self, day: date) -> Ledger:
         """The invoices and payments dated up to and including ``day``, under today's flags."""
         return replace(
@@ -91,15 +95,3 @@ class Ledger:
     def paid_by(self, day: date) -> Ledger:
         """All invoices, but only the payments dated up to and including ``day``."""
         return replace(self, payments=self.payments.where(F.col("payment_date") <= day))
-
-    def for_partner(self, partner_id: int | None = None, code: str | None = None) -> Ledger:
-        """The books of the partners with this id and this code; give neither to keep all."""
-        if partner_id is None and code is None:
-            return self
-        partners = self.partners
-        if partner_id is not None:
-            partners = partners.where(F.col("partner_id") == partner_id)
-        if code is not None:
-            partners = partners.where(match_key("partner_code") == match_key(F.lit(code)))
-        invoices = self.invoices.join(partners, ACCOUNT, "left_semi")
-        return Ledger(partners, invoices, self.payments.join(invoices, INVOICE, "left_semi"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from duebook.functions.money import or_zero
 from duebook.ledger import Ledger
 from duebook.plans.frames import stack
+from duebook.plans.joins import narrowed
 from duebook.schema import ACCOUNT, INVOICE, MONEY, MONEY_TOTAL
 
 
@@ -34,6 +35,12 @@ def with_partner(rows: DataFrame, ledger: Ledger, *columns: str) -> DataFrame:
     return rows.join(ledger.live.partners.select(*ACCOUNT, *columns), ACCOUNT)
 
 
+def books_of(ledger: Ledger, accounts: DataFrame) -> Ledger:
+    """The ledger with only the invoices of ``accounts``, to work out those invoices' balances."""
+    invoices = ledger.invoices.join(accounts, ACCOUNT, "left_semi")
+    return Ledger(ledger.partners, invoices, narrowed(ledger.payments, invoices.select(*INVOICE)))
+
+
 def paid_by_invoice(ledger: Ledger) -> DataFrame:
     """The number and sum of each invoice's undeleted payments, of any date or method."""
     return ledger.live.payments.groupBy(*INVOICE).agg(

@@ -11,6 +11,14 @@ from duebook.plans.frames import shaped, stack, zero_filled
 from duebook.schema import INVOICES, MONEY, MONEY_TOTAL, PAYMENTS, TABLES, Table
 
 _AMOUNT_OF = {INVOICES: "total_amount", PAYMENTS: "amount_paid"}
+# A value of any type but text as an integer that only equal values share.
+_AS_INTEGER = {
+    "bigint": "{}",
+    "boolean": "{}",
+    MONEY: "{} * 100",
+    "date": "unix_date({})",
+    "timestamp_ntz": "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {})",
+}
 
 
 def table_totals(ledger: Ledger) -> DataFrame:
@@ -33,34 +41,38 @@ def table_totals(ledger: Ledger) -> DataFrame:
 def column_totals(ledger: Ledger) -> DataFrame:
     """Per table and column: rows, nulls, different values, and the sum of lengths or of money.
 
-    All values are counted as text in one pass, rather than with one distinct count per column.
+    The values of all columns are counted in one aggregation, not with one distinct count each.
     """
-    columns = [(table, name, field.type) for table in TABLES for name, field in table.fields.items()]
+    columns = [(table, name, f.type) for table in TABLES for name, f in table.fields.items()]
 
     def cells(table: Table) -> DataFrame:
         own = ", ".join(
-            f"named_struct('column_no', {number}, 'value', CAST({name} AS string))"
-            for number, (owner, name, _) in enumerate(columns)
+            f"""named_struct(
+                'column_no', {number},
+                'text', string({"NULL" if type_name in _AS_INTEGER else name}),
+                'integer', bigint({_AS_INTEGER.get(type_name, "NULL").format(name)}))"""
+            for number, (owner, name, type_name) in enumerate(columns)
             if owner == table
         )
         return ledger.table(table).selectExpr(f"inline(array({own}))")
 
-    number, value, copies = F.col("column_no"), F.col("value"), F.col("count")
+    number, copies = F.col("column_no"), F.col("count")
+    is_null = F.isnull("text") & F.isnull("integer")
     is_text, is_money = (
         number.isin([n for n, (_, _, type_name) in enumerate(columns) if type_name == wanted])
         for wanted in ("string", MONEY)
     )
     totals = (
         stack(map(cells, TABLES))
-        .groupBy("column_no", "value")
+        .groupBy("column_no", "text", "integer")
         .count()
         .groupBy("column_no")
         .agg(
             F.sum(copies).alias("row_count"),
-            sum_if(value.isNull(), copies).alias("null_count"),
-            F.count(value).alias("distinct_count"),
-            or_zero(F.sum(F.length(value) * copies)).alias("char_count"),
-            sum_if(is_money, value.cast(MONEY) * copies).alias("amount_sum"),
+            sum_if(is_null, copies).alias("null_count"),
+            F.count_if(~is_null).alias("distinct_count"),
+            or_zero(F.sum(F.length("text") * copies)).alias("char_count"),
+            sum_if(is_money, F.expr("`integer` * 0.01") * copies).alias("amount_sum"),
         )
     )
     labels = ", ".join(f"array('{table.name}', '{name}')" for table, name, _ in columns)

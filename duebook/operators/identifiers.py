@@ -42,6 +42,17 @@ def with_new_ids(
     return _continue_ids(rows, stored_ids, ["side"], order, id_column)
 
 
+def appended_rows(stored: DataFrame, trail: DataFrame, id_column: str) -> DataFrame:
+    """Join a ``trail`` of ids from :func:`with_new_ids` to the ``stored`` rows that got them.
+
+    New ids are higher than all older ones, so the scan skips the files of the older rows.
+    """
+    is_new = F.lit(False)
+    for side, lowest in trail.groupBy("side").agg(F.min(id_column)).collect():
+        is_new |= (F.col("side") == side) & (F.col(id_column) >= lowest)
+    return stored.where(is_new).join(trail, [id_column, "side"])
+
+
 def renumber_books(lines: Ledger, ledger: Ledger) -> DataFrame:
     """Give each load line of a known side a ``new_id``, and children their ``new_parent_id``.
 
@@ -69,6 +80,6 @@ def renumber_books(lines: Ledger, ledger: Ledger) -> DataFrame:
         (F.col("level") + 1).alias("level"), "side", F.col("old_id").alias("old_parent_id")
     ).agg(F.min("new_id").alias("new_parent_id"))
     return shaped(
-        lookup(numbered, parents, ["level", "side", "old_parent_id"]),
+        lookup(numbered, parents, ["old_parent_id", "level", "side"]),
         "source_table string, line_id bigint, side string, new_id bigint, new_parent_id bigint",
     )

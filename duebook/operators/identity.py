@@ -24,17 +24,27 @@ from duebook.schema import ACCOUNT, AP, AR, MONEY_TOTAL, ROLES
 MIN_NAME_LENGTH = 8
 
 _OPTIONAL_DETAILS = ["contact_name", "email", "phone", "address", "tax_code"]
-# Added to supplier ids, this puts both sides on one number line with every customer first.
-_SUPPLIER_SHIFT = f"{2**64}BD"
+_IDENTIFIERS = ["tax_code", "email", "phone"]
+# Puts the accounts of both sides on one number line, with every customer before every supplier.
+_NODE = f"partner_id + IF(side = '{AP}', {2**64}BD, 0)"
 
 
-def _identifiers() -> dict[str, Column]:
-    return {"tax_code": link_key("tax_code"), "email": link_key("email"), "phone": phone_key("phone")}
+def _profiles(ledger: Ledger) -> DataFrame:
+    """Each undeleted account as a ``node``, with its name and identifiers in comparable form."""
+    name = name_key("company_name")
+    return ledger.live.partners.select(
+        *ACCOUNT,
+        F.expr(_NODE).alias("node"),
+        F.when(F.length(name) >= MIN_NAME_LENGTH, name).alias("name"),
+        link_key("tax_code").alias("tax_code"),
+        link_key("email").alias("email"),
+        phone_key("phone").alias("phone"),
+    )
 
 
-def _comparable_name() -> Column:
-    name = name_key("company_name")
-    return F.when(F.length(name) >= MIN_NAME_LENGTH, name)
+def _identifiers(profiles: DataFrame, kinds: list[str], *columns: str) -> DataFrame:
+    """One row per account and identifier that it has, as ``kind`` and ``value``."""
+    return profiles.unpivot(["node", *columns], kinds, "kind", "value").where("value IS NOT NULL")
 
 
 def similar_names(ledger: Ledger) -> DataFrame:
@@ -42,11 +52,7 @@ def similar_names(ledger: Ledger) -> DataFrame:
 
     ``tax_match`` tells whether netting would recognise the two as one company.
     """
-    named = materialize(
-        ledger.live.partners.select(
-            *ACCOUNT, _comparable_name().alias("name"), link_key("tax_code").alias("tax_code")
-        )
-    ).where("name IS NOT NULL")
+    named = materialize(_profiles(ledger).select(*ACCOUNT, "name", "tax_code")).dropna(subset="name")
     customers, suppliers = (
         named.where(F.col("side") == side).selectExpr(
             f"name AS {text}", f"partner_id AS {ROLES[side]}_id", f"tax_code AS {ROLES[side]}_tax"
@@ -71,17 +77,11 @@ def related_groups(ledger: Ledger) -> DataFrame:
     Links run across sides and through chains of any length. A group is named after its lowest
     customer, or its lowest supplier if it has no customer.
     """
-    node = F.expr(f"partner_id + IF(side = '{AP}', {_SUPPLIER_SHIFT}, 0)").alias("node")
-    identifiers = _identifiers()
-    members = (
-        ledger.live.partners.select(node, *(key.alias(kind) for kind, key in identifiers.items()))
-        .unpivot("node", list(identifiers), "kind", "value")
-        .where("value IS NOT NULL")
-    )
+    members = _identifiers(_profiles(ledger), _IDENTIFIERS)
     accounts = materialize(
         open_balances(ledger)
-        .select(*ACCOUNT, node, "open_amount")
-        .join(linked_groups(members, ["kind", "value"]), "node", "left")
+        .withColumn("node", F.expr(_NODE))
+        .join(linked_groups(members, ["value", "kind"]), "node", "left")
         .select(*ACCOUNT, "open_amount", F.coalesce("root", "node").alias("root"))
     )
     lowest_customer = F.min(F.when(F.col("side") == AR, F.col("partner_id")))
@@ -107,29 +107,20 @@ def duplicate_accounts(ledger: Ledger) -> DataFrame:
     name and also share a tax code, email or phone, or if they share a tax code and also an email or
     phone. Accounts that match through others are the same company too.
     """
-    identifiers = _identifiers()
-    profiles = materialize(
-        ledger.live.partners.select(
-            *ACCOUNT,
-            F.expr(f"partner_id + IF(side = '{AP}', {_SUPPLIER_SHIFT}, 0)").alias("node"),
-            _comparable_name().alias("name"),
-            *(key.alias(kind) for kind, key in identifiers.items()),
-        )
-    )
-    names = profiles.select("name").where("name IS NOT NULL")
+    profiles = materialize(_profiles(ledger))
+    identifier = ["value", "kind", "side"]
+    held = _identifiers(profiles, _IDENTIFIERS, "side", "name").dropna(subset="name")
+    shared = held.groupBy(*identifier).count().where("count > 1")
+    sharing = materialize(lookup(held, shared, identifier, "left_semi"))
     spellings = (
-        within_one_edit(names, names)
+        within_one_edit(sharing.select("name"), sharing.select("name"))
         .where("right_text <= left_text")
         .selectExpr("left_text AS name", "right_text AS anchor")
     )
-    by_name = lookup(profiles, spellings, ["name"], "inner").unpivot(
-        ["side", "node", "anchor"], list(identifiers), "kind", "value"
-    )
-    by_tax_code = profiles.withColumn("anchor", F.concat(F.lit("#"), "tax_code")).unpivot(
-        ["side", "node", "anchor"], ["email", "phone"], "kind", "value"
-    )
-    evidence = stack([by_name, by_tax_code]).where("anchor IS NOT NULL AND value IS NOT NULL")
-    groups = linked_groups(materialize(evidence), ["side", "anchor", "kind", "value"])
+    by_name = lookup(sharing, spellings, ["name"], "inner").drop("name")
+    taxed = profiles.dropna(subset="tax_code").withColumn("anchor", F.concat(F.lit("#"), "tax_code"))
+    evidence = stack([by_name, _identifiers(taxed, ["email", "phone"], "side", "anchor")])
+    groups = linked_groups(materialize(evidence), ["anchor", *identifier])
     members = stack([groups, groups.selectExpr("root AS node", "root").distinct()])
     return profiles.join(members, "node").select(*ACCOUNT, F.col("root").alias("company"))
 

@@ -38,7 +38,7 @@ _LEDGER_RULES = {
     "DUPLICATE_NUMBER": "coalesce(held_by_live, submission_id > first_claim)",
     "CONSTRAINT_VIOLATION": "held_by_deleted OR NOT fits",
 }
-_NUMBER = ["side", "number_key"]
+_NUMBER = ["number_key", "side"]
 
 
 def _first_true(rules: dict[str, str]) -> Column:
@@ -101,7 +101,7 @@ def judge_submissions(ledger: Ledger, submissions: DataFrame) -> DataFrame:
         }
     )
     partners = partners_by_code(ledger, forms).drop("tax_code")
-    forms = materialize(lookup(forms, partners, ["side", "code_key"]))
+    forms = materialize(lookup(forms, partners, ["code_key", "side"]))
     outcome = F.coalesce("reject_reason", _first_true(_LEDGER_RULES), F.lit(ACCEPTED))
     return lookup(forms, _number_holders(ledger, forms), _NUMBER).select(
         "submission_id",

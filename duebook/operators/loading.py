@@ -43,7 +43,7 @@ def _judge(lines: DataFrame, entity: Entity, parents: DataFrame | None) -> DataF
     if parents is None:
         checked = checked.withColumn("has_parent", F.lit(True))
     else:
-        link = ["side", entity.parent.id]
+        link = [entity.parent.id, "side"]
         loaded = parents.where(F.col("outcome") == LOADED).selectExpr(*link, "true AS has_parent")
         checked = checked.join(loaded, link, "left")
 

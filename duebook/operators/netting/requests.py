@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from duebook.functions.money import or_zero
 from duebook.functions.text import match_key
 from duebook.ledger import Ledger
-from duebook.operators.balances import open_items
+from duebook.operators.balances import books_of, open_items
 from duebook.operators.netting.sequencing import settle_in_order
 from duebook.operators.partners import partners_by_code
 from duebook.plans.frames import shaped, stack
@@ -85,9 +85,9 @@ def plan_requests(ledger: Ledger, judged: DataFrame, day: date) -> NettingPlan:
     uses up one of its two accounts, so asking for the pair again never nets anything.
     """
     items = materialize(
-        open_items(ledger)
-        .join(requested_accounts(judged), ACCOUNT, "left_semi")
-        .select(*ACCOUNT, "invoice_id", "invoice_date", "remaining_amount")
+        open_items(books_of(ledger, requested_accounts(judged))).select(
+            *ACCOUNT, "invoice_id", "invoice_date", "remaining_amount"
+        )
     )
     pairs = (
         judged.where("refusal IS NULL")

@@ -17,7 +17,19 @@ from duebook.plans.scratch import materialize
 from duebook.schema import PARTNERS
 
 DETAILS = ["company_name", "contact_name", "email", "phone", "address", "tax_code"]
-_CODE = ["side", "code_key"]
+_CODE = ["code_key", "side"]
+
+
+def chosen_partners(
+    ledger: Ledger, partner_id: int | None = None, code: str | None = None
+) -> DataFrame:
+    """The undeleted partners with this id and this code. One left out does not restrict them."""
+    partners = ledger.live.partners
+    if partner_id is not None:
+        partners = partners.where(F.col("partner_id") == partner_id)
+    if code is not None:
+        partners = partners.where(match_key("partner_code") == match_key(F.lit(code)))
+    return partners
 
 
 def partners_by_code(ledger: Ledger, codes: DataFrame) -> DataFrame:

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import stamp
 from duebook.functions.text import match_key
 from duebook.ledger import Ledger
-from duebook.plans.frames import shaped, stack
+from duebook.plans.frames import stack
 from duebook.plans.joins import lookup
-from duebook.schema import ENTITIES, SIDES, STAMPS, Entity, Field, Table, load_feed
+from duebook.schema import AP, AR, ENTITIES, ROLES, SIDES, STAMPS, Entity, Field, load_feed
 
 REQUIRED = "REQUIRED"
 WIDTH = "WIDTH"
@@ -156,7 +156,7 @@ def clashing_lines(rows: DataFrame, entity: Entity) -> DataFrame:
         match_key(entity.key).alias(entity.key),
     ).unpivot(["line_id", "side"], [entity.id, entity.key], "column_name", "value")
     values = values.where("value IS NOT NULL")
-    same = ["side", "column_name", "value"]
+    same = ["value", "column_name", "side"]
     shared = (
         values.groupBy(*same)
         .agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))
@@ -177,7 +177,7 @@ def _orphans(lines: Ledger, entity: Entity) -> DataFrame:
     return (
         lines.rows(entity)
         .where(f"{parent_id} IS NOT NULL")
-        .join(lines.rows(entity.parent), ["side", parent_id], "left_anti")
+        .join(lines.rows(entity.parent), [parent_id, "side"], "left_anti")
         .selectExpr("line_id", "side", f"'{parent_id}' AS column_name", f"{parent_id} AS missing_id")
     )
 
@@ -199,10 +199,12 @@ def ledger_violations(ledger: Ledger) -> DataFrame:
         ]
         if entity.parent:
             findings.append(_orphans(lines, entity).withColumn("rule_name", F.lit(PARENT)))
-        names = F.create_map(*(F.lit(text) for s in SIDES for text in (s, Table(s, entity).name)))
-        return stack(findings).withColumn("table_name", names[F.col("side")])
-
-    return shaped(
-        stack(map(of, ENTITIES)).withColumnRenamed("line_id", "row_id"),
-        "table_name string, row_id bigint, column_name string, rule_name string",
+        return stack(findings).withColumn("entity", F.lit(entity.name))
+
+    role = f"IF(side = '{AR}', '{ROLES[AR]}', '{ROLES[AP]}')"
+    return stack(map(of, ENTITIES)).selectExpr(
+        f"concat(lower(side), '_', replace(entity, 'partner', {role})) AS table_name",
+        "line_id AS row_id",
+        f"replace(column_name, 'partner', {role}) AS column_name",
+        "rule_name",
     )

@@ -1,8 +1,6 @@
-"""A table of invoice balances that is kept current from new rows alone.
+"""Tables of invoice balances that are kept current from new rows alone.
 
-The table remembers each invoice's payments as one sum per day. That is enough to move a settlement
-date when a back-dated payment arrives, and the calendar bounds a row's size. Payments that come
-before their invoice wait in a row without a ``total_amount``.
+Payments that come before their invoice wait in a row without a ``total_amount``.
 """
 
 from __future__ import annotations
@@ -14,18 +12,22 @@ from duebook.functions.money import or_zero
 from duebook.plans.frames import shaped, stack
 from duebook.schema import INVOICE, MONEY, MONEY_TOTAL
 
-SCHEMA = (
+_COMMON = (
     f"side string, invoice_id bigint, partner_id bigint, total_amount {MONEY}, "
-    f"payment_count bigint, paid_amount {MONEY_TOTAL}, remaining_amount {MONEY_TOTAL}, "
-    "last_payment_date date, settled_on date, "
-    f"days array<struct<payment_date date, payment_count bigint, paid_amount {MONEY_TOTAL}>>, "
-    "invoice_entered_at timestamp_ntz, last_entered_at timestamp_ntz"
+    f"payment_count bigint, paid_amount {MONEY_TOTAL}, remaining_amount {MONEY_TOTAL}"
+)
+BALANCES = (
+    f"{_COMMON}, last_payment_date date, invoice_entered_at timestamp_ntz, "
+    "last_entered_at timestamp_ntz"
+)
+SETTLEMENTS = (
+    f"{_COMMON}, settled_on date, "
+    f"days array<struct<payment_date date, payment_count bigint, paid_amount {MONEY_TOTAL}>>"
 )
 
 
-def merge_balances(stored: DataFrame, invoices: DataFrame, payments: DataFrame) -> DataFrame:
-    """The rows of the ``stored`` table that new invoices and payments add or change."""
-    arrivals = stack(
+def _arrivals(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    return stack(
         [
             invoices.where("NOT is_deleted").selectExpr(
                 *INVOICE,
@@ -43,33 +45,56 @@ def merge_balances(stored: DataFrame, invoices: DataFrame, payments: DataFrame)
             ),
         ]
     )
-    facts = ["partner_id", "total_amount", "invoice_entered_at", "last_entered_at"]
-    known = stored.join(arrivals.select(*INVOICE).distinct(), INVOICE, "left_semi").select(
-        *INVOICE, *facts, F.inline_outer("days")
-    )
-    merged = [
-        *(F.max(name).alias(name) for name in facts),
+
+
+def _touched(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    return stored.join(arrivals.select(*INVOICE).distinct(), INVOICE, "left_semi")
+
+
+def _combined(*also_latest: str) -> list[Column]:
+    return [
+        *(F.max(name).alias(name) for name in ("partner_id", "total_amount", *also_latest)),
         *(or_zero(F.sum(name)).alias(name) for name in ("payment_count", "paid_amount")),
     ]
-    day = F.struct("payment_date", "payment_count", "paid_amount")
+
+
+def merge_balances(stored: DataFrame, invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """The rows of a ``BALANCES`` table that new invoices and payments add or change."""
+    arrivals = _arrivals(invoices, payments).withColumnRenamed("payment_date", "last_payment_date")
+    balances = (
+        stack([_touched(stored, arrivals), arrivals])
+        .groupBy(*INVOICE)
+        .agg(*_combined("last_payment_date", "invoice_entered_at", "last_entered_at"))
+        .withColumn("remaining_amount", F.expr("total_amount - paid_amount"))
+    )
+    return shaped(balances, BALANCES)
+
+
+def merge_settlements(stored: DataFrame, invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """The rows of a ``SETTLEMENTS`` table that new invoices and payments add or change.
+
+    A row remembers its payments as one sum per day. That is enough to move ``settled_on`` when a
+    back-dated payment arrives, and the calendar bounds the row's size.
+    """
+    arrivals = _arrivals(invoices, payments)
+    known = _touched(stored, arrivals).select(
+        *INVOICE, "partner_id", "total_amount", F.inline_outer("days")
+    )
+    day = F.when(F.isnotnull("payment_date"), F.struct("payment_date", "payment_count", "paid_amount"))
     balances = (
         stack([known, arrivals])
         .groupBy(*INVOICE, "payment_date")
-        .agg(*merged)
+        .agg(*_combined())
         .groupBy(*INVOICE)
-        .agg(
-            *merged,
-            F.max("payment_date").alias("last_payment_date"),
-            F.sort_array(F.collect_list(F.when(F.isnotnull("payment_date"), day))).alias("days"),
-        )
+        .agg(*_combined(), F.sort_array(F.collect_list(day)).alias("days"))
         .withColumns(
             {
-                "remaining_amount": F.col("total_amount") - F.col("paid_amount"),
+                "remaining_amount": F.expr("total_amount - paid_amount"),
                 "settled_on": _first_day_covering(F.col("days"), F.col("total_amount")),
             }
         )
     )
-    return shaped(balances, SCHEMA)
+    return shaped(balances, SETTLEMENTS)
 
 
 def _first_day_covering(days: Column, total: Column) -> Column:

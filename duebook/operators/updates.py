@@ -26,10 +26,10 @@ SETTABLE = (
     "amount_paid",
     "is_deleted",
 )
-ROW = ["table_name", "row_id"]
 UNMATCHED = "UNMATCHED"
 
-_TARGET = ["table_name", "key"]
+_ROW = ["row_id", "table_name"]
+_TARGET = ["key", "table_name"]
 
 
 def judge_updates(
@@ -78,7 +78,7 @@ def winning_values(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
     For each column the update that was made last wins. If that is one of the ``earlier`` updates,
     which are in the ledger already, the value is null: a late arrival must not undo a newer change.
     """
-    history = earlier.join(fresh.select(*ROW).distinct(), ROW, "left_semi")
+    history = earlier.join(fresh.select(*_ROW).distinct(), _ROW, "left_semi")
     made = F.struct("changed_at", "update_id")
 
     def winner(name: str) -> Column:
@@ -87,7 +87,7 @@ def winning_values(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
 
     return (
         stack([fresh.withColumn("is_fresh", F.lit(True)), history])
-        .groupBy(*ROW)
+        .groupBy(*_ROW)
         .agg(*(winner(f"new_{name}").alias(f"new_{name}") for name in SETTABLE))
     )
 
@@ -108,7 +108,7 @@ def revised_rows(stored: DataFrame, table: Table, values: DataFrame, now: dateti
 
 def updated_rows(ledger: Ledger, applied: DataFrame) -> DataFrame:
     """Each row that ``applied`` updates touched, with their number and its present values."""
-    counts = applied.groupBy(*ROW).agg(F.count("*").alias("updates_applied"))
+    counts = applied.groupBy(*_ROW).agg(F.count("*").alias("updates_applied"))
     rows = stack(
         ledger.table(table).selectExpr(
             f"'{table.name}' AS table_name",
@@ -118,4 +118,6 @@ def updated_rows(ledger: Ledger, applied: DataFrame) -> DataFrame:
         )
         for table in TABLES
     )
-    return rows.join(counts, ROW).select(*ROW, "updates_applied", *SETTABLE, "updated_at")
+    return rows.join(counts, _ROW).select(
+        "table_name", "row_id", "updates_applied", *SETTABLE, "updated_at"
+    )

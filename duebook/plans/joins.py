@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from duebook.plans.frames import stack
 
+MAX_BROADCAST_KEYS = 200_000
 _TILE_ROWS = 1_000
 
 
@@ -18,10 +19,22 @@ def lookup(
     """Join ``rows`` to an aggregate with one row per key, so that a hot key can still be split.
 
     Adaptive execution splits a skewed join only if both inputs come straight from a shuffle. An
-    aggregate on the join key would be fused into the join and pin the hot key to one task, so the
-    aggregate is rebalanced first.
+    aggregate on the join key would be fused into the join and pin the hot key to one task.
+    Restating a key as an expression makes Spark shuffle the aggregate's few rows again instead,
+    unless they are small enough to broadcast.
     """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+    return rows.join(summary.withColumn(keys[0], F.greatest(keys[0], keys[0])), list(keys), how)
+
+
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop, during the scan, the rows that ``keys`` does not name, if there are few such keys.
+
+    This spares a small batch the shuffle of a whole table. With too many keys to broadcast, all
+    rows are kept, so use it only ahead of a join that drops the unwanted ones anyway.
+    """
+    if keys.count() > MAX_BROADCAST_KEYS:
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

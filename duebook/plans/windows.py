@@ -1,17 +1,17 @@
 """Ordered window functions for groups of any size.
 
 A plain window sends each group to one task, which stalls when one partner holds a third of the
-invoices or when the group is a whole side. Here the rows are cut into slices of similar size at
-sampled keys. The window runs inside each slice, and the few groups that lie across a cut are then
-corrected from one summary row per slice.
+invoices or when the group is a whole side. Here a sample shows which groups are that large, and
+those are cut into slices of similar size. The window runs inside each slice, and a cut group's rows
+are then corrected from one summary row per slice.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ MIN_SLICE_ROWS = "spark.duebook.window.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 5_000
 # Slices are hashed to tasks; several to a task even out the collisions.
 _SLICES_PER_TASK = 4
-_MAX_SLICES = 32_768
+_MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 16
 
 _SLICE = "_slice"
@@ -106,14 +106,13 @@ def over_groups(
     The result never depends on where the cuts fall.
     """
     cuts = _choose_cuts(rows, groups, order)
-    sliced = rows.withColumn(_SLICE, cuts.slice_of_row if cuts else F.lit(0))
-    in_slice = Window.partitionBy(_SLICE, *groups).orderBy(*order)
+    sliced = cuts.slice(rows) if cuts else rows.withColumn(_SLICE, F.lit(0))
+    in_slice = Window.partitionBy(*groups, _SLICE).orderBy(*order)
     result = sliced.withColumns({name: m.inside(in_slice) for name, m in measures.items()})
     if not cuts:
         return result.drop(_SLICE)
 
-    # A slice shares at most its first and its last group with its neighbours, which bounds the
-    # broadcast at 2 * _MAX_SLICES rows.
+    # A cut group has one slice more than cuts, which bounds the broadcast at 2 * _MAX_SLICES rows.
     outside = {name: f"_outside_{name}" for name in measures}
     slices = Window.partitionBy(*groups).orderBy(_SLICE)
     corrections = (
@@ -131,13 +130,28 @@ def over_groups(
     )
 
 
-class _Cuts(NamedTuple):
-    slice_of_row: Column
+@dataclass(frozen=True)
+class _Cuts:
+    """A constant, sorted array of ``count`` keys, and the matching expressions on a row."""
+
+    keys: Column
+    count: int
+    row_key: Column
     group_is_cut: Column
 
+    def slice(self, rows: DataFrame) -> DataFrame:
+        """Number each row of a cut group by the cuts at or below its key, found by bisection."""
+        found = F.col(_SLICE)
+        rows = rows.withColumns({"_key": F.when(self.group_is_cut, self.row_key), _SLICE: F.lit(0)})
+        for bit in reversed(range(self.count.bit_length())):
+            further = found + (1 << bit)
+            reached = F.col("_key") >= F.try_element_at(self.keys, further)
+            rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(found))
+        return rows.drop("_key")
+
 
 def _choose_cuts(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> _Cuts | None:
-    """Pick evenly spaced keys from a sample; none if the rows are few enough for one slice."""
+    """Pick evenly spaced keys from a sample, and keep those of groups larger than a slice."""
     conf = rows.sparkSession.conf
     row_count = rows.count()
     slice_count = min(
@@ -148,20 +162,16 @@ def _choose_cuts(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -
     if slice_count < 2:
         return None
 
-    # Only the order within a group matters. Leading with the group's hash settles most comparisons.
-    group_hash = F.xxhash64(F.lit(0), *groups)
-    key = F.struct(group_hash.alias("_hash"), *groups, *order)
+    group_hash, key = F.xxhash64(F.lit(0), *groups), F.struct(*groups, *order)
     step = min(_SAMPLES_PER_SLICE, row_count // slice_count)
-    sample = rows.sample(step * slice_count / row_count, seed=0).select(key.alias("key"))
-    spaced = F.filter(F.sort_array(F.collect_list("key")), lambda _, n: n % step == step - 1)
-    text, hashes = sample.agg(F.to_json(spaced, _EXACT_JSON), spaced["_hash"]).first()
-    if not hashes:
+    sample = rows.sample(step * slice_count / row_count, seed=0).select(
+        key.alias("key"), F.to_json(key, _EXACT_JSON).alias("text"), group_hash.alias("group")
+    )
+    # The limit is far above the sample's size; it lets Spark sort the sample without a shuffle.
+    spaced = sample.orderBy("key").limit(4 * step * slice_count).drop("key").collect()[step::step]
+    large = {group for group, cuts in Counter(row.group for row in spaced).items() if cuts > 1}
+    texts = [row.text for row in spaced if row.group in large]
+    if not texts:
         return None
-
-    keys = F.from_json(F.lit(text), f"array<{sample.dtypes[0][1]}>", _EXACT_JSON)
-    strides = F.lit([1 << bit for bit in reversed(range(len(hashes).bit_length()))])
-
-    def bisect(found: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(keys, found + stride) <= key, found + stride).otherwise(found)
-
-    return _Cuts(F.aggregate(strides, F.lit(0), bisect), group_hash.isin(set(hashes)))
+    keys = F.from_json(F.lit(f"[{','.join(texts)}]"), f"array<{sample.dtypes[0][1]}>", _EXACT_JSON)
+    return _Cuts(keys, len(texts), key, group_hash.isin(large))

@@ -31,18 +31,18 @@ def update_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the keyed changes into the six tables and return the rows that they touched."""
     changes = read_table(spark, folder, UPDATES)
     updated = ledger_store(spark, folder).apply(jobs.apply_updates, changes, RUN_TIME)
-    return updated_rows(updated.ledger(), updated.read(jobs.APPLIED_UPDATES))
+    return updated_rows(updated.ledger().written_at(RUN_TIME), updated.read(jobs.APPLIED_UPDATES))
 
 
 def upsert_partners(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the supplied partners into the ledger by code and return every partner afterwards."""
     lines = read_table(spark, folder, load_feed(PARTNERS))
     merged = ledger_store(spark, folder).apply(jobs.upsert_partners, lines, RUN_TIME)
+    partners = merged.ledger().partners.drop("credit_limit")
     return (
-        merged.ledger()
-        .partners.drop("credit_limit")
-        .join(merged.read(jobs.UPSERTED_PARTNERS), ACCOUNT, "left")
+        partners.join(merged.read(jobs.UPSERTED_PARTNERS), ACCOUNT, "left")
         .fillna("UNCHANGED", "merge_action")
+        .select(*partners.columns, "merge_action")
     )
 
 
@@ -55,7 +55,8 @@ def merge_duplicate_partners(spark: SparkSession, folder: str) -> DataFrame:
 def repair_invoice_status(spark: SparkSession, folder: str) -> DataFrame:
     """Set stale statuses from the payments and return the invoices that changed."""
     repaired = ledger_store(spark, folder).apply(jobs.repair_statuses, RUN_TIME)
-    invoices = repaired.ledger().invoices.join(repaired.read(jobs.STATUS_REPAIRS), INVOICE)
+    touched = repaired.ledger().written_at(RUN_TIME)
+    invoices = touched.invoices.join(repaired.read(jobs.STATUS_REPAIRS), INVOICE)
     return shaped(
         invoices.withColumnRenamed("status", "new_status"),
         f"side string, invoice_id bigint, total_amount {MONEY}, paid_amount {MONEY}, "

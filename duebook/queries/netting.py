@@ -15,7 +15,7 @@ from duebook.operators.netting.requests import (
 )
 from duebook.plans.scratch import materialize
 from duebook.queries.setting import RUN_DAY, RUN_TIME, ledger_store
-from duebook.schema import INVOICE, NETTING_REQUESTS
+from duebook.schema import NETTING_REQUESTS
 from duebook.sources.files import read_ledger, read_table
 from duebook.sources.store import Version
 
@@ -29,7 +29,8 @@ def process_netting(spark: SparkSession, folder: str) -> DataFrame:
     """Carry out the netting requests and return the payments booked on both sides."""
     return booked_payments(_netted(spark, folder)).select(
         "request_id",
-        *INVOICE,
+        "side",
+        "invoice_id",
         "payment_number",
         "payment_date",
         "amount_paid",
@@ -56,7 +57,8 @@ def netting_before_after(spark: SparkSession, folder: str) -> DataFrame:
 def net_all_partners(spark: SparkSession, folder: str) -> DataFrame:
     """Net every company with one account on each side and return the payments booked."""
     return booked_payments(ledger_store(spark, folder).apply(net_single_pairs, RUN_TIME)).select(
-        *INVOICE,
+        "side",
+        "invoice_id",
         "customer_id",
         "supplier_id",
         "amount_paid",

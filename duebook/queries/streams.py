@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.jobs.intake import submission_outcomes
-from duebook.jobs.maintenance import APPLIED_UPDATES, INVOICE_BALANCES
+from duebook.jobs.maintenance import APPLIED_UPDATES
 from duebook.jobs.netting import booked_payments
 from duebook.operators.updates import updated_rows
 from duebook.plans.frames import shaped
@@ -70,7 +70,7 @@ def netting_requests_stream(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     return shaped(
-        netted.ledger().invoices.join(received, INVOICE),
+        netted.ledger().written_at(RUN_TIME).invoices.join(received, INVOICE),
         f"side string, invoice_id bigint, netted_amount {MONEY}, payment_count bigint, "
         f"remaining_amount {MONEY}, status string",
     )
@@ -80,7 +80,8 @@ def ledger_updates_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the keyed changes as they arrive and return the rows that they touched."""
     runner, tables = _runner(ledger_store(spark, folder)), _tables(spark, folder, UPDATES)
     updated = replay(runner, feeds.start_updates, tables, F.col("update_id"))
-    return updated_rows(updated.ledger(), updated.read(APPLIED_UPDATES)).drop("updated_at")
+    touched = updated.ledger().written_at(RUN_TIME)
+    return updated_rows(touched, updated.read(APPLIED_UPDATES)).drop("updated_at")
 
 
 def invoice_balances_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +89,7 @@ def invoice_balances_stream(spark: SparkSession, folder: str) -> DataFrame:
     tables = _tables(spark, folder, Table(AR, INVOICES), Table(AR, PAYMENTS))
     runner = _runner(new_store(spark))
     kept = replay(runner, live_tables.start_balances, tables, _day_of("created_at"))
-    balances = kept.read(INVOICE_BALANCES).where("total_amount IS NOT NULL")
+    balances = kept.read(live_tables.LIVE_BALANCES).where("total_amount IS NOT NULL")
     return shaped(
         balances.withColumnRenamed("partner_id", "customer_id"),
         f"invoice_id bigint, customer_id bigint, payment_count bigint, paid_amount {MONEY}, "

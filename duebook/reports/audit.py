@@ -154,7 +154,7 @@ def duplicate_bills(ledger: Ledger, within_days: int = 7) -> DataFrame:
     suspects = (
         over_groups(bills, same_day, ["invoice_id"], turn=position())
         .where("invoice_id != original_invoice_id")
-        .join(originals, ["side", "original_invoice_id"])
+        .join(originals, ["original_invoice_id", "side"])
         .selectExpr(
             "*",
             "on_earlier_days + turn - 1 AS candidate_count",

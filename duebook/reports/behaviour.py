@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import Period, month_label
 from duebook.ledger import Ledger
 from duebook.operators.balances import first_day_paid_up, of_live_partners, per_invoice
-from duebook.plans.frames import zero_filled
+from duebook.plans.frames import shaped, zero_filled
 from duebook.schema import ACCOUNT, SIDES
 
 PERCENTILES = (50, 90, 99)
@@ -45,7 +45,11 @@ def payment_behaviour(ledger: Ledger, day: date) -> DataFrame:
             F.max("days_late").alias("max_days_late"),
         )
     )
-    return of_live_partners(partners, ledger)
+    return shaped(
+        of_live_partners(partners, ledger),
+        "side string, partner_id bigint, settled_invoices bigint, late_invoices bigint, "
+        "mean_days_to_settle double, median_days_late double, max_days_late bigint",
+    )
 
 
 def days_to_pay_quantiles(ledger: Ledger, day: date) -> DataFrame:

@@ -103,19 +103,21 @@ def collection_cohorts(ledger: Ledger, day: date) -> DataFrame:
     """How much of each month's invoicing had been collected by every later month up to ``day``.
 
     An invoice counts for no more than its total, so overpayments never make up for other invoices.
+    One with a negative total is a credit and counts from the start.
     """
     receivables = ledger.only(AR).as_of(day)
     collected_that_day = F.expr(
-        """least(total_amount, coalesce(paid_so_far, 0))
-           - IF(previous_date IS NULL, 0, least(total_amount, paid_so_far - paid_that_day))"""
+        "least(total_amount, paid_so_far) - least(total_amount, paid_so_far - paid_that_day)"
     )
+    once_per_invoice = F.isnull("previous_date")
     months_since = F.greatest(months_apart("payment_date", "invoice_date"), F.lit(0))
     by_month = (
         of_live_partners(receivables.live.invoices, receivables)
         .join(payment_steps(receivables), INVOICE, "left")
         .groupBy(month_start("invoice_date").alias("cohort_month"), months_since.alias("from_month"))
         .agg(
-            sum_if(F.isnull("previous_date"), "total_amount").alias("invoiced"),
+            sum_if(once_per_invoice, "total_amount").alias("invoiced"),
+            sum_if(once_per_invoice, F.expr("least(total_amount, 0)")).alias("credited"),
             F.sum(collected_that_day).alias("collected"),
         )
     )
@@ -125,7 +127,7 @@ def collection_cohorts(ledger: Ledger, day: date) -> DataFrame:
         .groupBy("cohort_month", "months_since")
         .agg(
             F.sum("invoiced").alias("invoiced"),
-            sum_if(F.expr("from_month <= months_since"), "collected").alias("collected"),
+            F.expr("sum(credited + IF(from_month <= months_since, collected, 0)) AS collected"),
         )
         .withColumn("collected_share", ratio("collected", "invoiced"))
     )

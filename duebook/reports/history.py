@@ -6,7 +6,6 @@ days.
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,7 +22,7 @@ from duebook.operators.balances import (
     without_deleted_partners,
 )
 from duebook.plans.frames import shaped, stack, zero_filled
-from duebook.schema import ACCOUNT, AR, INVOICE, MONEY_TOTAL, NETTING, SIDES
+from duebook.schema import ACCOUNT, AR, INVOICE, MONEY, MONEY_TOTAL, NETTING, SIDES
 
 SALES_WINDOW_DAYS = 90
 
@@ -164,30 +163,60 @@ def days_outstanding(ledger: Ledger, period: Period) -> DataFrame:
 def restatements(ledger: Ledger, period: Period) -> DataFrame:
     """The month-end balances of partners that rows entered later have changed.
 
-    The reported view is the same ledger with each row taking effect no earlier than its entry.
+    In the restated view a row takes effect in the month of its date, and in the reported view no
+    earlier than the month of its entry. Both views are followed in one pass over each invoice.
     """
-
-    def once_entered(rows: DataFrame, dated: str) -> DataFrame:
-        return rows.withColumn(dated, F.greatest(dated, F.col("created_at").cast("date")))
-
-    reported = replace(
-        ledger,
-        invoices=once_entered(ledger.invoices, "invoice_date"),
-        payments=once_entered(ledger.payments, "payment_date"),
+    views = ("reported", "restated")
+    rows = stack(
+        [
+            ledger.live.invoices.selectExpr(
+                *INVOICE, "partner_id", "invoice_date AS day", "total_amount AS change", "created_at"
+            ),
+            ledger.live.payments.selectExpr(
+                *INVOICE, "payment_date AS day", "-amount_paid AS change", "created_at"
+            ),
+        ]
+    ).withColumns(
+        {
+            "reported": month_start(F.greatest("day", F.col("created_at").cast("date"))),
+            "restated": month_start("day"),
+        }
     )
-    views = {"reported_amount": reported, "restated_amount": ledger}
-    changed = (
-        stack(
-            _open_at_month_ends(view, period).withColumnRenamed("remaining_amount", name)
-            for name, view in views.items()
+    # A view knows an invoice's partner from the month in which the invoice itself takes effect.
+    by_month = Window.partitionBy(*INVOICE).orderBy("month")
+    effects, amounts = [], {}
+    for view in views:
+        due = F.col(view) == F.col("month")
+        effects.append(sum_if(due, "change").alias(f"{view}_change"))
+        effects.append(F.max(F.when(due, F.col("partner_id"))).alias(f"{view}_partner"))
+        issued = F.max(f"{view}_partner").over(by_month).isNotNull()
+        remaining = F.when(issued, F.sum(f"{view}_change").over(by_month))
+        amounts[f"{view}_amount"] = F.greatest(remaining, F.lit(0)).cast(MONEY)
+    spans = (
+        rows.withColumn("month", F.explode(F.array_distinct(F.array(*views))))
+        .groupBy(*INVOICE, "month")
+        .agg(*effects)
+        .withColumns(
+            {
+                **amounts,
+                "partner_id": F.max("restated_partner").over(by_month),
+                "next_month": F.lead("month").over(by_month),
+            }
         )
-        .fillna(0, list(views))
+        .where("reported_amount > 0 OR restated_amount > 0")
+    )
+    changed = (
+        _at_month_ends(spans, F.col("month"), F.col("next_month"), period)
         .groupBy(*ACCOUNT, "month_end")
-        .agg(*(F.sum(name).alias(name) for name in views))
-        .withColumn("difference", F.expr("restated_amount - reported_amount").cast(MONEY_TOTAL))
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+        .withColumn("difference", F.expr("restated_amount - reported_amount"))
         .where("difference != 0")
     )
-    return of_live_partners(changed, ledger)
+    return shaped(
+        of_live_partners(changed, ledger),
+        f"side string, partner_id bigint, month_end date, reported_amount {MONEY_TOTAL}, "
+        f"restated_amount {MONEY_TOTAL}, difference {MONEY_TOTAL}",
+    )
 
 
 def rollforward(ledger: Ledger, day: date) -> DataFrame:

@@ -55,8 +55,10 @@ def aged_trial_balance(ledger: Ledger, day: date) -> DataFrame:
             F.sum("remaining_amount").alias("open_amount"),
         )
     )
-    return with_partner(lines, ledger, "company_name").selectExpr(
-        *ACCOUNT, "company_name AS partner_name", "open_invoices", *_BUCKET_COLUMNS, "open_amount"
+    return (
+        with_partner(lines, ledger, "company_name")
+        .withColumnRenamed("company_name", "partner_name")
+        .select("side", "partner_id", "partner_name", "open_invoices", *_BUCKET_COLUMNS, "open_amount")
     )
 
 
@@ -180,7 +182,8 @@ def overpayment_moves(ledger: Ledger) -> DataFrame:
         materialize(of_live_partners(unsettled, ledger)), ACCOUNT, ["invoice_date", "item_id"]
     )
     return moves.selectExpr(
-        *ACCOUNT,
+        "side",
+        "partner_id",
         "source_id AS from_invoice_id",
         "target_id AS to_invoice_id",
         f"CAST(amount AS {MONEY}) AS moved_amount",

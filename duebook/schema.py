@@ -27,9 +27,10 @@ BANK_TRANSFER = "Bank Transfer"
 NETTING = "Netting"
 PAYMENT_METHODS = (BANK_TRANSFER, "Cash", "Credit Card", NETTING)
 
-# Each side numbers its own rows, so an id identifies a row only together with its side.
-ACCOUNT = ["side", "partner_id"]
-INVOICE = ["side", "invoice_id"]
+# Each side numbers its own rows, so an id identifies a row only together with its side. The id
+# comes first because Spark sorts fastest when the leading column tells rows apart.
+ACCOUNT = ["partner_id", "side"]
+INVOICE = ["invoice_id", "side"]
 
 
 @dataclass(frozen=True)

@@ -48,9 +48,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     ).csv(folder)
 
 
-def read_csv(
-    spark: SparkSession, path: str, source: Table | Feed, line_end: str = "\n"
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, source: Table | Feed) -> DataFrame:
     """Read CSV files under a fixed schema.
 
     The scan fails on a header that names other columns, on a line with too few or too many fields,
@@ -63,12 +61,13 @@ def read_csv(
         spark.read.schema(", ".join(f"{field.name} string" for field in fields))
         .options(
             **_DIALECT,
-            lineSep=line_end,
             multiLine=True,
             enforceSchema=False,
             mode="FAILFAST",
             # With the default marker, "" would read as null too; no stored text equals this one.
             nullValue=uuid.uuid4().hex,
+            # Left unset, this is the NUL character, which would then vanish from quoted text.
+            charToEscapeQuoteEscaping='"',
         )
         .csv(path)
     )

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.ledger import Ledger, to_stored
 from duebook.plans.concurrency import side_by_side
-from duebook.plans.frames import empty, schema_of
+from duebook.plans.frames import empty, schema_of, shaped
 from duebook.plans.scratch import scratch_scope
 from duebook.schema import SIDES, TABLES, Entity, Table
 from duebook.sources.files import table_path
@@ -39,14 +39,28 @@ class Run(NamedTuple):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The ``folders`` of a table, and one of ``revised`` rows that take precedence by ``key``."""
+    """The ``folders`` of a table, and those of ``revised`` rows, which take precedence by ``key``."""
 
     schema: str
     folders: list[str]
-    revised: str | None = None
+    revised: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     changes: int = 0
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        rows = self.unrevised(spark, self.folders)
+        return self._scan(spark, self.revised).unionByName(rows) if self.revised else rows
+
+    def unrevised(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        """The rows in ``folders`` whose place no revised row takes."""
+        rows = self._scan(spark, folders)
+        if not self.revised:
+            return rows
+        return rows.join(self._scan(spark, self.revised), self.key, "left_anti")
+
+    def _scan(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(*folders)
+
 
 @dataclass(frozen=True)
 class Replace:
@@ -63,9 +77,6 @@ class Append:
     table: str
     rows: DataFrame
 
-    def onto(self, current: DataFrame) -> DataFrame:
-        return current.unionByName(self.rows)
-
 
 @dataclass(frozen=True)
 class Upsert:
@@ -75,9 +86,6 @@ class Upsert:
     rows: DataFrame
     key: list[str]
 
-    def onto(self, current: DataFrame) -> DataFrame:
-        return self.rows.unionByName(current.join(self.rows, self.key, "left_anti"))
-
 
 Change = Replace | Append | Upsert
 
@@ -112,16 +120,11 @@ class Version:
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """Read a table. Given a ``schema``, a table that was never written reads as empty."""
-        if name not in self.tables:
-            if schema is None:
-                raise LookupError(f"version {self.number} has no table {name}")
-            return empty(self.spark, schema)
-        table = self.tables[name]
-        reader = self.spark.read.schema(table.schema)
-        rows = reader.parquet(*table.folders)
-        if table.revised is None:
-            return rows
-        return Upsert(name, reader.parquet(table.revised), table.key).onto(rows)
+        if name in self.tables:
+            return self.tables[name].read(self.spark)
+        if schema is None:
+            raise LookupError(f"version {self.number} has no table {name}")
+        return empty(self.spark, schema)
 
     def ledger(self, sides: Sequence[str] = SIDES) -> Ledger:
         return Ledger.from_tables(lambda table: self.read(table.name), sides)
@@ -150,20 +153,24 @@ class Draft(Version):
         return Version(self.spark, self.number, dict(self.tables), runs)
 
     def _store(self, change: Change) -> StoredTable:
-        folder = f"{self.root}/{change.table}/v{self.number}-{uuid.uuid4().hex}"
+        def written(rows: DataFrame) -> str:
+            folder = f"{self.root}/{change.table}/v{self.number}-{uuid.uuid4().hex}"
+            rows.write.parquet(folder)
+            return folder
+
         old = self.tables.get(change.table)
-        rows, new = change.rows, StoredTable(schema_of(change.rows), [folder])
-        if old and not isinstance(change, Replace):
-            if old.changes >= REWRITE_AFTER:
-                rows = change.onto(self.read(change.table)).hint("rebalance")
-            elif isinstance(change, Append):
-                new = replace(old, folders=[*old.folders, folder], changes=old.changes + 1)
-            else:
-                if old.revised:
-                    rows = change.onto(self.spark.read.schema(old.schema).parquet(old.revised))
-                new = replace(old, revised=folder, key=change.key, changes=old.changes + 1)
-        rows.write.parquet(folder)
-        return new
+        if old is None or isinstance(change, Replace):
+            return StoredTable(schema_of(change.rows), [written(change.rows)])
+        folder = written(shaped(change.rows, old.schema))
+        if isinstance(change, Append):
+            new = replace(old, folders=[*old.folders, folder])
+        else:
+            new = replace(old, revised=[folder], key=change.key)
+            if old.revised:
+                new.revised.append(written(new.unrevised(self.spark, old.revised)))
+        if old.changes + 1 < REWRITE_AFTER:
+            return replace(new, changes=old.changes + 1)
+        return StoredTable(new.schema, [written(new.read(self.spark))])
 
 
 def _manifest(spark: SparkSession, root: str, number: int) -> SharedPath:

@@ -7,24 +7,31 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from duebook.jobs.maintenance import merge_into_balances
+from duebook.operators.running_balances import SETTLEMENTS, merge_settlements
 from duebook.plans.frames import stack
 from duebook.plans.scratch import materialize
 from duebook.reports.cash import daily_cash
-from duebook.schema import AR, INVOICES, PAYMENTS, SIDES, Table
+from duebook.schema import AR, INVOICE, INVOICES, PAYMENTS, SIDES, Table
 from duebook.sources.store import Draft, Upsert
 from duebook.streaming.runner import StreamRunner
 
+LIVE_BALANCES = "live_balances"
 DAILY_CASH = "daily_cash"
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_CASH_STATE_PARTITIONS = 4
+
 
 def start_balances(runner: StreamRunner, side: str = AR) -> StreamingQuery:
-    """Keep ``invoice_balances`` current from one side's invoices and payments."""
+    """Keep ``live_balances``, settlement days included, current for one side."""
 
     def merge(draft: Draft, batch: DataFrame, _: datetime) -> None:
-        merge_into_balances(
-            draft, batch.where("payment_id IS NULL"), batch.where("payment_id IS NOT NULL")
+        changed = merge_settlements(
+            draft.read(LIVE_BALANCES, SETTLEMENTS),
+            invoices=batch.where("payment_id IS NULL"),
+            payments=batch.where("payment_id IS NOT NULL"),
         )
+        draft.write(Upsert(LIVE_BALANCES, changed, INVOICE))
 
     return runner.start(
         stack(runner.read(Table(side, entity)) for entity in (INVOICES, PAYMENTS)), merge
@@ -41,4 +48,12 @@ def start_daily_cash(runner: StreamRunner) -> StreamingQuery:
         draft.write(Upsert(DAILY_CASH, materialize(days), ["payment_date"]))
 
     payments = stack(runner.read(Table(side, PAYMENTS)) for side in SIDES)
-    return runner.start(daily_cash(payments), store_days)
+    # A stream opens one state store per shuffle partition as set when it starts. The thousands
+    # that suit a large ledger would be nearly all empty here, and each is saved in every batch.
+    conf = runner.store.spark.conf
+    usual = conf.get(_PARTITIONS)
+    conf.set(_PARTITIONS, _CASH_STATE_PARTITIONS)
+    try:
+        return runner.start(daily_cash(payments), store_days)
+    finally:
+        conf.set(_PARTITIONS, usual)
