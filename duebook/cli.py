@@ -1,4 +1,4 @@
-"""The command line: one command per job. It exits with 1, having published nothing, on a failure."""
+"""The command line: one command per job. A job that fails publishes nothing and exits with 1."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ from duebook.operators.reminders import NOTICE_TEMPLATE
 from duebook.plans.scratch import materialize, scratch_scope
 from duebook.schema import AR, NETTING_REQUESTS, PARTNERS, SIDES, SUBMISSIONS, UPDATES, load_feed
 from duebook.session import build_session
-from duebook.sources.csv import export_ledger, scan_ledger
+from duebook.sources.csv import export_ledger, read_export
 from duebook.sources.files import FEED_FORMATS, read_feed, read_ledger, read_load_lines
 from duebook.sources.outbox import Outbox
 from duebook.sources.store import Run, TableStore, attach_ledger, write_ledger
@@ -60,7 +60,9 @@ def _ledger(spark: SparkSession, args: Arguments) -> Ledger:
     return published.ledger() if published.number else read_ledger(spark, args.ledger)
 
 
-def _publish(spark: SparkSession, args: Arguments, job: Callable[..., None], *inputs: object) -> None:
+def _publish(
+    spark: SparkSession, args: Arguments, job: Callable[..., None], *inputs: object
+) -> None:
     run = Run(args.command, args.run_id) if args.run_id else None
     version = TableStore(spark, args.store).apply(job, *inputs, run=run)
     print(f"{args.store} is at version {version.number}")
@@ -77,7 +79,7 @@ def _init(spark: SparkSession, args: Arguments) -> None:
     if args.tables:
         _publish(spark, args, attach_ledger, args.tables)
     elif args.csv:
-        _publish(spark, args, write_ledger, scan_ledger(spark, args.csv))
+        _publish(spark, args, write_ledger, read_export(spark, args.csv))
     else:
         _publish(spark, args, reset_ledger)
 
@@ -138,7 +140,9 @@ def _parser() -> argparse.ArgumentParser:
     timed, writes, reads, dated, sided, lists = (
         argparse.ArgumentParser(add_help=False) for _ in range(6)
     )
-    timed.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(), help="run time")
+    timed.add_argument(
+        "--now", type=datetime.fromisoformat, default=datetime.now(), help="run time"
+    )
     writes.add_argument("store", help="folder of published versions")
     writes.add_argument("--run-id", help="skip the job if its last published run had this id")
     reads.add_argument("ledger", help="a store, or a folder of Parquet tables")

@@ -63,9 +63,10 @@ def close_day(
 def _write_results(draft: Draft, worked: Version, day: date) -> None:
     write_ledger(draft, worked.ledger())
     quarantines = (REFUSED_UPDATES, REJECTED_SUBMISSIONS, REFUSED_REQUESTS)
+    ledger = draft.ledger()
     draft.write(
         *(Replace(name, worked.read(name)) for name in quarantines),
-        *(Replace(name, aging(draft.ledger([side]), side, day)) for side, name in AGING_REPORTS.items()),
+        *(Replace(name, aging(ledger, side, day)) for side, name in AGING_REPORTS.items()),
     )
 
 

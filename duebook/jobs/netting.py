@@ -49,5 +49,5 @@ def _bookings(ledger: Ledger, plan: NettingPlan, now: datetime) -> list[Change]:
 
 
 def booked_payments(version: Version) -> DataFrame:
-    """The stored payments that netting made, each with its request and its effect on the invoice."""
+    """The stored payments that netting made, each with its request and its effect."""
     return appended_rows(version.ledger().payments, version.read(ALLOCATIONS), "payment_id")

@@ -40,10 +40,9 @@ def payables_anomaly_scores(ledger: Ledger) -> DataFrame:
     partly paid total, do not count twice, and a rare combination of mild ones stands out.
     """
     deviations = materialize(_deviations(materialize(_traits(ledger.only(AP)))))
-    products = (
-        F.expr(f"array({', '.join(f'coalesce(avg({a} * {b}), 0)' for b in _NAMES)})") for a in _NAMES
-    )
-    precision = np.linalg.pinv(np.array(deviations.agg(*products).first()), hermitian=True)
+    products = (f"coalesce(avg({a} * {b}), 0)" for a in _NAMES for b in _NAMES)
+    covariance = np.reshape(deviations.selectExpr(*products).first(), (len(_NAMES), -1))
+    precision = np.linalg.pinv(covariance, hermitian=True)
 
     terms: dict[str, list[str]] = {}
     for (reason, _), name, weights in zip(_TRAITS, _NAMES, precision):
@@ -94,13 +93,14 @@ def _deviations(traits: DataFrame) -> DataFrame:
     """Each trait less its mean over the supplier's other invoices."""
     overall = traits.agg(*(or_zero(F.avg(name)).alias(name) for name in _NAMES)).first()
     habits = traits.groupBy("partner_id").agg(
-        *(F.expr(f"struct(sum({name}) AS sum, count({name}) AS count) AS of_{name}") for name in _NAMES)
+        *(F.sum(name).alias(f"{name}_sum") for name in _NAMES),
+        *(F.count(name).alias(f"{name}_count") for name in _NAMES),
     )
 
     def deviation(name: str) -> Column:
         own = F.col(name)
-        others = F.col(f"of_{name}.sum") - own + _PRIOR_INVOICES * overall[name]
-        return or_zero(own - others / (F.col(f"of_{name}.count") - 1 + _PRIOR_INVOICES))
+        others = F.col(f"{name}_sum") - own + _PRIOR_INVOICES * overall[name]
+        return or_zero(own - others / (F.col(f"{name}_count") - 1 + _PRIOR_INVOICES))
 
     return (
         lookup(traits, habits, ["partner_id"], "inner")

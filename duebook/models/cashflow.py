@@ -43,6 +43,7 @@ def open_items_forecast(ledger: Ledger, cutoff: date, weeks: int = 8) -> DataFra
     )
     look_day = F.date_sub(F.lit(cutoff), F.col("look") * _DAYS_BETWEEN_LOOKS)
     age = F.floor(days_past_due(look_day) / 7)
+    age_class = F.least(F.greatest(age, F.lit(_YOUNGEST_CLASS)), F.lit(_OLDEST_CLASS))
     seen = materialize(
         open_spans(without_deleted_partners(ledger))
         .withColumn("look", F.explode(looks))
@@ -52,7 +53,7 @@ def open_items_forecast(ledger: Ledger, cutoff: date, weeks: int = 8) -> DataFra
             "remaining_amount",
             look_day.alias("look_day"),
             (F.col("look") > 0).alias("is_past"),
-            F.least(F.greatest(age, F.lit(_YOUNGEST_CLASS)), F.lit(_OLDEST_CLASS)).alias("age_class"),
+            age_class.alias("age_class"),
         )
     )
 

@@ -42,7 +42,7 @@ _FEATURES = (
 
 
 def _examples(ledger: Ledger, cutoff: date) -> DataFrame:
-    """Invoices with ``features``, their true outcomes, and those outcomes if known by ``cutoff``."""
+    """Invoices with ``features``, outcomes, and the days up to ``cutoff`` that revealed those."""
     receivables = ledger.only(AR)
     deadline = F.date_add("due_date", LATE_AFTER_DAYS)
     paid_in_time = sum_if(F.col("payment_date") <= deadline, "paid_that_day")
@@ -54,7 +54,7 @@ def _examples(ledger: Ledger, cutoff: date) -> DataFrame:
         since = F.greatest("invoice_date", day)
         return F.when(since <= cutoff, since)
 
-    # Every invoice after the cutoff is placed in the following month, where it sees the whole record.
+    # An invoice after the cutoff is placed in the next month, where it sees the whole record.
     month = F.when(F.col("invoice_date") <= cutoff, F.col("invoice_date")).otherwise(
         F.add_months(F.lit(cutoff), 1)
     )

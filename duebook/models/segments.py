@@ -24,7 +24,7 @@ _STARTS = 3
 
 
 def customer_profiles(ledger: Ledger, day: date) -> DataFrame:
-    """Per customer, over its invoices due before ``day``: number, size, and shares late and unpaid."""
+    """Per customer, its invoices due before ``day``: number, size, and shares late and unpaid."""
     receivables = ledger.only(AR)
 
     def short_on(deadline: Column | date) -> Column:
@@ -46,7 +46,7 @@ def customer_profiles(ledger: Ledger, day: date) -> DataFrame:
 
 
 def customer_segments(ledger: Ledger, day: date, segments: int = 4) -> DataFrame:
-    """:func:`customer_profiles` with a ``segment_no`` from k-means, the best payers in segment 1."""
+    """:func:`customer_profiles` with a ``segment_no`` from k-means; 1 has the best payers."""
     profiles = materialize(customer_profiles(ledger, day))
     if profiles.isEmpty():
         labelled = profiles.withColumn("segment_no", F.lit(1))

@@ -104,7 +104,7 @@ def payment_steps(ledger: Ledger) -> DataFrame:
 
 
 def per_invoice(ledger: Ledger, **figures: Column) -> DataFrame:
-    """Each invoice's partner, dates and total, with ``figures`` aggregated over its payment steps."""
+    """Each invoice's partner, dates and total, and ``figures`` aggregated over its steps."""
     return (
         ledger.live.invoices.join(payment_steps(ledger), INVOICE, "left")
         .groupBy(*INVOICE, "partner_id", "invoice_date", "due_date", "total_amount")

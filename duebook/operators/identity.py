@@ -52,9 +52,9 @@ def similar_names(ledger: Ledger) -> DataFrame:
 
     ``tax_match`` tells whether netting would recognise the two as one company.
     """
-    named = materialize(_profiles(ledger).select(*ACCOUNT, "name", "tax_code")).dropna(subset="name")
+    named = materialize(_profiles(ledger).select(*ACCOUNT, "name", "tax_code"))
     customers, suppliers = (
-        named.where(F.col("side") == side).selectExpr(
+        named.where((F.col("side") == side) & F.isnotnull("name")).selectExpr(
             f"name AS {text}", f"partner_id AS {ROLES[side]}_id", f"tax_code AS {ROLES[side]}_tax"
         )
         for side, text in ((AR, "left_text"), (AP, "right_text"))
@@ -118,7 +118,8 @@ def duplicate_accounts(ledger: Ledger) -> DataFrame:
         .selectExpr("left_text AS name", "right_text AS anchor")
     )
     by_name = lookup(sharing, spellings, ["name"], "inner").drop("name")
-    taxed = profiles.dropna(subset="tax_code").withColumn("anchor", F.concat(F.lit("#"), "tax_code"))
+    # A reduced name has no punctuation, so the mark keeps tax codes and names apart.
+    taxed = profiles.withColumn("anchor", F.concat(F.lit("#"), "tax_code")).dropna(subset="anchor")
     evidence = stack([by_name, _identifiers(taxed, ["email", "phone"], "side", "anchor")])
     groups = linked_groups(materialize(evidence), ["anchor", *identifier])
     members = stack([groups, groups.selectExpr("root AS node", "root").distinct()])

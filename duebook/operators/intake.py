@@ -20,6 +20,7 @@ from duebook.plans.scratch import materialize
 from duebook.schema import FORM_FIELDS, INVOICES, MONEY, UNPAID
 
 ACCEPTED = "ACCEPTED"
+DUPLICATE_NUMBER = "DUPLICATE_NUMBER"
 
 _MANDATORY = [name for name in FORM_FIELDS if name != "description"]
 _FORM_RULES = {
@@ -35,7 +36,8 @@ _FORM_RULES = {
 }
 _LEDGER_RULES = {
     "PARTNER_NOT_FOUND": "partner_id IS NULL",
-    "DUPLICATE_NUMBER": "coalesce(held_by_live, submission_id > first_claim)",
+    # While a deleted invoice holds a number no form can take it, so none is another's duplicate.
+    DUPLICATE_NUMBER: "coalesce(held_by_live, submission_id > first_claim)",
     "CONSTRAINT_VIOLATION": "held_by_deleted OR NOT fits",
 }
 _NUMBER = ["number_key", "side"]
@@ -83,6 +85,14 @@ def with_tax(forms: DataFrame) -> DataFrame:
     )
 
 
+def with_partner_ids(ledger: Ledger, forms: DataFrame) -> DataFrame:
+    """Add ``side`` and the named partner's ``partner_id`` and ``tax_code``, null if not found."""
+    coded = forms.withColumns(
+        {"side": F.col("invoice_type"), "code_key": match_key("partner_code")}
+    )
+    return lookup(coded, partners_by_code(ledger, coded), ["code_key", "side"]).drop("code_key")
+
+
 def judge_submissions(ledger: Ledger, submissions: DataFrame) -> DataFrame:
     """Give every submission the ``outcome`` that it would get if they were saved one by one.
 
@@ -91,25 +101,20 @@ def judge_submissions(ledger: Ledger, submissions: DataFrame) -> DataFrame:
     deleted invoice has it, or a value does not fit its column). Only accepted rows are sure to have
     a ``partner_id`` and amounts.
     """
-    forms = with_tax(validate_forms(submissions)).withColumnRenamed("invoice_type", "side")
-    typed = [field for field in INVOICES.fields if field.name in forms.columns]
-    forms = forms.drop("has_blank", "tax_rate").withColumns(
-        {
-            "code_key": match_key("partner_code"),
-            "number_key": match_key("invoice_number"),
-            "fits": first_broken(rules_on(typed)).isNull(),
-        }
+    forms = with_partner_ids(ledger, with_tax(validate_forms(submissions)))
+    given = [field for field in INVOICES.fields if field.name in forms.columns]
+    invoice = ["submission_id", "side", *(field.name for field in given)]
+    forms = materialize(
+        forms.select(
+            *invoice,
+            "reject_reason",
+            match_key("invoice_number").alias("number_key"),
+            first_broken(rules_on(given)).isNull().alias("fits"),
+        )
     )
-    partners = partners_by_code(ledger, forms).drop("tax_code")
-    forms = materialize(lookup(forms, partners, ["code_key", "side"]))
     outcome = F.coalesce("reject_reason", _first_true(_LEDGER_RULES), F.lit(ACCEPTED))
-    return lookup(forms, _number_holders(ledger, forms), _NUMBER).select(
-        "submission_id",
-        outcome.alias("outcome"),
-        "side",
-        "partner_id",
-        *(field.name for field in typed),
-    )
+    judged = lookup(forms, _number_holders(ledger, forms), _NUMBER)
+    return judged.select(*invoice, outcome.alias("outcome"))
 
 
 def _number_holders(ledger: Ledger, forms: DataFrame) -> DataFrame:

@@ -105,7 +105,7 @@ def netted_invoices(ledger: Ledger, allocations: DataFrame, now: datetime) -> Da
 
 
 def before_and_after(before: Ledger, after: Ledger, accounts: DataFrame) -> DataFrame:
-    """Remaining amount and stored status of the ``accounts``' invoices in two states of a ledger."""
+    """Remaining amount and stored status of the ``accounts``' invoices in two ledger versions."""
 
     def state(ledger: Ledger, when: str) -> DataFrame:
         return invoice_balances(ledger).withColumnsRenamed(

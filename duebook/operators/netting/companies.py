@@ -134,9 +134,8 @@ def multi_account_steps(ledger: Ledger) -> DataFrame:
     out, so only the pairs that net something are ever formed.
     """
     companies = _two_sided_companies(ledger).where("customer_accounts + supplier_accounts >= 3")
-    accounts = lookup(
-        _accounts(ledger).where("open_amount > 0"), companies.select("tax_code"), ["tax_code"], "inner"
-    ).selectExpr(
+    owing = _accounts(ledger).where("open_amount > 0")
+    accounts = lookup(owing, companies, ["tax_code"], "left_semi").selectExpr(
         "tax_code", f"side = '{AR}' AS is_source", "partner_id AS item_id", "open_amount AS amount"
     )
     steps = match_in_order(materialize(accounts), ["tax_code"], ["item_id"]).toDF(

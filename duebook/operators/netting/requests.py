@@ -35,7 +35,7 @@ class NettingPlan(NamedTuple):
 
 
 def both_accounts() -> Column:
-    """Expand a row with ``customer_id`` and ``supplier_id`` to a ``side`` and ``partner_id`` each."""
+    """Expand ``customer_id`` and ``supplier_id`` to two rows of ``side`` and ``partner_id``."""
     accounts = (
         f"named_struct('side', '{side}', 'partner_id', {role}_id)" for side, role in ROLES.items()
     )
@@ -109,7 +109,7 @@ def plan_requests(ledger: Ledger, judged: DataFrame, day: date) -> NettingPlan:
 
 
 def request_outcomes(judged: DataFrame, plan: NettingPlan) -> DataFrame:
-    """Per request its ``outcome`` and, unless refused, both open totals before it and the amount."""
+    """Each request's ``outcome`` and, if valid, its amount and both open totals before it."""
     turns = (
         judged.where("refusal IS NULL")
         .join(plan.offsets.select("request_id", "netted_amount"), "request_id", "left")

@@ -178,7 +178,9 @@ def _orphans(lines: Ledger, entity: Entity) -> DataFrame:
         lines.rows(entity)
         .where(f"{parent_id} IS NOT NULL")
         .join(lines.rows(entity.parent), [parent_id, "side"], "left_anti")
-        .selectExpr("line_id", "side", f"'{parent_id}' AS column_name", f"{parent_id} AS missing_id")
+        .selectExpr(
+            "line_id", "side", f"'{parent_id}' AS column_name", f"{parent_id} AS missing_id"
+        )
     )
 
 

@@ -80,7 +80,9 @@ def merge_settlements(stored: DataFrame, invoices: DataFrame, payments: DataFram
     known = _touched(stored, arrivals).select(
         *INVOICE, "partner_id", "total_amount", F.inline_outer("days")
     )
-    day = F.when(F.isnotnull("payment_date"), F.struct("payment_date", "payment_count", "paid_amount"))
+    day = F.when(
+        F.isnotnull("payment_date"), F.struct("payment_date", "payment_count", "paid_amount")
+    )
     balances = (
         stack([known, arrivals])
         .groupBy(*INVOICE, "payment_date")

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.plans.frames import stack
 from duebook.plans.joins import lookup
 from duebook.plans.scratch import materialize
 
@@ -58,8 +57,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node has a single root that is not tied to another."""
-    ends = stack(
-        [edges.selectExpr("node", "1 AS outgoing"), edges.selectExpr("root AS node", "0 AS outgoing")]
-    )
-    tangled = ends.groupBy("node").agg(F.expr("max(outgoing) = 1 AND count(*) > 1").alias("tangled"))
+    ends = edges.unpivot([], ["node", "root"], "role", "end")
+    tangled = ends.groupBy("end").agg(F.expr("bool_or(role = 'node') AND count(*) > 1 AS tangled"))
     return tangled.where("tangled").isEmpty()

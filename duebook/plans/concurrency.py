@@ -21,6 +21,7 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
     """
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
         ]
     return [step.result() for step in running]

@@ -45,9 +45,9 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     either side. The result also holds the key's ``left_rows`` and ``right_rows``.
     """
     sizes = (
-        stack([left.select(key, F.lit(1).alias("left")), right.select(key, F.lit(1).alias("right"))])
+        stack([left.selectExpr(key, "1 AS on_left"), right.selectExpr(key, "1 AS on_right")])
         .groupBy(key)
-        .agg(F.count("left").alias("left_rows"), F.count("right").alias("right_rows"))
+        .agg(F.count("on_left").alias("left_rows"), F.count("on_right").alias("right_rows"))
         .where("left_rows > 0 AND right_rows > 0")
     )
 

@@ -13,6 +13,11 @@ FIRST_SAMPLE_POINT = 37_000_000
 SAMPLE_INTERVAL = 100_000_000
 
 
+def ledger_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows of each stored table break each kind of ledger rule; all 0 if it is sound."""
+    return audit.integrity_summary(read_ledger(spark, folder))
+
+
 def ledger_exceptions(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices that keep the rules yet need a look, and money that soft deletes hide."""
     return audit.ledger_exceptions(read_ledger(spark, folder))

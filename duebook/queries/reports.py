@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.functions.dates import Period
+from duebook.operators.reminders import DUE_SOON_DAYS
 from duebook.queries.setting import ALL_DAYS, CLOSED_MONTHS, RUN_DAY
 from duebook.reports import behaviour, cash, credit, history, positions
 from duebook.schema import AR
 from duebook.sources.files import read_ledger
 
+LATE_INTEREST_RATE = Decimal("0.10")
+
 
 def open_balance(spark: SparkSession, folder: str) -> DataFrame:
     """What each customer still owes us and we still owe each supplier."""
@@ -85,6 +92,18 @@ def credit_limit_breaches(spark: SparkSession, folder: str) -> DataFrame:
     return credit.breaches(read_ledger(spark, folder, [AR]), RUN_DAY)
 
 
+def late_payment_interest(spark: SparkSession, folder: str) -> DataFrame:
+    """The interest that each late receivable has run up, at ten percent a year."""
+    return credit.late_interest(read_ledger(spark, folder, [AR]), RUN_DAY, LATE_INTEREST_RATE)
+
+
+def payment_run_proposal(spark: SparkSession, folder: str) -> DataFrame:
+    """Which overdue and nearly due payables the cash received this month can settle."""
+    ledger = read_ledger(spark, folder)
+    budget = cash.cash_received(ledger, Period(RUN_DAY.replace(day=1), RUN_DAY))
+    return cash.payment_run(ledger, RUN_DAY + timedelta(days=DUE_SOON_DAYS), budget)
+
+
 def cash_due_schedule(spark: SparkSession, folder: str) -> DataFrame:
     """Receipts and disbursements falling due in each of the next thirteen weeks."""
     return cash.due_schedule(read_ledger(spark, folder), RUN_DAY)

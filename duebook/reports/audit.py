@@ -1,4 +1,4 @@
-"""Rows that keep the ledger's rules and still deserve a second look."""
+"""Rows that break the ledger's rules, and rows that keep them yet deserve a second look."""
 
 from __future__ import annotations
 
@@ -11,11 +11,12 @@ from duebook.functions.money import or_zero, ratio, sum_if
 from duebook.functions.text import link_key, match_key, null_if_empty
 from duebook.ledger import Ledger
 from duebook.operators.balances import daily_payments, of_live_partners, open_items, paid_by_invoice
-from duebook.plans.frames import shaped
+from duebook.operators.quality import PARENT, ROW_RULES, UNIQUE, ledger_violations
+from duebook.plans.frames import shaped, zero_filled
 from duebook.plans.joins import lookup
 from duebook.plans.scratch import materialize
 from duebook.plans.windows import group_sum, over_groups, position, previous, running_sum
-from duebook.schema import ACCOUNT, AR, INVOICE, MONEY, MONEY_TOTAL, NETTING, SIDES
+from duebook.schema import ACCOUNT, AR, INVOICE, MONEY, MONEY_TOTAL, NETTING, SIDES, TABLES
 
 _SERIES_AND_SERIAL = r"\A[A-Z0-9]+-[0-9]{1,18}\z"
 
@@ -29,6 +30,20 @@ _FINDINGS = {
 }
 
 
+def integrity_summary(ledger: Ledger) -> DataFrame:
+    """For every table and kind of rule, how many rows break it and the lowest id among them."""
+    broken = (
+        ledger_violations(ledger)
+        .groupBy("table_name", "rule_name")
+        .agg(F.count_distinct("row_id").alias("broken_rows"), F.min("row_id").alias("first_row_id"))
+    )
+    return zero_filled(
+        broken,
+        table_name=F.lit([table.name for table in TABLES]),
+        rule_name=F.lit([*ROW_RULES, UNIQUE, PARENT]),
+    ).withColumn("first_row_id", F.when(F.col("broken_rows") > 0, F.col("first_row_id")))
+
+
 def ledger_exceptions(ledger: Ledger) -> DataFrame:
     """Invoices whose figures do not add up, and money that soft deletes hide from the aging.
 
@@ -54,7 +69,8 @@ def ledger_exceptions(ledger: Ledger) -> DataFrame:
         .where("finding IS NOT NULL")
         .join(shown_in_aging, ACCOUNT, "left")
         .where("finding != 'HIDDEN_BALANCE' OR is_shown IS NULL"),
-        f"side string, invoice_id bigint, partner_id bigint, finding string, finding_amount {MONEY}",
+        "side string, invoice_id bigint, partner_id bigint, finding string, "
+        f"finding_amount {MONEY}",
     )
 
 
@@ -222,7 +238,9 @@ def unusual_amounts(ledger: Ledger, factor: int = 10, min_invoices: int = 5) ->
     )
 
 
-def monetary_unit_sample(ledger: Ledger, start: Decimal | int, interval: Decimal | int) -> DataFrame:
+def monetary_unit_sample(
+    ledger: Ledger, start: Decimal | int, interval: Decimal | int
+) -> DataFrame:
     """Draw open invoices in proportion to their size, the same ones every time.
 
     Each side's open invoices are laid end to end by id. Those that cover ``start``, or a point any

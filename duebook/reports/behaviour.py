@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import Period, month_label
@@ -25,7 +25,7 @@ def _settled(ledger: Ledger, day: date) -> DataFrame:
         .withColumns(
             {
                 "days_to_settle": F.datediff("settled_on", "invoice_date").cast("long"),
-                "days_late": F.greatest(F.datediff("settled_on", "due_date"), F.lit(0)).cast("long"),
+                "days_late": F.greatest(F.datediff("settled_on", "due_date"), F.lit(0)),
             }
         )
     )
@@ -71,14 +71,12 @@ def days_to_pay_quantiles(ledger: Ledger, day: date) -> DataFrame:
             "at_most": F.sum("count").over(whole.orderBy("days_to_settle")),
         }
     )
-    return ranked.groupBy(*group, "settled_invoices").agg(
-        *(
-            F.expr(f"min(days_to_settle) FILTER (WHERE at_most * 100 >= settled_invoices * {p})").alias(
-                f"p{p}"
-            )
-            for p in PERCENTILES
-        )
-    )
+
+    def percentile(percent: int) -> Column:
+        reached = F.col("at_most") * 100 >= F.col("settled_invoices") * percent
+        return F.min(F.when(reached, F.col("days_to_settle"))).alias(f"p{percent}")
+
+    return ranked.groupBy(*group, "settled_invoices").agg(*map(percentile, PERCENTILES))
 
 
 def active_partners(ledger: Ledger, period: Period) -> DataFrame:

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import month_label, month_start, months_apart
-from duebook.functions.money import ratio, sum_if
+from duebook.functions.dates import Period, month_label, month_start, months_apart
+from duebook.functions.money import or_zero, ratio, sum_if
 from duebook.ledger import Ledger
 from duebook.operators.balances import of_live_partners, open_items, partner_payments, payment_steps
 from duebook.plans.frames import shaped, zero_filled
-from duebook.schema import ACCOUNT, AP, AR, INVOICE, MONEY_TOTAL, NETTING
+from duebook.plans.scratch import materialize
+from duebook.plans.windows import over_groups, running_sum
+from duebook.schema import ACCOUNT, AP, AR, INVOICE, MONEY, MONEY_TOTAL, NETTING
 
 LATE_ENTRY_DAYS = 7
 
@@ -46,6 +49,40 @@ def due_schedule(ledger: Ledger, day: date, weeks: int = 13) -> DataFrame:
     )
 
 
+def cash_received(ledger: Ledger, period: Period) -> Decimal:
+    """The money that customers paid in a period. Offsets bring in none."""
+    days = daily_cash(ledger.only(AR).payments)
+    within = days.where(F.col("payment_date").between(period.first, period.last))
+    return within.agg(or_zero(F.sum("cash_in"))).first()[0]
+
+
+def payment_run(ledger: Ledger, due_by: date, budget: Decimal) -> DataFrame:
+    """Spend ``budget`` on the open payables due by a day, the longest due first.
+
+    Every such invoice is listed as ``PAY``, ``DEFER`` or, for at most one, ``PART_PAY``.
+    """
+    payables, remaining = ledger.only(AP), F.col("remaining_amount")
+    due = of_live_partners(open_items(payables).where(F.col("due_date") <= due_by), payables)
+    listed = (
+        "invoice_id bigint, invoice_number string, supplier_id bigint, due_date date, "
+        f"remaining_amount {MONEY}"
+    )
+    queue = over_groups(
+        materialize(shaped(due.withColumnRenamed("partner_id", "supplier_id"), listed)),
+        [],
+        ["due_date", "invoice_id"],
+        needed=running_sum(remaining),
+    )
+    proposed = F.least(remaining, F.greatest(budget - (F.col("needed") - remaining), F.lit(0)))
+    decision = F.when(proposed == remaining, "PAY").when(proposed > 0, "PART_PAY").otherwise(
+        "DEFER"
+    )
+    return shaped(
+        queue.withColumns({"proposed_amount": proposed, "decision": decision}),
+        f"{listed}, proposed_amount {MONEY}, decision string",
+    )
+
+
 def payments_by_method(ledger: Ledger) -> DataFrame:
     """Each side's payments by month and method, with subtotals in which the other shows ``ALL``."""
     by_partner = (
@@ -114,7 +151,9 @@ def collection_cohorts(ledger: Ledger, day: date) -> DataFrame:
     by_month = (
         of_live_partners(receivables.live.invoices, receivables)
         .join(payment_steps(receivables), INVOICE, "left")
-        .groupBy(month_start("invoice_date").alias("cohort_month"), months_since.alias("from_month"))
+        .groupBy(
+            month_start("invoice_date").alias("cohort_month"), months_since.alias("from_month")
+        )
         .agg(
             sum_if(once_per_invoice, "total_amount").alias("invoiced"),
             sum_if(once_per_invoice, F.expr("least(total_amount, 0)")).alias("credited"),

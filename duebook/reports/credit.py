@@ -1,20 +1,27 @@
-"""Customers' balances against their credit limits. A limit of 0 means that none was set."""
+"""Credit given to customers: its limits and its cost. A limit of 0 means that none was set."""
 
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.money import ratio, sum_if
 from duebook.ledger import Ledger
-from duebook.operators.balances import account_entries, open_items, with_partner
+from duebook.operators.balances import (
+    account_entries,
+    of_live_partners,
+    open_items,
+    open_spans,
+    with_partner,
+)
 from duebook.operators.updates import judge_updates
 from duebook.plans.frames import shaped, stack
 from duebook.plans.scratch import materialize
 from duebook.plans.windows import following, over_groups, position, previous
-from duebook.schema import ACCOUNT, AR, MONEY, MONEY_TOTAL, PARTNERS, Table
+from duebook.schema import ACCOUNT, AR, INVOICE, MONEY, MONEY_TOTAL, PARTNERS, Table
 
 
 def exposure(ledger: Ledger, day: date) -> DataFrame:
@@ -89,6 +96,33 @@ def breaches(ledger: Ledger, day: date) -> DataFrame:
     )
 
 
+def late_interest(ledger: Ledger, day: date, yearly_rate: Decimal) -> DataFrame:
+    """Simple interest on each receivable for every day up to ``day`` on which it stood overdue.
+
+    A day is charged on what remained at its end, so a part payment lowers the interest from its
+    own date. The year has 365 days, and each invoice's interest is rounded once, half up.
+    """
+    receivables = ledger.only(AR)
+    first_day = F.greatest("from_day", F.date_add("due_date", 1))
+    days = F.datediff(F.least("until_day", F.date_add(F.lit(day), 1)), first_day)
+    money_days = F.sum(F.col("remaining_amount") * days).cast(MONEY_TOTAL)
+    charged = (
+        open_spans(receivables)
+        .where(days > 0)
+        .groupBy(*INVOICE, "partner_id")
+        .agg(
+            F.sum(days).alias("days_charged"),
+            (money_days * yearly_rate / 365).alias("interest_amount"),
+            F.bool_or(F.isnull("until_day") | (F.col("until_day") > day)).alias("is_accruing"),
+        )
+    )
+    return shaped(
+        of_live_partners(charged, receivables).withColumnRenamed("partner_id", "customer_id"),
+        f"invoice_id bigint, customer_id bigint, days_charged bigint, interest_amount {MONEY}, "
+        "is_accruing boolean",
+    )
+
+
 def limit_history(ledger: Ledger, updates: DataFrame) -> DataFrame:
     """Every version of each customer's limit with its validity, starting from the stored one.
 

@@ -147,7 +147,8 @@ def days_outstanding(ledger: Ledger, period: Period) -> DataFrame:
         .groupBy("side", "month_end")
         .agg(*(F.sum(name).alias(name) for name in sums))
     )
-    report = zero_filled(totals, side=F.lit(list(SIDES)), month_end=period.month_ends()).withColumns(
+    every_month = zero_filled(totals, side=F.lit(list(SIDES)), month_end=period.month_ends())
+    report = every_month.withColumns(
         {
             "days_outstanding": ratio(F.col("open_amount") * SALES_WINDOW_DAYS, "invoiced_90_days"),
             "mean_days_overdue": ratio("overdue_weight", "open_amount"),
@@ -170,7 +171,11 @@ def restatements(ledger: Ledger, period: Period) -> DataFrame:
     rows = stack(
         [
             ledger.live.invoices.selectExpr(
-                *INVOICE, "partner_id", "invoice_date AS day", "total_amount AS change", "created_at"
+                *INVOICE,
+                "partner_id",
+                "invoice_date AS day",
+                "total_amount AS change",
+                "created_at",
             ),
             ledger.live.payments.selectExpr(
                 *INVOICE, "payment_date AS day", "-amount_paid AS change", "created_at"
@@ -220,17 +225,18 @@ def restatements(ledger: Ledger, period: Period) -> DataFrame:
 
 
 def rollforward(ledger: Ledger, day: date) -> DataFrame:
-    """Each partner's opening balance, movements and closing balance for every month up to ``day``."""
+    """Each partner's opening balance, movements and closing balance by month, up to ``day``."""
     signed, method = F.col("signed_amount"), F.col("payment_method")
+    movements = {
+        "invoiced": sum_if(method.isNull(), signed),
+        "paid": sum_if(method != NETTING, -signed),
+        "netted": sum_if(method == NETTING, -signed),
+    }
     active = (
         account_entries(ledger)
         .where(F.col("entry_date") <= day)
         .groupBy(*ACCOUNT, month_start("entry_date").alias("month_start"))
-        .agg(
-            sum_if(method.isNull(), signed).alias("invoiced"),
-            sum_if(method != NETTING, -signed).alias("paid"),
-            sum_if(method == NETTING, -signed).alias("netted"),
-        )
+        .agg(*(total.alias(name) for name, total in movements.items()))
     )
     by_month = Window.partitionBy(*ACCOUNT).orderBy("month_start")
     change = F.expr("invoiced - paid - netted")
@@ -246,9 +252,7 @@ def rollforward(ledger: Ledger, day: date) -> DataFrame:
         )
         .withColumn("quiet_for", F.explode(F.sequence(F.lit(0), quiet_for)))
         .withColumn("month_start", F.add_months("month_start", quiet_for))
-        .withColumns(
-            {name: F.expr(f"IF(quiet_for = 0, {name}, 0)") for name in ("invoiced", "paid", "netted")}
-        )
+        .withColumns({name: F.expr(f"IF(quiet_for = 0, {name}, 0)") for name in movements})
         .withColumn("opening_balance", F.col("closing_balance") - change)
     )
     return shaped(

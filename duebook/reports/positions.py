@@ -58,7 +58,9 @@ def aged_trial_balance(ledger: Ledger, day: date) -> DataFrame:
     return (
         with_partner(lines, ledger, "company_name")
         .withColumnRenamed("company_name", "partner_name")
-        .select("side", "partner_id", "partner_name", "open_invoices", *_BUCKET_COLUMNS, "open_amount")
+        .select(
+            "side", "partner_id", "partner_name", "open_invoices", *_BUCKET_COLUMNS, "open_amount"
+        )
     )
 
 
@@ -93,7 +95,7 @@ def aging_summary(ledger: Ledger, day: date) -> DataFrame:
 
 
 def top_overdue_customers(ledger: Ledger, day: date, top: int = 20) -> DataFrame:
-    """In each overdue bucket, the ``top`` customers by overdue money, with their largest invoice."""
+    """In each overdue bucket, the ``top`` customers by amount, with their largest invoice."""
     receivables = ledger.only(AR)
     largest_first = F.struct(-F.col("remaining_amount"), "invoice_id")
     overdue = (

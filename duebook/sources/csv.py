@@ -28,7 +28,7 @@ _DIALECT = {
 _ROWS_PER_FILE = 500_000
 
 # How a value of each type must be written. A cast alone would round 1.005 and accept 2026 as a day.
-_DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_DAY = r"[+-]?[0-9]{4,}-[0-9]{2}-[0-9]{2}"
 _NOTATION = {
     "bigint": r"-?[0-9]+",
     MONEY: r"-?[0-9]+(\.[0-9]{1,2})?",
@@ -91,6 +91,6 @@ def export_ledger(ledger: Ledger, folder: str) -> None:
     side_by_side(ledger.spark, *writes)
 
 
-def scan_ledger(spark: SparkSession, folder: str) -> Ledger:
+def read_export(spark: SparkSession, folder: str) -> Ledger:
     """Open the CSV folders that :func:`export_ledger` or another system wrote."""
     return Ledger.from_tables(lambda table: read_csv(spark, f"{folder}/{table.name}", table))

@@ -39,7 +39,7 @@ class Run(NamedTuple):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The ``folders`` of a table, and those of ``revised`` rows, which take precedence by ``key``."""
+    """A table's ``folders``, and those of ``revised`` rows, which take precedence by ``key``."""
 
     schema: str
     folders: list[str]
@@ -126,6 +126,10 @@ class Version:
             raise LookupError(f"version {self.number} has no table {name}")
         return empty(self.spark, schema)
 
+    def includes(self, run: Run) -> bool:
+        """Whether ``run`` is the last run of its job that this version holds."""
+        return self.runs.get(run.job) == run.id
+
     def ledger(self, sides: Sequence[str] = SIDES) -> Ledger:
         return Ledger.from_tables(lambda table: self.read(table.name), sides)
 
@@ -214,7 +218,7 @@ class TableStore:
         If ``run`` is the last published run of its job, the job is not called again.
         """
         draft = self.draft()
-        if run and draft.runs.get(run.job) == run.id:
+        if run and draft.includes(run):
             return self.current()
         with scratch_scope():
             job(draft, *inputs)

@@ -42,14 +42,18 @@ class StreamRunner:
         """Apply ``job(draft, batch, now)`` to each batch and publish its writes as one version.
 
         The version records the batch's number. If the stream stops after publishing but before
-        saving its progress, Spark offers that batch again and the store skips it.
+        saving its progress, Spark offers that batch again and it is skipped.
         """
         context = self.store.spark.sparkContext
 
         def publish(batch: DataFrame, batch_id: int) -> None:
             # The query id survives a restart, while a new checkpoint counts from 0 under a new id.
-            stream = context.getLocalProperty("sql.streaming.queryId")
-            self.store.apply(job, batch, self.clock(), run=Run(f"stream {stream}", str(batch_id)))
+            run = Run(f"stream {context.getLocalProperty('sql.streaming.queryId')}", str(batch_id))
+            if self.store.current().includes(run):
+                # A stream that keeps state in Spark advances it only when the batch is read.
+                batch.write.format("noop").mode("append").save()
+            else:
+                self.store.apply(job, batch, self.clock(), run=run)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (

@@ -56,14 +56,15 @@ _NAMES = [
 ]
 _AMOUNTS = ["100", "100", "100", "250.50", "0.01", "1000", "40", "60", "63000000", "0", "-40"]
 _TYPED_NUMBERS = [
-    "100", " 10.004 ", "+1.25", "0.005", "0.0049995", "0.004", "0.0000004", "-0.0000004", "-0", "0",
-    "-5", "1,000", "1e3", ".5", "5.", "NaN", "\t7", "7\n", "٣", "0.083333", "0.0499999", "0.1", "0.5",
-    "9999999999999999.99", "9999999999999999.995", "1500000000000000000", "999999999999999999.9999995",
-    "1" + "0" * 60, "-1" + "0" * 60, "0" * 80 + "12", "1." + "9" * 80, "", None,
+    *("100", " 10.004 ", "+1.25", "0.083333", "0.1", "0.5", "0", "-0", "-5"),
+    *("0.005", "0.0049995", "0.004", "0.0499999", "0.0000004", "-0.0000004"),
+    *("9999999999999999.99", "9999999999999999.995", "15" + "0" * 17, "9" * 18 + ".9999995"),
+    *("1" + "0" * 60, "-1" + "0" * 60, "0" * 80 + "12", "1." + "9" * 80),
+    *("1,000", "1e3", ".5", "5.", "NaN", "\t7", "7\n", "٣", "", None),
 ]
 _TYPED_DAYS = [
-    "2026-07-27", " 2024-02-29 ", "2026-02-29", "2026-7-4", "2026", "0000-01-01", "0001-01-01",
-    "9999-12-31", "1582-10-10", "2026-07-27\n", "2026-07-27 10:00", "", None,
+    *("2026-07-27", " 2024-02-29 ", "0001-01-01", "9999-12-31", "1582-10-10"),
+    *("2026-02-29", "2026-7-4", "2026", "0000-01-01", "2026-07-27\n", "2026-07-27 10:00", "", None),
 ]
 
 
@@ -103,11 +104,17 @@ class _Maker:
                 partner_id,
                 partner_code=self.rarely(code.ljust(50, "X"), self.retyped(code), 0.1),
                 company_name=self.pick(*_NAMES, f"Firm number {partner_id}"),
-                email=self.pick(None, "", " ", self.retyped(f"A{self.random.randrange(25)}@X.EXAMPLE")),
-                phone=self.pick(None, "n/a", f"+{self.random.randrange(40)}", f"({partner_id % 40})"),
+                email=self.pick(
+                    None, "", " ", self.retyped(f"A{self.random.randrange(25)}@X.EXAMPLE")
+                ),
+                phone=self.pick(
+                    None, "n/a", f"+{self.random.randrange(40)}", f"({partner_id % 40})"
+                ),
                 address=self.pick(None, *AWKWARD_TEXTS),
                 tax_code=self.pick(
-                    None, self.pick("", " "), *(self.retyped(f"T{n}") for n in (0, 0, 1, partner_id))
+                    None,
+                    self.pick("", " "),
+                    *(self.retyped(f"T{n}") for n in (0, 0, 1, partner_id)),
                 ),
                 credit_limit=self.pick("0", "-1", "100", "150", "1000", "70000000"),
                 is_deleted=self.rarely(partner_id != 1, False, 0.1),
@@ -122,7 +129,9 @@ class _Maker:
         issued = {}
         for invoice_id in self.invoice_ids:
             dated, total = issued[invoice_id] = self.day(), self.pick(*_AMOUNTS)
-            serial = self.pick(f"{invoice_id}", f"{self.random.randrange(60):04d}", "9" * 18, "1" * 19)
+            serial = self.pick(
+                f"{invoice_id}", f"{self.random.randrange(60):04d}", "9" * 18, "1" * 19
+            )
             self.books.invoice(
                 side,
                 invoice_id,
@@ -130,7 +139,9 @@ class _Maker:
                 total,
                 dated,
                 dated + timedelta(self.pick(0, 1, 5, 6, 30, 30, 91, -3)),
-                invoice_number=self.rarely(self.pick(*AWKWARD_TEXTS), self.retyped(f"S{side}-{serial}")),
+                invoice_number=self.rarely(
+                    self.pick(*AWKWARD_TEXTS), self.retyped(f"S{side}-{serial}")
+                ),
                 tax_amount=self.rarely("10", "0"),
                 description=self.pick(None, None, "Bolts", "Bolts", self.pick(*AWKWARD_TEXTS)),
                 status=self.pick(*STATUSES, "paid"),
@@ -147,7 +158,9 @@ class _Maker:
                 self.pick(total, self.pick("40", "60", "0.01", "0", "-40", "300")),
                 dated,
                 payment_method=self.pick(*PAYMENT_METHODS, "netting", "ALL"),
-                reference_number=self.pick(None, "", " ", self.retyped(f"R{self.random.randrange(9)}")),
+                reference_number=self.pick(
+                    None, "", " ", self.retyped(f"R{self.random.randrange(9)}")
+                ),
                 is_deleted=self.rarely(True, False),
                 created_at=self.entered(dated),
             )
@@ -158,7 +171,9 @@ class _Maker:
         self.books.submission(
             invoice_type=self.rarely(self.pick("ar", f" {side} ", "", None), side, 0.1),
             invoice_number=self.rarely(
-                self.pick(self.stored_key(Table(side, INVOICES)), fresh.ljust(50, "é"), "N" * 51, None),
+                self.pick(
+                    self.stored_key(Table(side, INVOICES)), fresh.ljust(50, "é"), "N" * 51, None
+                ),
                 fresh,
                 0.3,
             ),
@@ -181,7 +196,9 @@ class _Maker:
             "new_amount_paid": ("55", "0.01", "0"),
             "new_is_deleted": (True, False, False),
         }
-        row = {name: self.rarely(self.pick(*options), None, 0.4) for name, options in values.items()}
+        row = {
+            name: self.rarely(self.pick(*options), None, 0.4) for name, options in values.items()
+        }
         name = self.rarely(table.name.upper(), table.name, 0.03)
         key = self.rarely(self.pick(None, "NOBODY"), self.stored_key(table), 0.05)
         changed_at = datetime(2026, 3, 8, 2, self.random.randrange(20))

@@ -110,7 +110,9 @@ def test_views_replace_older_ones(spark, firm):
 
 def test_overdue_notices_and_their_text(firm):
     notices = reminders.overdue_notices(firm, TODAY)
-    rendered = reminders.render_notices(notices, "{customer_name}: {remaining_amount} by {pay_by_date}")
+    rendered = reminders.render_notices(
+        notices, "{customer_name}: {remaining_amount} by {pay_by_date}"
+    )
     assert rows_of(rendered, "invoice_id", "body_html") == [
         (1, "Firm 1: 49500000.00 by 2026-07-30"),
         (2, "Firm 2: 37000000.00 by 2026-07-30"),

@@ -30,7 +30,9 @@ def _applied(spark, function, texts) -> dict:
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(_MILLIONTHS, _MILLIONTHS), min_size=50, max_size=100))
-@example([(100_000, 49_999), (5_000, 15 * 10**23), (10**22 - 5_001, 10**6), (10**22 - 5_000, 10**6)])
+@example(
+    [(100_000, 49_999), (5_000, 15 * 10**23), (10**22 - 5_001, 10**6), (10**22 - 5_000, 10**6)]
+)
 def test_a_product_is_rounded_once(spark, pairs):
     def exact(amount, rate):
         cents = (amount * rate).quantize(Decimal("0.01"), ROUND_HALF_UP)

@@ -28,7 +28,8 @@ def _reduced(name):
 
 @pytest.fixture(params=["supplied", "odd", "empty"])
 def folder(request, data_folder, odd_folder, empty_folder):
-    return {"supplied": data_folder("sf0.01"), "odd": odd_folder, "empty": empty_folder}[request.param]
+    folders = {"supplied": data_folder("sf0.01"), "odd": odd_folder, "empty": empty_folder}
+    return folders[request.param]
 
 
 def _accounts(folder):
@@ -71,7 +72,11 @@ def test_related_groups_equal_following_every_link(spark, folder):
         groups[root].append(accounts[node])
     expected = [
         (
-            *(account[name] for account in (member, accounts[root]) for name in ("side", "partner_id")),
+            *(
+                account[name]
+                for account in (member, accounts[root])
+                for name in ("side", "partner_id")
+            ),
             len(members),
             *(sum(m["open_amount"] for m in members if m["side"] == side) for side in (AR, AP)),
         )

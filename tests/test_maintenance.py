@@ -49,8 +49,9 @@ def test_an_old_update_does_not_come_back_over_a_repair(spark, folder_of, store_
     folder = folder_of(books)
     store, changes = store_of(folder), read_table(spark, folder, UPDATES)
     store.apply(maintenance.apply_updates, changes.where("update_id = 1"), NOW)
-    repairs = [store.apply(maintenance.repair_statuses, NOW) for _ in range(2)]
-    assert [values_of(r.read(maintenance.STATUS_REPAIRS), "invoice_id") for r in repairs] == [[4], []]
+    for stale in ([4], []):
+        repaired = store.apply(maintenance.repair_statuses, NOW)
+        assert values_of(repaired.read(maintenance.STATUS_REPAIRS), "invoice_id") == stale
 
     updated = store.apply(maintenance.apply_updates, changes, LATER).ledger()
     touched = updated.written_at(LATER).invoices
@@ -84,7 +85,9 @@ def test_refreshing_balances_in_steps_or_twice_equals_doing_it_once(spark, odd_f
     at_once, in_steps = (TableStore(spark, str(tmp_path / name)) for name in ("once", "steps"))
     expected = at_once.apply(maintenance.refresh_balances, ledger)
     for year in (2024, 2025, 2099, 2099):
-        found = in_steps.apply(maintenance.refresh_balances, ledger.where(f"year(created_at) <= {year}"))
+        found = in_steps.apply(
+            maintenance.refresh_balances, ledger.where(f"year(created_at) <= {year}")
+        )
     table = maintenance.INVOICE_BALANCES
     assert_same_rows(found.read(table), rows_of(expected.read(table)))
 
@@ -101,13 +104,16 @@ def _close_in_sql(database):
         )
     database.sql(definition("intake_append")).create("taken")
     for side in SIDES:
-        database.sql(f"INSERT INTO {side}_invoices SELECT * EXCLUDE side FROM taken WHERE side = '{side}'")
+        database.sql(
+            f"INSERT INTO {side}_invoices SELECT * EXCLUDE side FROM taken WHERE side = '{side}'"
+        )
     database.sql(definition("process_netting")).create("netted")
     for side in SIDES:
         database.sql(
             f"""INSERT INTO {side}_payments
                 SELECT ('0x' || split_part(payment_number, '-P', 2))::BIGINT, payment_number,
-                       invoice_id, payment_date, amount_paid, payment_method, reference_number, {stamps}
+                       invoice_id, payment_date, amount_paid, payment_method, reference_number,
+                       {stamps}
                 FROM netted WHERE side = '{side}';
                 UPDATE {side}_invoices SET status = new_status, updated_at = TIMESTAMP '{NOW}'
                 FROM (SELECT invoice_id AS id, arg_max(new_status, request_id) AS new_status
@@ -141,7 +147,9 @@ def test_a_stopped_close_resumes_and_equals_the_stages_in_sql(
         _close_in_sql(database)
         for table in TABLES:
             assert_same_rows(closed.read(table.name), database.table(table.name).fetchall())
-        notices, due = (database.sql(definition(name)) for name in ("ar_overdue_notices", "ap_due_soon"))
+        notices, due = (
+            database.sql(definition(name)) for name in ("ar_overdue_notices", "ap_due_soon")
+        )
         outbox = Outbox(spark, f"{tmp_path}/outbox")
         assert_same_rows(outbox.read(OVERDUE_NOTICES, TODAY).drop("body_html"), notices.fetchall())
         assert sum(values_of(outbox.read(DUE_SOON_DIGEST, TODAY), "invoice_count")) == len(due)

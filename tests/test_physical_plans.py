@@ -25,6 +25,7 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.files.maxPartitionBytes": "1m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
@@ -79,7 +80,9 @@ def test_the_top_customers_are_cut_down_before_the_shuffle(spark, data_folder, p
     ],
 )
 def test_no_python_and_no_join_of_everything_with_everything(spark, data_folder, plan_of, query):
-    assert not re.search("Python|Cartesian|NestedLoop", plan_of(query(spark, data_folder("sf0.01"))))
+    assert not re.search(
+        "Python|Cartesian|NestedLoop", plan_of(query(spark, data_folder("sf0.01")))
+    )
 
 
 def test_a_hot_partner_is_split_across_tasks(spark, data_folder, configure, plan_of):
@@ -93,7 +96,9 @@ def test_a_hot_partner_is_split_across_tasks(spark, data_folder, configure, plan
 def test_a_hot_invoice_number_is_split_across_tasks(spark, data_folder, configure, plan_of):
     configure(AS_IF_LARGE)
     folder = data_folder("sf0.1")
-    forms = _with_hot(read_table(spark, folder, SUBMISSIONS), "submission_id", "invoice_number", "X")
+    forms = _with_hot(
+        read_table(spark, folder, SUBMISSIONS), "submission_id", "invoice_number", "X"
+    )
     assert "skew=true" in plan_of(judge_submissions(read_ledger(spark, folder), forms))
     lines = read_load_lines(spark, folder)
     lines = replace(lines, invoices=_with_hot(lines.invoices, "line_id", "invoice_number", "X"))

@@ -75,7 +75,12 @@ def test_a_hot_group_is_spread_over_many_tasks(spark, configure, tiny_slices):
 def test_queues_are_matched_like_a_loop_would(spark, tiny_slices):
     random = Random(3)
     items = [
-        (random.choice([0, 0, random.randrange(40)]), random.random() < 0.4, n, random.randint(1, 6))
+        (
+            random.choice([0, 0, random.randrange(40)]),
+            random.random() < 0.4,
+            n,
+            random.randint(1, 6),
+        )
         for n in range(400)
     ]
     expected = [

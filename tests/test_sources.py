@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from duebook import AP, AR, TableStore, read_ledger
 from duebook.queries import exchange
-from duebook.schema import INVOICES, MONEY, PARTNERS, PAYMENTS, SUBMISSIONS, TABLES, Feed, Table
+from duebook.schema import INVOICES, MONEY, PAYMENTS, SUBMISSIONS, TABLES, Feed, Table
 from duebook.sources import store as stores
-from duebook.sources.csv import export_ledger, read_csv, scan_ledger, write_csv
+from duebook.sources.csv import export_ledger, read_csv, read_export, write_csv
 from duebook.sources.files import read_feed, read_table
 from duebook.sources.store import Append, Replace, Run, Upsert, attach_ledger
 from tests.comparing import assert_same_rows, database_over, rows_of
@@ -83,13 +83,15 @@ def test_a_missing_ledger_cannot_be_attached(store, tmp_path):
 
 
 def test_readers_never_see_a_stopped_snapshot(spark, any_folder):
-    amounts = {PARTNERS: "NULL", INVOICES: "total_amount", PAYMENTS: "amount_paid"}
-    stages = [("first", 1, "2026-07-01"), ("stopped", 1, "2026-07-01"), ("restarted", 2, "9999-01-01")]
+    sums = {INVOICES: "coalesce(sum(total_amount), 0)", PAYMENTS: "coalesce(sum(amount_paid), 0)"}
+    stages = [
+        ("first", 1, "2026-07-01"), ("stopped", 1, "2026-07-01"), ("restarted", 2, "9999-01-01")
+    ]
     with database_over(any_folder) as database:
         expected = [
             database.sql(
                 f"""SELECT '{stage}', '{table.name}', {version_no}, count(*),
-                           if({table.entity is PARTNERS}, NULL, coalesce(sum({amounts[table.entity]}), 0))
+                           {sums.get(table.entity, "NULL")}
                     FROM {table.name} WHERE created_at < '{until}'"""
             ).fetchall()[0]
             for stage, version_no, until in stages
@@ -100,7 +102,7 @@ def test_readers_never_see_a_stopped_snapshot(spark, any_folder):
 
 def test_an_exported_ledger_reads_back_unchanged(spark, odd_folder, tmp_path):
     export_ledger(read_ledger(spark, odd_folder), str(tmp_path))
-    scanned = scan_ledger(spark, str(tmp_path))
+    scanned = read_export(spark, str(tmp_path))
     for table in TABLES:
         assert rows_of(scanned.table(table)) == rows_of(read_table(spark, odd_folder, table))
 
@@ -116,15 +118,16 @@ def test_any_text_survives_csv(spark, tmp_path_factory, texts):
 
 
 def test_control_totals_of_an_export(spark, any_folder):
+    def totals(table, name, type_name):
+        characters = f"coalesce(sum(length({name})), 0)" if type_name == "string" else "NULL"
+        money = f"coalesce(sum({name}), 0)" if type_name == MONEY else "NULL"
+        return f"""SELECT '{table.name}', '{name}', count(*), count(*) - count({name}),
+                          count(DISTINCT {name}), {characters}, {money}
+                   FROM {table.name}"""
+
     with database_over(any_folder) as database:
         expected = [
-            database.sql(
-                f"""SELECT '{table.name}', '{name}', count(*), count(*) - count({name}),
-                           count(DISTINCT {name}),
-                           {f"coalesce(sum(length({name})), 0)" if field.type == "string" else "NULL"},
-                           {f"coalesce(sum({name}), 0)" if field.type == MONEY else "NULL"}
-                    FROM {table.name}"""
-            ).fetchall()[0]
+            database.sql(totals(table, name, field.type)).fetchall()[0]
             for table in TABLES
             for name, field in table.fields.items()
         ]

@@ -70,7 +70,9 @@ def test_updates_may_arrive_in_any_order(folder_of, runner_over):
 def test_payments_may_arrive_before_their_invoices(folder_of, runner_over):
     books = odd_books(seed=3)
     folder = folder_of(books)
-    kept = _shuffled_through(runner_over(folder), live_tables.start_balances, books, BILLS, RECEIPTS)
+    kept = _shuffled_through(
+        runner_over(folder), live_tables.start_balances, books, BILLS, RECEIPTS
+    )
     balances = kept.read(live_tables.LIVE_BALANCES).dropna(subset="total_amount")
     balances = balances.withColumnRenamed("partner_id", "customer_id")
     _assert_as_defined(balances, "invoice_balances_stream", folder)
@@ -108,7 +110,9 @@ class _StopsAfterPublishing(TableStore):
         (_start_alerts, [alerts.ALERT_OUTBOX]),
     ],
 )
-def test_a_batch_that_is_offered_again_changes_nothing(spark, folder_of, runner_over, start, tables):
+def test_a_batch_that_is_offered_again_changes_nothing(
+    spark, folder_of, runner_over, start, tables
+):
     books = small_firm().submission().submission(amount="")
     books.request("CUST-005", "SUPP-005").request("CUST-001", "SUPP-001")
     books.update("ap_suppliers", "SUPP-001", new_email="new")
