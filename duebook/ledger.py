@@ -83,7 +83,7 @@ class Ledger:
         return self.where("NOT is_deleted")
 
     def written_at(self, now: datetime) -> Ledger:
-        """The rows that a run at ``now`` inserted or changed. Older files are skipped unread."""
+        """The rows that a run at ``now`` inserted or changed."""
         return self.where(F.col("updated_at") == stamp(now))
 
     def as_of(self, day: date) -> Ledger:

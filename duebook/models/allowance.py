@@ -25,6 +25,7 @@ def bad_debt_allowance(ledger: Ledger, period: Period, months: int = 12) -> Data
     bucket that no invoice has moved from stays put.
     """
     moves = materialize(bucket_moves(ledger, period))
+    # One row per pair of buckets is collected, thirty at most.
     counts = np.zeros((len(_STATES), len(_STATES)))
     made = moves.where("to_bucket IS NOT NULL").groupBy("from_bucket", "to_bucket")
     for origin, target, count in made.sum("invoice_count").collect():

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from duebook.functions.money import sum_if
 from duebook.ledger import Ledger
 from duebook.operators.balances import of_live_partners, per_invoice
+from duebook.plans.concurrency import side_by_side
 from duebook.plans.frames import shaped
 from duebook.plans.scratch import materialize
 from duebook.schema import ACCOUNT, AR
@@ -54,7 +56,8 @@ def customer_segments(ledger: Ledger, day: date, segments: int = 4) -> DataFrame
         points = profiles.withColumn("raw", array_to_vector(F.array(*map(F.expr, _FEATURES))))
         scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True)
         points = scaler.fit(points).transform(points)
-        fits = (KMeans(k=segments, seed=seed, tol=0.02).fit(points) for seed in range(_STARTS))
+        starts = (KMeans(k=segments, seed=seed, tol=0.02) for seed in range(_STARTS))
+        fits = side_by_side(ledger.spark, *(partial(start.fit, points) for start in starts))
         model = min(fits, key=lambda fit: fit.summary.trainingCost)
         lateness = [centre[0] + centre[1] for centre in model.clusterCenters()]
         numbers = np.argsort(np.argsort(lateness)) + 1

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from duebook.plans.frames import stack
 
 MAX_BROADCAST_KEYS = 200_000
+MIN_NARROWED_BYTES = 64 * 2**20
 _TILE_ROWS = 1_000
 
 
@@ -29,10 +30,12 @@ def lookup(
 def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop, during the scan, the rows that ``keys`` does not name, if there are few such keys.
 
-    This spares a small batch the shuffle of a whole table. With too many keys to broadcast, all
-    rows are kept, so use it only ahead of a join that drops the unwanted ones anyway.
+    This spares a small batch the shuffle of a large table. If the table is small, or the keys are
+    too many to broadcast, all rows are kept, so use it only ahead of a join that drops the unwanted
+    ones anyway.
     """
-    if keys.count() > MAX_BROADCAST_KEYS:
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size < MIN_NARROWED_BYTES or keys.count() > MAX_BROADCAST_KEYS:
         return rows
     return rows.join(F.broadcast(keys), keys.columns, "left_semi")
 

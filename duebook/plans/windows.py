@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 MIN_SLICE_ROWS = "spark.duebook.window.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 5_000
+_DEFAULT_MIN_SLICE_ROWS = 20_000
 # Slices are hashed to tasks; several to a task even out the collisions.
 _SLICES_PER_TASK = 4
 _MAX_SLICES = 16_384
@@ -159,7 +159,7 @@ def _choose_cuts(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -
         _SLICES_PER_TASK * int(conf.get("spark.sql.shuffle.partitions")),
         _MAX_SLICES,
     )
-    if slice_count < 2:
+    if slice_count <= 2:
         return None
 
     group_hash, key = F.xxhash64(F.lit(0), *groups), F.struct(*groups, *order)

@@ -10,7 +10,7 @@ from duebook.operators.intake import validate_forms
 from duebook.queries.setting import RUN_TIME, ledger_store
 from duebook.schema import FORM_FIELDS, INVOICES, SUBMISSIONS
 from duebook.sources.files import read_table
-from duebook.sources.store import Version
+from duebook.sources.store import Run, Version
 
 
 def intake_validate(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,7 +22,8 @@ def intake_validate(spark: SparkSession, folder: str) -> DataFrame:
 
 def _ingested(spark: SparkSession, folder: str) -> Version:
     submissions = read_table(spark, folder, SUBMISSIONS)
-    return ledger_store(spark, folder).apply(ingest_submissions, submissions, RUN_TIME)
+    run = Run("intake", RUN_TIME.isoformat())
+    return ledger_store(spark, folder).apply(ingest_submissions, submissions, RUN_TIME, run=run)
 
 
 def ingest_invoices(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,12 +17,13 @@ from duebook.plans.scratch import materialize
 from duebook.queries.setting import RUN_DAY, RUN_TIME, ledger_store
 from duebook.schema import NETTING_REQUESTS
 from duebook.sources.files import read_ledger, read_table
-from duebook.sources.store import Version
+from duebook.sources.store import Run, Version
 
 
 def _netted(spark: SparkSession, folder: str) -> Version:
     requests = read_table(spark, folder, NETTING_REQUESTS)
-    return ledger_store(spark, folder).apply(net_requests, requests, RUN_TIME)
+    run = Run("netting", RUN_TIME.isoformat())
+    return ledger_store(spark, folder).apply(net_requests, requests, RUN_TIME, run=run)
 
 
 def process_netting(spark: SparkSession, folder: str) -> DataFrame:

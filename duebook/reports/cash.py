@@ -34,6 +34,7 @@ def due_schedule(ledger: Ledger, day: date, weeks: int = 13) -> DataFrame:
             sum_if(F.col("side") == AP, "remaining_amount").alias("payments_due"),
         )
     )
+    # Only one row per period is left by now, so the running net needs no partitioning.
     period_no, net = F.col("period_no"), F.expr("receipts_due - payments_due")
     schedule = zero_filled(due, period_no=F.sequence(F.lit(0), F.lit(weeks + 1))).withColumns(
         {

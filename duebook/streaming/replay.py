@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from duebook.plans.concurrency import side_by_side
 from duebook.plans.frames import stack
 from duebook.schema import Feed, Table
 from duebook.sources.store import Version
@@ -31,8 +33,11 @@ def replay(
     arrivals = stack(rows.select(arrival.alias("arrival")) for rows in tables.values())
     (ends,) = arrivals.agg(F.percentile_approx("arrival", shares, 100)).first()
     delivery = sum(((arrival > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
+
+    def deliver(source: Feed | Table, number: int) -> None:
+        tables[source].where(delivery == number).write.parquet(runner.folder(source), mode="append")
+
     for number in range(deliveries):
-        for source, rows in tables.items():
-            rows.where(delivery == number).write.mode("append").parquet(runner.folder(source))
+        side_by_side(runner.store.spark, *(partial(deliver, source, number) for source in tables))
         start(runner).awaitTermination()
     return runner.store.current()
