@@ -23,7 +23,7 @@ _TRAITS = (
     ("TERMS", "datediff(due_date, invoice_date)"),
     ("ENTRY_TIMING", "asinh(datediff(created_at, invoice_date))"),
     ("PAYMENT_TIMING", "datediff(first_payment_date, due_date)"),
-    ("PAID_SHARE", "asinh(try_divide(paid_amount, total_amount))"),
+    ("PAID_SHARE", "log1p(abs(try_divide(double(paid_amount), total_amount)))"),
     ("INSTALMENTS", "ln(payment_count)"),
     *(("METHOD", f"method_shares[{n}]") for n in range(len(_OTHER_METHODS))),
 )

@@ -48,8 +48,8 @@ legs AS (
 allocations AS (
     SELECT l.*, invoice_id,
            least(spent + netted_amount, amount_ahead + remaining_amount) AS reached,
-           (reached - greatest(spent, amount_ahead))::DECIMAL(18, 2) AS amount_paid,
-           (amount_ahead + remaining_amount - reached)::DECIMAL(18, 2) AS remaining_after
+           reached - greatest(spent, amount_ahead) AS amount_paid,
+           amount_ahead + remaining_amount - reached AS remaining_after
     FROM legs l JOIN queue USING (side, partner_id)
     WHERE amount_paid > 0
 ),
