@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from duebook.functions.aging import days_past_due
 from duebook.jobs.intake import REJECTED_SUBMISSIONS, ingest_submissions
-from duebook.jobs.maintenance import REFUSED_UPDATES, apply_updates
+from duebook.jobs.maintenance import APPLIED_UPDATES, REFUSED_UPDATES, apply_updates
 from duebook.jobs.netting import REFUSED_REQUESTS, net_requests
 from duebook.jobs.reminders import prepare_reminders
 from duebook.operators.aging import aging
 from duebook.operators.reminders import DUE_SOON_DAYS
 from duebook.plans.frames import stack
-from duebook.schema import AP, AR, NETTING_REQUESTS, SUBMISSIONS, UPDATES
+from duebook.schema import AP, AR, NETTING_REQUESTS, SUBMISSIONS, TABLES, UPDATES
 from duebook.sources.files import read_table
 from duebook.sources.outbox import Outbox
 from duebook.sources.store import (
@@ -38,34 +38,50 @@ STAGES = (
 
 
 def close_day(
-    spark: SparkSession, input_folder: str, output_folder: str, now: datetime
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    now: datetime,
+    carry_on: bool = False,
 ) -> DataFrame:
     """Close the day for the ledger and the three feeds in ``input_folder``; return its summary.
 
     ``output_folder`` gets ``ledger``, a store with the six tables, the refused feed rows and both
     agings as one version, and ``outbox`` with the reminders. Each stage is recorded under ``work``
     as it finishes, so a stopped run is resumed by calling again with the same ``now``.
+
+    With ``carry_on``, the day starts from the ledger last closed in ``output_folder``, and
+    ``input_folder`` needs to hold only the feeds.
     """
     run_id = now.strftime("%Y%m%dT%H%M%S%f")
     work = TableStore(spark, f"{output_folder}/work/{run_id}")
-    work.apply(attach_ledger, input_folder, run=Run("ledger", run_id))
+    results = TableStore(spark, f"{output_folder}/ledger")
+    if carry_on:
+        work.apply(_carry_over, results.current(), run=Run("ledger", run_id))
+    else:
+        work.apply(attach_ledger, input_folder, run=Run("ledger", run_id))
     for feed, stage in STAGES:
         work.apply(stage, read_table(spark, input_folder, feed), now, run=Run(feed.name, run_id))
 
     day = now.date()
-    closed = TableStore(spark, f"{output_folder}/ledger").apply(
-        _write_results, work.current(), day, run=Run("close", run_id)
-    )
+    closed = results.apply(_write_results, work.current(), day, run=Run("close", run_id))
     prepare_reminders(Outbox(spark, f"{output_folder}/outbox"), closed.ledger(), day)
     return close_summary(closed, day)
 
 
+def _carry_over(draft: Draft, closed: Version) -> None:
+    if not closed.number:
+        raise LookupError("no day has been closed that this one could carry on from")
+    for name in (*(table.name for table in TABLES), APPLIED_UPDATES):
+        draft.tables[name] = closed.tables[name]
+
+
 def _write_results(draft: Draft, worked: Version, day: date) -> None:
     write_ledger(draft, worked.ledger())
-    quarantines = (REFUSED_UPDATES, REJECTED_SUBMISSIONS, REFUSED_REQUESTS)
+    records = (APPLIED_UPDATES, REFUSED_UPDATES, REJECTED_SUBMISSIONS, REFUSED_REQUESTS)
     ledger = draft.ledger()
     draft.write(
-        *(Replace(name, worked.read(name)) for name in quarantines),
+        *(Replace(name, worked.read(name)) for name in records),
         *(Replace(name, aging(ledger, side, day)) for side, name in AGING_REPORTS.items()),
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +12,7 @@ from duebook.operators.netting.allocation import allocate, netted_invoices, nett
 from duebook.operators.netting.companies import plan_single_pairs
 from duebook.operators.netting.requests import NettingPlan, judge_requests, plan_requests
 from duebook.plans.scratch import materialize
-from duebook.schema import INVOICES, PAYMENTS
+from duebook.schema import INVOICES, NETTING_REQUESTS, PAYMENTS
 from duebook.sources.store import Append, Change, Draft, Version, inserts, updates
 
 ALLOCATIONS = "netting_allocations"
@@ -31,6 +31,23 @@ def net_requests(draft: Draft, requests: DataFrame, now: datetime) -> None:
     )
 
 
+def net_pair(
+    draft: Draft, customer_code: str, supplier_code: str, day: date, now: datetime
+) -> None:
+    """Net one customer against one supplier, or raise ``ValueError`` with the reason why not.
+
+    The payments are dated ``day``. No feed asked for them, so their ``request_id`` is 0.
+    """
+    ledger = draft.ledger()
+    request = [(0, customer_code, supplier_code, day, now)]
+    judged = materialize(
+        judge_requests(ledger, draft.spark.createDataFrame(request, NETTING_REQUESTS.schema))
+    )
+    if refusal := judged.first().refusal:
+        raise ValueError(f"{customer_code} cannot be netted with {supplier_code}: {refusal}")
+    draft.write(*_bookings(ledger, plan_requests(ledger, judged, day), now))
+
+
 def net_single_pairs(draft: Draft, now: datetime) -> None:
     """Net every company that has exactly one customer and one supplier account."""
     ledger = draft.ledger()

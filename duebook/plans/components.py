@@ -30,7 +30,7 @@ def linked_groups(members: DataFrame, links: Sequence[str]) -> DataFrame:
     edges = lookup(members, lowest, links, "inner").where("node > root").select("node", "root")
     edges = materialize(edges.distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = materialize(_small_star(_large_star(edges)))
     return edges
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import Period, stamp
 from duebook.plans.scratch import scratch_folder
+from duebook.schema import SIDES
 from duebook.sources.outbox import Outbox
 from duebook.sources.store import TableStore, attach_ledger
 
@@ -28,10 +30,10 @@ def new_store(spark: SparkSession) -> TableStore:
     return TableStore(spark, scratch_folder(spark, "store"))
 
 
-def ledger_store(spark: SparkSession, folder: str) -> TableStore:
+def ledger_store(spark: SparkSession, folder: str, sides: Sequence[str] = SIDES) -> TableStore:
     """A new store whose first version is the ledger in ``folder``."""
     store = new_store(spark)
-    store.apply(attach_ledger, folder)
+    store.apply(attach_ledger, folder, sides)
     return store
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +25,7 @@ from duebook.schema import (
     Feed,
     Table,
 )
-from duebook.sources.files import read_ledger, read_table
+from duebook.sources.files import read_table
 from duebook.sources.store import TableStore
 from duebook.streaming import alerts, feeds, live_tables
 from duebook.streaming.replay import replay
@@ -108,7 +106,6 @@ def daily_cash_stream(spark: SparkSession, folder: str) -> DataFrame:
 def credit_limit_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Raise an alert whenever an arriving invoice takes a customer over its credit limit."""
     tables = _tables(spark, folder, Table(AR, INVOICES), Table(AR, PAYMENTS))
-    ledger, runner = read_ledger(spark, folder, [AR]), _runner(new_store(spark))
-    start = partial(alerts.start_credit_alerts, ledger=ledger)
-    replay(runner, start, tables, _day_of("created_at"))
+    runner = _runner(ledger_store(spark, folder, [AR]))
+    ledger = replay(runner, alerts.start_credit_alerts, tables, _day_of("created_at")).ledger([AR])
     return runner.store.apply(alerts.release_waiting, ledger).read(alerts.ALERT_OUTBOX)

@@ -225,9 +225,9 @@ class TableStore:
         return draft.publish(run)
 
 
-def attach_ledger(draft: Draft, folder: str) -> None:
+def attach_ledger(draft: Draft, folder: str, sides: Sequence[str] = SIDES) -> None:
     """Start from the ledger tables in ``folder`` without copying them. They are only ever read."""
-    for table in TABLES:
+    for table in (table for table in TABLES if table.side in sides):
         path = SharedPath(draft.spark, table_path(folder, table))
         if not path.exists():
             raise FileNotFoundError(str(path))

@@ -35,13 +35,14 @@ _CUSTOMER = f"side string, partner_id bigint, balance {MONEY_TOTAL}, alerts bigi
 _ENTRY_ORDER = ["created_at", "entry_type", "entry_id"]
 
 
-def start_credit_alerts(runner: StreamRunner, ledger: Ledger) -> StreamingQuery:
+def start_credit_alerts(runner: StreamRunner) -> StreamingQuery:
     """Append alerts to ``credit_alert_outbox``.
 
-    ``ledger`` supplies the limits, and the customer to whom a payment's invoice belongs.
+    The store's ledger, read anew for every batch, supplies the limits and tells to which customer
+    a payment's invoice belongs.
     """
     rows = stack(runner.read(Table(AR, entity)) for entity in (INVOICES, PAYMENTS))
-    return runner.start(rows, lambda draft, batch, _: _advance(draft, batch, ledger))
+    return runner.start(rows, lambda draft, batch, _: _advance(draft, batch, draft.ledger([AR])))
 
 
 def release_waiting(draft: Draft, ledger: Ledger) -> None:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import inspect
+import re
+
 import pytest
 
 from duebook import TableStore
 from duebook.cli import main
+from duebook.cli.reading import CURRENT, ON_A_DAY, OVER_A_PERIOD
 from duebook.schema import INVOICES, PARTNERS
 from duebook.sources.outbox import OVERDUE_NOTICES, Outbox
 from tests.books import NOW, TODAY, Books, small_firm
@@ -61,3 +65,29 @@ def test_a_load_that_fails_says_so_and_leaves_the_ledger_alone(
 
 def test_verify_fails_on_a_ledger_that_breaks_its_rules(duebook, odd_folder):
     assert duebook("verify", odd_folder) == 1
+
+
+def test_one_pair_is_netted_or_refused_with_its_reason(
+    duebook, folder_of, store_of, caplog, capsys
+):
+    store = store_of(folder_of(small_firm())).root
+    assert duebook("net-pair", store, "CUST-001", "SUPP-001") == 1
+    assert "TAX_CODE_MISMATCH" in caplog.text
+    assert duebook("net-pair", store, "CUST-005", "SUPP-005", "--day", "2026-07-01") == 0
+    assert duebook("offsets", store) == 0
+    assert re.search("NETTING-CUST-005-SUPP-005-20260701.*BALANCED", capsys.readouterr().out)
+
+
+def test_every_analysis_takes_what_its_command_passes():
+    for given, analyses in ((1, CURRENT), (2, ON_A_DAY), (2, OVER_A_PERIOD)):
+        for analysis, _ in analyses.values():
+            bound = inspect.signature(analysis).bind(*[None] * given)
+            assert ("period" in bound.arguments) == (analyses is OVER_A_PERIOD)
+
+
+def test_analyses_of_a_day_and_of_a_period(duebook, folder_of, capsys):
+    folder = folder_of(small_firm())
+    assert duebook("summary", folder, "--day", TODAY) == 0
+    assert "301000000.00" in capsys.readouterr().out
+    assert duebook("daily", folder, "--since", TODAY, "--day", TODAY) == 0
+    assert "171508800.00" in capsys.readouterr().out

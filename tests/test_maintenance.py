@@ -14,7 +14,7 @@ from duebook.queries import definition
 from duebook.schema import NETTING_REQUESTS, PARTNERS, SIDES, TABLES, UPDATES, load_feed
 from duebook.sources.files import read_table
 from duebook.sources.outbox import DUE_SOON_DIGEST, OVERDUE_NOTICES, Outbox
-from tests.books import LONG_AGO, NOW, TODAY, small_firm
+from tests.books import LONG_AGO, NOW, TODAY, Books, small_firm
 from tests.comparing import assert_same_rows, database_over, rows_of, values_of
 
 LATER = NOW + timedelta(days=1)
@@ -164,3 +164,18 @@ def test_a_stopped_close_resumes_and_equals_the_stages_in_sql(
             ).fetchall()
     for summary in summaries:
         assert_same_rows(summary, expected)
+
+
+def test_the_next_close_carries_on_from_the_last(spark, folder_of, tmp_path):
+    monday = small_firm().submission().update("ar_customers", "CUST-001", new_email="newer")
+    tuesday = Books().submission().submission()
+    tuesday.update("ar_customers", "CUST-001", "2026-07-01 10:00", update_id=2, new_email="older")
+    with pytest.raises(LookupError):
+        close.close_day(spark, folder_of(tuesday), str(tmp_path), LATER, carry_on=True)
+    close.close_day(spark, folder_of(monday), str(tmp_path), NOW)
+    close.close_day(spark, folder_of(tuesday), str(tmp_path), LATER, carry_on=True)
+
+    closed = TableStore(spark, f"{tmp_path}/ledger").current()
+    taken_in = closed.read("ar_invoices").where("invoice_id > 6")
+    assert rows_of(taken_in, "invoice_number", "created_at") == [("NEW-1", NOW), ("NEW-2", LATER)]
+    assert values_of(closed.read("ar_customers").where("customer_id = 1"), "email") == ["newer"]

@@ -55,10 +55,6 @@ def _assert_as_defined(frame, name, folder):
         assert_same_rows(frame.select(*stated.columns), stated.fetchall())
 
 
-def _start_alerts(runner):
-    return alerts.start_credit_alerts(runner, runner.store.current().ledger())
-
-
 def test_updates_may_arrive_in_any_order(folder_of, runner_over):
     books = odd_books(seed=2)
     folder = folder_of(books)
@@ -87,7 +83,7 @@ def test_alerts_wait_for_the_slower_stream(spark, folder_of, runner_over):
     )
     for arrived in ((bills[:200], []), ([], receipts[:50]), (bills[200:], receipts[50:])):
         _deliver(runner, dict(zip((BILLS, RECEIPTS), arrived)))
-        _start_alerts(runner).awaitTermination()
+        alerts.start_credit_alerts(runner).awaitTermination()
     assert not runner.store.current().read(alerts.ALERT_OUTBOX).isEmpty()
     released = runner.store.apply(alerts.release_waiting, read_ledger(spark, folder))
     _assert_as_defined(released.read(alerts.ALERT_OUTBOX), "credit_limit_alerts_stream", folder)
@@ -107,7 +103,7 @@ class _StopsAfterPublishing(TableStore):
         (feeds.start_updates, [APPLIED_UPDATES, "ap_suppliers"]),
         (live_tables.start_balances, [live_tables.LIVE_BALANCES]),
         (live_tables.start_daily_cash, [live_tables.DAILY_CASH]),
-        (_start_alerts, [alerts.ALERT_OUTBOX]),
+        (alerts.start_credit_alerts, [alerts.ALERT_OUTBOX]),
     ],
 )
 def test_a_batch_that_is_offered_again_changes_nothing(
