@@ -147,7 +147,9 @@ class _Cuts:
             further = found + (1 << bit)
             reached = F.col("_key") >= F.try_element_at(self.keys, further)
             rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(found))
-        return rows.drop("_key")
+        # The optimizer expands a join key through all projections, tripling it at each step above.
+        # It does not look through a generator.
+        return rows.drop("_key").withColumn(_SLICE, F.explode(F.array(found)))
 
 
 def _choose_cuts(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> _Cuts | None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import re
+import time
 from random import Random
 from types import SimpleNamespace
 
@@ -72,6 +73,14 @@ def test_a_hot_group_is_spread_over_many_tasks(spark, configure, tiny_slices):
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 2
 
 
+def test_the_most_slices_that_a_large_cluster_uses_are_planned_quickly(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 4096, windows.MIN_SLICE_ROWS: 2})
+    numbered = windows.over_groups(spark.range(1, 40_000), [], ["id"], n=windows.position())
+    started = time.monotonic()
+    assert numbered.where("n != id").count() == 0
+    assert time.monotonic() - started < 120
+
+
 def test_queues_are_matched_like_a_loop_would(spark, tiny_slices):
     random = Random(3)
     items = [
