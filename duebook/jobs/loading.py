@@ -30,15 +30,14 @@ def load_ledger(draft: Draft, lines: Ledger, now: datetime) -> None:
     judged = judge_load(lines)
     loaded = F.col("outcome") == LOADED
     for entity in ENTITIES:
-        rows = judged.rows(entity)
-        draft.write(
-            *contents(entity, with_stamps(rows.where(loaded), now)),
-            Replace(f"refused_{entity.name}", rows.where(~loaded)),
-        )
+        draft.write(*contents(entity, with_stamps(judged.rows(entity).where(loaded), now)))
+    refused = (
+        Replace(f"refused_{entity.name}", judged.rows(entity).where(~loaded)) for entity in ENTITIES
+    )
     outcomes = (
         judged.rows(entity).selectExpr(
             f"'{load_feed(entity).name}' AS source_table", "line_id", "side", "outcome"
         )
         for entity in ENTITIES
     )
-    draft.write(Replace(LOAD_OUTCOMES, stack(outcomes)))
+    draft.write(*refused, Replace(LOAD_OUTCOMES, stack(outcomes)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import stamp
 from duebook.ledger import Ledger
-from duebook.operators.identity import plan_merge
+from duebook.operators.merging import plan_merge
 from duebook.operators.partners import plan_upsert
 from duebook.operators.running_balances import BALANCES, merge_balances
 from duebook.operators.statuses import corrected_invoices

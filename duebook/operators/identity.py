@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import stamp
 from duebook.functions.money import sum_if
 from duebook.functions.text import link_key, name_key, phone_key
 from duebook.ledger import Ledger
@@ -23,7 +19,6 @@ from duebook.schema import ACCOUNT, AP, AR, MONEY_TOTAL, ROLES
 # Shorter names agree by chance too often to mean anything.
 MIN_NAME_LENGTH = 8
 
-_OPTIONAL_DETAILS = ["contact_name", "email", "phone", "address", "tax_code"]
 _IDENTIFIERS = ["tax_code", "email", "phone"]
 # Puts the accounts of both sides on one number line, with every customer before every supplier.
 _NODE = f"partner_id + IF(side = '{AP}', {2**64}BD, 0)"
@@ -112,6 +107,7 @@ def duplicate_accounts(ledger: Ledger) -> DataFrame:
     held = _identifiers(profiles, _IDENTIFIERS, "side", "name").dropna(subset="name")
     shared = held.groupBy(*identifier).count().where("count > 1")
     sharing = materialize(lookup(held, shared, identifier, "left_semi"))
+    # An account also goes by each lower spelling one edit away, so two near names share an anchor.
     spellings = (
         within_one_edit(sharing.select("name"), sharing.select("name"))
         .where("right_text <= left_text")
@@ -124,71 +120,3 @@ def duplicate_accounts(ledger: Ledger) -> DataFrame:
     groups = linked_groups(materialize(evidence), ["anchor", *identifier])
     members = stack([groups, groups.selectExpr("root AS node", "root").distinct()])
     return profiles.join(members, "node").select(*ACCOUNT, F.col("root").alias("company"))
-
-
-class PartnerMerge(NamedTuple):
-    """Whole ledger rows to store, and a ``log`` with one row per account of a merged company."""
-
-    partners: DataFrame
-    invoices: DataFrame
-    log: DataFrame
-
-
-def plan_merge(ledger: Ledger, now: datetime) -> PartnerMerge:
-    """Keep one account of each company in :func:`duplicate_accounts` and move the invoices to it.
-
-    The account with the most invoices survives, the oldest on ties, so the fewest rows change. Its
-    blank details are filled from the most recently updated account that has them, and it gets the
-    highest credit limit. The others are soft-deleted. ``tax_code_conflict`` marks an account whose
-    own tax code differs from the one that is kept.
-    """
-    duplicates = materialize(duplicate_accounts(ledger))
-    counts = ledger.invoices.groupBy(*ACCOUNT).agg(F.count("*").alias("invoice_count"))
-    accounts = materialize(
-        ledger.partners.join(duplicates, ACCOUNT)
-        .join(counts, ACCOUNT, "left")
-        .fillna(0, "invoice_count")
-    )
-    recency = F.struct("updated_at", "partner_id")
-    best = accounts.groupBy("company").agg(
-        F.min_by(
-            F.struct("partner_id", "partner_code", "company_name", *_OPTIONAL_DETAILS),
-            F.struct(-F.col("invoice_count"), "created_at", "partner_id"),
-        ).alias("survivor"),
-        F.max("credit_limit").alias("best_credit_limit"),
-        *(
-            F.max_by(name, F.when(F.trim(name) != "", recency)).alias(f"latest_{name}")
-            for name in _OPTIONAL_DETAILS
-        ),
-    )
-
-    def kept(name: str) -> Column:
-        own = F.col(f"survivor.{name}")
-        return F.coalesce(F.when(F.trim(own) != "", own), f"latest_{name}", own)
-
-    survives = F.col("partner_id") == F.col("survivor.partner_id")
-    merged = materialize(lookup(accounts, best, ["company"], "inner"))
-    record = {name: kept(name) for name in _OPTIONAL_DETAILS}
-    record["credit_limit"] = F.col("best_credit_limit")
-    partners = merged.withColumns(
-        {name: F.when(survives, value).otherwise(F.col(name)) for name, value in record.items()}
-    ).withColumns({"is_deleted": ~survives, "updated_at": stamp(now)})
-    log = merged.select(
-        *ACCOUNT,
-        "partner_code",
-        "company_name",
-        F.when(survives, "KEPT").otherwise("MERGED").alias("merge_action"),
-        F.col("survivor.partner_id").alias("survivor_id"),
-        F.col("survivor.partner_code").alias("survivor_code"),
-        F.col("survivor.company_name").alias("survivor_name"),
-        *(kept(name).alias(f"survivor_{name}") for name in ("tax_code", "email", "phone")),
-        F.when(survives, 0).otherwise(F.col("invoice_count")).alias("invoices_moved"),
-        F.coalesce(link_key("tax_code") != link_key(kept("tax_code")), F.lit(False)).alias(
-            "tax_code_conflict"
-        ),
-    )
-    moves = log.where("merge_action = 'MERGED'").select(*ACCOUNT, "survivor_id")
-    invoices = ledger.invoices.join(moves, ACCOUNT).withColumns(
-        {"partner_id": F.col("survivor_id"), "updated_at": stamp(now)}
-    )
-    return PartnerMerge(partners, invoices, log)

@@ -1,6 +1,8 @@
 -- uses: ledger load
 , stored AS (
-    SELECT 'load_partners' AS source_table, side, max(partner_id) AS highest FROM all_partners GROUP BY ALL
+    SELECT 'load_partners' AS source_table, side, max(partner_id) AS highest
+    FROM all_partners
+    GROUP BY ALL
     UNION ALL SELECT 'load_invoices', side, max(invoice_id) FROM all_invoices GROUP BY ALL
     UNION ALL SELECT 'load_payments', side, max(payment_id) FROM all_payments GROUP BY ALL
 ),

@@ -1,6 +1,7 @@
 -- uses: ledger balances
 , laid AS (
-    SELECT *, sum(remaining_amount) OVER (PARTITION BY side ORDER BY invoice_id) AS cumulative_amount
+    SELECT *, sum(remaining_amount) OVER (PARTITION BY side ORDER BY invoice_id)
+        AS cumulative_amount
     FROM open_items
 )
 SELECT side, invoice_id, partner_id, remaining_amount, cumulative_amount,

@@ -13,8 +13,10 @@ unpaid AS (
     WHERE months < 12
     GROUP BY months, from_bucket
 )
-SELECT b.aging_bucket, (SELECT count(*) FROM moves WHERE from_bucket = b.aging_bucket) AS move_count,
-       coalesce(u.unpaid_probability, 0) AS unpaid_probability, coalesce(o.amount, 0) AS open_amount,
+SELECT b.aging_bucket,
+       (SELECT count(*) FROM moves WHERE from_bucket = b.aging_bucket) AS move_count,
+       coalesce(u.unpaid_probability, 0) AS unpaid_probability,
+       coalesce(o.amount, 0) AS open_amount,
        coalesce(o.amount * u.unpaid_probability, 0) AS allowance
 FROM buckets b
 LEFT JOIN unpaid u ON u.aging_bucket = b.aging_bucket AND months = 12

@@ -6,7 +6,8 @@
 ),
 months AS (
     SELECT side, partner_id,
-           unnest(generate_series(min(month_start), DATE '2026-07-01', INTERVAL 1 MONTH))::DATE AS month_start
+           unnest(generate_series(min(month_start), DATE '2026-07-01', INTERVAL 1 MONTH))::DATE
+               AS month_start
     FROM dated
     GROUP BY side, partner_id
 ),

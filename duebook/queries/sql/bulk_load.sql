@@ -9,7 +9,8 @@
 placed AS (
     SELECT source_table, line_id, side, own_id,
            line_id = min(line_id) OVER (PARTITION BY side, own_id)
-           AND line_id = min(line_id) OVER (PARTITION BY side, upper(rtrim(own_key, ' '))) AS is_first
+           AND line_id = min(line_id) OVER (PARTITION BY side, upper(rtrim(own_key, ' ')))
+               AS is_first
     FROM valid
     WHERE source_table = 'load_partners'
     UNION ALL

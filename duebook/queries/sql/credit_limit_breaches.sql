@@ -16,8 +16,9 @@ days_over AS (
     FROM every_day LEFT JOIN changes USING (partner_id, credit_limit, day)
     QUALIFY balance > credit_limit
 )
-SELECT partner_id AS customer_id, min(day) AS first_day, max(day) AS last_day, count(*) AS day_count,
-       max(balance) AS peak_balance, max(day) = DATE '2026-07-27' AS is_ongoing
+SELECT partner_id AS customer_id, min(day) AS first_day, max(day) AS last_day,
+       count(*) AS day_count, max(balance) AS peak_balance,
+       max(day) = DATE '2026-07-27' AS is_ongoing
 FROM (SELECT *, day - (row_number() OVER (PARTITION BY partner_id ORDER BY day))::INT AS run
       FROM days_over)
 GROUP BY partner_id, run

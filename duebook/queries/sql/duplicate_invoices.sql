@@ -1,2 +1,4 @@
 -- uses: ledger forms intake
-SELECT submission_id, side, invoice_number, partner_id FROM judged WHERE outcome = 'DUPLICATE_NUMBER'
+SELECT submission_id, side, invoice_number, partner_id
+FROM judged
+WHERE outcome = 'DUPLICATE_NUMBER'

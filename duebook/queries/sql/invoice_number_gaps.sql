@@ -1,6 +1,7 @@
 -- uses: ledger
 , serials AS (
-    SELECT DISTINCT split_part(number, '-', 1) AS series, split_part(number, '-', 2)::BIGINT AS serial
+    SELECT DISTINCT split_part(number, '-', 1) AS series, split_part(number, '-', 2)::BIGINT
+        AS serial
     FROM (SELECT upper(rtrim(invoice_number, ' ')) AS number FROM ar_invoices)
     WHERE regexp_full_match(number, '[A-Z0-9]+-[0-9]{1,18}')
 )

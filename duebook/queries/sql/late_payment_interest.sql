@@ -7,7 +7,8 @@
     WHERE side = 'AR'
 )
 SELECT invoice_id, partner_id AS customer_id, count(*) AS days_charged,
-       (((sum(total_amount - paid) * 100)::HUGEINT + 1825) // 3650)::BIGINT * 0.01 AS interest_amount,
+       (((sum(total_amount - paid) * 100)::HUGEINT + 1825) // 3650)::BIGINT * 0.01
+           AS interest_amount,
        max(day) = DATE '2026-07-27' AS is_accruing
 FROM overdue_days o,
      LATERAL (SELECT coalesce(sum(amount_paid), 0) AS paid FROM payments p

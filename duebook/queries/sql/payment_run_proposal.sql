@@ -4,7 +4,8 @@
            (SELECT coalesce(sum(amount_paid), 0) FROM ar_payments
             WHERE NOT is_deleted AND payment_method <> 'Netting'
               AND payment_date BETWEEN DATE '2026-07-01' AND DATE '2026-07-27')
-           - (sum(remaining_amount) OVER (ORDER BY due_date, invoice_id) - remaining_amount) AS cash_left
+           - (sum(remaining_amount) OVER (ORDER BY due_date, invoice_id) - remaining_amount)
+               AS cash_left
     FROM open_items
     WHERE side = 'AP' AND due_date <= DATE '2026-08-01'
 )

@@ -8,7 +8,7 @@
 SELECT request_id, side, invoice_id,
        concat('PAY-', side, '-NET-', invoice_id, '-P', hex(payment_id)) AS payment_number,
        payment_date, amount_paid, 'Netting' AS payment_method,
-       left(concat_ws('-', 'NETTING', customer_code, supplier_code, strftime(payment_date, '%Y%m%d')),
-            100) AS reference_number,
+       left(concat_ws('-', 'NETTING', customer_code, supplier_code,
+                      strftime(payment_date, '%Y%m%d')), 100) AS reference_number,
        if(remaining_after = 0, 'Paid', 'Partially Paid') AS new_status
 FROM booked

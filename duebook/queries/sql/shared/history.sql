@@ -1,6 +1,7 @@
 -- Every invoice on every day since it was issued, with the payments dated by then.
 days AS (
-    SELECT unnest(generate_series(DATE '2024-07-01', DATE '2026-07-27', INTERVAL 1 DAY))::DATE AS day
+    SELECT unnest(generate_series(DATE '2024-07-01', DATE '2026-07-27', INTERVAL 1 DAY))::DATE
+        AS day
 ),
 month_ends AS (SELECT day AS month_end FROM days WHERE day = last_day(day)),
 standing AS NOT MATERIALIZED (
@@ -18,10 +19,12 @@ open_at_month_ends AS (
     SELECT day AS month_end, * FROM standing WHERE day = last_day(day) AND remaining_amount > 0
 ),
 moves AS (
-    SELECT a.month_end, a.aging_bucket AS from_bucket, coalesce(b.aging_bucket, 'Paid') AS to_bucket,
+    SELECT a.month_end, a.aging_bucket AS from_bucket, coalesce(b.aging_bucket, 'Paid')
+        AS to_bucket,
            a.remaining_amount
     FROM open_at_month_ends a
     LEFT JOIN open_at_month_ends b
-           ON b.side = a.side AND b.invoice_id = a.invoice_id AND b.month_end = last_day(a.month_end + 1)
+           ON b.side = a.side AND b.invoice_id = a.invoice_id
+             AND b.month_end = last_day(a.month_end + 1)
     WHERE a.side = 'AR' AND a.month_end <= DATE '2026-05-31'
 )

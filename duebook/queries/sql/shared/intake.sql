@@ -1,7 +1,8 @@
 priced AS (
     SELECT f.*, invoice_type AS side, upper(invoice_number) AS number_key,
            (SELECT min(partner_id) FROM partners p
-            WHERE p.side = f.invoice_type AND upper(rtrim(p.partner_code, ' ')) = upper(f.partner_code)
+            WHERE p.side = f.invoice_type
+              AND upper(rtrim(p.partner_code, ' ')) = upper(f.partner_code)
            ) AS partner_id,
            if(abs(amount::DOUBLE * (tax_rate + 1000000)) < 1e30, amount, NULL) AS bounded,
            (bounded + 5000) // 10000 AS amount_cents,
@@ -31,6 +32,7 @@ judged AS (
     SELECT * EXCLUDE (amount),
            (if(outcome = 'ACCEPTED', amount_cents, NULL)::BIGINT * 0.01)::DECIMAL(18, 2) AS amount,
            (if(outcome = 'ACCEPTED', tax_cents, NULL)::BIGINT * 0.01)::DECIMAL(18, 2) AS tax_amount,
-           (if(outcome = 'ACCEPTED', total_cents, NULL)::BIGINT * 0.01)::DECIMAL(18, 2) AS total_amount
+           (if(outcome = 'ACCEPTED', total_cents, NULL)::BIGINT * 0.01)::DECIMAL(18, 2)
+               AS total_amount
     FROM verdicts
 )

@@ -17,16 +17,19 @@ lines AS (
                                 AND 'tax_amount' IN omitted_columns, 0, NULL)) AS tax_amount,
         coalesce(status, if(source_table = 'load_invoices'
                             AND 'status' IN omitted_columns, 'Unpaid', NULL)) AS status,
-        coalesce(payment_method, if(source_table = 'load_payments' AND 'payment_method' IN omitted_columns,
-                                    'Bank Transfer', NULL)) AS payment_method,
+        coalesce(payment_method,
+                 if(source_table = 'load_payments' AND 'payment_method' IN omitted_columns,
+                    'Bank Transfer', NULL)) AS payment_method,
         coalesce(is_deleted, if('is_deleted' IN omitted_columns, false, NULL)) AS is_deleted)
     FROM supplied
 ),
 cells AS (
     FROM (SELECT source_table, line_id, side,
-                 COLUMNS(* EXCLUDE (source_table, line_id, side, own_id, own_key, omitted_columns))::VARCHAR
+                 COLUMNS(* EXCLUDE (source_table, line_id, side, own_id, own_key,
+                                    omitted_columns))::VARCHAR
           FROM lines)
-    UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE (source_table, line_id, side))))
+    UNPIVOT INCLUDE NULLS (
+        text FOR column_name IN (COLUMNS(* EXCLUDE (source_table, line_id, side))))
 ),
 missing_values AS (
     SELECT source_table, line_id, column_name, side
@@ -36,8 +39,9 @@ missing_values AS (
         THEN column_name IN ('partner_id', 'partner_code', 'company_name', 'is_deleted')
              OR (column_name = 'credit_limit' AND side = 'AR')
         WHEN 'load_invoices'
-        THEN column_name IN ('invoice_id', 'invoice_number', 'partner_id', 'invoice_date', 'due_date',
-                             'amount', 'tax_amount', 'total_amount', 'status', 'is_deleted')
+        THEN column_name IN ('invoice_id', 'invoice_number', 'partner_id', 'invoice_date',
+                             'due_date', 'amount', 'tax_amount', 'total_amount', 'status',
+                             'is_deleted')
         ELSE column_name IN ('payment_id', 'payment_number', 'invoice_id', 'payment_date',
                              'amount_paid', 'payment_method', 'is_deleted') END
 ),
@@ -62,7 +66,8 @@ bad_values AS (
                ('tax_amount', 'RANGE', tax_amount::VARCHAR, tax_amount < 0),
                ('credit_limit', 'RANGE', credit_limit::VARCHAR, credit_limit < 0),
                ('side', 'ALLOWED_VALUE', side, side NOT IN ('AR', 'AP')),
-               ('status', 'ALLOWED_VALUE', status, status NOT IN ('Unpaid', 'Partially Paid', 'Paid')),
+               ('status', 'ALLOWED_VALUE', status,
+                status NOT IN ('Unpaid', 'Partially Paid', 'Paid')),
                ('payment_method', 'ALLOWED_VALUE', payment_method,
                 payment_method NOT IN ('Bank Transfer', 'Cash', 'Credit Card', 'Netting')),
                ('due_date', 'DATE_ORDER', due_date::VARCHAR, due_date < invoice_date)

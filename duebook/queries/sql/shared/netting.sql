@@ -32,7 +32,8 @@ steps AS (
            t.first_ap - coalesce(list_sum([e.amount FOR e IN done IF e.s = t.supplier_id]), 0),
            done
     FROM (SELECT tax_key, turn + 1 AS turn,
-                 list_append(earlier, {c: customer_id, s: supplier_id, amount: least(open_ar, open_ap)}) AS done
+                 list_append(earlier, {c: customer_id, s: supplier_id,
+                                       amount: least(open_ar, open_ap)}) AS done
           FROM steps) JOIN turns t USING (tax_key, turn)
 ),
 offsets AS (

@@ -1,6 +1,7 @@
 ledger_rows AS (
     SELECT if(side = 'AR', 'ar_customers', 'ap_suppliers') AS table_name, 'partner' AS kind,
-           partner_id AS row_id, partner_code AS row_key, company_name, email, credit_limit, is_deleted
+           partner_id AS row_id, partner_code AS row_key, company_name, email, credit_limit,
+           is_deleted
     FROM all_partners
     UNION ALL BY NAME
     SELECT lower(side) || '_invoices' AS table_name, 'invoice' AS kind, invoice_id AS row_id,

@@ -6,7 +6,8 @@ SELECT month_start,
        sum(if(side = 'AP', amount, 0)) AS purchase_amount,
        sum(if(side = 'AP', tax_amount, 0)) AS input_tax,
        output_tax - input_tax AS net_tax,
-       sum(net_tax) OVER (PARTITION BY year(month_start) ORDER BY month_start) AS net_tax_year_to_date
+       sum(net_tax) OVER (PARTITION BY year(month_start) ORDER BY month_start)
+           AS net_tax_year_to_date
 FROM (SELECT *, date_trunc('month', invoice_date)::DATE AS month_start FROM all_invoices)
 WHERE NOT is_deleted
 GROUP BY month_start

@@ -8,4 +8,5 @@
 SELECT side, invoice_id, partner_id, total_amount, invoice_count, median_amount,
        total_amount / median_amount AS times_median
 FROM invoices JOIN usual USING (side, partner_id)
-WHERE invoice_count >= 5 AND median_amount > 0 AND total_amount >= 10 * median_amount::DECIMAL(28, 2)
+WHERE invoice_count >= 5 AND median_amount > 0
+  AND total_amount >= 10 * median_amount::DECIMAL(28, 2)

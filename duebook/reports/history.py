@@ -26,16 +26,18 @@ from duebook.schema import ACCOUNT, AR, INVOICE, MONEY, MONEY_TOTAL, NETTING, SI
 
 SALES_WINDOW_DAYS = 90
 
+_VIEWS = ("reported", "restated")
+
 
 def _at_month_ends(rows: DataFrame, start: Column, until: Column, period: Period) -> DataFrame:
     """Repeat each row for every ``month_end`` of the period from ``start`` and before ``until``."""
     first = F.lit(period.first)
     stop = F.least(until, F.lit(period.last + timedelta(days=1)))
-    months = counting(
-        months_apart(F.greatest(start, first), first), months_apart(stop, first) - 1
-    )
-    return rows.withColumn("month_end", F.explode(months)).withColumn(
-        "month_end", F.last_day(F.add_months(first, "month_end"))
+    offsets = counting(months_apart(F.greatest(start, first), first), months_apart(stop, first) - 1)
+    return (
+        rows.withColumn("month_offset", F.explode(offsets))
+        .withColumn("month_end", F.last_day(F.add_months(first, "month_offset")))
+        .drop("month_offset")
     )
 
 
@@ -161,59 +163,60 @@ def days_outstanding(ledger: Ledger, period: Period) -> DataFrame:
     )
 
 
+def _monthly_effects(ledger: Ledger) -> DataFrame:
+    """Per invoice and month, each view's change to what remains.
+
+    A view's ``_partner`` column is set in the month in which the invoice itself takes effect.
+    """
+    invoices = ledger.live.invoices.selectExpr(
+        *INVOICE, "partner_id", "invoice_date AS day", "total_amount AS change", "created_at"
+    )
+    payments = ledger.live.payments.selectExpr(
+        *INVOICE, "payment_date AS day", "-amount_paid AS change", "created_at"
+    )
+    takes_effect = {
+        "reported": month_start(F.greatest("day", F.col("created_at").cast("date"))),
+        "restated": month_start("day"),
+    }
+    effects = []
+    for view in _VIEWS:
+        this_month = F.col(view) == F.col("month")
+        effects.append(sum_if(this_month, "change").alias(f"{view}_change"))
+        effects.append(F.max(F.when(this_month, F.col("partner_id"))).alias(f"{view}_partner"))
+    return (
+        stack([invoices, payments])
+        .withColumns(takes_effect)
+        .withColumn("month", F.explode(F.array_distinct(F.array(*_VIEWS))))
+        .groupBy(*INVOICE, "month")
+        .agg(*effects)
+    )
+
+
 def restatements(ledger: Ledger, period: Period) -> DataFrame:
     """The month-end balances of partners that rows entered later have changed.
 
     In the restated view a row takes effect in the month of its date, and in the reported view no
     earlier than the month of its entry. Both views are followed in one pass over each invoice.
     """
-    views = ("reported", "restated")
-    rows = stack(
-        [
-            ledger.live.invoices.selectExpr(
-                *INVOICE,
-                "partner_id",
-                "invoice_date AS day",
-                "total_amount AS change",
-                "created_at",
-            ),
-            ledger.live.payments.selectExpr(
-                *INVOICE, "payment_date AS day", "-amount_paid AS change", "created_at"
-            ),
-        ]
-    ).withColumns(
-        {
-            "reported": month_start(F.greatest("day", F.col("created_at").cast("date"))),
-            "restated": month_start("day"),
-        }
-    )
-    # A view knows an invoice's partner from the month in which the invoice itself takes effect.
     by_month = Window.partitionBy(*INVOICE).orderBy("month")
-    effects, amounts = [], {}
-    for view in views:
-        due = F.col(view) == F.col("month")
-        effects.append(sum_if(due, "change").alias(f"{view}_change"))
-        effects.append(F.max(F.when(due, F.col("partner_id"))).alias(f"{view}_partner"))
+
+    def open_amount(view: str) -> Column:
         issued = F.max(f"{view}_partner").over(by_month).isNotNull()
         remaining = F.when(issued, F.sum(f"{view}_change").over(by_month))
-        amounts[f"{view}_amount"] = F.greatest(remaining, F.lit(0)).cast(MONEY)
-    spans = (
-        rows.withColumn("month", F.explode(F.array_distinct(F.array(*views))))
-        .groupBy(*INVOICE, "month")
-        .agg(*effects)
-        .withColumns(
-            {
-                **amounts,
-                "partner_id": F.max("restated_partner").over(by_month),
-                "next_month": F.lead("month").over(by_month),
-            }
-        )
-        .where("reported_amount > 0 OR restated_amount > 0")
+        return F.greatest(remaining, F.lit(0)).cast(MONEY)
+
+    spans = _monthly_effects(ledger).select(
+        "side",
+        F.max("restated_partner").over(by_month).alias("partner_id"),
+        "month",
+        F.lead("month").over(by_month).alias("next_month"),
+        *(open_amount(view).alias(view) for view in _VIEWS),
     )
+    still_open = spans.where("reported > 0 OR restated > 0")
     changed = (
-        _at_month_ends(spans, F.col("month"), F.col("next_month"), period)
+        _at_month_ends(still_open, F.col("month"), F.col("next_month"), period)
         .groupBy(*ACCOUNT, "month_end")
-        .agg(*(F.sum(name).alias(name) for name in amounts))
+        .agg(*(F.sum(view).alias(f"{view}_amount") for view in _VIEWS))
         .withColumn("difference", F.expr("restated_amount - reported_amount"))
         .where("difference != 0")
     )

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from duebook.functions.dates import stamp
 from duebook.functions.money import or_zero
 from duebook.ledger import Ledger
-from duebook.operators.balances import as_entries, with_partner
+from duebook.operators.balances import as_entries
 from duebook.plans.frames import schema_of, shaped, stack
 from duebook.plans.joins import lookup
 from duebook.plans.scratch import materialize
@@ -70,9 +70,13 @@ def _alerts(draft: Draft, rows: DataFrame, ledger: Ledger) -> list[Change]:
         .join(ledger.live.invoices.select(*INVOICE, "partner_id"), INVOICE)
     )
     entries = as_entries(rows.where("payment_id IS NULL"), payments)
-    limited = with_partner(entries, ledger, "credit_limit").where("credit_limit > 0")
+    limited = (
+        ledger.live.partners.where("credit_limit > 0")
+        .select(*ACCOUNT, "credit_limit")
+        .join(draft.read(_CUSTOMERS, _CUSTOMER), ACCOUNT, "left")
+    )
     entries = materialize(
-        lookup(limited, draft.read(_CUSTOMERS, _CUSTOMER), ACCOUNT)
+        lookup(entries, limited, ACCOUNT, "inner")
         .select(*ACCOUNT, *_ENTRY_ORDER, "signed_amount", "credit_limit", "balance", "alerts")
         .fillna(0, ["balance", "alerts"])
     )
