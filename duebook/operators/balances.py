@@ -35,12 +35,16 @@ def with_partner(rows: DataFrame, ledger: Ledger, *columns: str) -> DataFrame:
     return rows.join(ledger.live.partners.select(*ACCOUNT, *columns), ACCOUNT)
 
 
-def books_of(ledger: Ledger, accounts: DataFrame) -> Ledger:
-    """The ledger with only the invoices of ``accounts``, to work out those invoices' balances."""
-    invoices = ledger.invoices.join(accounts, ACCOUNT, "left_semi")
+def limited_to(ledger: Ledger, invoices: DataFrame) -> Ledger:
+    """The ledger with only some of its ``invoices``, to work out their balances with less work."""
     return Ledger(ledger.partners, invoices, narrowed(ledger.payments, invoices.select(*INVOICE)))
 
 
+def books_of(ledger: Ledger, accounts: DataFrame) -> Ledger:
+    """The ledger :func:`limited_to` the invoices of ``accounts``."""
+    return limited_to(ledger, ledger.invoices.join(accounts, ACCOUNT, "left_semi"))
+
+
 def paid_by_invoice(ledger: Ledger) -> DataFrame:
     """The number and sum of each invoice's undeleted payments, of any date or method."""
     return ledger.live.payments.groupBy(*INVOICE).agg(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from duebook.functions.aging import days_past_due
 from duebook.functions.html import escaped, fill
 from duebook.ledger import Ledger
-from duebook.operators.balances import open_items, with_partner
+from duebook.operators.balances import limited_to, open_items, with_partner
 from duebook.plans.frames import shaped
 from duebook.plans.scratch import materialize
 from duebook.plans.windows import over_groups, position
@@ -52,8 +52,9 @@ DIGEST_PAGE_TEMPLATE = (
 
 def overdue_notices(ledger: Ledger, day: date, grace_days: int = GRACE_DAYS) -> DataFrame:
     """One notice per open receivable due before ``day``. Those without an email address stay."""
-    overdue = open_items(ledger.only(AR)).where(F.col("due_date") < day)
-    notices = with_partner(overdue, ledger.only(AR), "company_name", "email").withColumns(
+    receivables = ledger.only(AR)
+    overdue = open_items(receivables).where(F.col("due_date") < day)
+    notices = with_partner(overdue, receivables, "company_name", "email").withColumns(
         {
             "customer_name": F.col("company_name"),
             "overdue_days": days_past_due(day),
@@ -76,11 +77,11 @@ def render_notices(notices: DataFrame, template: str = NOTICE_TEMPLATE) -> DataF
 
 def due_soon(ledger: Ledger, day: date, horizon_days: int = DUE_SOON_DAYS) -> DataFrame:
     """The open payables that fall due from ``day`` to ``horizon_days`` later, both included."""
-    due = open_items(ledger.only(AP)).where(
-        F.col("due_date").between(day, day + timedelta(days=horizon_days))
-    )
+    payables = ledger.only(AP)
+    falls_due = F.col("due_date").between(day, day + timedelta(days=horizon_days))
+    due = open_items(limited_to(payables, payables.invoices.where(falls_due)))
     listed = (
-        with_partner(due, ledger.only(AP), "partner_code", "company_name")
+        with_partner(due, payables, "partner_code", "company_name")
         .withColumnsRenamed({"partner_code": "supplier_code", "company_name": "supplier_name"})
         .withColumn("days_until_due", -days_past_due(day))
     )

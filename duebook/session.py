@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column costs more than planning a small batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every adaptive re-plan is described in full for the web page, even when that is off.
+    "spark.sql.ui.explainMode": "simple",
     # A job that chains many steps would otherwise evict and recompile its own generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

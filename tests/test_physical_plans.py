@@ -12,12 +12,15 @@ from duebook import AR, read_ledger
 from duebook.operators.aging import aging
 from duebook.operators.intake import judge_submissions
 from duebook.operators.quality import unique_violations
+from duebook.plans import joins
 from duebook.queries import aging as aging_queries
 from duebook.queries import audit, intake, netting, reports
 from duebook.queries.setting import CLOSED_MONTHS, RUN_DAY
 from duebook.reports.history import month_end_trend
 from duebook.schema import SUBMISSIONS
+from duebook.sources.catalog import read_catalog, save_bucketed
 from duebook.sources.files import read_load_lines, read_table
+from tests.comparing import rows_of
 
 # The thresholds of a large cluster, scaled down to the size of the test tables.
 AS_IF_LARGE = {
@@ -58,6 +61,30 @@ def test_aging_scans_one_side_once_and_only_what_it_needs(spark, data_folder, pl
     assert not re.search("description|address|created_at", plan)
 
 
+def test_bucketed_tables_are_aged_without_a_shuffle_by_invoice(
+    spark, odd_folder, configure, plan_of
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ledger = read_ledger(spark, odd_folder)
+    spark.sql("CREATE DATABASE bucketed")
+    save_bucketed(ledger, "bucketed", buckets=4)
+    plain = aging(ledger, AR, RUN_DAY)
+    bucketed = aging(read_catalog(spark, "bucketed", [AR]), AR, RUN_DAY)
+    assert "hashpartitioning(invoice_id" in plan_of(plain)
+    assert "hashpartitioning(invoice_id" not in plan_of(bucketed)
+    assert rows_of(bucketed) == rows_of(plain)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [aging_queries.ap_due_soon, aging_queries.customer_aging_report, netting.netting_outcomes],
+)
+def test_narrowing_the_payments_first_changes_no_result(spark, odd_folder, monkeypatch, query):
+    expected = rows_of(query(spark, odd_folder))
+    monkeypatch.setattr(joins, "MIN_NARROWED_BYTES", 0)
+    assert rows_of(query(spark, odd_folder)) == expected
+
+
 def test_the_due_soon_window_reaches_the_scan(spark, data_folder, plan_of):
     plan = plan_of(aging_queries.ap_due_soon(spark, data_folder("sf0.01")))
     assert "GreaterThanOrEqual(due_date,2026-07-27), LessThanOrEqual(due_date,2026-08-01)" in plan
