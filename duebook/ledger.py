@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
 from datetime import date, datetime
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import stamp
 from duebook.plans.frames import stack
-from duebook.schema import ENTITIES, SIDES, Entity, Table
+from duebook.schema import INVOICES, PARTNERS, PAYMENTS, SIDES, Entity, Table
 
 
 def from_stored(rows: DataFrame, table: Table) -> DataFrame:
@@ -33,18 +32,15 @@ def to_stored(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
 class Ledger:
-    """Partners, invoices and payments, each with a ``side`` column. Nothing here runs a job."""
+    """Partners, invoices and payments, each with a ``side`` column.
 
-    partners: DataFrame
-    invoices: DataFrame
-    payments: DataFrame
+    ``rows_of`` gives an entity's rows and is called when they are first needed, so a job opens only
+    the tables that it uses. A ledger never changes, and nothing here runs a Spark job.
+    """
 
-    @classmethod
-    def build(cls, rows_of: Callable[[Entity], DataFrame]) -> Ledger:
-        """Assemble a ledger from a function that gives each entity's side-neutral rows."""
-        return cls(*map(rows_of, ENTITIES))
+    def __init__(self, rows_of: Callable[[Entity], DataFrame]) -> None:
+        self.rows = cache(rows_of)
 
     @classmethod
     def from_tables(
@@ -56,22 +52,35 @@ class Ledger:
             tables = [Table(side, entity) for side in sides]
             return stack(from_stored(read(table), table) for table in tables)
 
-        return cls.build(rows_of)
+        return cls(rows_of)
+
+    @property
+    def partners(self) -> DataFrame:
+        return self.rows(PARTNERS)
+
+    @property
+    def invoices(self) -> DataFrame:
+        return self.rows(INVOICES)
+
+    @property
+    def payments(self) -> DataFrame:
+        return self.rows(PAYMENTS)
 
     @property
     def spark(self) -> SparkSession:
         return self.invoices.sparkSession
 
-    def rows(self, entity: Entity) -> DataFrame:
-        return getattr(self, entity.name)
-
     def table(self, table: Table) -> DataFrame:
         """One of the six tables in its stored layout."""
         return to_stored(self.rows(table.entity), table)
 
+    def with_rows(self, entity: Entity, rows: DataFrame) -> Ledger:
+        """The same ledger with other rows for one entity."""
+        return Ledger(lambda wanted: rows if wanted is entity else self.rows(wanted))
+
     def where(self, condition: Column | str) -> Ledger:
         """Apply one filter to partners, invoices and payments alike."""
-        return Ledger.build(lambda entity: self.rows(entity).where(condition))
+        return Ledger(lambda entity: self.rows(entity).where(condition))
 
     def only(self, side: str) -> Ledger:
         """One side. The optimizer drops the scans of the other."""
@@ -88,10 +97,9 @@ class Ledger:
 
     def as_of(self, day: date) -> Ledger:
         """The invoices and payments dated up to and including ``day``, under today's flags."""
-        return replace(
-            self.paid_by(day), invoices=self.invoices.where(F.col("invoice_date") <= day)
-        )
+        issued = self.invoices.where(F.col("invoice_date") <= day)
+        return self.paid_by(day).with_rows(INVOICES, issued)
 
     def paid_by(self, day: date) -> Ledger:
         """All invoices, but only the payments dated up to and including ``day``."""
-        return replace(self, payments=self.payments.where(F.col("payment_date") <= day))
+        return self.with_rows(PAYMENTS, self.payments.where(F.col("payment_date") <= day))

@@ -8,8 +8,6 @@ filtering or summing by partner, when few rows are left and no partner holds man
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from duebook.functions.money import or_zero
 from duebook.ledger import Ledger
 from duebook.plans.frames import stack
 from duebook.plans.joins import narrowed
-from duebook.schema import ACCOUNT, INVOICE, MONEY, MONEY_TOTAL
+from duebook.schema import ACCOUNT, INVOICE, INVOICES, MONEY, MONEY_TOTAL, PAYMENTS
 
 
 def of_live_partners(rows: DataFrame, ledger: Ledger) -> DataFrame:
@@ -27,7 +25,7 @@ def of_live_partners(rows: DataFrame, ledger: Ledger) -> DataFrame:
 
 def without_deleted_partners(ledger: Ledger) -> Ledger:
     """The ledger less those partners' invoices, for work that makes many rows of each invoice."""
-    return replace(ledger, invoices=of_live_partners(ledger.invoices, ledger))
+    return ledger.with_rows(INVOICES, of_live_partners(ledger.invoices, ledger))
 
 
 def with_partner(rows: DataFrame, ledger: Ledger, *columns: str) -> DataFrame:
@@ -37,7 +35,8 @@ def with_partner(rows: DataFrame, ledger: Ledger, *columns: str) -> DataFrame:
 
 def limited_to(ledger: Ledger, invoices: DataFrame) -> Ledger:
     """The ledger with only some of its ``invoices``, to work out their balances with less work."""
-    return Ledger(ledger.partners, invoices, narrowed(ledger.payments, invoices.select(*INVOICE)))
+    payments = narrowed(ledger.payments, invoices.select(*INVOICE))
+    return ledger.with_rows(INVOICES, invoices).with_rows(PAYMENTS, payments)
 
 
 def books_of(ledger: Ledger, accounts: DataFrame) -> Ledger:

@@ -34,7 +34,7 @@ def judge_load(lines: Ledger) -> Ledger:
     judged: dict[Entity, DataFrame] = {}
     for entity in ENTITIES:
         judged[entity] = materialize(_judge(filled.rows(entity), entity, judged.get(entity.parent)))
-    return Ledger.build(judged.__getitem__)
+    return Ledger(judged.__getitem__)
 
 
 def _judge(lines: DataFrame, entity: Entity, parents: DataFrame | None) -> DataFrame:

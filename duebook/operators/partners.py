@@ -13,6 +13,7 @@ from duebook.functions.text import match_key
 from duebook.ledger import Ledger
 from duebook.operators.identifiers import with_new_ids
 from duebook.operators.quality import first_broken, line_rules, with_stamps
+from duebook.plans.joins import narrowed
 from duebook.plans.scratch import materialize
 from duebook.schema import PARTNERS
 
@@ -33,14 +34,13 @@ def chosen_partners(
 
 
 def partners_by_code(ledger: Ledger, codes: DataFrame) -> DataFrame:
-    """Resolve ``codes``, given as ``side`` and ``code_key``, to a ``partner_id`` and ``tax_code``.
+    """The ``partner_id`` and ``tax_code`` by ``code_key`` and ``side``, for at least ``codes``.
 
-    Deleted partners are not found, and of several with one code the lowest id is taken. Narrowing
-    to the wanted codes first spares a small batch the shuffle of all partners.
+    Deleted partners are not found, and of several with one code the lowest id is taken.
     """
+    partners = ledger.live.partners.withColumn("code_key", match_key("partner_code"))
     return (
-        ledger.live.partners.withColumn("code_key", match_key("partner_code"))
-        .join(codes.select(*_CODE).distinct(), _CODE, "left_semi")
+        narrowed(partners, codes.select(*_CODE).distinct())
         .groupBy(*_CODE)
         .agg(
             F.min("partner_id").alias("partner_id"),

@@ -106,7 +106,7 @@ def with_defaults(lines: Ledger) -> Ledger:
             }
         )
 
-    return Ledger.build(rows_of)
+    return Ledger(rows_of)
 
 
 def with_stamps(rows: DataFrame, now: datetime) -> DataFrame:
@@ -191,7 +191,7 @@ def parent_violations(lines: Ledger) -> DataFrame:
 
 def ledger_violations(ledger: Ledger) -> DataFrame:
     """Every rule that a stored ledger breaks, by table and row id. A sound ledger gives no rows."""
-    lines = Ledger.build(lambda entity: ledger.rows(entity).withColumn("line_id", F.col(entity.id)))
+    lines = Ledger(lambda entity: ledger.rows(entity).withColumn("line_id", F.col(entity.id)))
 
     def of(entity: Entity) -> DataFrame:
         rows = lines.rows(entity)

@@ -106,6 +106,6 @@ def daily_cash_stream(spark: SparkSession, folder: str) -> DataFrame:
 def credit_limit_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Raise an alert whenever an arriving invoice takes a customer over its credit limit."""
     tables = _tables(spark, folder, Table(AR, INVOICES), Table(AR, PAYMENTS))
-    runner = _runner(ledger_store(spark, folder, [AR]))
+    runner = _runner(ledger_store(spark, folder))
     ledger = replay(runner, alerts.start_credit_alerts, tables, _day_of("created_at")).ledger([AR])
     return runner.store.apply(alerts.release_waiting, ledger).read(alerts.ALERT_OUTBOX)

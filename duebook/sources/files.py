@@ -36,4 +36,4 @@ def read_ledger(spark: SparkSession, folder: str, sides: Sequence[str] = SIDES)
 
 def read_load_lines(spark: SparkSession, folder: str) -> Ledger:
     """Open the three tables of unchecked lines that were supplied for a full load."""
-    return Ledger.build(lambda entity: read_table(spark, folder, load_feed(entity)))
+    return Ledger(lambda entity: read_table(spark, folder, load_feed(entity)))

@@ -131,7 +131,9 @@ class Version:
         return self.runs.get(run.job) == run.id
 
     def ledger(self, sides: Sequence[str] = SIDES) -> Ledger:
-        return Ledger.from_tables(lambda table: self.read(table.name), sides)
+        """The ledger tables as they are now, whatever a draft goes on to write."""
+        fixed = replace(self, tables=dict(self.tables))
+        return Ledger.from_tables(lambda table: fixed.read(table.name), sides)
 
 
 @dataclass
@@ -225,12 +227,13 @@ class TableStore:
         return draft.publish(run)
 
 
-def attach_ledger(draft: Draft, folder: str, sides: Sequence[str] = SIDES) -> None:
-    """Start from the ledger tables in ``folder`` without copying them. They are only ever read."""
-    for table in (table for table in TABLES if table.side in sides):
-        path = SharedPath(draft.spark, table_path(folder, table))
-        if not path.exists():
-            raise FileNotFoundError(str(path))
+def attach_ledger(draft: Draft, folder: str) -> None:
+    """Start from the ledger tables that ``folder`` holds. They are read but never copied."""
+    paths = {table: SharedPath(draft.spark, table_path(folder, table)) for table in TABLES}
+    found = {table: path for table, path in paths.items() if path.exists()}
+    if not found:
+        raise FileNotFoundError(f"{folder} holds no ledger table")
+    for table, path in found.items():
         draft.tables[table.name] = StoredTable(table.schema, [str(path)])
 
 

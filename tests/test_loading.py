@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from duebook import AP, AR, Ledger, TableStore, read_ledger
 from duebook.jobs.loading import LOAD_OUTCOMES, load_ledger, reset_ledger
 from duebook.operators.quality import ledger_violations, with_defaults
+from duebook.queries.audit import ledger_integrity
 from duebook.schema import ENTITIES, INVOICES, PARTNERS, PAYMENTS, TABLES
 from duebook.sources.files import read_load_lines
 from tests.books import NOW, Books, small_firm
@@ -59,7 +60,7 @@ def test_a_load_of_odd_lines_breaks_no_rule_and_can_be_repeated(spark, odd_folde
 
 def test_a_column_that_is_absent_altogether_takes_its_default(spark):
     bare = spark.range(1).select(F.lit(AR).alias("side"), F.lit(None).alias("is_deleted"))
-    filled = with_defaults(Ledger(bare, bare, bare))
+    filled = with_defaults(Ledger(lambda _: bare))
     assert rows_of(filled.invoices, "tax_amount", "status", "is_deleted") == [(0, "Unpaid", None)]
 
 
@@ -67,7 +68,11 @@ def test_every_kind_of_fault_in_a_stored_ledger_is_found(spark, folder_of):
     books = Books().partner(AR, 1, phone="1" * 21).partner(AR, 2, partner_code="cust-001 ")
     books.invoice(AR, 1, 1, 5, due="2026-01-01", status="paid").invoice(AP, 1, 1, 5)
     books.payment(AR, 1, 0, created_at=None)
-    assert rows_of(ledger_violations(read_ledger(spark, folder_of(books)))) == [
+    folder = folder_of(books)
+    summary = ledger_integrity(spark, folder).where("table_name = 'ar_customers'")
+    counted = {rule: figures for _, rule, *figures in rows_of(summary)}
+    assert (counted["UNIQUE"], counted["WIDTH"], counted["RANGE"]) == ([2, 1], [1, 1], [0, None])
+    assert rows_of(ledger_violations(read_ledger(spark, folder))) == [
         ("ap_invoices", 1, "supplier_id", "PARENT"),
         ("ar_customers", 1, "customer_code", "UNIQUE"),
         ("ar_customers", 1, "phone", "WIDTH"),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from dataclasses import replace
 from datetime import date, timedelta
 from random import Random
 
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from duebook import AP, AR, read_ledger
 from duebook.models import cashflow, lateness
 from duebook.queries import forecasts, reports
+from duebook.schema import INVOICES
 from tests.books import Books, small_firm
 from tests.comparing import assert_same_rows, database_over, rows_of
 
@@ -116,7 +116,7 @@ def test_forecast_cash_tracks_what_was_paid(spark, data_folder):
 )
 def test_no_later_payment_and_no_status_reaches_a_prediction(spark, data_folder, model, columns):
     ledger, cutoff = read_ledger(spark, data_folder("sf0.001")), date(2026, 1, 20)
-    blind = replace(ledger.paid_by(cutoff), invoices=ledger.invoices.drop("status", "updated_at"))
+    blind = ledger.paid_by(cutoff).with_rows(INVOICES, ledger.invoices.drop("status", "updated_at"))
     seeing, unseeing = (rows_of(model(books, cutoff), *columns) for books in (ledger, blind))
     assert [row[-1] for row in seeing] == pytest.approx([row[-1] for row in unseeing])
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from duebook.queries import aging as aging_queries
 from duebook.queries import audit, intake, netting, reports
 from duebook.queries.setting import CLOSED_MONTHS, RUN_DAY
 from duebook.reports.history import month_end_trend
-from duebook.schema import SUBMISSIONS
+from duebook.schema import INVOICES, SUBMISSIONS
 from duebook.sources.catalog import read_catalog, save_bucketed
 from duebook.sources.files import read_load_lines, read_table
 from tests.comparing import rows_of
@@ -77,9 +76,14 @@ def test_bucketed_tables_are_aged_without_a_shuffle_by_invoice(
 
 @pytest.mark.parametrize(
     "query",
-    [aging_queries.ap_due_soon, aging_queries.customer_aging_report, netting.netting_outcomes],
+    [
+        aging_queries.ap_due_soon,
+        aging_queries.customer_aging_report,
+        intake.ingest_invoices,
+        netting.netting_outcomes,
+    ],
 )
-def test_narrowing_the_payments_first_changes_no_result(spark, odd_folder, monkeypatch, query):
+def test_narrowing_large_tables_first_changes_no_result(spark, odd_folder, monkeypatch, query):
     expected = rows_of(query(spark, odd_folder))
     monkeypatch.setattr(joins, "MIN_NARROWED_BYTES", 0)
     assert rows_of(query(spark, odd_folder)) == expected
@@ -115,7 +119,7 @@ def test_no_python_and_no_join_of_everything_with_everything(spark, data_folder,
 def test_a_hot_partner_is_split_across_tasks(spark, data_folder, configure, plan_of):
     configure(AS_IF_LARGE)
     ledger = read_ledger(spark, data_folder("sf0.1"), [AR])
-    ledger = replace(ledger, invoices=_with_hot(ledger.invoices, "invoice_id", "partner_id", 1))
+    ledger = ledger.with_rows(INVOICES, _with_hot(ledger.invoices, "invoice_id", "partner_id", 1))
     assert "skew=true" in plan_of(aging(ledger, AR, RUN_DAY))
     assert "skew=true" in plan_of(month_end_trend(ledger, CLOSED_MONTHS))
 
@@ -128,6 +132,6 @@ def test_a_hot_invoice_number_is_split_across_tasks(spark, data_folder, configur
     )
     assert "skew=true" in plan_of(judge_submissions(read_ledger(spark, folder), forms))
     lines = read_load_lines(spark, folder)
-    lines = replace(lines, invoices=_with_hot(lines.invoices, "line_id", "invoice_number", "X"))
+    lines = lines.with_rows(INVOICES, _with_hot(lines.invoices, "line_id", "invoice_number", "X"))
     configure({"spark.sql.shuffle.partitions": "128"})
     assert "skew=true" in plan_of(unique_violations(lines))
