@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from duebook.plans.frames import stack
 
-MAX_BROADCAST_KEYS = 200_000
+MAX_BROADCAST_KEYS = 1_000_000
 MIN_NARROWED_BYTES = 64 * 2**20
 _TILE_ROWS = 1_000
 
@@ -28,16 +28,18 @@ def lookup(
 
 
 def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop, during the scan, the rows that ``keys`` does not name, if there are few such keys.
+    """Drop, during the scan, nearly all rows that ``keys`` does not name.
 
     This spares a small batch the shuffle of a large table. If the table is small, or the keys are
     too many to broadcast, all rows are kept, so use it only ahead of a join that drops the unwanted
-    ones anyway.
+    ones anyway. Only an eight-byte hash of each key is broadcast, however long the key is.
     """
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     if size < MIN_NARROWED_BYTES or keys.count() > MAX_BROADCAST_KEYS:
         return rows
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
+    wanted = F.broadcast(keys.select(key_hash.alias("wanted_hash")))
+    return rows.join(wanted, key_hash == F.col("wanted_hash"), "left_semi")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

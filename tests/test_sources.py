@@ -13,6 +13,7 @@ from duebook.schema import INVOICES, MONEY, PAYMENTS, SUBMISSIONS, TABLES, Feed,
 from duebook.sources import store as stores
 from duebook.sources.csv import export_ledger, read_csv, read_export, write_csv
 from duebook.sources.files import read_feed, read_table
+from duebook.sources.jdbc import Database, embedded_database
 from duebook.sources.store import Append, Replace, Run, Upsert, attach_ledger
 from tests.comparing import assert_same_rows, database_over, rows_of
 from tests.odd_books import AWKWARD_TEXTS
@@ -174,3 +175,17 @@ def test_invoices_come_back_from_the_database_unchanged(spark, any_folder):
     exchanged = exchange.database_exchange(spark, any_folder)
     assert exchanged.dtypes == invoices.dtypes
     assert rows_of(exchanged) == rows_of(invoices)
+
+
+def test_rows_that_a_lost_task_had_committed_are_not_stored_twice(spark, odd_folder):
+    class MissesOneCommit(Database):
+        def read(self, spark, table):
+            return next(stale_answers, None) or super().read(spark, table)
+
+    receipts = read_table(spark, odd_folder, RECEIPTS)
+    stale_answers = iter([receipts.limit(0)])
+    with embedded_database(spark) as database:
+        database.create(spark, RECEIPTS)
+        database.append(receipts.where("payment_id < 100"), RECEIPTS)
+        MissesOneCommit(database.url).append(receipts, RECEIPTS)
+        assert rows_of(database.read(spark, RECEIPTS)) == rows_of(receipts)
