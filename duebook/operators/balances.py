@@ -41,7 +41,8 @@ def limited_to(ledger: Ledger, invoices: DataFrame) -> Ledger:
 
 def books_of(ledger: Ledger, accounts: DataFrame) -> Ledger:
     """The ledger :func:`limited_to` the invoices of ``accounts``."""
-    return limited_to(ledger, ledger.invoices.join(accounts, ACCOUNT, "left_semi"))
+    roughly = limited_to(ledger, narrowed(ledger.invoices, accounts.select(*ACCOUNT)))
+    return roughly.with_rows(INVOICES, roughly.invoices.join(accounts, ACCOUNT, "left_semi"))
 
 
 def paid_by_invoice(ledger: Ledger) -> DataFrame:
