@@ -28,6 +28,11 @@ def linked_groups(members: DataFrame, links: Sequence[str]) -> DataFrame:
         .where("root < highest")
     )
     edges = lookup(members, lowest, links, "inner").where("node > root").select("node", "root")
+    return connect(edges)
+
+
+def connect(edges: DataFrame) -> DataFrame:
+    """Turn edges from a ``node`` to a lower ``root`` into one per node, to the lowest reachable."""
     edges = materialize(edges.distinct())
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from duebook.plans.frames import stack
 
 MAX_BROADCAST_KEYS = 1_000_000
-MIN_NARROWED_BYTES = 64 * 2**20
 _TILE_ROWS = 1_000
 
 
@@ -27,15 +26,15 @@ def lookup(
     return rows.join(summary.withColumn(keys[0], F.greatest(keys[0], keys[0])), list(keys), how)
 
 
-def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def narrowed(rows: DataFrame, keys: DataFrame, at_most: int | None = None) -> DataFrame:
     """Drop, during the scan, nearly all rows that ``keys`` does not name.
 
-    This spares a small batch the shuffle of a large table. If the table is small, or the keys are
-    too many to broadcast, all rows are kept, so use it only ahead of a join that drops the unwanted
-    ones anyway. Only an eight-byte hash of each key is broadcast, however long the key is.
+    This spares a small batch the shuffle of a large table. If the keys are too many to broadcast,
+    all rows are kept, so use it only ahead of a join that drops the unwanted ones anyway. The keys
+    are counted unless the caller knows that they are ``at_most`` so many. Only an eight-byte hash
+    of each is broadcast, however long the key is.
     """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if size < MIN_NARROWED_BYTES or keys.count() > MAX_BROADCAST_KEYS:
+    if (keys.count() if at_most is None else at_most) > MAX_BROADCAST_KEYS:
         return rows
     key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
     wanted = F.broadcast(keys.select(key_hash.alias("wanted_hash")))

@@ -18,7 +18,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 _written: ContextVar[list[SharedPath] | None] = ContextVar("written", default=None)
 
 
-def _scratch_root(spark: SparkSession) -> str:
+def scratch_root(spark: SparkSession) -> str:
+    """The shared folder. Only a local session may go without one, and then gets a new one."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if root:
@@ -31,7 +32,7 @@ def _scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder that every executor can reach."""
-    return f"{_scratch_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{scratch_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -49,6 +50,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and the number of rows, which is read from the files' footers."""
+    table = materialize(rows)
+    return table, table.count()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """On exit, remove the tables that :func:`materialize` wrote inside the block, and only those.
