@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,31 +29,35 @@ _TRAITS = (
 _NAMES = [f"trait_{n}" for n in range(len(_TRAITS))]
 # A supplier's habit counts as if it also had this many invoices that were entirely average.
 _PRIOR_INVOICES = 3
+# A trait's unit is the deviation that this share of the invoices stays within, or else the floor.
+_USUAL_SHARE, _LEAST_UNIT = 0.998, 0.05
+# A bill that is too small puts less money at risk than one that is too large by the same factor.
+_WEIGHT_OF_LOW_AMOUNTS = 0.5
 
 
 def payables_anomaly_scores(ledger: Ledger) -> DataFrame:
     """Every supplier invoice with an ``anomaly_score``, its ``rank_no`` and the ``main_reason``.
 
-    Each trait is taken relative to the supplier's other invoices. The score is the Mahalanobis
-    distance of those deviations, so traits that usually go together, such as instalments and a
-    partly paid total, do not count twice, and a rare combination of mild ones stands out.
+    Each trait is taken relative to the supplier's other invoices, and measured in units of a high
+    quantile of those deviations. Whatever the shape of their tails, all traits then exceed one unit
+    equally seldom, and none crowds out the others. The score is the length of the resulting vector,
+    so one extreme trait stands out and so do several strong ones.
     """
     deviations = materialize(_deviations(materialize(_traits(ledger.only(AP)))))
-    products = (f"coalesce(avg({a} * {b}), 0)" for a in _NAMES for b in _NAMES)
-    covariance = np.reshape(deviations.selectExpr(*products).first(), (len(_NAMES), -1))
-    precision = np.linalg.pinv(covariance, hermitian=True)
+    usual = deviations.agg(*(F.percentile_approx(F.abs(n), _USUAL_SHARE) for n in _NAMES)).first()
 
     terms: dict[str, list[str]] = {}
-    for (reason, _), name, weights in zip(_TRAITS, _NAMES, precision):
-        weighted = " + ".join(f"{weight:.12e} * {other}" for weight, other in zip(weights, _NAMES))
-        terms.setdefault(reason, []).append(f"{name} * ({weighted})")
+    for (reason, _), name, unit in zip(_TRAITS, _NAMES, usual):
+        weight = f"IF({name} < 0, {_WEIGHT_OF_LOW_AMOUNTS}, 1)" if reason == "AMOUNT" else 1
+        scaled = f"{weight} * {name} / {max(unit or 0, _LEAST_UNIT):.3e}"
+        terms.setdefault(reason, []).append(f"pow({scaled}, 2)")
     shares = deviations.withColumns(
-        {reason: F.expr(" + ".join(parts)) for reason, parts in terms.items()}
+        {reason: F.expr(f"greatest(0, {', '.join(parts)})") for reason, parts in terms.items()}
     )
     heaviest = F.greatest(
         *(F.struct(F.col(reason).alias("share"), F.lit(reason).alias("reason")) for reason in terms)
     )
-    score = F.round(F.expr(f"sqrt(greatest({' + '.join(terms)}, 0))"), 4)
+    score = F.round(F.expr(f"sqrt({' + '.join(terms)})"), 4)
     scored = shares.select(
         "invoice_id",
         "invoice_number",

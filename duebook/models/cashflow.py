@@ -18,7 +18,6 @@ from duebook.plans.scratch import materialize
 from duebook.schema import INVOICE, MONEY_TOTAL, SIDES
 
 _DAYS_BETWEEN_LOOKS = 28
-_PAST_LOOKS = 13
 # Invoices are classed by the weeks that they are past due; beyond these ends they behave alike.
 _YOUNGEST_CLASS, _OLDEST_CLASS = -10, 20
 # A class counts as if it also held this many invoices that behaved like the side as a whole.
@@ -28,7 +27,7 @@ _PRIOR_INVOICES = 5
 def open_items_forecast(ledger: Ledger, cutoff: date, weeks: int = 8) -> DataFrame:
     """Per side and week after ``cutoff``: the forecast, and what the ledger shows was paid.
 
-    The model looks back at the invoices that were open every four weeks over the past year and
+    The model looks back at the invoices that were open every four weeks of all history and
     learns, for each age, what share was paid in each following week. Only looks whose weeks had
     all passed by the cutoff are used.
     """
@@ -37,10 +36,8 @@ def open_items_forecast(ledger: Ledger, cutoff: date, weeks: int = 8) -> DataFra
     def looks_back_to(day: str) -> Column:
         return F.floor(F.datediff(F.lit(cutoff), day) / _DAYS_BETWEEN_LOOKS).cast("int")
 
-    looks = counting(
-        F.greatest(looks_back_to("until_day") + 1, F.lit(0)),
-        F.least(looks_back_to("from_day"), F.lit(first_past_look + _PAST_LOOKS - 1)),
-    )
+    latest_look = F.greatest(looks_back_to("until_day") + 1, F.lit(0))
+    looks = counting(latest_look, looks_back_to("from_day"))
     look_day = F.date_sub(F.lit(cutoff), F.col("look") * _DAYS_BETWEEN_LOOKS)
     age = F.floor(days_past_due(look_day) / 7)
     age_class = F.least(F.greatest(age, F.lit(_YOUNGEST_CLASS)), F.lit(_OLDEST_CLASS))

@@ -135,15 +135,16 @@ def payment_date_forecast(ledger: Ledger, cutoff: date, dated_by: date | None =
     """For invoices dated after ``cutoff``, and up to ``dated_by``, the days from due to settled.
 
     ``actual_delay`` is what the ledger shows, null while an invoice is not settled. The Huber loss
-    keeps the few very late settlements from shifting every prediction.
+    keeps the few very late settlements from shifting every prediction. If all known delays are
+    equal, or there are none, there is nothing to fit and that delay, or 0, is predicted.
     """
     examples = _examples(ledger, cutoff)
     known = examples.where("settled_since IS NOT NULL")
     scored = examples.where(F.col("invoice_date") > cutoff)
     if dated_by:
         scored = scored.where(F.col("invoice_date") <= dated_by)
-    settled, mean, spread = known.agg(F.count("*"), F.avg("delay"), F.stddev("delay")).first()
-    if settled > len(_FEATURES) and spread:
+    mean, spread = known.agg(F.avg("delay"), F.stddev("delay")).first()
+    if spread:
         model = LinearRegression(labelCol="delay", loss="huber", epsilon=1.1, tol=1e-5).fit(known)
         scored = model.transform(scored)
     else:

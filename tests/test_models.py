@@ -151,6 +151,15 @@ def test_planted_anomalies_rank_first_and_for_the_right_reason(spark, folder_of)
     assert dict(rows_of(scores.where("rank_no <= 4"), "invoice_id", "main_reason")) == planted
 
 
+def test_most_invoices_of_fifty_times_the_median_rank_in_the_top_percent(spark, data_folder):
+    scores = forecasts.payables_anomaly_scores(spark, data_folder("sf0.1")).toArrow().to_pandas()
+    amounts = scores.total_amount.astype(float)
+    huge = amounts >= 50 * amounts.groupby(scores.supplier_id).transform("median")
+    top = scores.rank_no <= len(scores) / 100
+    assert top[huge].mean() > 0.5
+    assert scores.main_reason[top].value_counts(normalize=True).max() < 0.5
+
+
 def test_anomaly_scores_are_finite_whatever_the_history(spark, hard_folder):
     _assert_estimates_are_finite(forecasts.payables_anomaly_scores(spark, hard_folder))
 
