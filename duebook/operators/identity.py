@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.money import sum_if
@@ -23,6 +23,20 @@ _IDENTIFIERS = ["tax_code", "email", "phone"]
 # Puts the accounts of both sides on one number line, with every customer before every supplier.
 _NODE = f"partner_id + IF(side = '{AP}', {2**64}BD, 0)"
 
+# What people type to get past a required field: a tax code or phone without a digit, of one digit
+# repeated or of the digits in order, and an email that is no address or says that there is none.
+_NO_NUMBER = r"^(\D*|\W*(\d)(?:\W*\2)*+\W*|0?123456789?0?)$"
+_PLACEHOLDERS = {
+    "tax_code": _NO_NUMBER,
+    "phone": _NO_NUMBER,
+    "email": r"^(?!.+@.)|^(N/?A|NO|NONE|NULL|UNKNOWN|TEST|NO[-_.]?(E?MAIL|REPLY))@",
+}
+
+
+def genuine(kind: str, key: Column) -> Column:
+    """The key of a tax code, email or phone, or null if it is only a placeholder."""
+    return F.when(~key.rlike(_PLACEHOLDERS[kind]), key)
+
 
 def _profiles(ledger: Ledger) -> DataFrame:
     """Each undeleted account as a ``node``, with its name and identifiers in comparable form."""
@@ -97,12 +111,13 @@ def related_groups(ledger: Ledger) -> DataFrame:
 def duplicate_accounts(ledger: Ledger) -> DataFrame:
     """The accounts that stand for the same company as another of their side, by ``company``.
 
-    Merging is hard to undo, so one shared value is not enough: a placeholder tax code or a
+    Merging is hard to undo, so placeholders are no evidence, and one shared value is not enough: a
     bookkeeper's phone is common to unrelated firms. Two accounts match if they have nearly the same
     name and also share a tax code, email or phone, or if they share a tax code and also an email or
     phone. Accounts that match through others are the same company too.
     """
-    profiles = materialize(_profiles(ledger))
+    real = {kind: genuine(kind, F.col(kind)) for kind in _IDENTIFIERS}
+    profiles = materialize(_profiles(ledger).withColumns(real))
     identifier = ["value", "kind", "side"]
     held = _identifiers(profiles, _IDENTIFIERS, "side", "name").dropna(subset="name")
     shared = held.groupBy(*identifier).count().where("count > 1")

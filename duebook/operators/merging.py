@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import stamp
 from duebook.functions.text import link_key
 from duebook.ledger import Ledger
-from duebook.operators.identity import duplicate_accounts
+from duebook.operators.identity import duplicate_accounts, genuine
 from duebook.plans.joins import lookup
 from duebook.plans.scratch import materialize
 from duebook.schema import ACCOUNT
@@ -32,13 +32,18 @@ def plan_merge(ledger: Ledger, now: datetime) -> PartnerMerge:
 
     The account with the most invoices survives, the oldest on ties, so the fewest rows change. Its
     blank details are filled from the most recently updated account that has them, and it gets the
-    highest credit limit. The others are soft-deleted. ``tax_code_conflict`` marks an account whose
-    own tax code differs from the one that is kept.
+    highest credit limit. The others are soft-deleted.
+
+    Different tax codes mean different companies. An account whose code differs from the one that is
+    kept is left as it is, and logged with ``tax_code_conflict`` for a person to ``REVIEW``.
     """
     counts = ledger.invoices.groupBy(*ACCOUNT).agg(F.count("*").alias("invoice_count"))
     duplicates = ledger.partners.join(duplicate_accounts(ledger), ACCOUNT)
     accounts = materialize(duplicates.join(counts, ACCOUNT, "left").fillna(0, "invoice_count"))
-    merged = materialize(lookup(accounts, _best_records(accounts), ["company"], "inner"))
+    checked = _with_conflicts(accounts)
+    records = _best_records(checked.where("NOT tax_code_conflict"))
+    logged = materialize(lookup(checked, records, ["company"], "inner"))
+    merged = logged.where("NOT tax_code_conflict AND accounts > 1")
 
     survives = F.col("partner_id") == F.col("best.partner_id")
     improved = {
@@ -53,42 +58,55 @@ def plan_merge(ledger: Ledger, now: datetime) -> PartnerMerge:
         invoices=ledger.invoices.join(moves, ACCOUNT).withColumns(
             {"partner_id": F.col("survivor_id"), "updated_at": stamp(now)}
         ),
-        log=_log(merged, survives),
+        log=_log(logged, survives),
     )
 
 
-def _best_records(accounts: DataFrame) -> DataFrame:
-    """Per ``company``, the surviving account with its completed details as the struct ``best``."""
-    precedence = F.struct(-F.col("invoice_count"), "created_at", "partner_id")
-    recency = F.struct("updated_at", "partner_id")
+def _survivors(value: Column | str) -> Column:
+    return F.min_by(value, F.struct(-F.col("invoice_count"), "created_at", "partner_id"))
+
+
+def _completed(value: Column, is_given: Column) -> Column:
+    """The survivor's value if it is given, else that of the latest account where it is."""
+    latest = F.max_by(value, F.when(is_given, F.struct("updated_at", "partner_id")))
+    return F.coalesce(_survivors(F.when(is_given, value)), latest, _survivors(value))
 
-    def survivors(name: str) -> Column:
-        return F.min_by(name, precedence)
 
-    def completed(name: str) -> Column:
-        own, latest = survivors(name), F.max_by(name, F.when(F.trim(name) != "", recency))
-        return F.coalesce(F.when(F.trim(own) != "", own), latest, own)
+def _tax_key() -> Column:
+    return genuine("tax_code", link_key("tax_code"))
 
+
+def _with_conflicts(accounts: DataFrame) -> DataFrame:
+    own = _tax_key()
+    kept = accounts.groupBy("company").agg(_completed(own, own.isNotNull()).alias("kept_code"))
+    conflict = F.coalesce(own != F.col("kept_code"), F.lit(False))
+    return lookup(accounts, kept, ["company"], "inner").withColumn("tax_code_conflict", conflict)
+
+
+def _best_records(accounts: DataFrame) -> DataFrame:
+    """Per ``company``, its number of ``accounts`` and the completed survivor as struct ``best``."""
+    given = {name: F.trim(name) != "" for name in _OPTIONAL_DETAILS}
+    given["tax_code"] = _tax_key().isNotNull()
     best = F.struct(
-        *(survivors(name).alias(name) for name in ("partner_id", "partner_code", "company_name")),
-        *(completed(name).alias(name) for name in _OPTIONAL_DETAILS),
+        *(_survivors(name).alias(name) for name in ("partner_id", "partner_code", "company_name")),
+        *(_completed(F.col(name), is_given).alias(name) for name, is_given in given.items()),
         F.max("credit_limit").alias("credit_limit"),
     )
-    return accounts.groupBy("company").agg(best.alias("best"))
+    return accounts.groupBy("company").agg(best.alias("best"), F.count("*").alias("accounts"))
 
 
 def _log(merged: DataFrame, survives: Column) -> DataFrame:
-    tax_codes_differ = link_key("tax_code") != link_key("best.tax_code")
+    conflict = F.col("tax_code_conflict")
     return merged.select(
         "side",
         "partner_id",
         "partner_code",
         "company_name",
-        F.when(survives, "KEPT").otherwise("MERGED").alias("merge_action"),
+        F.when(survives, "KEPT").when(conflict, "REVIEW").otherwise("MERGED").alias("merge_action"),
         F.col("best.partner_id").alias("survivor_id"),
         F.col("best.partner_code").alias("survivor_code"),
         F.col("best.company_name").alias("survivor_name"),
         *(F.col("best")[name].alias(f"survivor_{name}") for name in ("tax_code", "email", "phone")),
-        F.when(survives, 0).otherwise(F.col("invoice_count")).alias("invoices_moved"),
-        F.coalesce(tax_codes_differ, F.lit(False)).alias("tax_code_conflict"),
+        F.when(survives | conflict, 0).otherwise(F.col("invoice_count")).alias("invoices_moved"),
+        conflict,
     )

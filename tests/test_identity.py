@@ -87,7 +87,8 @@ def test_related_groups_equal_following_every_link(spark, folder):
 
 
 def test_duplicates_need_two_kinds_of_evidence(folder_of, store_of):
-    books = Books().partner(AR, 1, company_name="Đông Á Timber", tax_code="T1", phone="+1 23")
+    books = Books().partner(AR, 1, company_name="Đông Á Timber", tax_code="T1", phone="+1 23",
+                            credit_limit=5)
     books.partner(AR, 2, company_name="DONG A TIMBERS", phone="123", email=" ")
     books.partner(AR, 3, company_name="Renamed", tax_code="t1", phone="1-23", email="a@x.example")
     books.partner(AR, 4, company_name="Dong A Timber", tax_code="T2", phone="123", credit_limit=9,
@@ -106,24 +107,38 @@ def test_duplicates_need_two_kinds_of_evidence(folder_of, store_of):
         (1, "MERGED", 2, 1, False),
         (2, "KEPT", 2, 0, False),
         (3, "MERGED", 2, 0, False),
-        (4, "MERGED", 2, 1, True),
+        (4, "REVIEW", 2, 0, True),
     ]
     left = merged.read("ar_customers").where("customer_id < 5 AND NOT is_deleted")
     record = ("company_name", "tax_code", "email", "phone", "credit_limit")
-    assert rows_of(left, *record) == [("DONG A TIMBERS", "t1", "a@x.example", "123", 9)]
+    assert rows_of(left, *record) == [
+        ("DONG A TIMBERS", "t1", "a@x.example", "123", 5),
+        ("Dong A Timber", "T2", None, "123", 9),
+    ]
     assert rows_of(merged.read("ar_invoices"), "invoice_id", "customer_id", "updated_at") == [
         (0, 2, NOW),
         (1, 2, LONG_AGO),
         (2, 2, LONG_AGO),
-        (3, 2, NOW),
+        (3, 4, LONG_AGO),
         (4, 5, LONG_AGO),
     ]
     assert ledger_violations(merged.ledger()).isEmpty()
 
 
+def test_placeholders_merge_nothing(folder_of, store_of):
+    fillers = [("N/A", "n/a", "-"), ("0000000000", "none@firm.example", "999-9999")]
+    books = Books()
+    for n, name in enumerate(["Harbour Timber", "Quill Printing", "Northern Dairy"] * 2):
+        tax_code, email, phone = fillers[n // 3]
+        books.partner(AR, n, company_name=name, tax_code=tax_code, email=email, phone=phone)
+    merged = store_of(folder_of(books)).apply(merge_duplicate_partners, NOW)
+    assert merged.read(MERGED_PARTNERS).isEmpty()
+
+
 def test_every_merged_account_points_to_one_that_is_kept(spark, folder):
     log = maintenance.merge_duplicate_partners(spark, folder)
     kept = rows_of(log.where("merge_action = 'KEPT'"), "side", "partner_id")
     merged = log.where("merge_action = 'MERGED'")
-    assert sorted(set(rows_of(merged, "side", "survivor_id"))) == kept
+    assert merged.where("tax_code_conflict").isEmpty()
+    assert sorted(set(rows_of(log.where("merge_action != 'KEPT'"), "side", "survivor_id"))) == kept
     assert not set(rows_of(merged, "side", "partner_id")) & set(kept)
