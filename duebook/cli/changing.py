@@ -7,21 +7,24 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from duebook.cli.commands import Commands, day, run_time
+from duebook.cli.commands import Commands, day, letter, letter_of, run_time
 from duebook.jobs import maintenance
 from duebook.jobs.close import close_day
 from duebook.jobs.intake import ingest_submissions
-from duebook.jobs.loading import load_ledger, reset_ledger
+from duebook.jobs.journal import post_journal
+from duebook.jobs.loading import append_books, load_ledger, reset_ledger
 from duebook.jobs.netting import net_pair, net_requests, net_single_pairs
-from duebook.schema import NETTING_REQUESTS, PARTNERS, SUBMISSIONS, UPDATES, load_feed
+from duebook.jobs.payments import record_payments
+from duebook.schema import NETTING_REQUESTS, PARTNERS, PAYMENTS, SUBMISSIONS, UPDATES, load_feed
 from duebook.sources.csv import read_export
 from duebook.sources.files import FEED_FORMATS, read_feed, read_load_lines
-from duebook.sources.store import Run, TableStore, attach_ledger, write_ledger
+from duebook.sources.store import Draft, Run, TableStore, attach_ledger, write_ledger
 from duebook.streaming import alerts, feeds, live_tables
 from duebook.streaming.runner import StreamRunner
 
 _FEED_JOBS = {
     "ingest": (SUBMISSIONS, ingest_submissions, "take in submitted invoice forms"),
+    "pay": (load_feed(PAYMENTS), record_payments, "record payments against stored invoices"),
     "net": (NETTING_REQUESTS, net_requests, "carry out netting requests"),
     "update": (UPDATES, maintenance.apply_updates, "apply keyed changes"),
     "upsert-partners": (load_feed(PARTNERS), maintenance.upsert_partners, "merge in partners"),
@@ -31,8 +34,16 @@ _LEDGER_JOBS = {
     "repair-statuses": (maintenance.repair_statuses, "set invoice statuses from the payments"),
     "merge-partners": (maintenance.merge_duplicate_partners, "fold duplicate accounts into one"),
 }
+_UPKEEP_JOBS = {
+    "refresh-balances": (maintenance.refresh_balances, "bring the balance table up to date"),
+    "compact": (Draft.compact, "join the small folders that appends have left"),
+}
+_LINE_JOBS = {
+    "load": (load_ledger, "fill the ledger from supplied lines"),
+    "append": (append_books, "add supplied lines to the ledger under new ids"),
+}
 _DERIVING_JOBS = {
-    "refresh-balances": (maintenance.refresh_balances, "merge new rows into the balance table"),
+    "post-journal": (post_journal, "write the double-entry journal"),
     "release-alerts": (alerts.release_waiting, "raise the alerts that wait for a slower stream"),
 }
 _STREAMS = {
@@ -48,12 +59,12 @@ _STREAMS = {
 def add_commands(commands: Commands) -> None:
     init = commands.add("init", "create or reset the six tables", _init, _store)
     source = init.add_mutually_exclusive_group()
-    source.add_argument("--tables", help="start from this folder of Parquet tables, uncopied")
+    source.add_argument("--tables", help="start from a copy of this folder of Parquet tables")
     source.add_argument("--csv", help="start from this CSV export")
 
-    load = commands.add("load", "fill the ledger from supplied lines", _load, _store, run_time)
-    load.add_argument("folder", help="holds load_partners, load_invoices and load_payments")
-
+    for name, (_, summary) in _LINE_JOBS.items():
+        load = commands.add(name, summary, _load, _store, run_time)
+        load.add_argument("folder", help="holds load_partners, load_invoices and load_payments")
     for name, (feed, _, summary) in _FEED_JOBS.items():
         fed = commands.add(name, summary, _apply_feed, _store, run_time)
         fed.add_argument("path", help=f"files of {feed.name}")
@@ -62,6 +73,8 @@ def add_commands(commands: Commands) -> None:
         commands.add(name, summary, _apply_job, _store, run_time)
     for name, (_, summary) in _DERIVING_JOBS.items():
         commands.add(name, summary, _derive, _store)
+    for name, (_, summary) in _UPKEEP_JOBS.items():
+        commands.add(name, summary, _keep_up, _store)
 
     pair = commands.add("net-pair", "net two accounts", _net_pair, _store, day, run_time)
     pair.add_argument("customer_code")
@@ -73,8 +86,9 @@ def add_commands(commands: Commands) -> None:
     stream.add_argument("inbox", help="holds one folder of Parquet files per feed or table")
     stream.add_argument("checkpoint", help="folder for the stream's progress")
     stream.add_argument("--interval", help='keep running and look this often, such as "1 minute"')
+    stream.add_argument("--max-files", type=int, help="work off a backlog so many files at a time")
 
-    close = commands.add("close", "update, take in, net, age and remind", _close, run_time)
+    close = commands.add("close", "update, take in, net, age and remind", _close, run_time, letter)
     close.add_argument("input", help="folder with the ledger and the three feeds")
     close.add_argument("output", help="folder for the closed ledger and the outbox")
     close.add_argument("--carry-on", action="store_true", help="start from the last closed ledger")
@@ -82,7 +96,7 @@ def add_commands(commands: Commands) -> None:
 
 def _store(command: ArgumentParser) -> None:
     command.add_argument("store", help="folder of published versions")
-    command.add_argument("--run-id", help="skip the job if its last published run had this id")
+    command.add_argument("--run-id", help="skip the job if a run with this id has been published")
 
 
 def _publish(
@@ -103,7 +117,8 @@ def _init(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    _publish(spark, args, load_ledger, read_load_lines(spark, args.folder), args.now)
+    job, _ = _LINE_JOBS[args.command]
+    _publish(spark, args, job, read_load_lines(spark, args.folder), args.now)
 
 
 def _apply_feed(spark: SparkSession, args: Namespace) -> None:
@@ -121,14 +136,21 @@ def _derive(spark: SparkSession, args: Namespace) -> None:
     _publish(spark, args, lambda draft: job(draft, draft.ledger()))
 
 
+def _keep_up(spark: SparkSession, args: Namespace) -> None:
+    job, _ = _UPKEEP_JOBS[args.command]
+    _publish(spark, args, job)
+
+
 def _net_pair(spark: SparkSession, args: Namespace) -> None:
     _publish(spark, args, net_pair, args.customer_code, args.supplier_code, args.day, args.now)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    runner = StreamRunner(TableStore(spark, args.store), args.inbox, args.checkpoint, args.interval)
+    places = TableStore(spark, args.store), args.inbox, args.checkpoint
+    runner = StreamRunner(*places, args.interval, max_files=args.max_files)
     _STREAMS[args.name](runner).awaitTermination()
 
 
 def _close(spark: SparkSession, args: Namespace) -> None:
-    close_day(spark, args.input, args.output, args.now, args.carry_on).show(truncate=False)
+    summary = close_day(spark, args.input, args.output, args.now, args.carry_on, letter_of(args))
+    summary.show(truncate=False)

@@ -5,9 +5,12 @@ from __future__ import annotations
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from duebook.operators.reminders import Letter
+
 
 class Commands:
     """The subcommands of a parser, each with the function that runs it."""
@@ -39,3 +42,13 @@ def day(command: ArgumentParser) -> None:
     command.add_argument(
         "--day", type=date.fromisoformat, default=date.today(), help="yyyy-MM-dd, by default today"
     )
+
+
+def letter(command: ArgumentParser) -> None:
+    command.add_argument("--template", type=Path, help="HTML file for the overdue message")
+    command.add_argument("--contact", default=Letter.contact, help="where customers can reach you")
+
+
+def letter_of(args: Namespace) -> Letter:
+    template = args.template.read_text("utf-8") if args.template else Letter.template
+    return Letter(template, args.contact)

@@ -4,25 +4,25 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from datetime import date
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.cli.commands import Commands, day
+from duebook.cli.commands import Commands, day, letter, letter_of
 from duebook.functions.dates import Period
-from duebook.jobs.reminders import prepare_reminders
+from duebook.jobs.reminders import prepare_mailing, prepare_reminders
 from duebook.ledger import Ledger
 from duebook.models import allowance, anomalies, cashflow, lateness, segments
 from duebook.operators import identity
-from duebook.operators.aging import aging, aging_report, register_views
+from duebook.operators.aging import aging, aging_of_both_sides, aging_report, register_views
 from duebook.operators.netting import companies
 from duebook.operators.quality import ledger_violations
-from duebook.operators.reminders import NOTICE_TEMPLATE
 from duebook.plans.scratch import materialize
 from duebook.reports import audit, behaviour, cash, credit, history, positions
+from duebook.reports.differences import version_differences
 from duebook.schema import AR, SIDES
 from duebook.sources.csv import export_ledger
 from duebook.sources.files import read_ledger
+from duebook.sources.jdbc import Database
 from duebook.sources.outbox import Outbox
 from duebook.sources.store import TableStore
 
@@ -46,6 +46,7 @@ CURRENT = {
     "groups": (identity.related_groups, "accounts linked by tax code, email or phone"),
 }
 ON_A_DAY = {
+    "both-agings": (aging_of_both_sides, "age receivables and payables in one listing"),
     "summary": (positions.aging_summary, "open amounts per age bucket"),
     "trial-balance": (positions.aged_trial_balance, "each partner's open amount by age bucket"),
     "top-overdue": (positions.top_overdue_customers, "the customers with the most overdue"),
@@ -80,9 +81,13 @@ def add_commands(commands: Commands) -> None:
     sql.add_argument("statement")
     commands.add("verify", "check a ledger against its rules", _verify, _listing)
 
-    remind = commands.add("remind", "prepare notices and the digest", _remind, _source, day)
+    remind = commands.add("remind", "prepare notices and the digest", _remind, _source, day, letter)
     remind.add_argument("outbox")
-    remind.add_argument("--template", type=Path, help="HTML file for the overdue notice")
+    mail = commands.add("mailing", "prepare addressed overdue messages", _mail, _source, day, letter)
+    mail.add_argument("outbox")
+    compare = commands.add("compare", "list how two versions of a store differ", _compare, _listing)
+    compare.add_argument("old", type=int, help="a version's number")
+    compare.add_argument("new", type=int, help="another version's number")
     export = commands.add("export", "write the six tables as CSV", _export, _source)
     export.add_argument("folder")
 
@@ -96,7 +101,7 @@ def add_commands(commands: Commands) -> None:
 
 
 def _source(command: ArgumentParser) -> None:
-    command.add_argument("ledger", help="a store, or a folder of Parquet tables")
+    command.add_argument("ledger", help="a store, a folder of Parquet tables, or a JDBC url")
 
 
 def _listing(command: ArgumentParser) -> None:
@@ -110,6 +115,8 @@ def _side(command: ArgumentParser) -> None:
 
 
 def _ledger(spark: SparkSession, args: Namespace) -> Ledger:
+    if args.ledger.startswith("jdbc:"):
+        return Database(args.ledger).ledger(spark)
     published = TableStore(spark, args.ledger).current()
     return published.ledger() if published.number else read_ledger(spark, args.ledger)
 
@@ -142,8 +149,16 @@ def _verify(spark: SparkSession, args: Namespace) -> None:
 
 
 def _remind(spark: SparkSession, args: Namespace) -> None:
-    template = args.template.read_text("utf-8") if args.template else NOTICE_TEMPLATE
-    prepare_reminders(Outbox(spark, args.outbox), _ledger(spark, args), args.day, template)
+    prepare_reminders(Outbox(spark, args.outbox), _ledger(spark, args), args.day, letter_of(args))
+
+
+def _mail(spark: SparkSession, args: Namespace) -> None:
+    prepare_mailing(Outbox(spark, args.outbox), _ledger(spark, args), args.day, letter_of(args))
+
+
+def _compare(spark: SparkSession, args: Namespace) -> None:
+    store = TableStore(spark, args.ledger)
+    _deliver(version_differences(store.version(args.old), store.version(args.new)), args)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:

@@ -8,25 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.aging import days_past_due
-from duebook.jobs.intake import REJECTED_SUBMISSIONS, ingest_submissions
-from duebook.jobs.maintenance import APPLIED_UPDATES, REFUSED_UPDATES, apply_updates
-from duebook.jobs.netting import REFUSED_REQUESTS, net_requests
+from duebook.jobs.intake import ingest_submissions
+from duebook.jobs.maintenance import APPLIED_UPDATES, apply_updates
+from duebook.jobs.netting import net_requests
 from duebook.jobs.reminders import prepare_reminders
 from duebook.operators.aging import aging
-from duebook.operators.reminders import DUE_SOON_DAYS
+from duebook.operators.reminders import DUE_SOON_DAYS, Letter
 from duebook.plans.frames import stack
 from duebook.schema import AP, AR, NETTING_REQUESTS, SUBMISSIONS, TABLES, UPDATES
 from duebook.sources.files import read_table
 from duebook.sources.outbox import Outbox
-from duebook.sources.store import (
-    Draft,
-    Replace,
-    Run,
-    TableStore,
-    Version,
-    attach_ledger,
-    write_ledger,
-)
+from duebook.sources.store import Draft, Replace, Run, TableStore, Version
 
 AGING_REPORTS = {AR: "ar_aging", AP: "ap_aging"}
 
@@ -43,49 +35,55 @@ def close_day(
     output_folder: str,
     now: datetime,
     carry_on: bool = False,
+    letter: Letter = Letter(),
 ) -> DataFrame:
     """Close the day for the ledger and the three feeds in ``input_folder``; return its summary.
 
-    ``output_folder`` gets ``ledger``, a store with the six tables, the refused feed rows and both
-    agings as one version, and ``outbox`` with the reminders. Each stage is recorded under ``work``
+    ``output_folder`` gets ``ledger``, a store with the six tables, every stage's trail and refused
+    rows, and both agings as one version, and ``outbox`` with the reminders. Each stage is recorded
     as it finishes, so a stopped run is resumed by calling again with the same ``now``.
 
+    A close is final. Calling for it again returns its summary and changes no table, whatever has
+    been closed since, and a new close for a time before the latest one is refused.
+
     With ``carry_on``, the day starts from the ledger last closed in ``output_folder``, and
     ``input_folder`` needs to hold only the feeds.
     """
-    run_id = now.strftime("%Y%m%dT%H%M%S%f")
-    work = TableStore(spark, f"{output_folder}/work/{run_id}")
     results = TableStore(spark, f"{output_folder}/ledger")
+    run = Run("close", now.strftime("%Y%m%dT%H%M%S%f"))
+    closed = results.apply(_close, input_folder, now, run, carry_on, run=run)
+    if max(results.current().runs[run.job]) == run.id:
+        outbox = Outbox(spark, f"{output_folder}/outbox")
+        prepare_reminders(outbox, closed.ledger(), now.date(), letter)
+    return close_summary(closed, now.date())
+
+
+def _close(draft: Draft, input_folder: str, now: datetime, run: Run, carry_on: bool) -> None:
+    latest = max(draft.runs.get(run.job, {}), default="")
+    if latest > run.id:
+        raise ValueError(f"the close of {now} would undo the later close {latest}")
+    if carry_on and not latest:
+        raise LookupError("no day has been closed that this one could carry on from")
+
+    # The version is part of the name, so stages are resumed only on the ledger that they began on.
+    stages = f"{draft.root}/closes/v{draft.number}-{run.id}"
+    work = TableStore(draft.spark, stages, origin=None if carry_on else input_folder)
     if carry_on:
-        work.apply(_carry_over, results.current(), run=Run("ledger", run_id))
-    else:
-        work.apply(attach_ledger, input_folder, run=Run("ledger", run_id))
+        work.apply(_carry_over, draft, run=Run("ledger", run.id))
     for feed, stage in STAGES:
-        work.apply(stage, read_table(spark, input_folder, feed), now, run=Run(feed.name, run_id))
+        rows = read_table(draft.spark, input_folder, feed)
+        work.apply(stage, rows, now, run=Run(feed.name, run.id))
 
-    day = now.date()
-    closed = results.apply(_write_results, work.current(), day, run=Run("close", run_id))
-    prepare_reminders(Outbox(spark, f"{output_folder}/outbox"), closed.ledger(), day)
-    return close_summary(closed, day)
+    draft.tables.update(work.current().tables)
+    ledger, day = draft.ledger(), now.date()
+    draft.write(*(Replace(name, aging(ledger, side, day)) for side, name in AGING_REPORTS.items()))
 
 
 def _carry_over(draft: Draft, closed: Version) -> None:
-    if not closed.number:
-        raise LookupError("no day has been closed that this one could carry on from")
     for name in (*(table.name for table in TABLES), APPLIED_UPDATES):
         draft.tables[name] = closed.tables[name]
 
 
-def _write_results(draft: Draft, worked: Version, day: date) -> None:
-    write_ledger(draft, worked.ledger())
-    records = (APPLIED_UPDATES, REFUSED_UPDATES, REJECTED_SUBMISSIONS, REFUSED_REQUESTS)
-    ledger = draft.ledger()
-    draft.write(
-        *(Replace(name, worked.read(name)) for name in records),
-        *(Replace(name, aging(ledger, side, day)) for side, name in AGING_REPORTS.items()),
-    )
-
-
 def close_summary(closed: Version, day: date) -> DataFrame:
     """Per side and age bucket of a closed day: invoices, their sums, and the reminders due."""
     late = days_past_due(day)

@@ -9,28 +9,31 @@ from pyspark.sql import functions as F
 
 from duebook.operators.identifiers import appended_rows
 from duebook.operators.intake import ACCEPTED, judge_submissions, new_invoices
-from duebook.plans.frames import shaped, stack
+from duebook.plans.frames import content_hash, shaped, stack, unjudged
 from duebook.plans.scratch import materialize
 from duebook.schema import INVOICE, INVOICES, MONEY
 from duebook.sources.store import Append, Draft, Version, inserts
 
 ACCEPTED_SUBMISSIONS = "accepted_submissions"
 REJECTED_SUBMISSIONS = "rejected_submissions"
+_JUDGED_SUBMISSIONS = "judged_submissions"
 
 
 def ingest_submissions(draft: Draft, submissions: DataFrame, now: datetime) -> None:
     """Append the acceptable forms to their side's invoices and quarantine the others as typed.
 
-    A second run stores nothing twice, because the first one's numbers are then in use.
+    A form is judged once: one that comes again with the same id and content is passed over.
     """
     ledger = draft.ledger()
+    submissions = unjudged(submissions, draft.read(_JUDGED_SUBMISSIONS, "content_hash binary"))
     judged = materialize(judge_submissions(ledger, submissions))
-    invoices = materialize(new_invoices(ledger, judged, now))
+    invoices = materialize(new_invoices(draft.newest(), judged, now))
     reasons = judged.where(F.col("outcome") != ACCEPTED).select("submission_id", "outcome")
     draft.write(
         *inserts(INVOICES, invoices),
         Append(ACCEPTED_SUBMISSIONS, invoices.select("submission_id", "outcome", *INVOICE)),
         Append(REJECTED_SUBMISSIONS, submissions.join(reasons, "submission_id")),
+        Append(_JUDGED_SUBMISSIONS, submissions.select(content_hash(submissions.columns))),
     )
 
 

@@ -1,19 +1,22 @@
-"""Set up a ledger, empty or from supplied rows."""
+"""Set up a ledger, empty or from supplied rows, and add supplied rows to a running one."""
 
 from __future__ import annotations
 
 from datetime import datetime
+from itertools import chain
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.ledger import Ledger
-from duebook.operators.loading import LOADED, judge_load
+from duebook.operators.loading import APPENDED, LOADED, MATCHED, judge_append, judge_load
 from duebook.operators.quality import with_stamps
 from duebook.plans.frames import empty, stack
 from duebook.schema import ENTITIES, load_feed
-from duebook.sources.store import Draft, Replace, contents, write_ledger
+from duebook.sources.store import Change, Draft, Replace, contents, inserts, write_ledger
 
 LOAD_OUTCOMES = "load_outcomes"
+APPEND_OUTCOMES = "append_outcomes"
 
 
 def reset_ledger(draft: Draft) -> None:
@@ -22,22 +25,44 @@ def reset_ledger(draft: Draft) -> None:
 
 
 def load_ledger(draft: Draft, lines: Ledger, now: datetime) -> None:
-    """Replace the six tables by the supplied lines that keep the rules, parents first.
+    """Replace the six tables by the supplied lines that keep the rules.
 
-    The other lines go to ``refused_partners``, ``refused_invoices`` and ``refused_payments``, and
-    ``load_outcomes`` accounts for every line.
+    Parents are judged first, and no child is visible before its parent, as all tables are published
+    together. The other lines go to ``refused_partners``, ``refused_invoices`` and
+    ``refused_payments``, and ``load_outcomes`` accounts for every line.
     """
     judged = judge_load(lines)
-    loaded = F.col("outcome") == LOADED
+    loaded = judged.where(F.col("outcome") == LOADED)
+    tables = [contents(entity, with_stamps(loaded.rows(entity), now)) for entity in ENTITIES]
+    draft.write(*chain(*tables), *_refused(judged, LOADED), Replace(LOAD_OUTCOMES, _outcomes(judged)))
+
+
+def append_books(draft: Draft, lines: Ledger, now: datetime) -> None:
+    """Add the supplied lines to the stored rows under new ids, children under their parents'.
+
+    Refused lines are kept as by :func:`load_ledger`, and ``append_outcomes`` accounts for every
+    line. A second run adds nothing, because the codes and numbers are then stored.
+    """
+    judged = judge_append(lines, draft.ledger())
+    additions = []
     for entity in ENTITIES:
-        draft.write(*contents(entity, with_stamps(judged.rows(entity).where(loaded), now)))
-    refused = (
-        Replace(f"refused_{entity.name}", judged.rows(entity).where(~loaded)) for entity in ENTITIES
-    )
-    outcomes = (
+        rows = judged.rows(entity).where(F.col("outcome") == APPENDED)
+        if entity.parent:
+            rows = rows.withColumn(entity.parent.id, F.col("ledger_parent_id"))
+        additions += inserts(entity, with_stamps(rows.withColumn(entity.id, F.col("ledger_id")), now))
+    outcomes = _outcomes(judged, "ledger_id", "ledger_parent_id")
+    draft.write(*additions, *_refused(judged, APPENDED, MATCHED), Replace(APPEND_OUTCOMES, outcomes))
+
+
+def _refused(judged: Ledger, *accepted: str) -> list[Change]:
+    refused = judged.where(~F.col("outcome").isin(*accepted))
+    return [Replace(f"refused_{entity.name}", refused.rows(entity)) for entity in ENTITIES]
+
+
+def _outcomes(judged: Ledger, *more: str) -> DataFrame:
+    return stack(
         judged.rows(entity).selectExpr(
-            f"'{load_feed(entity).name}' AS source_table", "line_id", "side", "outcome"
+            f"'{load_feed(entity).name}' AS source_table", "line_id", "side", "outcome", *more
         )
         for entity in ENTITIES
     )
-    draft.write(*refused, Replace(LOAD_OUTCOMES, stack(outcomes)))

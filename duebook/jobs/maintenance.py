@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import stamp
 from duebook.ledger import Ledger
 from duebook.operators.merging import plan_merge
 from duebook.operators.partners import plan_upsert
-from duebook.operators.running_balances import BALANCES, merge_balances
+from duebook.operators.running_balances import balances_of
 from duebook.operators.statuses import corrected_invoices
-from duebook.operators.updates import judge_updates, revised_rows, winning_values
+from duebook.operators.updates import judge_updates, revised_rows, values_for, winning_values
 from duebook.plans.frames import stack
 from duebook.plans.scratch import materialize
 from duebook.reports.credit import limit_history
-from duebook.schema import ACCOUNT, INVOICE, INVOICES, PARTNERS, TABLES, UPDATES
-from duebook.sources.store import Append, Draft, Replace, Upsert, updates
+from duebook.schema import ACCOUNT, INVOICE, INVOICES, PARTNERS, TABLES, UPDATES, Table
+from duebook.sources.store import Append, Draft, Replace, Rewrite, Upsert, updates
 
 APPLIED_UPDATES = "applied_updates"
 REFUSED_UPDATES = "refused_updates"
@@ -47,11 +47,13 @@ def apply_updates(draft: Draft, changes: DataFrame, now: datetime) -> None:
     judged = materialize(judge_updates(draft.ledger(), fresh))
     accepted = judged.where("refusal IS NULL")
     values = materialize(winning_values(accepted, applied))
+
+    def revision(table: Table) -> Rewrite:
+        revise = partial(revised_rows, table=table, values=values, now=now)
+        return Rewrite(table.name, values_for(table, values), revise)
+
     draft.write(
-        *(
-            Upsert(table.name, revised_rows(draft.read(table.name), table, values, now), [table.id])
-            for table in TABLES
-        ),
+        *map(revision, TABLES),
         Append(APPLIED_UPDATES, accepted),
         Append(REFUSED_UPDATES, judged.where("refusal IS NOT NULL")),
     )
@@ -78,7 +80,7 @@ def merge_duplicate_partners(draft: Draft, now: datetime) -> None:
     plan = plan_merge(draft.ledger(), now)
     draft.write(
         *updates(PARTNERS, plan.partners),
-        *updates(INVOICES, plan.invoices),
+        *updates(INVOICES, materialize(plan.invoices)),
         Append(MERGED_PARTNERS, plan.log),
     )
 
@@ -92,14 +94,32 @@ def repair_statuses(draft: Draft, now: datetime) -> None:
     )
 
 
-def refresh_balances(draft: Draft, ledger: Ledger) -> None:
-    """Merge into ``invoice_balances`` the rows entered after the last one that it has seen."""
-    stored = draft.read(INVOICE_BALANCES, BALANCES)
-    (seen_until,) = stored.agg(F.max("last_entered_at")).first()
-    if seen_until:
-        ledger = ledger.where(F.col("created_at") > stamp(seen_until))
-    changed = merge_balances(stored, ledger.invoices, ledger.payments)
-    draft.write(Upsert(INVOICE_BALANCES, changed, INVOICE))
+def refresh_balances(draft: Draft) -> None:
+    """Bring ``invoice_balances`` up to date with the store's invoices and payments.
+
+    The manifest remembers which of their folders have been merged. Only the others are compared,
+    and the invoices of the rows that were added, changed or removed there are worked out anew. No
+    stamp is trusted, so late, corrected and deleted rows count like any other.
+    """
+    sources = [table for table in TABLES if table.entity is not PARTNERS]
+    touched = materialize(stack(_unmerged(draft, table) for table in sources).distinct())
+    balances = materialize(balances_of(draft.ledger(), touched))
+    draft.write(Upsert(INVOICE_BALANCES, balances, INVOICE, stale=touched))
+    draft.tables.update({_as_merged(table): draft.tables[table.name] for table in sources})
+
+
+def _as_merged(table: Table) -> str:
+    return f"{table.name}_in_balances"
+
+
+def _unmerged(draft: Draft, table: Table) -> DataFrame:
+    """The invoices of the rows by which a table differs from its merged state."""
+    now, merged = draft.tables[table.name], draft.tables.get(_as_merged(table))
+    rows = now.apart_from(merged).read(draft.spark)
+    if merged and (replaced := merged.apart_from(now)).folders:
+        signed = [rows.selectExpr("*", "1 AS sign"), replaced.read(draft.spark).selectExpr("*", "-1 AS sign")]
+        rows = stack(signed).groupBy(*table.fields).agg(F.sum("sign").alias("net")).where("net != 0")
+    return rows.select("invoice_id", F.lit(table.side).alias("side"))
 
 
 def record_limit_history(draft: Draft, ledger: Ledger, changes: DataFrame) -> None:

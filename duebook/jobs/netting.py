@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from duebook.ledger import Ledger
 from duebook.operators.identifiers import appended_rows
-from duebook.operators.netting.allocation import allocate, netted_invoices, netting_payments
+from duebook.operators.netting.allocation import netted_statuses, netting_payments, with_statuses
 from duebook.operators.netting.companies import plan_single_pairs
 from duebook.operators.netting.requests import NettingPlan, judge_requests, plan_requests
 from duebook.plans.scratch import materialize
-from duebook.schema import INVOICES, NETTING_REQUESTS, PAYMENTS
-from duebook.sources.store import Append, Change, Draft, Version, inserts, updates
+from duebook.schema import INVOICES, NETTING_REQUESTS, PAYMENTS, SIDES, Table
+from duebook.sources.store import Append, Change, Draft, Rewrite, Version, inserts
 
 ALLOCATIONS = "netting_allocations"
 VALID_REQUESTS = "valid_requests"
@@ -25,7 +25,7 @@ def net_requests(draft: Draft, requests: DataFrame, now: datetime) -> None:
     ledger = draft.ledger()
     judged = materialize(judge_requests(ledger, requests))
     draft.write(
-        *_bookings(ledger, plan_requests(ledger, judged, now.date()), now),
+        *_bookings(draft, plan_requests(ledger, judged, now.date()), now),
         Append(VALID_REQUESTS, judged.where("refusal IS NULL")),
         Append(REFUSED_REQUESTS, judged.where("refusal IS NOT NULL")),
     )
@@ -45,22 +45,27 @@ def net_pair(
     )
     if refusal := judged.first().refusal:
         raise ValueError(f"{customer_code} cannot be netted with {supplier_code}: {refusal}")
-    draft.write(*_bookings(ledger, plan_requests(ledger, judged, day), now))
+    draft.write(*_bookings(draft, plan_requests(ledger, judged, day), now))
 
 
 def net_single_pairs(draft: Draft, now: datetime) -> None:
     """Net every company that has exactly one customer and one supplier account."""
     ledger = draft.ledger()
-    draft.write(*_bookings(ledger, plan_single_pairs(ledger, now.date()), now))
+    draft.write(*_bookings(draft, plan_single_pairs(ledger, now.date()), now))
 
 
-def _bookings(ledger: Ledger, plan: NettingPlan, now: datetime) -> list[Change]:
-    allocations = materialize(allocate(plan))
-    payments = materialize(netting_payments(ledger, allocations, now))
+def _bookings(draft: Draft, plan: NettingPlan, now: datetime) -> list[Change]:
+    payments = materialize(netting_payments(draft.newest(), plan, now))
     trail = ["request_id", "customer_id", "supplier_id", "remaining_after", "new_status"]
+
+    def statuses(side: str) -> Rewrite:
+        own = payments.where(f"side = '{side}'")
+        revise = partial(with_statuses, statuses=netted_statuses(own), now=now)
+        return Rewrite(Table(side, INVOICES).name, own, revise)
+
     return [
         *inserts(PAYMENTS, payments),
-        *updates(INVOICES, netted_invoices(ledger, allocations, now)),
+        *map(statuses, SIDES),
         Append(ALLOCATIONS, payments.select("side", "payment_id", *trail)),
     ]
 

@@ -3,28 +3,55 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from duebook.ledger import Ledger
 from duebook.operators.reminders import (
-    NOTICE_TEMPLATE,
+    READY,
+    Letter,
+    addressed_messages,
     digest_pages,
     due_soon,
     overdue_notices,
-    render_notices,
 )
 from duebook.plans.concurrency import side_by_side
-from duebook.plans.scratch import scratch_scope
-from duebook.sources.outbox import DUE_SOON_DIGEST, OVERDUE_NOTICES, Outbox
+from duebook.plans.frames import stack
+from duebook.plans.scratch import materialize, scratch_scope
+from duebook.sources.outbox import (
+    DUE_SOON_DIGEST,
+    OVERDUE_MESSAGES,
+    OVERDUE_NOTICES,
+    UNADDRESSED_MESSAGES,
+    Outbox,
+)
 
 
-def prepare_reminders(
-    outbox: Outbox, ledger: Ledger, day: date, template: str = NOTICE_TEMPLATE
-) -> None:
+def prepare_reminders(outbox: Outbox, ledger: Ledger, day: date, letter: Letter = Letter()) -> None:
     """Put the overdue notices and the due-soon digest in the outbox, in place of that day's."""
-    notices = render_notices(overdue_notices(ledger, day), template)
+    notices = overdue_notices(ledger, day).withColumn("body_html", letter.html())
     with scratch_scope():
         side_by_side(
             ledger.spark,
             lambda: outbox.put(OVERDUE_NOTICES, day, notices),
             lambda: outbox.put(DUE_SOON_DIGEST, day, digest_pages(due_soon(ledger, day))),
         )
+
+
+def prepare_mailing(outbox: Outbox, ledger: Ledger, day: date, letter: Letter) -> DataFrame:
+    """Replace that day's addressed overdue messages, and return them all as stored.
+
+    Those without a usable address are kept apart, so a mailer can send the rest unchecked.
+    """
+    with scratch_scope():
+        messages = addressed_messages(materialize(overdue_notices(ledger, day)), letter)
+        is_ready = F.col("delivery") == READY
+        return stack(
+            side_by_side(
+                ledger.spark,
+                partial(outbox.put, OVERDUE_MESSAGES, day, messages.where(is_ready)),
+                partial(outbox.put, UNADDRESSED_MESSAGES, day, messages.where(~is_ready)),
+            )
+        )

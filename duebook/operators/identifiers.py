@@ -17,13 +17,18 @@ from duebook.schema import ENTITIES, load_feed
 
 
 def _continue_ids(
-    rows: DataFrame, stored_ids: DataFrame, tables: Sequence[str], order: Sequence[str], name: str
+    rows: DataFrame,
+    stored_ids: DataFrame,
+    tables: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Number ``rows`` on from the highest stored ``id`` of the table that ``tables`` identifies."""
     highest = stored_ids.groupBy(*tables).agg(F.max("id").alias("highest_id"))
     # One row per ledger table, so at most six rows are broadcast.
     return (
-        over_groups(rows, tables, order, **{name: position()})
+        over_groups(rows, tables, order, at_most, **{name: position()})
         .join(F.broadcast(highest), list(tables), "left")
         .withColumn(name, F.col(name) + or_zero("highest_id"))
         .drop("highest_id")
@@ -31,15 +36,19 @@ def _continue_ids(
 
 
 def with_new_ids(
-    rows: DataFrame, stored: DataFrame, id_column: str, order: Sequence[str]
+    rows: DataFrame,
+    stored: DataFrame,
+    id_column: str,
+    order: Sequence[str],
+    at_most: int | None = None,
 ) -> DataFrame:
     """Add ``id_column``, counting without gaps from each side's highest id in ``stored``.
 
     Ids break ties in the oldest-first order of netting, so they follow ``order`` and do not depend
-    on how the rows are partitioned.
+    on how the rows are partitioned. ``at_most`` is a bound on the rows, as for ``over_groups``.
     """
     stored_ids = stored.select("side", F.col(id_column).alias("id"))
-    return _continue_ids(rows, stored_ids, ["side"], order, id_column)
+    return _continue_ids(rows, stored_ids, ["side"], order, id_column, at_most)
 
 
 def appended_rows(stored: DataFrame, trail: DataFrame, id_column: str) -> DataFrame:

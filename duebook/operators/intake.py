@@ -15,7 +15,7 @@ from duebook.operators.identifiers import with_new_ids
 from duebook.operators.partners import partners_by_code
 from duebook.operators.quality import first_broken, rules_on, with_stamps
 from duebook.plans.frames import stack
-from duebook.plans.joins import lookup
+from duebook.plans.joins import lookup, salted_lookup
 from duebook.plans.scratch import materialize
 from duebook.schema import FORM_FIELDS, INVOICES, MONEY, UNPAID
 
@@ -113,7 +113,7 @@ def judge_submissions(ledger: Ledger, submissions: DataFrame) -> DataFrame:
         )
     )
     outcome = F.coalesce("reject_reason", _first_true(_LEDGER_RULES), F.lit(ACCEPTED))
-    judged = lookup(forms, _number_holders(ledger, forms), _NUMBER)
+    judged = salted_lookup(forms, _number_holders(ledger, forms), _NUMBER, "submission_id")
     return judged.select(*invoice, outcome.alias("outcome"))
 
 

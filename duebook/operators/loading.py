@@ -1,11 +1,13 @@
-"""Decide which supplied lines may enter the ledger in a full load."""
+"""Decide which supplied lines may enter the ledger in a full load, or be added to it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions.text import match_key
 from duebook.ledger import Ledger
+from duebook.operators.identifiers import with_new_ids
 from duebook.operators.quality import (
     PARENT,
     UNIQUE,
@@ -14,6 +16,7 @@ from duebook.operators.quality import (
     line_rules,
     with_defaults,
 )
+from duebook.plans.joins import lookup
 from duebook.plans.scratch import materialize
 from duebook.schema import ENTITIES, Entity
 
@@ -21,6 +24,9 @@ LOADED = "LOADED"
 INVALID = "INVALID"
 ORPHAN = "ORPHAN"
 DUPLICATE = "DUPLICATE"
+APPENDED = "APPENDED"
+MATCHED = "MATCHED"
+NUMBER_IN_USE = "NUMBER_IN_USE"
 
 
 def judge_load(lines: Ledger) -> Ledger:
@@ -29,42 +35,83 @@ def judge_load(lines: Ledger) -> Ledger:
     The outcome is the first that applies: ``INVALID`` if the line breaks a rule on its own,
     ``ORPHAN`` if its parent was not loaded, ``DUPLICATE`` if an earlier line that is neither has
     its id or business key, and otherwise ``LOADED``. The loaded lines together break no rule.
+
+    Only the verdicts on refused lines are shuffled and stored. The lines themselves are not.
     """
     filled = with_defaults(lines)
     judged: dict[Entity, DataFrame] = {}
     for entity in ENTITIES:
-        judged[entity] = materialize(_judge(filled.rows(entity), entity, judged.get(entity.parent)))
+        rows = filled.rows(entity)
+        refusals = materialize(_refusals(rows, entity, judged.get(entity.parent)))
+        judged[entity] = rows.join(refusals, "line_id", "left").fillna(LOADED, "outcome")
     return Ledger(judged.__getitem__)
 
 
-def _judge(lines: DataFrame, entity: Entity, parents: DataFrame | None) -> DataFrame:
-    rule = F.col("broken_rule")
-    checked = lines.withColumn("broken_rule", first_broken(line_rules(entity)))
-    if parents is None:
-        checked = checked.withColumn("has_parent", F.lit(True))
-    else:
+def _refusals(lines: DataFrame, entity: Entity, parents: DataFrame | None) -> DataFrame:
+    rule = first_broken(line_rules(entity))
+    if parents is not None:
         link = [entity.parent.id, "side"]
         loaded = parents.where(F.col("outcome") == LOADED).selectExpr(*link, "true AS has_parent")
-        checked = checked.join(loaded, link, "left")
+        lines = lines.join(loaded, link, "left")
+        rule = F.coalesce(rule, F.when(F.isnull("has_parent"), f"{PARENT}:{entity.parent.id}"))
+    checked = lines.withColumn("broken_rule", rule)
 
+    outcome = F.when(F.col("broken_rule").startswith(PARENT), ORPHAN).otherwise(INVALID)
+    broken = checked.dropna(subset="broken_rule").select("line_id", outcome.alias("outcome"), "broken_rule")
+    repeated = F.when(F.bool_or(F.col("column_name") == entity.id), entity.id).otherwise(entity.key)
     repeats = (
-        clashing_lines(checked.where("broken_rule IS NULL AND has_parent"), entity)
+        clashing_lines(checked.where("broken_rule IS NULL"), entity)
         .where("line_id > first_line_id")
         .groupBy("line_id")
-        .agg(F.max(F.col("column_name") == entity.id).alias("repeats_id"))
+        .agg(F.concat(F.lit(f"{UNIQUE}:"), repeated).alias("broken_rule"))
     )
-    orphan, repeat = F.col("has_parent").isNull(), F.col("repeats_id")
-    parent_id = entity.parent.id if entity.parent else ""
-    return checked.join(repeats, "line_id", "left").select(
+    return broken.unionByName(repeats.withColumn("outcome", F.lit(DUPLICATE)))
+
+
+def judge_append(lines: Ledger, ledger: Ledger) -> Ledger:
+    """Give each line an ``outcome``, ``ledger_id`` and ``ledger_parent_id`` in a running ledger.
+
+    Lines that :func:`judge_load` refuses keep its outcome. Of the others, a partner whose code is
+    stored is ``MATCHED`` to the lowest id with that code, an invoice or payment whose number is
+    stored is ``NUMBER_IN_USE``, and a payment of such an invoice is an ``ORPHAN``. The rest are
+    ``APPENDED`` under new ids, in order of supply.
+    """
+    loadable = judge_load(lines)
+    placed: dict[Entity, DataFrame] = {}
+    for entity in ENTITIES:
+        rows = materialize(_compared(loadable.rows(entity), entity, ledger, placed.get(entity.parent)))
+        is_new = F.col("outcome") == APPENDED
+        stored_ids = ledger.rows(entity).withColumnRenamed(entity.id, "ledger_id")
+        new = with_new_ids(rows.where(is_new).drop("ledger_id"), stored_ids, "ledger_id", ["line_id"])
+        placed[entity] = materialize(new).unionByName(rows.where(~is_new))
+    return Ledger(placed.__getitem__)
+
+
+def _compared(
+    lines: DataFrame, entity: Entity, ledger: Ledger, parents: DataFrame | None
+) -> DataFrame:
+    key, same = match_key(entity.key).alias("key"), ["key", "side"]
+    keyed = lines.select("*", key)
+    stored = (
+        ledger.rows(entity)
+        .select("side", key, entity.id)
+        .join(keyed.select(*same).distinct(), same, "left_semi")
+        .groupBy(*same)
+        .agg(F.min(entity.id).alias("stored_id"))
+    )
+    compared = lookup(keyed, stored, same)
+    outcome = F.when(F.col("outcome") != LOADED, F.col("outcome")).when(
+        F.isnotnull("stored_id"), MATCHED if parents is None else NUMBER_IN_USE
+    )
+    if parents is None:
+        compared = compared.withColumn("parent_id", F.lit(None).cast("bigint"))
+    else:
+        link = [entity.parent.id, "side"]
+        known = parents.dropna(subset="ledger_id").selectExpr(*link, "ledger_id AS parent_id")
+        compared = compared.join(known, link, "left")
+        outcome = outcome.when(F.isnull("parent_id"), ORPHAN)
+    return compared.withColumn("outcome", outcome.otherwise(APPENDED)).select(
         *lines.columns,
-        F.when(rule.isNotNull(), INVALID)
-        .when(orphan, ORPHAN)
-        .when(repeat.isNotNull(), DUPLICATE)
-        .otherwise(LOADED)
-        .alias("outcome"),
-        F.when(rule.isNotNull(), rule)
-        .when(orphan, f"{PARENT}:{parent_id}")
-        .when(repeat, f"{UNIQUE}:{entity.id}")
-        .when(~repeat, f"{UNIQUE}:{entity.key}")
-        .alias("broken_rule"),
+        F.when(F.col("outcome") == MATCHED, F.col("stored_id")).alias("ledger_id"),
+        F.when(F.col("outcome") == APPENDED, F.col("parent_id")).alias("ledger_parent_id"),
     )

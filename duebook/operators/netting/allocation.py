@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,16 @@ from duebook.plans.joins import lookup
 from duebook.plans.matching import match_in_order
 from duebook.plans.scratch import materialize
 from duebook.plans.windows import over_groups, position, running_sum
-from duebook.schema import ACCOUNT, INVOICE, MONEY, MONEY_TOTAL, NETTING, PAID, PARTIALLY_PAID
+from duebook.schema import (
+    ACCOUNT,
+    INVOICE,
+    MONEY,
+    MONEY_TOTAL,
+    NETTING,
+    PAID,
+    PARTIALLY_PAID,
+    SIDES,
+)
 
 # Invoices are settled by the day they were issued; the due date plays no part.
 OLDEST_FIRST = ["invoice_date", "invoice_id"]
@@ -28,6 +38,8 @@ _REFERENCE_FORMAT = "NETTING-%s-%s-%s"
 _REFERENCE_WIDTH = 100
 _NUMBER_FORMAT = "PAY-%s-NET-%s-"
 
+_STATUS_AFTER = f"IF(remaining_after = 0, '{PAID}', '{PARTIALLY_PAID}')"
+
 
 def settlement_queue(ledger: Ledger) -> DataFrame:
     """Each partner's open invoices in the order an offset settles them, with the amount ahead."""
@@ -47,7 +59,7 @@ def settlement_queue(ledger: Ledger) -> DataFrame:
     )
 
 
-def allocate(plan: NettingPlan) -> DataFrame:
+def allocate(plan: NettingPlan, sides: Sequence[str] = SIDES) -> DataFrame:
     """One row per offset and invoice that it pays: ``amount_paid`` and the ``remaining_after``."""
     offsets = plan.offsets.select(
         both_accounts(),
@@ -62,19 +74,20 @@ def allocate(plan: NettingPlan) -> DataFrame:
         "remaining_amount AS amount",
         "invoice_date",
     )
-    transfers = match_in_order(stack([offsets, invoices]), ACCOUNT, ["invoice_date", "item_id"])
+    queues = stack([offsets, invoices]).where(F.col("side").isin(*sides))
+    transfers = match_in_order(queues, ACCOUNT, ["invoice_date", "item_id"], plan.most_steps)
     return transfers.selectExpr(
         "side",
         "source_id AS request_id",
         "target_id AS invoice_id",
         f"CAST(amount AS {MONEY}) AS amount_paid",
         f"CAST(target_left AS {MONEY}) AS remaining_after",
-        f"IF(target_left = 0, '{PAID}', '{PARTIALLY_PAID}') AS new_status",
+        f"{_STATUS_AFTER} AS new_status",
     ).join(plan.offsets, "request_id")
 
 
-def netting_payments(ledger: Ledger, allocations: DataFrame, now: datetime) -> DataFrame:
-    """Complete the allocations to ledger payments, with new ids in order of request.
+def netting_payments(ledger: Ledger, plan: NettingPlan, now: datetime) -> DataFrame:
+    """Complete the plan's allocations to ledger payments, with new ids in order of request.
 
     The number ends in the payment's own id, in hexadecimal so that the longest still fits. That
     keeps it unique however often an invoice is netted, within a run or across runs.
@@ -82,9 +95,8 @@ def netting_payments(ledger: Ledger, allocations: DataFrame, now: datetime) -> D
     day = F.date_format("payment_date", "yyyyMMdd")
     shared = F.format_string(_REFERENCE_FORMAT, "customer_code", "supplier_code", day)
     number = F.format_string(_NUMBER_FORMAT + "P%X", "side", "invoice_id", "payment_id")
-    numbered = with_new_ids(
-        allocations, ledger.payments, "payment_id", ["request_id", "invoice_id"]
-    )
+    order = ["request_id", "invoice_id"]
+    numbered = with_new_ids(allocate(plan), ledger.payments, "payment_id", order, plan.most_steps)
     return with_stamps(numbered, now).withColumns(
         {
             "payment_number": number,
@@ -95,12 +107,23 @@ def netting_payments(ledger: Ledger, allocations: DataFrame, now: datetime) -> D
     )
 
 
-def netted_invoices(ledger: Ledger, allocations: DataFrame, now: datetime) -> DataFrame:
-    """The invoices that received something, with the status that their last allocation leaves."""
-    left = allocations.groupBy(*INVOICE).agg(F.min("remaining_after").alias("remaining_after"))
-    status = F.when(F.col("remaining_after") == 0, PAID).otherwise(PARTIALLY_PAID)
-    return ledger.invoices.join(left, INVOICE).withColumns(
-        {"status": status, "updated_at": stamp(now)}
+def netted_statuses(allocations: DataFrame) -> DataFrame:
+    """Per invoice that received something, what its last allocation leaves and the status then."""
+    return (
+        allocations.groupBy(*INVOICE)
+        .agg(F.min("remaining_after").alias("remaining_after"))
+        .withColumn("new_status", F.expr(_STATUS_AFTER))
+    )
+
+
+def with_statuses(invoices: DataFrame, statuses: DataFrame, now: datetime) -> DataFrame:
+    """All of one side's ``invoices``, with that side's :func:`netted_statuses` set and stamped."""
+    was_netted = F.col("new_status").isNotNull()
+    return invoices.join(statuses, "invoice_id", "left").withColumns(
+        {
+            "status": F.coalesce("new_status", "status"),
+            "updated_at": F.when(was_netted, stamp(now)).otherwise(F.col("updated_at")),
+        }
     )
 
 

@@ -18,7 +18,7 @@ from duebook.operators.netting.requests import NettingPlan, both_accounts
 from duebook.plans.frames import shaped
 from duebook.plans.joins import lookup, tiled_join
 from duebook.plans.matching import match_in_order
-from duebook.plans.scratch import materialize
+from duebook.plans.scratch import materialize, materialize_counted
 from duebook.plans.windows import over_groups, position
 from duebook.schema import ACCOUNT, AP, AR, MONEY_TOTAL, ROLES
 
@@ -111,7 +111,7 @@ def plan_single_pairs(ledger: Ledger, day: date) -> NettingPlan:
             *(f"{role}.partner_code AS {role}_code" for role in ROLES.values()),
         )
     )
-    items = materialize(
+    items, item_count = materialize_counted(
         open_items(ledger)
         .join(pairs.select("request_id", both_accounts()), ACCOUNT)
         .select("request_id", *ACCOUNT, "invoice_id", "invoice_date", "remaining_amount")
@@ -123,7 +123,7 @@ def plan_single_pairs(ledger: Ledger, day: date) -> NettingPlan:
         .join(pairs, "request_id")
         .withColumn("payment_date", F.lit(day))
     )
-    return NettingPlan(materialize(offsets), items)
+    return NettingPlan(materialize(offsets), items, item_count)
 
 
 def multi_account_steps(ledger: Ledger) -> DataFrame:

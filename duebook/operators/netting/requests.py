@@ -16,7 +16,7 @@ from duebook.operators.netting.sequencing import settle_in_order
 from duebook.operators.partners import partners_by_code
 from duebook.plans.frames import shaped, stack
 from duebook.plans.joins import lookup
-from duebook.plans.scratch import materialize
+from duebook.plans.scratch import materialize, materialize_counted
 from duebook.plans.windows import over_groups, running_sum
 from duebook.schema import ACCOUNT, AP, AR, MONEY_TOTAL, ROLES
 
@@ -32,6 +32,12 @@ class NettingPlan(NamedTuple):
 
     offsets: DataFrame
     items: DataFrame
+    item_count: int
+
+    @property
+    def most_steps(self) -> int:
+        """A bound on the items and both sides' offsets together: each offset uses up an account."""
+        return 3 * self.item_count
 
 
 def both_accounts() -> Column:
@@ -84,7 +90,7 @@ def plan_requests(ledger: Ledger, judged: DataFrame, day: date) -> NettingPlan:
     A request without a date is dated ``day``; the date changes no amount. A pair's first request
     uses up one of its two accounts, so asking for the pair again never nets anything.
     """
-    items = materialize(
+    items, item_count = materialize_counted(
         open_items(books_of(ledger, requested_accounts(judged))).select(
             *ACCOUNT, "invoice_id", "invoice_date", "remaining_amount"
         )
@@ -105,7 +111,8 @@ def plan_requests(ledger: Ledger, judged: DataFrame, day: date) -> NettingPlan:
         "supplier_code",
         F.coalesce("netting_date", F.lit(day)).alias("payment_date"),
     )
-    return NettingPlan(materialize(settle_in_order(pairs).join(labels, "request_id")), items)
+    offsets = materialize(settle_in_order(pairs).join(labels, "request_id"))
+    return NettingPlan(offsets, items, item_count)
 
 
 def request_outcomes(judged: DataFrame, plan: NettingPlan) -> DataFrame:

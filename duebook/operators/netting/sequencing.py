@@ -1,9 +1,9 @@
 """The amounts of netting requests that act one after another on shared accounts.
 
-A request nets the smaller of its two balances as the earlier requests left them. That is
-sequential, but only within a company, because both accounts of a request have the same tax code.
-Companies are therefore replayed in parallel. A company with too many pairs for one task is first
-reduced by passes that spread over the cluster, so every request is still settled exactly.
+A request nets the smaller of its two balances as the earlier requests left them. A pair that shares
+neither account with another needs just that comparison. The rest is sequential, but only within a
+company, because both accounts of a request have the same tax code, so companies are replayed in
+parallel, a bounded number of pairs at a time.
 
 Frames of *pairs* have ``request_id``, ``company``, ``customer_id``, ``supplier_id`` and the two
 positive balances ``open_ar`` and ``open_ap``.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from duebook.functions.money import or_zero
 from duebook.plans.frames import stack
 from duebook.plans.joins import lookup
-from duebook.plans.scratch import materialize
+from duebook.plans.scratch import materialize, materialize_counted
 from duebook.plans.windows import over_groups, position, running_sum
 from duebook.schema import MONEY_TOTAL
 
@@ -33,38 +33,50 @@ _SETTLED = ["request_id", "customer_id", "supplier_id", "netted_amount"]
 def settle_in_order(pairs: DataFrame, max_replayed: int = MAX_REPLAYED_PAIRS) -> DataFrame:
     """The pairs that net something, each with its ``netted_amount``.
 
-    No task is given more than ``max_replayed`` pairs of one company.
+    Each pass settles the independent pairs, and replays the oldest ``max_replayed`` others of each
+    company. If any are left, running sums clear the accounts that are in many of them.
     """
-
-    def settle_oldest(pending: DataFrame) -> DataFrame:
-        queued = over_groups(pending, ["company"], ["request_id"], turn=position())
-        return _replay(queued.where(F.col("turn") <= max_replayed))
-
-    pending = materialize(pairs)
     settled = []
-    while not pending.groupBy("company").count().where(F.col("count") > max_replayed).isEmpty():
-        # The first pass clears unrelated pairs and accounts in many pairs; the second, long chains.
-        for settle in (_settle_unblocked, settle_oldest):
-            settled.append(materialize(settle(pending)))
-            pending = materialize(_still_pending(pending, settled[-1]))
-    return stack([*settled, _replay(pending)]).where("netted_amount > 0")
+    pending, count = materialize_counted(pairs)
+    while True:
+        marked = _with_sharing(pending)
+        amount = F.least("open_ar", "open_ap")
+        alone = marked.where("NOT shares").withColumn("netted_amount", amount).select(*_SETTLED)
+        turns = over_groups(marked.where("shares"), ["company"], ["request_id"], count, turn=position())
+        due = alone.unionByName(_replay(turns.where(F.col("turn") <= max_replayed)))
+        if count <= max_replayed:
+            return stack([*settled, due]).where("netted_amount > 0")
+        settled.append(materialize(due))
+        pending = materialize(_still_pending(pending, settled[-1]))
+        settled.append(materialize(_settle_unblocked(pending)))
+        pending, count = materialize_counted(_still_pending(pending, settled[-1]))
+
+
+def _with_sharing(pairs: DataFrame) -> DataFrame:
+    """Add ``shares``: whether another pair has the same customer or supplier."""
+    marked = pairs
+    for account in _BALANCE_OF:
+        uses = pairs.groupBy(account).agg(F.count("*").alias(f"uses_of_{account}"))
+        marked = lookup(marked, uses.where(f"uses_of_{account} > 1"), [account])
+    shares = F.coalesce(*(f"uses_of_{account}" for account in _BALANCE_OF)).isNotNull()
+    return marked.select(*pairs.columns, shares.alias("shares"))
 
 
 def _replay(pairs: DataFrame) -> DataFrame:
     """Carry out each company's requests one by one, holding one company's balances at a time."""
+    inputs = ["company", "customer_id", "supplier_id", "open_ar", "open_ap"]
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        company, ar_left, ap_left = None, {}, {}
+        current, ar_left, ap_left = None, {}, {}
         for batch in batches:
             amounts = []
-            for pair in batch.to_pylist():
-                if pair["company"] != company:
-                    company, ar_left, ap_left = pair["company"], {}, {}
-                receivable = ar_left.get(pair["customer_id"], pair["open_ar"])
-                payable = ap_left.get(pair["supplier_id"], pair["open_ap"])
-                amounts.append(min(receivable, payable))
-                ar_left[pair["customer_id"]] = receivable - amounts[-1]
-                ap_left[pair["supplier_id"]] = payable - amounts[-1]
+            columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in inputs)
+            for company, customer, supplier, open_ar, open_ap in zip(*columns):
+                if company != current:
+                    current, ar_left, ap_left = company, {}, {}
+                receivable, payable = ar_left.get(customer, open_ar), ap_left.get(supplier, open_ap)
+                amounts.append(amount := min(receivable, payable))
+                ar_left[customer], ap_left[supplier] = receivable - amount, payable - amount
             ids = batch.select(["request_id", "customer_id", "supplier_id"])
             yield ids.append_column("netted_amount", pa.array(amounts, pa.decimal128(28, 2)))
 

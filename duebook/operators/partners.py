@@ -13,7 +13,6 @@ from duebook.functions.text import match_key
 from duebook.ledger import Ledger
 from duebook.operators.identifiers import with_new_ids
 from duebook.operators.quality import first_broken, line_rules, with_stamps
-from duebook.plans.joins import narrowed
 from duebook.plans.scratch import materialize
 from duebook.schema import PARTNERS
 
@@ -34,13 +33,13 @@ def chosen_partners(
 
 
 def partners_by_code(ledger: Ledger, codes: DataFrame) -> DataFrame:
-    """The ``partner_id`` and ``tax_code`` by ``code_key`` and ``side``, for at least ``codes``.
+    """The ``partner_id`` and ``tax_code`` by ``code_key`` and ``side`` for all ``codes``.
 
     Deleted partners are not found, and of several with one code the lowest id is taken.
     """
     partners = ledger.live.partners.withColumn("code_key", match_key("partner_code"))
     return (
-        narrowed(partners, codes.select(*_CODE).distinct())
+        partners.join(codes.select(*_CODE).distinct(), _CODE, "left_semi")
         .groupBy(*_CODE)
         .agg(
             F.min("partner_id").alias("partner_id"),

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.aging import days_past_due
@@ -34,6 +35,31 @@ NOTICE_TEMPLATE = (
     "is {overdue_days} days late.</p>"
     "<p>Please pay {remaining_amount} VND by {pay_by_date}.</p>"
 )
+MESSAGE_TEMPLATE = (
+    '<!DOCTYPE html><html><head><meta charset="utf-8"><title>Payment reminder</title>'
+    "<style>body { font-family: sans-serif; max-width: 40em } table { width: 100% } "
+    "th { text-align: left } footer { color: gray }</style></head><body>"
+    "<h1>Payment reminder</h1>"
+    "<p>Dear {customer_name},</p>"
+    "<p>Our books show that this invoice is still open.</p>"
+    "<table>"
+    "<tr><th>Invoice number</th><td>{invoice_number}</td></tr>"
+    "<tr><th>Invoice date</th><td>{invoice_date}</td></tr>"
+    "<tr><th>Due date</th><td>{due_date}</td></tr>"
+    "<tr><th>Days overdue</th><td>{overdue_days}</td></tr>"
+    "<tr><th>Remaining amount</th><td>{remaining_amount} VND</td></tr>"
+    "</table>"
+    "<p>Please pay by {pay_by_date}.</p>"
+    "<p>If you have paid already, please send us proof of the payment.</p>"
+    "<p>You can reach us at {contact}.</p>"
+    "<footer>This message was sent automatically. Please do not reply to it.</footer>"
+    "</body></html>"
+)
+READY = "READY"
+NO_ADDRESS = "NO_ADDRESS"
+# Printable ASCII on either side of a single @.
+_ADDRESS = r"\A[!-?A-~]+@[!-?A-~]+\z"
+
 DIGEST_PAGE_SIZE = 10
 DIGEST_ROW_TEMPLATE = (
     "<tr><td>{invoice_number}</td><td>{company_name}</td>"
@@ -50,6 +76,19 @@ DIGEST_PAGE_TEMPLATE = (
 )
 
 
+@dataclass(frozen=True)
+class Letter:
+    """An overdue message: a ``template`` over ``NOTICE_VALUES`` and the sender's ``{contact}``."""
+
+    template: str = MESSAGE_TEMPLATE
+    contact: str = "the address on the invoice"
+
+    def html(self) -> Column:
+        """The template with a notice's values filled in, escaped."""
+        values = {name: escaped(F.col(name)) for name in NOTICE_VALUES}
+        return fill(self.template, {**values, "contact": escaped(F.lit(self.contact))})
+
+
 def overdue_notices(ledger: Ledger, day: date, grace_days: int = GRACE_DAYS) -> DataFrame:
     """One notice per open receivable due before ``day``. Those without an email address stay."""
     receivables = ledger.only(AR)
@@ -71,8 +110,18 @@ def overdue_notices(ledger: Ledger, day: date, grace_days: int = GRACE_DAYS) ->
 
 def render_notices(notices: DataFrame, template: str = NOTICE_TEMPLATE) -> DataFrame:
     """Add ``body_html``: the template with the notice's ``NOTICE_VALUES`` filled in, escaped."""
-    values = {name: escaped(F.col(name)) for name in NOTICE_VALUES}
-    return notices.withColumn("body_html", fill(template, values))
+    return notices.withColumn("body_html", Letter(template).html())
+
+
+def addressed_messages(notices: DataFrame, letter: Letter) -> DataFrame:
+    """Each notice as a whole message, ``READY`` for its ``recipient`` or with ``NO_ADDRESS``."""
+    usable = F.trim("email").rlike(_ADDRESS)
+    return notices.select(
+        "invoice_id",
+        F.when(usable, F.trim("email")).alias("recipient"),
+        F.when(usable, READY).otherwise(NO_ADDRESS).alias("delivery"),
+        letter.html().alias("message_html"),
+    )
 
 
 def due_soon(ledger: Ledger, day: date, horizon_days: int = DUE_SOON_DAYS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Tables of invoice balances that are kept current from new rows alone.
+"""Tables of invoice balances that are kept current without being computed afresh.
 
 Payments that come before their invoice wait in a row without a ``total_amount``.
 """
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.money import or_zero
+from duebook.ledger import Ledger
 from duebook.plans.frames import shaped, stack
 from duebook.schema import INVOICE, MONEY, MONEY_TOTAL
 
@@ -58,11 +59,12 @@ def _combined(*also_latest: str) -> list[Column]:
     ]
 
 
-def merge_balances(stored: DataFrame, invoices: DataFrame, payments: DataFrame) -> DataFrame:
-    """The rows of a ``BALANCES`` table that new invoices and payments add or change."""
-    arrivals = _arrivals(invoices, payments).withColumnRenamed("payment_date", "last_payment_date")
+def balances_of(ledger: Ledger, wanted: DataFrame) -> DataFrame:
+    """The rows of a ``BALANCES`` table for the ``wanted`` invoices, from all their payments."""
+    own = (rows.join(wanted, INVOICE, "left_semi") for rows in (ledger.invoices, ledger.payments))
     balances = (
-        stack([_touched(stored, arrivals), arrivals])
+        _arrivals(*own)
+        .withColumnRenamed("payment_date", "last_payment_date")
         .groupBy(*INVOICE)
         .agg(*_combined("last_payment_date", "invoice_entered_at", "last_entered_at"))
         .withColumn("remaining_amount", F.expr("total_amount - paid_amount"))

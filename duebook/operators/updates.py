@@ -92,17 +92,20 @@ def winning_values(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
+def values_for(table: Table, values: DataFrame) -> DataFrame:
+    """One table's :func:`winning_values`, under the name of its id."""
+    return values.where(F.col("table_name") == table.name).withColumnRenamed("row_id", table.id)
+
+
 def revised_rows(stored: DataFrame, table: Table, values: DataFrame, now: datetime) -> DataFrame:
-    """The rows of one ``stored`` table that :func:`winning_values` touch, as they are to become.
+    """All ``stored`` rows of one table, with the :func:`winning_values` set on those they touch.
 
-    ``updated_at`` moves to ``now`` even where no value differs.
+    A touched row's ``updated_at`` moves to ``now`` even where no value differs.
     """
-    own = values.where(F.col("table_name") == table.name).withColumnRenamed("row_id", table.id)
     changed = {name: F.coalesce(f"new_{name}", name) for name in SETTABLE if name in table.fields}
-    return (
-        stored.join(own, table.id)
-        .withColumns({**changed, "updated_at": stamp(now)})
-        .select(*table.fields)
+    updated_at = F.when(F.isnull("table_name"), F.col("updated_at")).otherwise(stamp(now))
+    return stored.join(values_for(table, values), table.id, "left").withColumns(
+        {**changed, "updated_at": updated_at}
     )
 
 

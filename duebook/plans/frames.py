@@ -40,3 +40,15 @@ def zero_filled(figures: DataFrame, **axes: Column) -> DataFrame:
     for name, values in axes.items():
         grid = grid.withColumn(name, F.explode(values))
     return grid.drop("id").join(figures, list(axes), "left").fillna(0)
+
+
+def content_hash(columns: Iterable[str]) -> Column:
+    """A 128-bit hash of a feed row, by which a later run recognises it as judged already."""
+    return F.unhex(F.md5(F.to_json(F.struct(*sorted(columns))))).alias("content_hash")
+
+
+def unjudged(rows: DataFrame, judged: DataFrame) -> DataFrame:
+    """The ``rows`` whose :func:`content_hash` is not in a trail, which may be far larger."""
+    hashed = rows.select("*", content_hash(rows.columns))
+    repeats = judged.join(hashed.select("content_hash"), "content_hash", "left_semi")
+    return hashed.join(repeats, "content_hash", "left_anti").drop("content_hash")

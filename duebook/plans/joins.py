@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from duebook.plans.frames import stack
 
 MAX_BROADCAST_KEYS = 1_000_000
+_SALTS_PER_TASK = 4
 _TILE_ROWS = 1_000
 
 
@@ -26,15 +27,28 @@ def lookup(
     return rows.join(summary.withColumn(keys[0], F.greatest(keys[0], keys[0])), list(keys), how)
 
 
-def narrowed(rows: DataFrame, keys: DataFrame, at_most: int | None = None) -> DataFrame:
+def salted_lookup(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str
+) -> DataFrame:
+    """A left :func:`lookup` that spreads a hot key over all tasks under any session settings.
+
+    Each row gets a salt from its ``spread_by`` value, and the aggregate is repeated once for each
+    salt that its key really has. ``rows`` is scanned twice.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), _SALTS_PER_TASK * tasks))
+    repeated = salted.select(*keys, "salt").distinct().join(summary, list(keys))
+    return lookup(salted, repeated, ["salt", *keys]).drop("salt")
+
+
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop, during the scan, nearly all rows that ``keys`` does not name.
 
     This spares a small batch the shuffle of a large table. If the keys are too many to broadcast,
-    all rows are kept, so use it only ahead of a join that drops the unwanted ones anyway. The keys
-    are counted unless the caller knows that they are ``at_most`` so many. Only an eight-byte hash
-    of each is broadcast, however long the key is.
+    all rows are kept, so use it only ahead of a join that drops the unwanted ones anyway. Only an
+    eight-byte hash of each key is broadcast, however long the key is.
     """
-    if (keys.count() if at_most is None else at_most) > MAX_BROADCAST_KEYS:
+    if keys.count() > MAX_BROADCAST_KEYS:
         return rows
     key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
     wanted = F.broadcast(keys.select(key_hash.alias("wanted_hash")))

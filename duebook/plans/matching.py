@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.plans.scratch import materialize
 from duebook.plans.windows import latest, over_groups, running_sum
 from duebook.schema import MONEY_TOTAL
 
 
-def match_in_order(items: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+def match_in_order(
+    items: DataFrame, groups: Sequence[str], order: Sequence[str], at_most: int | None = None
+) -> DataFrame:
     """Within each group, let every source in turn fill the earliest targets that are not yet full.
 
     ``items`` holds both queues and should be cheap to scan. Besides the ``groups`` and ``order``
@@ -22,9 +23,12 @@ def match_in_order(items: DataFrame, groups: Sequence[str], order: Sequence[str]
 
     Laid end to end, each queue divides the same line into stretches, and a transfer is the overlap
     of two stretches. One ordered pass over all starting points finds every overlap, so the work
-    grows with the sum of the queue lengths and not with their product.
+    grows with the sum of the queue lengths and not with their product. The items are counted
+    unless they are known to be ``at_most`` so many.
     """
-    laid = over_groups(items, [*groups, "is_source"], order, end=running_sum(F.col("amount")))
+    at_most = items.count() if at_most is None else at_most
+    queues = [*groups, "is_source"]
+    laid = over_groups(items, queues, order, at_most, end=running_sum(F.col("amount")))
     stretches = laid.select(
         *groups,
         "is_source",
@@ -34,9 +38,10 @@ def match_in_order(items: DataFrame, groups: Sequence[str], order: Sequence[str]
     )
     stretch = F.struct("item_id", "end")
     met = over_groups(
-        materialize(stretches),
+        stretches,
         groups,
         ["start", "is_source"],
+        at_most,
         source=latest(F.when(F.col("is_source"), stretch)),
         target=latest(F.when(~F.col("is_source"), stretch)),
     )

@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from duebook.plans.scratch import materialize_counted
+
 MIN_SLICE_ROWS = "spark.duebook.window.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 20_000
 # Slices are hashed to tasks; several to a task even out the collisions.
@@ -97,15 +99,23 @@ def following(value: Column) -> Measure:
 
 
 def over_groups(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[str], **measures: Measure
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[str],
+    at_most: int | None = None,
+    **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, computed within ``groups`` in ascending ``order``.
 
     Group columns must not be null, and ``order`` must tell the rows of a group apart. ``rows`` is
-    scanned several times, mostly for its keys alone, so materialize it first if it is costly.
-    The result never depends on where the cuts fall.
+    scanned several times, mostly for its keys alone, so materialize it first if it is costly. Or
+    say that there are ``at_most`` so many: they are then stored here, and only if they may need
+    cutting. The result never depends on where the cuts fall.
     """
-    cuts = _choose_cuts(rows, groups, order)
+    count = rows.count() if at_most is None else at_most
+    if at_most is not None and _slice_count(rows, at_most):
+        rows, count = materialize_counted(rows)
+    cuts = _choose_cuts(rows, count, groups, order)
     sliced = cuts.slice(rows) if cuts else rows.withColumn(_SLICE, F.lit(0))
     in_slice = Window.partitionBy(*groups, _SLICE).orderBy(*order)
     result = sliced.withColumns({name: m.inside(in_slice) for name, m in measures.items()})
@@ -119,7 +129,6 @@ def over_groups(
         sliced.where(cuts.group_is_cut)
         .groupBy(_SLICE, *groups)
         .agg(*(m.summary(F.struct(*order)).alias(outside[name]) for name, m in measures.items()))
-        .coalesce(1)
         .withColumns(
             {outside[name]: m.outside(F.col(outside[name]), slices) for name, m in measures.items()}
         )
@@ -152,16 +161,23 @@ class _Cuts:
         return rows.drop("_key").withColumn(_SLICE, F.explode(F.array(found)))
 
 
-def _choose_cuts(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> _Cuts | None:
-    """Pick evenly spaced keys from a sample, and keep those of groups larger than a slice."""
+def _slice_count(rows: DataFrame, row_count: int) -> int:
+    """Into how many slices so many rows are cut, or 0 if they are too few to gain from it."""
     conf = rows.sparkSession.conf
-    row_count = rows.count()
     slice_count = min(
         math.ceil(row_count / int(conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))),
         _SLICES_PER_TASK * int(conf.get("spark.sql.shuffle.partitions")),
         _MAX_SLICES,
     )
-    if slice_count <= 2:
+    return slice_count if slice_count > 2 else 0
+
+
+def _choose_cuts(
+    rows: DataFrame, row_count: int, groups: Sequence[str], order: Sequence[str]
+) -> _Cuts | None:
+    """Pick evenly spaced keys from a sample, and keep those of groups larger than a slice."""
+    slice_count = _slice_count(rows, row_count)
+    if not slice_count:
         return None
 
     group_hash, key = F.xxhash64(F.lit(0), *groups), F.struct(*groups, *order)

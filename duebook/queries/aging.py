@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.jobs.reminders import prepare_mailing
 from duebook.operators import reminders
 from duebook.operators.aging import aging, aging_listing, aging_report, register_views
 from duebook.queries.setting import QUARTER_END, RUN_DAY, new_outbox
@@ -12,6 +13,7 @@ from duebook.sources.files import read_ledger
 from duebook.sources.outbox import DUE_SOON_DIGEST, OVERDUE_NOTICES
 
 KEY_CUSTOMER = "KH-00000001"
+CONTACT_ADDRESS = "accounts@ledger.example"
 
 
 def ar_aging(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,6 +60,12 @@ def ar_notice_html(spark: SparkSession, folder: str) -> DataFrame:
     return new_outbox(spark).put(OVERDUE_NOTICES, RUN_DAY, messages)
 
 
+def overdue_mailing(spark: SparkSession, folder: str) -> DataFrame:
+    """Put the overdue reminders in the outbox as whole messages, those without an address apart."""
+    letter = reminders.Letter(contact=CONTACT_ADDRESS)
+    return prepare_mailing(new_outbox(spark), read_ledger(spark, folder, [AR]), RUN_DAY, letter)
+
+
 def ap_due_soon(spark: SparkSession, folder: str) -> DataFrame:
     """The open supplier invoices that fall due within five days."""
     return reminders.due_soon(read_ledger(spark, folder, [AP]), RUN_DAY)

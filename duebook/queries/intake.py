@@ -1,14 +1,15 @@
-"""Taking in submitted invoice forms."""
+"""Taking in submitted invoice forms and payments."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.jobs import payments
 from duebook.jobs.intake import ingest_submissions, ingested_invoices, submission_outcomes
 from duebook.operators.intake import validate_forms
 from duebook.queries.setting import RUN_TIME, ledger_store
-from duebook.schema import FORM_FIELDS, INVOICES, SUBMISSIONS
+from duebook.schema import FORM_FIELDS, INVOICES, PAYMENTS, SUBMISSIONS, load_feed
 from duebook.sources.files import read_table
 from duebook.sources.store import Run, Version
 
@@ -34,3 +35,10 @@ def ingest_invoices(spark: SparkSession, folder: str) -> DataFrame:
 def intake_append(spark: SparkSession, folder: str) -> DataFrame:
     """Store the acceptable forms as invoices and return the new ledger rows."""
     return ingested_invoices(_ingested(spark, folder)).select("side", *INVOICES.columns)
+
+
+def record_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Record the supplied payments against stored invoices and tell what became of each line."""
+    lines = read_table(spark, folder, load_feed(PAYMENTS))
+    recorded = ledger_store(spark, folder).apply(payments.record_payments, lines, RUN_TIME)
+    return payments.payment_outcomes(recorded)

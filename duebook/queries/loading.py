@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.jobs.loading import LOAD_OUTCOMES, load_ledger
+from duebook.jobs.loading import APPEND_OUTCOMES, LOAD_OUTCOMES, append_books, load_ledger
 from duebook.operators import quality
 from duebook.operators.identifiers import renumber_books
 from duebook.plans.frames import stack
-from duebook.queries.setting import RUN_TIME, new_store
+from duebook.queries.setting import RUN_TIME, ledger_store, new_store
 from duebook.schema import ENTITIES, load_feed
 from duebook.sources.files import read_ledger, read_load_lines
 
@@ -22,6 +22,12 @@ def bulk_load(spark: SparkSession, folder: str) -> DataFrame:
     return loaded.read(LOAD_OUTCOMES)
 
 
+def append_to_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the supplied lines to the ledger under new ids and tell what became of each."""
+    lines = read_load_lines(spark, folder)
+    return ledger_store(spark, folder).apply(append_books, lines, RUN_TIME).read(APPEND_OUTCOMES)
+
+
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Required values that are missing from the supplied lines and have no default to take."""
     lines = quality.with_defaults(read_load_lines(spark, folder))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import stamp
 from duebook.jobs import maintenance as jobs
 from duebook.jobs.close import close_day
+from duebook.ledger import Ledger
 from duebook.operators.updates import updated_rows
 from duebook.plans.frames import shaped
 from duebook.plans.scratch import scratch_folder
@@ -18,8 +19,19 @@ from duebook.queries.setting import (
     ledger_store,
     new_store,
 )
-from duebook.schema import ACCOUNT, AR, INVOICE, MONEY, PARTNERS, UPDATES, load_feed
+from duebook.schema import (
+    ACCOUNT,
+    AR,
+    INVOICE,
+    INVOICES,
+    MONEY,
+    PARTNERS,
+    PAYMENTS,
+    UPDATES,
+    load_feed,
+)
 from duebook.sources.files import read_ledger, read_table
+from duebook.sources.store import Draft, inserts
 
 
 def daily_close(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,8 +79,14 @@ def repair_invoice_status(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_invoice_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Store the balances as of the start of the month, then merge in what was entered since."""
     ledger, store = read_ledger(spark, folder), new_store(spark)
-    store.apply(jobs.refresh_balances, ledger.where(entered_before_this_month()))
-    balances = store.apply(jobs.refresh_balances, ledger).read(jobs.INVOICE_BALANCES)
+
+    def take_in(draft: Draft, rows: Ledger) -> None:
+        draft.write(*inserts(INVOICES, rows.invoices), *inserts(PAYMENTS, rows.payments))
+        jobs.refresh_balances(draft)
+
+    store.apply(take_in, ledger.where(entered_before_this_month()))
+    refreshed = store.apply(take_in, ledger.where(~entered_before_this_month().eqNullSafe(True)))
+    balances = refreshed.read(jobs.INVOICE_BALANCES)
     action = (
         F.when(F.col("invoice_entered_at") >= stamp(MONTH_START), "INSERTED")
         .when(F.col("last_entered_at") >= stamp(MONTH_START), "UPDATED")

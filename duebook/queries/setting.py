@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import Period, stamp
 from duebook.plans.scratch import scratch_folder
 from duebook.sources.outbox import Outbox
-from duebook.sources.store import TableStore, attach_ledger
+from duebook.sources.store import TableStore
 
 RUN_TIME = datetime(2026, 7, 27, 18)
 RUN_DAY = RUN_TIME.date()
@@ -29,10 +29,8 @@ def new_store(spark: SparkSession) -> TableStore:
 
 
 def ledger_store(spark: SparkSession, folder: str) -> TableStore:
-    """A new store whose first version is the ledger in ``folder``."""
-    store = new_store(spark)
-    store.apply(attach_ledger, folder)
-    return store
+    """A new store that starts from the ledger in ``folder``."""
+    return TableStore(spark, scratch_folder(spark, "store"), origin=folder)
 
 
 def new_outbox(spark: SparkSession) -> Outbox:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from duebook.ledger import Ledger
 from duebook.operators import balances, intake
-from duebook.operators.netting.allocation import allocate, netted_invoices
+from duebook.operators.netting.allocation import allocate, netted_statuses
 from duebook.operators.netting.requests import NettingPlan, judge_requests, plan_requests
 from duebook.plans.scratch import materialize
-from duebook.queries.setting import QUARTER_END, RUN_DAY, RUN_TIME
-from duebook.schema import AP, AR, NETTING_REQUESTS, SUBMISSIONS
+from duebook.queries.setting import QUARTER_END, RUN_DAY
+from duebook.schema import AP, AR, INVOICE, NETTING_REQUESTS, SUBMISSIONS
 from duebook.sources.files import read_ledger, read_table
 
 _PAID = ["side", "invoice_id", "payment_count", "paid_amount"]
@@ -70,7 +70,7 @@ def netting_amount(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _allocations(spark: SparkSession, folder: str, side: str) -> DataFrame:
-    allocations = allocate(_plan(read_ledger(spark, folder), folder)).where(F.col("side") == side)
+    allocations = allocate(_plan(read_ledger(spark, folder), folder), [side])
     return allocations.select("request_id", "invoice_id", "amount_paid", "remaining_after")
 
 
@@ -87,5 +87,7 @@ def fifo_allocate_ap(spark: SparkSession, folder: str) -> DataFrame:
 def netting_status(spark: SparkSession, folder: str) -> DataFrame:
     """The status that the requests would leave on each invoice that they pay."""
     ledger = read_ledger(spark, folder)
-    invoices = netted_invoices(ledger, allocate(_plan(ledger, folder)), RUN_TIME)
-    return invoices.select("side", "invoice_id", "invoice_number", "remaining_after", "status")
+    statuses = netted_statuses(allocate(_plan(ledger, folder)))
+    return ledger.invoices.join(statuses, INVOICE).selectExpr(
+        "side", "invoice_id", "invoice_number", "remaining_after", "new_status AS status"
+    )

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.sources.store import Replace, TableStore
 
 OVERDUE_NOTICES = "overdue_notices"
+OVERDUE_MESSAGES = "overdue_messages"
+UNADDRESSED_MESSAGES = "unaddressed_messages"
 DUE_SOON_DIGEST = "due_soon_digest"
 
 _MESSAGES = "messages"

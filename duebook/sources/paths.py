@@ -21,6 +21,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def subfolders(self) -> list[str]:
+        entries = self._files.listStatus(self._path)
+        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

@@ -4,6 +4,9 @@ A job writes new Parquet folders and then one small manifest, ``versions/<number
 names the folders of every table. Readers go by the newest manifest, so they never see the work of
 a job that stopped half way. Nothing is overwritten or removed, and earlier versions stay readable.
 One job may write to a store at a time.
+
+A table is plain Parquet, partitioned by ranges of its id. Changing rows rewrites the partitions
+that hold them and no others, and reading is a scan of the listed folders.
 """
 
 from __future__ import annotations
@@ -11,12 +14,13 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duebook.ledger import Ledger, to_stored
 from duebook.plans.concurrency import side_by_side
@@ -26,40 +30,56 @@ from duebook.schema import SIDES, TABLES, Entity, Table
 from duebook.sources.files import table_path
 from duebook.sources.paths import SharedPath
 
-# After this many appends and upserts a table is written anew, so reading it stays cheap.
-REWRITE_AFTER = 32
+# Suits ids that mostly count up. Raise it for books whose ids lie far apart.
+IDS_PER_PARTITION = 2**24
+_RANGE = "id_range"
+_LEDGER_IDS = {table.name: table.id for table in TABLES}
 
 
 class Run(NamedTuple):
-    """Names one run of a job, so that a restart can tell that it was already published."""
+    """Names one run of a job, so that a repeat can tell that it was already published.
+
+    With ``latest_only`` the job's earlier runs are forgotten, as a stream never goes back to them.
+    """
 
     job: str
     id: str
+    latest_only: bool = False
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's ``folders``, and those of ``revised`` rows, which take precedence by ``key``."""
+    """The folders of each range of ``id_column``. A table without one is a single partition.
+
+    A ``borrowed`` table still lies in the folder that it came from, and is copied when published.
+    """
 
     schema: str
-    folders: list[str]
-    revised: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-    changes: int = 0
+    id_column: str | None = None
+    ids_per_partition: int = IDS_PER_PARTITION
+    partitions: dict[str, list[str]] = field(default_factory=dict)
+    borrowed: bool = False
+
+    @property
+    def folders(self) -> list[str]:
+        return [folder for folders in self.partitions.values() for folder in folders]
 
     def read(self, spark: SparkSession) -> DataFrame:
-        rows = self.unrevised(spark, self.folders)
-        return self._scan(spark, self.revised).unionByName(rows) if self.revised else rows
+        if not self.folders:
+            return empty(spark, self.schema)
+        return spark.read.schema(self.schema).parquet(*self.folders)
+
+    def only(self, ranges: Iterable[str]) -> StoredTable:
+        return replace(self, partitions={n: self.partitions[n] for n in ranges if n in self.partitions})
 
-    def unrevised(self, spark: SparkSession, folders: list[str]) -> DataFrame:
-        """The rows in ``folders`` whose place no revised row takes."""
-        rows = self._scan(spark, folders)
-        if not self.revised:
-            return rows
-        return rows.join(self._scan(spark, self.revised), self.key, "left_anti")
+    def apart_from(self, other: StoredTable | None) -> StoredTable:
+        """Without the folders that ``other`` has too, in which two versions cannot differ."""
+        shared = set(other.folders if other else ())
+        own = {n: [f for f in folders if f not in shared] for n, folders in self.partitions.items()}
+        return replace(self, partitions=own)
 
-    def _scan(self, spark: SparkSession, folders: list[str]) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(*folders)
+    def range_of_row(self) -> Column:
+        return F.expr(f"coalesce({self.id_column or 0} DIV {self.ids_per_partition}, 0)")
 
 
 @dataclass(frozen=True)
@@ -78,16 +98,38 @@ class Append:
     rows: DataFrame
 
 
+@dataclass(frozen=True)
+class Rewrite:
+    """Replace the partitions that hold the ids in ``touched`` by what ``revise`` makes of them."""
+
+    table: str
+    touched: DataFrame
+    revise: Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class Upsert:
-    """Put ``rows`` in place of those with the same ``key``. Untouched rows are not rewritten."""
+    """Put ``rows``, which are scanned several times, in place of those with the same ``key``.
+
+    Rows with a key in ``stale`` go even if nothing takes their place. A new table is partitioned
+    by the key's first column, if that is an id.
+    """
 
     table: str
     rows: DataFrame
     key: list[str]
+    stale: DataFrame | None = None
+
+    @property
+    def touched(self) -> DataFrame:
+        keys = self.rows.select(*self.key)
+        return keys if self.stale is None else keys.unionByName(self.stale.select(*self.key))
 
+    def revise(self, stored: DataFrame) -> DataFrame:
+        return stored.join(self.touched, self.key, "left_anti").unionByName(self.rows)
 
-Change = Replace | Append | Upsert
+
+Change = Replace | Append | Rewrite | Upsert
 
 
 def _by_table(entity: Entity, rows: DataFrame) -> dict[Table, DataFrame]:
@@ -111,12 +153,12 @@ def updates(entity: Entity, rows: DataFrame) -> list[Change]:
 
 @dataclass
 class Version:
-    """A consistent set of tables. Version 0 is the empty store."""
+    """A consistent set of tables, and for each job the versions that its ``runs`` published."""
 
     spark: SparkSession
     number: int
     tables: dict[str, StoredTable]
-    runs: dict[str, str]
+    runs: dict[str, dict[str, int]]
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """Read a table. Given a ``schema``, a table that was never written reads as empty."""
@@ -127,56 +169,96 @@ class Version:
         return empty(self.spark, schema)
 
     def includes(self, run: Run) -> bool:
-        """Whether ``run`` is the last run of its job that this version holds."""
-        return self.runs.get(run.job) == run.id
+        """Whether this version or an earlier one was published by ``run``."""
+        return run.id in self.runs.get(run.job, {})
 
     def ledger(self, sides: Sequence[str] = SIDES) -> Ledger:
         """The ledger tables as they are now, whatever a draft goes on to write."""
         fixed = replace(self, tables=dict(self.tables))
         return Ledger.from_tables(lambda table: fixed.read(table.name), sides)
 
+    def newest(self) -> Ledger:
+        """The last partition of each ledger table, which is all that new ids depend on."""
+
+        def last(table: Table) -> DataFrame:
+            stored = tables[table.name]
+            return stored.only(sorted(stored.partitions, key=int)[-1:]).read(self.spark)
+
+        tables = dict(self.tables)
+        return Ledger.from_tables(last)
+
 
 @dataclass
 class Draft(Version):
     """The next version while it is being written. It reads its own writes; nobody else can."""
 
     root: str
+    ids_per_partition: int
 
     def write(self, *changes: Change) -> None:
         """Write changes to different tables side by side."""
         names = [change.table for change in changes]
         if len(set(names)) < len(names):
             raise ValueError(f"one write can change a table only once: {names}")
+        borrowed = [name for name, old in self.tables.items() if old.borrowed and name not in names]
+        changes += tuple(Replace(name, self.read(name)) for name in borrowed)
         stored = side_by_side(self.spark, *(partial(self._store, change) for change in changes))
-        self.tables.update(zip(names, stored))
+        self.tables.update(zip(names + borrowed, stored))
+
+    def compact(self) -> None:
+        """Write each partition that appends have spread over several folders as one."""
+        for name, old in self.tables.items():
+            if spread := {n for n, folders in old.partitions.items() if len(folders) > 1}:
+                rest = old.only(old.partitions.keys() - spread)
+                self.tables[name] = self._add(name, rest, old.only(spread).read(self.spark))
 
     def publish(self, run: Run | None = None) -> Version:
         """Make everything written so far visible at once."""
-        runs = {**self.runs, run.job: run.id} if run else self.runs
+        self.write()
+        runs = dict(self.runs)
+        if run:
+            earlier = {} if run.latest_only else runs.get(run.job, {})
+            runs[run.job] = {**earlier, run.id: self.number}
         tables = {name: asdict(table) for name, table in self.tables.items()}
         manifest = json.dumps({"tables": tables, "runs": runs}, indent=1)
         _manifest(self.spark, self.root, self.number).create_text(manifest)
         return Version(self.spark, self.number, dict(self.tables), runs)
 
     def _store(self, change: Change) -> StoredTable:
-        def written(rows: DataFrame) -> str:
-            folder = f"{self.root}/{change.table}/v{self.number}-{uuid.uuid4().hex}"
-            rows.write.parquet(folder)
-            return folder
-
-        old = self.tables.get(change.table)
+        name, old = change.table, self.tables.get(change.table)
         if old is None or isinstance(change, Replace):
-            return StoredTable(schema_of(change.rows), [written(change.rows)])
-        folder = written(shaped(change.rows, old.schema))
+            new = StoredTable(schema_of(change.rows), _id_column(change), self.ids_per_partition)
+            return self._add(name, new, change.rows, gather=bool(new.id_column))
+        if old.borrowed:
+            rows = old.read(self.spark)
+            rows = rows.unionByName(change.rows) if isinstance(change, Append) else change.revise(rows)
+            return self._store(Replace(name, shaped(rows, old.schema)))
         if isinstance(change, Append):
-            new = replace(old, folders=[*old.folders, folder])
-        else:
-            new = replace(old, revised=[folder], key=change.key)
-            if old.revised:
-                new.revised.append(written(new.unrevised(self.spark, old.revised)))
-        if old.changes + 1 < REWRITE_AFTER:
-            return replace(new, changes=old.changes + 1)
-        return StoredTable(new.schema, [written(new.read(self.spark))])
+            return self._add(name, old, change.rows, gather=False)
+        touched = {str(n) for (n,) in change.touched.select(old.range_of_row()).distinct().collect()}
+        if not touched:
+            return old
+        revised = change.revise(old.only(touched).read(self.spark))
+        return self._add(name, old.only(old.partitions.keys() - touched), revised)
+
+    def _add(self, name: str, to: StoredTable, rows: DataFrame, gather: bool = True) -> StoredTable:
+        """Write ``rows`` as further folders. To ``gather`` them first keeps their files few."""
+        root = f"{self.root}/{name}/v{self.number}-{uuid.uuid4().hex}"
+        rows = shaped(rows, to.schema).withColumn(_RANGE, to.range_of_row())
+        if gather:
+            rows = rows.hint("rebalance", *([_RANGE] if to.id_column else []))
+        rows.write.partitionBy(_RANGE).parquet(root)
+        partitions = dict(to.partitions)
+        for folder in SharedPath(self.spark, root).subfolders():
+            n = folder.removeprefix(f"{_RANGE}=")
+            partitions[n] = [*partitions.get(n, []), f"{root}/{folder}"]
+        return replace(to, partitions=partitions)
+
+
+def _id_column(change: Change) -> str | None:
+    if isinstance(change, Upsert) and dict(change.rows.dtypes)[change.key[0]] == "bigint":
+        return change.key[0]
+    return _LEDGER_IDS.get(change.table)
 
 
 def _manifest(spark: SparkSession, root: str, number: int) -> SharedPath:
@@ -184,11 +266,22 @@ def _manifest(spark: SparkSession, root: str, number: int) -> SharedPath:
 
 
 class TableStore:
-    """The versions published under one folder."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    """The versions published under one folder.
+
+    Before the first is published, the store is empty, or holds the ledger in the folder ``origin``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        origin: str | None = None,
+        ids_per_partition: int = IDS_PER_PARTITION,
+    ) -> None:
         self.spark = spark
         self.root = str(SharedPath(spark, folder))
+        self._origin = origin
+        self._ids_per_partition = ids_per_partition
 
     def current(self) -> Version:
         """The newest complete version."""
@@ -204,7 +297,8 @@ class TableStore:
 
     def version(self, number: int) -> Version:
         if number == 0:
-            return Version(self.spark, 0, {}, {})
+            tables = _borrow(self.spark, self._origin) if self._origin else {}
+            return Version(self.spark, 0, tables, {})
         manifest = json.loads(_manifest(self.spark, self.root, number).read_text())
         tables = {name: StoredTable(**table) for name, table in manifest["tables"].items()}
         return Version(self.spark, number, tables, manifest["runs"])
@@ -212,29 +306,38 @@ class TableStore:
     def draft(self) -> Draft:
         """Start the next version from the current one."""
         base = self.current()
-        return Draft(self.spark, base.number + 1, base.tables, base.runs, self.root)
+        return Draft(
+            self.spark, base.number + 1, base.tables, base.runs, self.root, self._ids_per_partition
+        )
 
     def apply(self, job: Callable[..., None], *inputs: object, run: Run | None = None) -> Version:
         """Call ``job(draft, *inputs)`` and publish what it wrote; if it fails, publish nothing.
 
-        If ``run`` is the last published run of its job, the job is not called again.
+        If ``run`` has been published, the job is not called again and that version is returned.
         """
         draft = self.draft()
         if run and draft.includes(run):
-            return self.current()
+            return self.version(draft.runs[run.job][run.id])
         with scratch_scope():
             job(draft, *inputs)
         return draft.publish(run)
 
 
-def attach_ledger(draft: Draft, folder: str) -> None:
-    """Start from the ledger tables that ``folder`` holds. They are read but never copied."""
-    paths = {table: SharedPath(draft.spark, table_path(folder, table)) for table in TABLES}
-    found = {table: path for table, path in paths.items() if path.exists()}
+def _borrow(spark: SparkSession, folder: str) -> dict[str, StoredTable]:
+    paths = {table: SharedPath(spark, table_path(folder, table)) for table in TABLES}
+    found = {
+        table.name: StoredTable(table.schema, partitions={"0": [str(path)]}, borrowed=True)
+        for table, path in paths.items()
+        if path.exists()
+    }
     if not found:
         raise FileNotFoundError(f"{folder} holds no ledger table")
-    for table, path in found.items():
-        draft.tables[table.name] = StoredTable(table.schema, [str(path)])
+    return found
+
+
+def attach_ledger(draft: Draft, folder: str) -> None:
+    """Start from a copy of the ledger tables that ``folder`` holds."""
+    draft.tables.update(_borrow(draft.spark, folder))
 
 
 def write_ledger(draft: Draft, ledger: Ledger, tables: Sequence[Table] = TABLES) -> None:

@@ -2,12 +2,14 @@
 
 Invoices and payments each arrive in order of ``created_at``, but one stream may run ahead of the
 other. An entry therefore waits until both have passed its time, so an alert is never raised for
-want of a payment that was still on its way.
+want of a payment that was still on its way. While one stream is idle, the other's entries wait,
+until it moves again or :func:`release_waiting` is run. A payment also waits for as long as its
+invoice is neither stored nor streamed, and counts from the batch in which that becomes known.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,27 +21,29 @@ from duebook.plans.frames import schema_of, shaped, stack
 from duebook.plans.joins import lookup
 from duebook.plans.scratch import materialize
 from duebook.plans.windows import over_groups, position, running_sum
-from duebook.schema import ACCOUNT, AR, INVOICE, INVOICES, MONEY, MONEY_TOTAL, PAYMENTS, Table
+from duebook.schema import ACCOUNT, AR, INVOICES, MONEY, MONEY_TOTAL, PAYMENTS, Table
 from duebook.sources.store import Append, Change, Draft, Replace, Upsert
 from duebook.streaming.runner import StreamRunner
 
 ALERT_OUTBOX = "credit_alert_outbox"
 _WAITING = "credit_alert_waiting"
 _CUSTOMERS = "credit_alert_customers"
+_STREAMED = "credit_alert_invoices"
 
 _ALERT = (
     "invoice_id bigint, customer_id bigint, alert_no bigint, alerted_at timestamp_ntz, "
     f"credit_limit {MONEY}, balance_after {MONEY_TOTAL}"
 )
 _CUSTOMER = f"side string, partner_id bigint, balance {MONEY_TOTAL}, alerts bigint"
+_OWNER = ["partner_id", "is_deleted"]
 _ENTRY_ORDER = ["created_at", "entry_type", "entry_id"]
 
 
 def start_credit_alerts(runner: StreamRunner) -> StreamingQuery:
     """Append alerts to ``credit_alert_outbox``.
 
-    The store's ledger, read anew for every batch, supplies the limits and tells to which customer
-    a payment's invoice belongs.
+    The store's ledger, read anew for every batch, supplies the limits. A payment's customer is
+    that of its invoice, which may be in the ledger or have come by the stream.
     """
     rows = stack(runner.read(Table(AR, entity)) for entity in (INVOICES, PAYMENTS))
     return runner.start(rows, lambda draft, batch, _: _advance(draft, batch, draft.ledger([AR])))
@@ -48,28 +52,43 @@ def start_credit_alerts(runner: StreamRunner) -> StreamingQuery:
 def release_waiting(draft: Draft, ledger: Ledger) -> None:
     """Work off the entries that still wait. Run it once both streams are known to be complete."""
     if _WAITING in draft.tables:
-        waiting = draft.read(_WAITING)
-        draft.write(Replace(_WAITING, waiting.limit(0)), *_alerts(draft, waiting, ledger))
+        _work_off(draft, draft.read(_WAITING), F.lit(True), ledger.only(AR))
 
 
 def _advance(draft: Draft, batch: DataFrame, ledger: Ledger) -> None:
+    is_invoice, entered = F.isnull("payment_id"), F.col("created_at")
+    draft.write(Append(_STREAMED, batch.where(is_invoice).select("invoice_id", *_OWNER)))
     # Each stream's latest entry always waits, so the waiting rows tell how far both have come.
     rows = stack([draft.read(_WAITING, schema_of(batch)), batch])
-    is_invoice, entered = F.isnull("payment_id"), F.col("created_at")
     reached = rows.agg(*(F.max(F.when(own, entered)) for own in (is_invoice, ~is_invoice))).first()
-    ready = entered < stamp(min(reached)) if all(reached) else F.lit(False)
-    draft.write(Replace(_WAITING, rows.where(~ready)), *_alerts(draft, rows.where(ready), ledger))
+    _work_off(draft, rows, entered < stamp(min(reached)) if all(reached) else F.lit(False), ledger)
+
+
+def _work_off(draft: Draft, rows: DataFrame, ready: Column, ledger: Ledger) -> None:
+    due = rows.where(ready).where("NOT is_deleted")
+    payments = materialize(_with_invoice(due.where("payment_id IS NOT NULL"), draft, ledger))
+    waiting = stack([rows.where(~ready), payments.where("invoice IS NULL").drop("invoice")])
+    counted = payments.where("NOT invoice.is_deleted").withColumn("partner_id", F.col("invoice.partner_id"))
+    entries = as_entries(due.where("payment_id IS NULL"), counted)
+    draft.write(Replace(_WAITING, waiting), *_alerts(draft, entries, ledger))
 
 
-def _alerts(draft: Draft, rows: DataFrame, ledger: Ledger) -> list[Change]:
-    """The alerts that ``rows`` raise, and the customers' balances and alert counts after them."""
-    ledger, rows = ledger.only(AR), rows.where("NOT is_deleted")
-    payments = (
-        rows.where("payment_id IS NOT NULL")
-        .drop("partner_id")
-        .join(ledger.live.invoices.select(*INVOICE, "partner_id"), INVOICE)
+def _with_invoice(payments: DataFrame, draft: Draft, ledger: Ledger) -> DataFrame:
+    """Add the struct ``invoice``: from the ledger, else from the stream, else null."""
+    known = stack(
+        invoices.select("invoice_id", F.struct(*_OWNER).alias("invoice"), F.lit(rank).alias("rank"))
+        for rank, invoices in enumerate([ledger.invoices, draft.read(_STREAMED)])
     )
-    entries = as_entries(rows.where("payment_id IS NULL"), payments)
+    wanted = (
+        known.join(payments.select("invoice_id").distinct(), "invoice_id", "left_semi")
+        .groupBy("invoice_id")
+        .agg(F.min_by("invoice", "rank").alias("invoice"))
+    )
+    return lookup(payments, wanted, ["invoice_id"])
+
+
+def _alerts(draft: Draft, entries: DataFrame, ledger: Ledger) -> list[Change]:
+    """The alerts that ``entries`` raise, and the customers' balances and alert counts after."""
     limited = (
         ledger.live.partners.where("credit_limit > 0")
         .select(*ACCOUNT, "credit_limit")

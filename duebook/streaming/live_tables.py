@@ -31,7 +31,7 @@ def start_balances(runner: StreamRunner, side: str = AR) -> StreamingQuery:
             invoices=batch.where("payment_id IS NULL"),
             payments=batch.where("payment_id IS NOT NULL"),
         )
-        draft.write(Upsert(LIVE_BALANCES, changed, INVOICE))
+        draft.write(Upsert(LIVE_BALANCES, materialize(changed), INVOICE))
 
     return runner.start(
         stack(runner.read(Table(side, entity)) for entity in (INVOICES, PAYMENTS)), merge
@@ -47,13 +47,12 @@ def start_daily_cash(runner: StreamRunner) -> StreamingQuery:
     def store_days(draft: Draft, days: DataFrame, _: datetime) -> None:
         draft.write(Upsert(DAILY_CASH, materialize(days), ["payment_date"]))
 
-    payments = stack(runner.read(Table(side, PAYMENTS)) for side in SIDES)
-    # A stream opens one state store per shuffle partition as set when it starts. The thousands
-    # that suit a large ledger would be nearly all empty here, and each is saved in every batch.
-    conf = runner.store.spark.conf
-    usual = conf.get(_PARTITIONS)
-    conf.set(_PARTITIONS, _CASH_STATE_PARTITIONS)
-    try:
-        return runner.start(daily_cash(payments), store_days)
-    finally:
-        conf.set(_PARTITIONS, usual)
+    # A stream opens one state store per shuffle partition of its session. The thousands that suit
+    # a large ledger would be nearly all empty here, and each is saved in every batch.
+    shared = runner.store.spark
+    own = shared.newSession()
+    for name, value in {**shared.conf.getAll, _PARTITIONS: _CASH_STATE_PARTITIONS}.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    payments = stack(runner.read(Table(side, PAYMENTS), own) for side in SIDES)
+    return runner.start(daily_cash(payments), store_days)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from duebook.ledger import from_stored
@@ -20,6 +20,7 @@ class StreamRunner:
 
     ``inbox`` has one folder of Parquet files per feed or table, under its name. Without an
     ``interval`` such as ``"1 minute"``, the stream works off the files that are there and stops.
+    ``max_files`` divides a backlog into batches of so many files per folder, oldest first.
     """
 
     store: TableStore
@@ -27,13 +28,16 @@ class StreamRunner:
     checkpoint: str
     interval: str | None = None
     clock: Callable[[], datetime] = datetime.now
+    max_files: int | None = None
 
     def folder(self, source: Feed | Table) -> str:
         return f"{self.inbox}/{source.name}"
 
-    def read(self, source: Feed | Table) -> DataFrame:
+    def read(self, source: Feed | Table, spark: SparkSession | None = None) -> DataFrame:
         """The arriving rows under their fixed schema; ledger rows in the side-neutral layout."""
-        rows = self.store.spark.readStream.schema(source.schema).parquet(self.folder(source))
+        limit = {"maxFilesPerTrigger": self.max_files} if self.max_files else {}
+        reader = (spark or self.store.spark).readStream.schema(source.schema)
+        rows = reader.load(self.folder(source), "parquet", **limit)
         return from_stored(rows, source) if isinstance(source, Table) else rows
 
     def start(
@@ -48,7 +52,8 @@ class StreamRunner:
 
         def publish(batch: DataFrame, batch_id: int) -> None:
             # The query id survives a restart, while a new checkpoint counts from 0 under a new id.
-            run = Run(f"stream {context.getLocalProperty('sql.streaming.queryId')}", str(batch_id))
+            stream = context.getLocalProperty("sql.streaming.queryId")
+            run = Run(f"stream {stream}", str(batch_id), latest_only=True)
             if self.store.current().includes(run):
                 # A stream that keeps state in Spark advances it only when the batch is read.
                 batch.write.format("noop").mode("append").save()

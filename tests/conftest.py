@@ -8,7 +8,6 @@ import pytest
 
 from duebook import TableStore, build_session
 from duebook.plans.windows import MIN_SLICE_ROWS
-from duebook.sources.store import attach_ledger
 from tests.books import Books
 from tests.odd_books import odd_books
 
@@ -59,6 +58,8 @@ def tiny_slices(configure):
 @pytest.fixture(scope="session")
 def data_folder():
     """The folder of the supplied tables at one scale, such as ``sf0.01``."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -80,11 +81,9 @@ def folder_of(tmp_path_factory):
 
 @pytest.fixture
 def store_of(spark, tmp_path_factory):
-    """A new store whose first version is the ledger in a folder."""
+    """A new store that starts from the ledger in a folder."""
 
-    def attach(folder):
-        store = TableStore(spark, str(tmp_path_factory.mktemp("store")))
-        store.apply(attach_ledger, folder)
-        return store
+    def start(folder, **options):
+        return TableStore(spark, str(tmp_path_factory.mktemp("store")), folder, **options)
 
-    return attach
+    return start

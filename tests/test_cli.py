@@ -68,14 +68,17 @@ def test_verify_fails_on_a_ledger_that_breaks_its_rules(duebook, odd_folder):
 
 
 def test_one_pair_is_netted_or_refused_with_its_reason(
-    duebook, folder_of, store_of, caplog, capsys
+    duebook, folder_of, tmp_path, caplog, capsys
 ):
-    store = store_of(folder_of(small_firm())).root
+    store = tmp_path / "store"
+    assert duebook("init", store, "--tables", folder_of(small_firm())) == 0
     assert duebook("net-pair", store, "CUST-001", "SUPP-001") == 1
     assert "TAX_CODE_MISMATCH" in caplog.text
     assert duebook("net-pair", store, "CUST-005", "SUPP-005", "--day", "2026-07-01") == 0
     assert duebook("offsets", store) == 0
     assert re.search("NETTING-CUST-005-SUPP-005-20260701.*BALANCED", capsys.readouterr().out)
+    assert duebook("compact", store) == duebook("compare", store, 1, 3) == 0
+    assert re.search(r"ap_invoices\|5 .*status.*Unpaid.*Paid", capsys.readouterr().out)
 
 
 def test_every_analysis_takes_what_its_command_passes():

@@ -73,3 +73,4 @@ def test_accepted_forms_are_taxed_numbered_and_stored_once(spark, folder_of, sto
             (9, 10, 5, Decimal("15.01"), "", "Unpaid"),
         ]
         assert ingested.read("ar_invoices").count() == 9
+        assert rows_of(submission_outcomes(ingested), "outcome") == [("ACCEPTED",)] * 3

@@ -6,12 +6,24 @@ from datetime import date, timedelta
 
 import pytest
 
-from duebook import AP, AR, TableStore, read_ledger
+from duebook import AP, AR, TableStore
 from duebook.jobs import close, maintenance
+from duebook.jobs.intake import ingest_submissions
+from duebook.jobs.netting import net_requests
+from duebook.jobs.payments import record_payments
 from duebook.operators.quality import ledger_violations
 from duebook.operators.updates import SETTABLE
 from duebook.queries import definition
-from duebook.schema import NETTING_REQUESTS, PARTNERS, SIDES, TABLES, UPDATES, load_feed
+from duebook.schema import (
+    NETTING_REQUESTS,
+    PARTNERS,
+    PAYMENTS,
+    SIDES,
+    SUBMISSIONS,
+    TABLES,
+    UPDATES,
+    load_feed,
+)
 from duebook.sources.files import read_table
 from duebook.sources.outbox import DUE_SOON_DIGEST, OVERDUE_NOTICES, Outbox
 from tests.books import LONG_AGO, NOW, TODAY, Books, small_firm
@@ -80,16 +92,32 @@ def test_merging_the_same_partners_again_inserts_nothing(spark, folder_of, store
     assert set(rows_of(unusable, "line_id", "broken_rule")) == {(4, "REQUIRED:company_name")}
 
 
-def test_refreshing_balances_in_steps_or_twice_equals_doing_it_once(spark, odd_folder, tmp_path):
-    ledger = read_ledger(spark, odd_folder)
-    at_once, in_steps = (TableStore(spark, str(tmp_path / name)) for name in ("once", "steps"))
-    expected = at_once.apply(maintenance.refresh_balances, ledger)
-    for year in (2024, 2025, 2099, 2099):
-        found = in_steps.apply(
-            maintenance.refresh_balances, ledger.where(f"year(created_at) <= {year}")
-        )
-    table = maintenance.INVOICE_BALANCES
-    assert_same_rows(found.read(table), rows_of(expected.read(table)))
+def test_balances_follow_same_time_late_corrected_and_deleted_rows(spark, folder_of, store_of):
+    books = small_firm().submission().request("CUST-005", "SUPP-005")
+    books.line(PAYMENTS, invoice_id=1, payment_number="LATE", amount_paid=500_000)
+    books.update("ar_payments", "PAY-AR-1", new_amount_paid=7_000_000)
+    books.update("ar_payments", "PAY-AR-2", new_is_deleted=True)
+    books.update("ar_invoices", "AR-3", new_is_deleted=True)
+    folder = folder_of(books)
+    store = store_of(folder, ids_per_partition=2)
+
+    def remaining_after(job, feed, now):
+        store.apply(job, read_table(spark, folder, feed), now)
+        balances = store.apply(maintenance.refresh_balances).read(maintenance.INVOICE_BALANCES)
+        return dict(rows_of(balances.where("side = 'AR'"), "invoice_id", "remaining_amount"))
+
+    owed = {1: 49_500_000, 2: 37_000_000, 3: 27_500_000, 4: 0, 5: 55_000_000, 6: 132_000_000, 7: 110}
+    assert remaining_after(ingest_submissions, SUBMISSIONS, NOW) == owed
+    owed[6] = 55_000_000
+    assert remaining_after(net_requests, NETTING_REQUESTS, NOW) == owed
+    owed[1] = 49_000_000
+    assert remaining_after(record_payments, load_feed(PAYMENTS), LONG_AGO) == owed
+    owed |= {2: 70_000_000, 4: 33_000_000}
+    del owed[3]
+    assert remaining_after(maintenance.apply_updates, UPDATES, LONG_AGO) == owed
+
+    merged = store.current().tables[maintenance.INVOICE_BALANCES]
+    assert store.apply(maintenance.refresh_balances).tables[maintenance.INVOICE_BALANCES] == merged
 
 
 def _close_in_sql(database):
@@ -142,6 +170,8 @@ def test_a_stopped_close_resumes_and_equals_the_stages_in_sql(
     assert ledger_violations(closed.ledger()).isEmpty()
     for quarantine in ("refused_updates", "rejected_submissions", "refused_requests"):
         assert not closed.read(quarantine).isEmpty()
+    for trail in ("accepted_submissions", "valid_requests", "netting_allocations"):
+        assert not closed.read(trail).isEmpty()
 
     with database_over(folder) as database:
         _close_in_sql(database)
@@ -166,14 +196,19 @@ def test_a_stopped_close_resumes_and_equals_the_stages_in_sql(
         assert_same_rows(summary, expected)
 
 
-def test_the_next_close_carries_on_from_the_last(spark, folder_of, tmp_path):
+def test_the_next_close_carries_on_and_no_retry_undoes_it(spark, folder_of, tmp_path):
     monday = small_firm().submission().update("ar_customers", "CUST-001", new_email="newer")
     tuesday = Books().submission().submission()
     tuesday.update("ar_customers", "CUST-001", "2026-07-01 10:00", update_id=2, new_email="older")
     with pytest.raises(LookupError):
         close.close_day(spark, folder_of(tuesday), str(tmp_path), LATER, carry_on=True)
-    close.close_day(spark, folder_of(monday), str(tmp_path), NOW)
+    summary = rows_of(close.close_day(spark, folder_of(monday), str(tmp_path), NOW))
     close.close_day(spark, folder_of(tuesday), str(tmp_path), LATER, carry_on=True)
+    for carry_on in (False, True):
+        again = close.close_day(spark, folder_of(monday), str(tmp_path), NOW, carry_on)
+        assert rows_of(again) == summary
+    with pytest.raises(ValueError, match="would undo"):
+        close.close_day(spark, folder_of(monday), str(tmp_path), NOW + timedelta(hours=1))
 
     closed = TableStore(spark, f"{tmp_path}/ledger").current()
     taken_in = closed.read("ar_invoices").where("invoice_id > 6")

@@ -11,6 +11,7 @@ import pytest
 from duebook import AP, AR, read_ledger
 from duebook.jobs.netting import REFUSED_REQUESTS, booked_payments, net_requests, net_single_pairs
 from duebook.operators.balances import invoice_balances
+from duebook.operators.netting import sequencing
 from duebook.operators.netting.companies import multi_account_steps
 from duebook.operators.netting.sequencing import settle_in_order
 from duebook.operators.quality import ledger_violations
@@ -124,6 +125,20 @@ def test_shared_accounts_are_settled_like_a_loop_would(spark, tiny_slices, max_r
     assert_same_rows(settle_in_order(frame, max_replayed), expected)
 
 
+def test_independent_pairs_are_not_replayed(spark, monkeypatch):
+    replayed, replay = [], sequencing._replay
+    monkeypatch.setattr(sequencing, "_replay", lambda pairs: replayed.append(pairs) or replay(pairs))
+    pairs = spark.range(5).selectExpr(
+        "'' AS company",
+        "id AS request_id",
+        "least(id, 3) AS customer_id",
+        "id AS supplier_id",
+        *(f"CAST({amount} AS {MONEY_TOTAL}) AS open_{of}" for of, amount in (("ar", 7), ("ap", 5))),
+    )
+    assert rows_of(settle_in_order(pairs), "request_id", "netted_amount") == list(enumerate([5, 5, 5, 5, 2]))
+    assert [values_of(rows, "request_id") for rows in replayed] == [[3, 4]]
+
+
 def test_a_company_with_many_accounts_is_planned_pair_after_pair(spark, folder_of, tiny_slices):
     random, books = Random(7), Books()
     owed = {side: [(n, random.randrange(5)) for n in range(1, 30)] for side in (AR, AP)}

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from duebook import AR, read_ledger
+from duebook.jobs.maintenance import apply_updates
 from duebook.operators.aging import aging
 from duebook.operators.intake import judge_submissions
 from duebook.operators.quality import unique_violations
-from duebook.plans import joins
+from duebook.plans import joins, windows
 from duebook.queries import aging as aging_queries
 from duebook.queries import audit, intake, netting, reports
-from duebook.queries.setting import CLOSED_MONTHS, RUN_DAY
+from duebook.queries.setting import CLOSED_MONTHS, RUN_DAY, RUN_TIME
 from duebook.reports.history import month_end_trend
-from duebook.schema import INVOICES, SUBMISSIONS
+from duebook.schema import INVOICES, SUBMISSIONS, UPDATES
 from duebook.sources.catalog import read_catalog, save_bucketed
 from duebook.sources.files import read_load_lines, read_table
 from tests.comparing import rows_of
@@ -79,13 +81,12 @@ def test_bucketed_tables_are_aged_without_a_shuffle_by_invoice(
     [
         aging_queries.ap_due_soon,
         aging_queries.customer_aging_report,
-        intake.ingest_invoices,
         netting.netting_outcomes,
     ],
 )
-def test_narrowing_large_tables_first_changes_no_result(spark, odd_folder, monkeypatch, query):
+def test_narrowing_tables_first_changes_no_result(spark, odd_folder, monkeypatch, query):
     expected = rows_of(query(spark, odd_folder))
-    monkeypatch.setattr(joins, "MIN_NARROWED_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
     assert rows_of(query(spark, odd_folder)) == expected
 
 
@@ -130,8 +131,29 @@ def test_a_hot_invoice_number_is_split_across_tasks(spark, data_folder, configur
     forms = _with_hot(
         read_table(spark, folder, SUBMISSIONS), "submission_id", "invoice_number", "X"
     )
-    assert "skew=true" in plan_of(judge_submissions(read_ledger(spark, folder), forms))
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    judged = judge_submissions(read_ledger(spark, folder), forms)
+    tasks = Counter(task for task, number in rows_of(judged, F.spark_partition_id(), "invoice_number") if number == "X")
+    assert max(tasks.values()) < tasks.total() / 8
+
+    configure({"spark.sql.adaptive.skewJoin.enabled": "true"})
     lines = read_load_lines(spark, folder)
     lines = lines.with_rows(INVOICES, _with_hot(lines.invoices, "line_id", "invoice_number", "X"))
     configure({"spark.sql.shuffle.partitions": "128"})
     assert "skew=true" in plan_of(unique_violations(lines))
+
+
+@pytest.mark.parametrize("groups", [["team"], []])
+def test_slice_summaries_are_merged_in_parallel(spark, tiny_slices, plan_of, groups):
+    rows = spark.range(2000).selectExpr("id", "id % 2 AS team")
+    plan = plan_of(windows.over_groups(rows, groups, ["id"], place=windows.position()))
+    assert "Coalesce 1" not in plan
+    assert re.search(r"Exchange .*\n.*HashAggregate\(keys=\[_slice.*functions=\[sum", plan)
+
+
+def test_aging_needs_no_more_shuffles_after_an_update(spark, odd_folder, store_of, configure, plan_of):
+    changes = read_table(spark, odd_folder, UPDATES)
+    updated = store_of(odd_folder).apply(apply_updates, changes, RUN_TIME)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    before, after = (plan_of(aging(of, AR, RUN_DAY)) for of in (read_ledger(spark, odd_folder), updated.ledger()))
+    assert after.count("Exchange") == before.count("Exchange")

@@ -132,11 +132,10 @@ def test_a_tiled_join_gives_each_pair_once_over_several_tasks(spark):
     assert tiled.select("task").distinct().count() > 1
 
 
-def test_only_a_large_table_is_narrowed_and_only_by_a_few_keys(spark):
-    small, large = spark.range(5), spark.range(joins.MIN_NARROWED_BYTES)
-    assert values_of(joins.narrowed(large, spark.range(2)), "id") == [0, 1]
-    assert joins.narrowed(large, spark.range(joins.MAX_BROADCAST_KEYS + 1)) is large
-    assert joins.narrowed(small, spark.range(2)) is small
+def test_a_table_of_any_size_is_narrowed_but_only_by_a_few_keys(spark):
+    for rows in (spark.range(5), spark.range(5_000_000)):
+        assert values_of(joins.narrowed(rows, spark.range(2)), "id") == [0, 1]
+        assert joins.narrowed(rows, spark.range(joins.MAX_BROADCAST_KEYS + 1)) is rows
 
 
 def test_a_scope_removes_its_own_tables_and_no_others(spark):

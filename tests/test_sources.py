@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from duebook import AP, AR, TableStore, read_ledger
+from duebook.operators.aging import aging_of_both_sides
 from duebook.queries import exchange
 from duebook.schema import INVOICES, MONEY, PAYMENTS, SUBMISSIONS, TABLES, Feed, Table
 from duebook.sources import store as stores
@@ -15,6 +16,7 @@ from duebook.sources.csv import export_ledger, read_csv, read_export, write_csv
 from duebook.sources.files import read_feed, read_table
 from duebook.sources.jdbc import Database, embedded_database
 from duebook.sources.store import Append, Replace, Run, Upsert, attach_ledger
+from tests.books import TODAY, Books, small_firm
 from tests.comparing import assert_same_rows, database_over, rows_of
 from tests.odd_books import AWKWARD_TEXTS
 
@@ -38,8 +40,7 @@ def _labelled(spark, label, *ids):
     return rows.withColumn("label", F.lit(str(label)))
 
 
-def test_appends_and_upserts_add_up_across_a_rewrite(spark, store, monkeypatch):
-    monkeypatch.setattr(stores, "REWRITE_AFTER", 4)
+def test_appends_and_upserts_add_up_and_every_version_stays(spark, store):
     steps = [(1, 2, 3), (2, 4), (5,), (2, 5), (1, 6), (7,), (6, 7), (3,)]
     expected, history = {}, []
     for number, ids in enumerate(steps):
@@ -53,6 +54,31 @@ def test_appends_and_upserts_add_up_across_a_rewrite(spark, store, monkeypatch):
     assert len(store.version(5).tables["t"].folders) == 1
 
 
+def test_a_change_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), ids_per_partition=3)
+
+    def written(change):
+        before = set(tmp_path.glob("t/*/*/*.parquet"))
+        store.apply(stores.Draft.write, change)
+        return sorted(file.parent.name for file in set(tmp_path.glob("t/*/*/*.parquet")) - before)
+
+    assert len(written(Upsert("t", _labelled(spark, "a", *range(8)), ["id"]))) == 3
+    assert written(Upsert("t", _labelled(spark, "b", 4), ["id"])) == ["id_range=1"]
+    assert written(Upsert("t", _labelled(spark, "c"), ["id"])) == []
+    assert written(Append("t", _labelled(spark, "d"))) == []
+    assert written(Append("t", _labelled(spark, "e", 8))) == ["id_range=2"]
+    folders = store.apply(stores.Draft.compact).tables["t"].folders
+    assert len(folders) == 3
+    assert rows_of(spark.read.parquet(*folders)) == list(enumerate("aaaabaaae"))
+
+
+def test_a_published_version_does_not_depend_on_the_input(folder_of, store_of):
+    folder = folder_of(small_firm())
+    published = store_of(folder).draft().publish()
+    Books().write(folder)
+    assert [published.read(table.name).count() for table in TABLES] == [5, 5, 6, 5, 2, 2]
+
+
 def test_a_draft_is_unseen_until_published_and_cannot_overtake_another(spark, store):
     first, second = store.draft(), store.draft()
     first.write(Replace("t", _labelled(spark, "first", 1)))
@@ -73,7 +99,7 @@ def test_one_failed_write_publishes_nothing(spark, store):
 
 
 def test_a_published_run_is_not_repeated(spark, store):
-    for job, run_id in [("a", "1"), ("b", "1"), ("a", "1"), ("a", "2")]:
+    for job, run_id in [("a", "1"), ("b", "1"), ("a", "1"), ("a", "2"), ("a", "1")]:
         store.apply(stores.Draft.write, Append("t", spark.range(1)), run=Run(job, run_id))
     assert store.current().read("t").count() == 3
 
@@ -189,3 +215,12 @@ def test_rows_that_a_lost_task_had_committed_are_not_stored_twice(spark, odd_fol
         database.append(receipts.where("payment_id < 100"), RECEIPTS)
         MissesOneCommit(database.url).append(receipts, RECEIPTS)
         assert rows_of(database.read(spark, RECEIPTS)) == rows_of(receipts)
+
+
+def test_a_ledger_in_a_database_ages_like_its_files(spark, odd_folder):
+    with embedded_database(spark) as database:
+        for table in TABLES:
+            database.create(spark, table)
+            database.append(read_table(spark, odd_folder, table), table)
+        aged = rows_of(aging_of_both_sides(database.ledger(spark), TODAY))
+    assert aged and aged == rows_of(aging_of_both_sides(read_ledger(spark, odd_folder), TODAY))

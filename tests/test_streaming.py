@@ -19,7 +19,7 @@ from duebook.queries import definition
 from duebook.schema import INVOICES, PAYMENTS, UPDATES, Table
 from duebook.streaming import alerts, feeds, live_tables
 from duebook.streaming.runner import StreamRunner
-from tests.books import NOW, small_firm, write_rows
+from tests.books import NOW, Books, small_firm, write_rows
 from tests.comparing import assert_same_rows, database_over, rows_of
 from tests.odd_books import odd_books
 
@@ -89,6 +89,23 @@ def test_alerts_wait_for_the_slower_stream(spark, folder_of, runner_over):
     _assert_as_defined(released.read(alerts.ALERT_OUTBOX), "credit_limit_alerts_stream", folder)
 
 
+def test_payments_count_even_if_their_invoices_come_only_by_stream(spark, folder_of, runner_over):
+    folder = folder_of(Books().partner(AR, 1, credit_limit=100))
+    runner = replace(runner_over(folder), max_files=1)
+    first = Books().invoice(AR, 1, 1, 80, created_at="2026-07-01")
+    first.payment(AR, 1, 80, created_at="2026-07-02").payment(AR, 3, 50, created_at="2026-07-03")
+    first.invoice(AR, 2, 1, 80, created_at="2026-07-04").payment(AR, 99, 1, created_at="2026-07-05")
+    later = Books().invoice(AR, 3, 1, 50, created_at="2026-07-06")
+    later.invoice(AR, 4, 1, 21, created_at="2026-07-07")
+    for books in (first, later):
+        _deliver(runner, books.rows)
+    alerts.start_credit_alerts(runner).awaitTermination()
+    assert runner.store.current().number == 2
+    released = runner.store.apply(alerts.release_waiting, read_ledger(spark, folder))
+    assert rows_of(released.read(alerts.ALERT_OUTBOX), "invoice_id", "balance_after") == [(4, 101)]
+    assert rows_of(released.read("credit_alert_waiting"), "invoice_id") == [(99,)]
+
+
 class _StopsAfterPublishing(TableStore):
     def apply(self, *arguments, **options):
         super().apply(*arguments, **options)
@@ -113,9 +130,10 @@ def test_a_batch_that_is_offered_again_changes_nothing(
     books.request("CUST-005", "SUPP-005").request("CUST-001", "SUPP-001")
     books.update("ap_suppliers", "SUPP-001", new_email="new")
     books.partner(AR, 6, credit_limit=1).invoice(AR, 7, 6, 2, created_at="2025-01-01")
-    runner = runner_over(folder_of(books))
+    folder = folder_of(books)
+    runner = runner_over(folder)
     _deliver(runner, books.rows)
-    stopping = replace(runner, store=_StopsAfterPublishing(spark, runner.store.root))
+    stopping = replace(runner, store=_StopsAfterPublishing(spark, runner.store.root, folder))
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
         start(stopping).awaitTermination()
     published = [rows_of(runner.store.current().read(table)) for table in tables]
