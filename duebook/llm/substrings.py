@@ -37,7 +37,6 @@ from duebook.llm.columns import between, fields_of, let, merged, nested, or_empt
 from duebook.llm.steps import dealt_by, releasing_shuffles
 from duebook.llm.words import chain
 from duebook.plans.frames import stack
-from duebook.plans.joins import lookup
 from duebook.plans.scratch import materialize, materialize_counted, scratch_root
 from duebook.sources.paths import SharedPath
 
@@ -52,7 +51,7 @@ _BLOCK_WINDOWS = 2**16 - _MAX_WINDOW_BYTES
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, window_bytes: int = 100, collection_fragments: int = 4096
+    docs: DataFrame, window_bytes: int = 100, collection_fragments: int = 8192
 ) -> DataFrame:
     """Remove each byte of ``text`` under a string of ``window_bytes`` that also starts earlier.
 
@@ -104,7 +103,7 @@ def _identified(docs: DataFrame) -> DataFrame:
 
 
 def _anchor_lengths(window: int) -> list[int]:
-    return sorted({max(length, _WORD_BYTES) for length in (window // 3, window * 4 // 5, window)})
+    return sorted({max(length, _WORD_BYTES) for length in (window // 3, window * 9 // 10, window)})
 
 
 def _part(whole: Column, at: Column) -> Column:
@@ -189,25 +188,36 @@ def _cut(
     for batch in batches:
         data, bounds = raw_bytes(batch["bytes"])
         doc, variant, origin = (batch[name].to_numpy() for name in (*_DOCUMENT, "start"))
-        for low in range(0, len(data) - window + 1, _BLOCK_WINDOWS):
-            block = data[low : low + _BLOCK_WINDOWS + window - 1].tobytes()
-            starts, ends, places, anchors = _minimizer_runs(block, window, anchor_bytes)
-            row = np.searchsorted(bounds, low + places, side="right") - 1
-            starts = np.maximum(starts, bounds[row] - low)
-            ends = np.minimum(ends, bounds[row + 1] - low - window + 1)
-            row, starts, ends, anchors = (of[starts < ends] for of in (row, starts, ends, anchors))
+        for row, starts, ends, anchors in _runs(data, bounds, window, anchor_bytes):
             if with_bytes:
-                cuts = map(slice, starts.tolist(), (ends + window - 1).tolist())
-                extent = {"bytes": pa.array([block[cut] for cut in cuts], pa.binary())}
+                extent = {"bytes": _slices(data, starts, ends + window - 1)}
             else:
                 extent = {"windows": (ends - starts).astype(np.int32)}
-            start = (origin[row] + low + starts - bounds[row]).astype(np.int32)
+            start = (origin[row] + starts - bounds[row]).astype(np.int32)
             place = {"doc": doc[row], "variant": variant[row], "start": start}
             yield pa.record_batch({**place, "anchor": anchors, **extent})
 
 
-def _minimizer_runs(block: bytes, window: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
-    """The start and end of each run of windows with one anchor, and its place and hash."""
+def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    view = data.data
+    return pa.array([view[a:b].tobytes() for a, b in zip(starts.data, ends.data)], pa.binary())
+
+
+def _runs(
+    data: np.ndarray, bounds: np.ndarray, window: int, anchor_bytes: int
+) -> Iterator[np.ndarray]:
+    """Block by block, the runs of windows that share an anchor: row, start, end and anchor."""
+    for low in range(0, len(data) - window + 1, _BLOCK_WINDOWS):
+        block = data[low : low + _BLOCK_WINDOWS + window - 1]
+        starts, ends, places, anchors = _minimizer_runs(block, window, anchor_bytes)
+        row = np.searchsorted(bounds, low + places, side="right") - 1
+        starts = np.maximum(low + starts, bounds[row])
+        ends = np.minimum(low + ends, bounds[row + 1] - window + 1)
+        yield np.stack([row, starts, ends, anchors]).compress(starts < ends, axis=1)
+
+
+def _minimizer_runs(block: np.ndarray, window: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
+    """The start and end of each run in one string, and the place and hash of its anchor."""
     words = np.ndarray(len(block) - _WORD_BYTES + 1, "<u8", block, strides=(1,)).copy()
     count, choices = len(block) - anchor_bytes + 1, window - anchor_bytes + 1
     order = chain(words[:count], np.uint64(0)).view("<u4")[1::2]
@@ -224,20 +234,25 @@ def _minimizer_runs(block: bytes, window: int, anchor_bytes: int) -> tuple[np.nd
 
 def _earliest_in(collection: pa.Table, window: int, new_file: Callable[[], BinaryIO]) -> pa.Table:
     collection = collection.sort_by([(name, "ascending") for name in _DOCUMENT])
-    doc, variant, start, anchor = (collection[n].to_numpy() for n in (*_DOCUMENT, "start", "anchor"))
-    fragments = collection["bytes"].combine_chunks()
+    doc, variant, start = (collection[name].to_numpy() for name in (*_DOCUMENT, "start"))
+    data, bounds = raw_bytes(collection["bytes"].combine_chunks())
     # One number orders all windows: the first row of their document, then their place in it.
-    origin = (np.maximum.accumulate(np.arange(len(doc)) * run_heads(doc, variant)) << 32) + start
-
-    # The windows of one fragment differ, so a fragment alone under its anchor needs no sorting.
-    _, group, uses = np.unique(anchor, return_inverse=True, return_counts=True)
-    alone, rivals = uses[group] == 1, np.flatnonzero(uses[group] > 1)
-    windows = np.diff(raw_bytes(fragments)[1]) - window + 1
-    places, opens = [ranges(origin[alone], windows[alone])], [np.ones(windows[alone].sum(), bool)]
-    for suffixes in sorted_suffixes(fragments.take(rivals), new_file):
-        row = rivals[suffixes.string]
-        is_window = suffixes.offset < windows[row]
-        places.append((origin[row] + suffixes.offset)[is_window])
+    document = np.maximum.accumulate(np.arange(len(doc)) * run_heads(doc, variant))
+    shift = (document << 32) + start - bounds[:-1]
+
+    # Most fragments share a short phrase and no more. A longer anchor spares them the sorting.
+    long_anchor = _anchor_lengths(window)[-2:][0]
+    row, starts, ends, anchors = np.hstack(list(_runs(data, bounds, window, long_anchor)))
+    _, group, uses = np.unique(anchors, return_inverse=True, return_counts=True)
+    alone = uses[group] == 1
+    places = [ranges((shift[row] + starts)[alone], (ends - starts)[alone])]
+    opens = [np.ones(len(places[0]), bool)]
+
+    row, starts, ends = union_spans(row[~alone], starts[~alone], ends[~alone])
+    for suffixes in sorted_suffixes(_slices(data, starts, ends + window - 1), new_file):
+        at = starts[suffixes.string] + suffixes.offset
+        is_window = at < ends[suffixes.string]
+        places.append((shift[row[suffixes.string]] + at)[is_window])
         opens.append(suffixes.lcp[is_window] < window)
 
     first = np.sort(np.minimum.reduceat(np.hstack(places), np.flatnonzero(np.hstack(opens))))
