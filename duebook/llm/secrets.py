@@ -46,10 +46,12 @@ class CharacterClass:
 
 
 _VALUE = "[A-Za-z0-9+/_.=-]"
+# The lookahead changes no match. It dismisses most positions before any keyword is tried.
+_KEYWORD = "(?=[pPsStTaA][aAeEoOpP][sScCkKiI])(?i:(password|passwd|secret|token|api_?key))"
 PATTERNS = (
     Pattern(
         "assign",
-        rf"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?({_VALUE}+)""",
+        rf"""{_KEYWORD}["']?\x20*[:=]\x20*["']?({_VALUE}+)""",
         rf"""^[^:=]*[:=]\x20*["']?{_VALUE}{{6}}""",
     ),
     Pattern("access", "AKIA[A-Z0-9]{16,}"),
@@ -90,7 +92,10 @@ class Scanner:
         """
         text = or_empty(text)
         matched = [self._matched(text, rank) for rank in range(len(self.patterns))]
-        random = [self._random(text, character_class) for character_class in self.classes]
+        if self.classes:
+            # Most texts have no long run at all, which one pass shows for all classes.
+            random = F.concat(*(self._random(text, of) for of in self.classes))
+            matched.append(F.when(text.rlike(_runs_of(*self.classes)), random).otherwise(F.array()))
         kinds = F.lit([*(pattern.kind for pattern in self.patterns), ENTROPY])
 
         def named(found: Column) -> Column:
@@ -104,7 +109,7 @@ class Scanner:
                 ),
             )
 
-        return let(F.sort_array(F.concat(*matched, *random)), named)
+        return let(F.sort_array(F.concat(*matched)), named)
 
     def _matched(self, text: Column, rank: int) -> Column:
         pattern = self.patterns[rank]
@@ -183,13 +188,10 @@ def peak_entropy(candidate: Column, of: CharacterClass) -> Column:
     return math.log2(of.window) - least / (of.window * _UNITS_PER_BIT)
 
 
-def _runs_of(of: CharacterClass) -> str:
-    """A regex for the runs that fill a window. Ranges match much faster than listed characters."""
-    codes = set(of.alphabet.encode("ascii"))
-    firsts = sorted(code for code in codes if code - 1 not in codes)
-    lasts = sorted(code for code in codes if code + 1 not in codes)
-    spans = "".join(f"{re.escape(chr(a))}-{re.escape(chr(b))}" for a, b in zip(firsts, lasts))
-    return f"[{spans}]{{{of.window},}}"
+def _runs_of(*classes: CharacterClass) -> str:
+    """A regex for runs of the classes' characters that fill the shortest of their windows."""
+    characters = "".join(sorted({character for of in classes for character in of.alphabet}))
+    return f"[{re.escape(characters)}]{{{min(of.window for of in classes)},}}"
 
 
 def _find(text: Column, regex: str, rank: int, accept: Callable[[Column], Column]) -> Column:
