@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.columns import fields_of, let, or_empty, running, total
+from duebook.llm.columns import excerpts, fields_of, let, or_empty, running, total
 
 PART = (
     "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double,"
@@ -29,7 +29,7 @@ _TURN = f"(?s){_OPEN}(.*?){_AFTER_ROLE}(.*?){_CLOSE}"
 
 
 def escape(text: Column) -> Column:
-    """Disarm tags. A tag that has backslashes already gets one more, which keeps this reversible."""
+    """Disarm tags. One that has backslashes already gets one more, so this can be undone."""
     return F.regexp_replace(text, f"<{_TAG_AHEAD}", r"<\\")
 
 
@@ -195,7 +195,4 @@ def parse_turns(text: Column) -> Column:
 
 def text_under_loss(text: Column, loss_spans: Column) -> Column:
     """Everything that the loss mask covers, as it was before formatting."""
-    covered = F.transform(
-        loss_spans, lambda span: unescape(text.substr(span["start"] + 1, span["end"] - span["start"]))
-    )
-    return F.array_join(covered, "")
+    return F.array_join(F.transform(excerpts(text, loss_spans), unescape), "")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import operator
 from collections.abc import Callable
 
@@ -103,3 +104,14 @@ def between(spans: Column, length: Column) -> Column:
 def covered(spans: Column) -> Column:
     """The total length of disjoint spans."""
     return total(F.transform(spans, lambda each: each["end"] - each["start"]))
+
+
+def excerpts(text: Column, spans: Column) -> Column:
+    """The text under each span of code points."""
+
+    def cut(wide: Column, at: Column) -> Column:
+        part = wide.substr(4 * at["start"] + 1, 4 * (at["end"] - at["start"]))
+        return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), part), "UTF-32")
+
+    # In UTF-32 a position is found at once; in UTF-8 each cut would walk the text from its start.
+    return let(F.encode(text, "UTF-32"), lambda wide: F.transform(spans, lambda at: cut(wide, at)))

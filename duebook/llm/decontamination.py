@@ -99,7 +99,9 @@ def _search(
     item_windows = let(item_words, lambda words: _phrases(words, matching.window_words))
     windows = benchmark.select("item_id", F.explode(item_windows).alias("window"))
     windows = windows.where("window != ''")
-    own_shingles = let(F.split("window", " "), lambda words: _phrases(words, matching.shingle_words))
+    own_shingles = let(
+        F.split("window", " "), lambda words: _phrases(words, matching.shingle_words)
+    )
     tokens = materialize(
         windows.select("window")
         .distinct()
@@ -111,7 +113,9 @@ def _search(
     widths = widths or [matching.shingle_words]
     bloom = _bloom_filter(tokens, max(min(count, matching.max_filter_bytes // 8), 1))
     scan = over_texts(partial(_passages, bloom=bloom, widths=widths, matching=matching), _SCANNED)
-    scanned = materialize(docs.select("doc_id", row_key().alias("row_key"), fields_of(scan("text"))))
+    scanned = materialize(
+        docs.select("doc_id", row_key().alias("row_key"), fields_of(scan("text")))
+    )
 
     occurrences = _occurrences(scanned, widths, matching)
     candidates = occurrences.join(_prefixes(tokens, occurrences, matching), "shingle")
@@ -171,7 +175,8 @@ def _verified(candidates: DataFrame, matching: Matching) -> DataFrame:
     overlap = F.size(F.filter(F.zip_with(*pairs, lambda a, b: a == b), lambda same: same))
     contained = F.when(has_room, (seen == wanted) | (overlap >= F.col("needed")))
     start = F.col("position") - F.col("offset")
-    return candidates.where(contained).select("row_key", "window", span(start, start + length).alias("hit"))
+    hit = span(start, start + length).alias("hit")
+    return candidates.where(contained).select("row_key", "window", hit)
 
 
 def _bloom_filter(tokens: DataFrame, cells: int) -> Broadcast:
@@ -220,5 +225,7 @@ def _passages(texts: pa.Array, bloom: Broadcast, widths: list[int], matching: Ma
     spans = np.hstack(found)
     text, starts, ends = union_spans(*spans[:, np.argsort(spans[1])])
     kept = words.vocabulary.take(words.ids[ranges(starts, ends - starts)]).cast(pa.string())
-    passages = structs(start=starts - words.bounds[text], words=lists(bounds_of(ends - starts), kept))
+    passages = structs(
+        start=starts - words.bounds[text], words=lists(bounds_of(ends - starts), kept)
+    )
     return structs(n_words=np.diff(words.bounds), passages=lists_by(text, len(texts), passages))

@@ -106,7 +106,7 @@ def train_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, the likeliest language of each whole ``text``, and its posterior ``score``.
+    """Add ``lang_pred``, the likeliest language of each ``text``, and its posterior ``score``.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text under a model
     that learned no language. A tie goes to the language that sorts first. No other column is read,
@@ -212,7 +212,8 @@ def _expect_pieces(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Itera
     for batch in batches:
         for rows in chunks(batch["word"], _LATTICE_CELLS // 4):
             lattice = _Lattice(trie, batch["word"][rows])
-            language, uses = (batch[name][rows].to_numpy()[lattice.word] for name in ("language", "uses"))
+            language = batch["language"][rows].to_numpy()[lattice.word]
+            uses = batch["uses"][rows].to_numpy()[lattice.word]
             cells = lattice.piece * log_probabilities.shape[1] + language
             weights = log_probabilities.ravel()[cells]
             before, after = lattice.forward(weights), lattice.backward(weights)

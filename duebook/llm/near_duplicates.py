@@ -140,7 +140,8 @@ def _block(blocks: Column | str) -> Column:
 def _ring_tiles(crowds: DataFrame) -> DataFrame:
     """Tile n holds blocks n and n + 1. Two blocks make a single tile."""
     own = _block("blocks")
-    tiles = F.when(F.col("blocks") <= 2, F.lit([0])).otherwise(F.array(own, F.pmod(own - 1, "blocks")))
+    neighbouring = F.array(own, F.pmod(own - 1, "blocks"))
+    tiles = F.when(F.col("blocks") <= 2, F.lit([0])).otherwise(neighbouring)
     return crowds.withColumns({"component": F.col("node"), "tile": F.explode(tiles)})
 
 

@@ -70,7 +70,9 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
         .agg(ordered.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("ids"),
+            F.aggregate(
+                "parts.ids", F.lit(b""), lambda head, ids: F.concat(head, ids)
+            ).alias("ids"),
             F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"),
         )
     )
@@ -94,8 +96,8 @@ def _close_gaps(places: DataFrame, capacity: int, max_exchanges: int) -> DataFra
 
 
 def _summary(places: DataFrame) -> Row:
-    partitions = places.select("pack_partition", "partition_sequences", "partition_bound").distinct()
-    return partitions.selectExpr(
+    partitions = places.select("pack_partition", "partition_sequences", "partition_bound")
+    return partitions.distinct().selectExpr(
         f"count_if({_HAS_GAP}) AS gaps",
         "sum(partition_sequences) AS sequences",
         f"sum(partition_sequences) FILTER (WHERE {_HAS_GAP}) AS sequences_with_gap",

@@ -59,7 +59,9 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         chat.parse_turns(F.col("text")).alias("turns"),
         chat.text_under_loss(F.col("text"), F.col("loss_spans")).alias("loss"),
     )
-    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn["role"], turn["text"]))
+    lines = F.transform(
+        "turns", lambda turn: F.format_string("%s\n%s\n", turn["role"], turn["text"])
+    )
     return examples.select("*", fields_of(read_back)).select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),

@@ -10,7 +10,6 @@ Everything is a column expression on one row: there is no shuffle and no Python
 
 from __future__ import annotations
 
-import codecs
 import math
 import re
 import string
@@ -20,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.columns import between, let, merged, or_empty, running, with_fields
+from duebook.llm.columns import between, excerpts, let, merged, or_empty, running, with_fields
 
 ENTROPY = "entropy"
 # Entropy is summed in whole units of this many to a bit, so a long candidate gathers no drift.
@@ -143,7 +142,8 @@ def redact_secrets(
     text = F.col("text")
 
     def cleaned(spans: Column) -> Column:
-        return F.when(F.size(spans) == 0, text).otherwise(F.array_join(_outside(text, spans), marker))
+        rest = excerpts(text, between(spans, F.length(text)))
+        return F.when(F.size(spans) == 0, text).otherwise(F.array_join(rest, marker))
 
     redacted = with_fields(docs, F.struct(let(merged(scanner.spans(text)), cleaned).alias("text")))
     return redacted.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
@@ -202,22 +202,10 @@ def _find(text: Column, regex: str, rank: int, accept: Callable[[Column], Column
         ends = running(F.zip_with(gaps, matches, lambda gap, it: F.length(gap) + F.length(it)))
 
         def span(match: Column, end: Column) -> Column:
-            start = (end - F.length(match)).alias("start")
-            return F.when(accept(match), F.struct(start, F.lit(rank).alias("rank"), end.alias("end")))
+            start, kind = (end - F.length(match)).alias("start"), F.lit(rank).alias("rank")
+            return F.when(accept(match), F.struct(start, kind, end.alias("end")))
 
         spans = F.filter(F.zip_with(matches, ends, span), lambda found: found.isNotNull())
         return F.when(F.size(matches) > 0, spans).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(regex), 0), located)
-
-
-def _outside(text: Column, spans: Column) -> Column:
-    """The stretches of text before, between and after disjoint, sorted spans."""
-
-    def cut(wide: Column, gap: Column) -> Column:
-        part = wide.substr(4 * gap["start"] + 1, 4 * (gap["end"] - gap["start"]))
-        return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), part), "UTF-32")
-
-    # In UTF-32 a position is found at once; in UTF-8 each cut would walk the text from its start.
-    gaps = between(spans, F.length(text))
-    return let(F.encode(text, "UTF-32"), lambda wide: F.transform(gaps, lambda gap: cut(wide, gap)))

@@ -61,12 +61,10 @@ def shuffle_into_shards(
         tally = tally.unionByName(_numbered_copies(hot).withColumn("copies", F.lit(1)))
 
     bucket = F.pmod(F.xxhash64("key", "copy"), buckets).cast("int").alias("bucket")
-    # This window sees one row per task of the second pass.
-    starts = (
-        tally.groupBy(bucket)
-        .agg(F.sum("copies").alias("held"))
-        .select("bucket", (F.sum("held").over(Window.orderBy("bucket")) - F.col("held")).alias("at"))
-    )
+    # This window and the broadcast below hold one row per task of the second pass.
+    ahead = F.sum("held").over(Window.orderBy("bucket")) - F.col("held")
+    held = tally.groupBy(bucket).agg(F.sum("copies").alias("held"))
+    starts = held.select("bucket", ahead.alias("at"))
     permuted = _permuted(records.withColumn("bucket", bucket), buckets, seed)
     placed = permuted.join(F.broadcast(starts), "bucket").selectExpr(
         INPUT,
@@ -89,7 +87,8 @@ def _content_hash(rows: DataFrame, seed: int) -> Column:
     """Hashing skips nulls and refuses maps, so nulls are marked and maps are hashed as JSON."""
     values = []
     for place, (_, type_name) in enumerate(rows.dtypes):
-        values += [rows[place].isNull(), F.to_json(rows[place]) if "map<" in type_name else rows[place]]
+        value = rows[place]
+        values += [value.isNull(), F.to_json(value) if "map<" in type_name else value]
     return F.xxhash64(F.lit(seed), *values)
 
 

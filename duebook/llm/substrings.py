@@ -73,7 +73,9 @@ def remove_repeated_substrings(
         unique = materialize(_fresh_spans(_runs_of_single_anchors(texts, window_bytes)))
         suspects = F.transform(
             _under_other_windows(F.col("bytes"), window_bytes),
-            lambda at: F.struct(at["start"].alias("start"), _part(F.col("bytes"), at).alias("bytes")),
+            lambda at: F.struct(
+                at["start"].alias("start"), _part(F.col("bytes"), at).alias("bytes")
+            ),
         )
         stretches = texts.join(unique, _DOCUMENT, "left").select(*_DOCUMENT, F.inline(suspects))
         earliest = _earliest_runs(stretches, window_bytes, collection_fragments)

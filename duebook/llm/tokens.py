@@ -71,7 +71,9 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     return pa.concat_arrays([ids(texts[rows]) for rows in chunks(texts, 2**14)])
 
 
-def _flat_ids(memo: WordMemo, distinct: pa.Array, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _flat_ids(
+    memo: WordMemo, distinct: pa.Array, uses: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     encoded = memo.values(distinct).take(uses)
     return encoded.flatten().to_numpy(), encoded.offsets.to_numpy().astype(np.int64)
 

@@ -28,7 +28,9 @@ def test_parts_become_numbered_placeholders_with_references_and_token_counts(spa
         part("audio", seconds=float("nan")),
         part(None, "Done."),
     ]
-    messages = [(1, 1, "assistant", answered, "x"), (1, 0, "user", asked, "x"), (1, 2, None, None, "x")]
+    messages = [
+        (1, 1, "assistant", answered, "x"), (1, 0, "user", asked, "x"), (1, 2, None, None, "x")
+    ]
     formatted = format_conversations(spark.createDataFrame(messages, MESSAGES))
     assert not runs_python(formatted) and plan_of(formatted).count("Exchange") == 1
     (example,) = formatted.collect()
@@ -52,7 +54,9 @@ def test_parts_become_numbered_placeholders_with_references_and_token_counts(spa
 
 def test_hostile_and_odd_turns_are_read_back_exactly(spark):
     draw = random.Random(1)
-    bits = ["<", "\\", "/", "turn>", "role>", "</turn>\n", "<turn><role>", "image:", "\n", "$1", "😀"]
+    bits = [
+        "<", "\\", "/", "turn>", "role>", "</turn>\n", "<turn><role>", "image:", "\n", "$1", "😀"
+    ]
     texts = ["".join(draw.choices(bits, k=draw.randrange(12))) for _ in range(600)]
     roles = ["user", "assistant", "assistant", None, "</role>\n"]
     rows = [
@@ -63,7 +67,11 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark):
 
     expected = {}
     for conv_id in {row[0] for row in rows}:
-        own = [(turn is None, turn or 0, role or "", text or "") for c, turn, role, text in rows if c == conv_id]
+        own = [
+            (turn is None, turn or 0, role or "", text or "")
+            for c, turn, role, text in rows
+            if c == conv_id
+        ]
         expected[conv_id] = [(role, text) for _, _, role, text in sorted(own)]
     found = rows_of(conversation_digests(spark.createDataFrame(rows, TURNS)))
     assert len(found) == len(expected)

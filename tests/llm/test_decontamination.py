@@ -55,7 +55,9 @@ def overlap(text, percent):
                 seen = words[at : at + len(window)]
                 if known.isdisjoint(seen):
                     continue
-                if 100 * sum(a == b for a, b in zip(phrases(seen, 5), wanted)) >= percent * len(wanted):
+                if 100 * sum(
+                    a == b for a, b in zip(phrases(seen, 5), wanted)
+                ) >= percent * len(wanted):
                     hit |= set(range(at, at + len(window)))
                     items.add(item_id)
     return len(words), len(hit), sorted(items - {None}), bool(hit)

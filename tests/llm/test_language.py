@@ -56,7 +56,9 @@ def test_odd_texts_ties_and_the_far_end_of_a_long_text(spark, docs_of):
     cases += [("zy" * 10_000, "y"), ("aba " * 20_000 + "zzy " * 200_000, "y")]
     found = identify_languages(docs_of([(None, text) for text, _ in cases], "score", "lang"), model)
     assert_same_rows(
-        found.selectExpr("text", "lang_pred", "IF(lang_pred = 'und', score = 0, score BETWEEN .9 AND 1)"),
+        found.selectExpr(
+            "text", "lang_pred", "IF(lang_pred = 'und', score = 0, score BETWEEN .9 AND 1)"
+        ),
         [(*case, True) for case in cases],
     )
     assert identify_languages(docs_of([]), model).collect() == []

@@ -47,10 +47,18 @@ def test_the_threshold_chains_short_texts_and_odd_rows(docs_of):
     chain = [prose(2, 200)]
     for seed in range(8):
         chain.append(edited(chain[-1], seed, 2))
-    texts = [prose(1, 104), prose(1, 89), prose(3, 104), prose(3, 88), *chain, *ODD_TEXTS, *ODD_TEXTS]
+    texts = [
+        prose(1, 104), prose(1, 89), prose(3, 104), prose(3, 88), *chain, *ODD_TEXTS, *ODD_TEXTS
+    ]
     texts += ["A b", "a\tB", "b a", "é", "É", "x " * 9, "x " * 5, "x " * 4]
     texts += [prose(4, 200_000), edited(prose(4, 200_000), 1, 100)]
-    rows = [*numbered(texts, -2), (None, chain[3]), (None, prose(5, 50)), (0, prose(6, 50)), (-2, texts[0])]
+    rows = [
+        *numbered(texts, -2),
+        (None, chain[3]),
+        (None, prose(5, 50)),
+        (0, prose(6, 50)),
+        (-2, texts[0]),
+    ]
     found = find_near_duplicates(docs_of(rows, "kept", "node", "row_key"), Similarity(85))
     assert_same_rows(found, groups(rows, 85))
 

@@ -65,7 +65,9 @@ def test_the_bound_sees_more_than_the_total_length():
 def test_exchanges_save_sequences_and_every_certificate_holds(spark):
     draw = random.Random(3)
     lengths = [draw.randint(15, 60) for _ in range(900)] + [100, 0, None]
-    pieces = spark.createDataFrame([(n, "own", "own") for n in lengths], "length long, row string, offset string")
+    pieces = spark.createDataFrame(
+        [(n, "own", "own") for n in lengths], "length long, row string, offset string"
+    )
     plain = sequences_of(pack_pieces(pieces, 100, 60, max_exchanges=0).collect(), 100)
     placed = pack_pieces(pieces, 100, 60).collect()
     assert len(sequences_of(placed, 100)) < len(plain)
@@ -110,5 +112,7 @@ def test_a_full_memo_still_gives_every_value(spark, capacity_bytes):
 
 def test_repeated_rows_null_ids_and_no_rows(docs_of):
     placed = packing_plan(docs_of([(1, "a b"), (1, "a b"), (None, None)])).collect()
-    assert [[row.length for row in rows] for rows in sequences_of(placed, 4096).values()] == [[3, 3, 1]]
+    assert [
+        [row.length for row in rows] for rows in sequences_of(placed, 4096).values()
+    ] == [[3, 3, 1]]
     assert packing_plan(docs_of([])).collect() == []

@@ -46,7 +46,9 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     for (_, stage), rows in zip(corpus_pipeline.STAGES, expected):
         docs = materialize(stage(spark, docs, folder))
         assert docs.dtypes == columns
-        assert_same_rows(docs.drop("lang", "n_chars"), [(*row, *["own"] * len(CLASHING)) for row in rows])
+        assert_same_rows(
+            docs.drop("lang", "n_chars"), [(*row, *["own"] * len(CLASHING)) for row in rows]
+        )
     assert docs.where("n_chars = length(text)").count() == len(final)
 
     tokenizer, pieces = Tokenizer.from_file(str(vocabulary_file(PACKING_TOKENIZER))), []

@@ -25,7 +25,10 @@ from duebook.llm.secrets import (
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.texts import ODD_TEXTS, numbered, plan_of, runs_python
 
-ASSIGN = r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = (
+    r"(?ia)(password|passwd|secret|token|api_?key)"
+    r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 KINDS = ["assign", "access", "hex", "entropy"]
 RANDOM_KEY = "q8Zr3Lk0Xw7Tn2Vb5Mh9Jd4Pc6Gy1Fs"
 
@@ -37,8 +40,12 @@ def peak(run, width):
 
 def findings(text):
     text, found = text or "", set()
-    for rank, (regex, group, least) in enumerate([(ASSIGN, 2, 6), ("AKIA[A-Z0-9]+", 0, 20), ("[0-9a-f]+", 0, 24)]):
-        found |= {(m.start(), rank, m.end()) for m in re.finditer(regex, text) if len(m[group]) >= least}
+    for rank, (regex, group, least) in enumerate(
+        [(ASSIGN, 2, 6), ("AKIA[A-Z0-9]+", 0, 20), ("[0-9a-f]+", 0, 24)]
+    ):
+        found |= {
+            (m.start(), rank, m.end()) for m in re.finditer(regex, text) if len(m[group]) >= least
+        }
     for of in CHARACTER_CLASSES:
         for run in re.finditer(f"[{re.escape(of.alphabet)}]{{{of.window},}}", text):
             excused = any(re.search(regex, run[0]) for regex in ALLOW_LIST)
@@ -49,7 +56,10 @@ def findings(text):
 
 def redacted(text):
     secret = {at for _, start, end in findings(text) for at in range(start, end)}
-    kept = (c if at not in secret else "" if at - 1 in secret else "[REDACTED]" for at, c in enumerate(text or ""))
+    kept = (
+        c if at not in secret else "" if at - 1 in secret else "[REDACTED]"
+        for at, c in enumerate(text or "")
+    )
     return text and "".join(kept)
 
 
@@ -81,7 +91,9 @@ def test_incremental_entropy_equals_recounting(docs_of, of):
     draw = random.Random(5)
     runs = ["".join(draw.choices(of.alphabet[:n], k=of.window + n % 7 * 9)) for n in range(1, 60)]
     found = docs_of(numbered(runs)).select("doc_id", peak_entropy(F.col("text"), of).alias("bits"))
-    assert [bits for _, bits in rows_of(found)] == pytest.approx([peak(run, of.window) for run in runs], abs=1e-7)
+    assert [bits for _, bits in rows_of(found)] == pytest.approx(
+        [peak(run, of.window) for run in runs], abs=1e-7
+    )
 
 
 def test_the_allow_list_excuses_names_but_not_keys(docs_of):
@@ -89,7 +101,10 @@ def test_the_allow_list_excuses_names_but_not_keys(docs_of):
     docs = docs_of(numbered([*harmless, "z" * 300 + RANDOM_KEY + "z" * 300, "token=EXAMPLE"]))
 
     def counts(scanner):
-        return [len(spans) for _, spans in rows_of(scan_secrets(docs, scanner), "doc_id", "secret_spans")]
+        return [
+            len(spans)
+            for _, spans in rows_of(scan_secrets(docs, scanner), "doc_id", "secret_spans")
+        ]
 
     assert counts(Scanner()) == [0, 0, 1, 1]
     assert counts(Scanner(allow_list=())) == [1, 1, 1, 1]

@@ -17,7 +17,9 @@ from tests.llm.texts import ODD_TEXTS, numbered, runs_python
 def assert_even_and_gapless(rows, shards):
     counts = Counter(row.shard for row in rows)
     assert set(counts) <= set(range(shards))
-    assert {counts[shard] for shard in range(shards)} <= {len(rows) // shards, -(-len(rows) // shards)}
+    assert {counts[shard] for shard in range(shards)} <= {
+        len(rows) // shards, -(-len(rows) // shards)
+    }
     places = sorted((row.shard, row.slot) for row in rows)
     assert places == [(shard, slot) for shard in range(shards) for slot in range(counts[shard])]
 
@@ -30,7 +32,9 @@ def test_the_files_hold_every_row_once_and_in_order(docs_of, tmp_path):
     assert not runs_python(sharded)
     written = write_shards(sharded, str(tmp_path / "shards")).collect()
     assert Counter((row.doc_id, row.text) for row in written) == Counter(rows)
-    assert all((row.key, row.bucket, row.tags) == ("own", "own", {"a": row.doc_id}) for row in written)
+    assert all(
+        (row.key, row.bucket, row.tags) == ("own", "own", {"a": row.doc_id}) for row in written
+    )
     assert_even_and_gapless(written, 7)
     for file in tmp_path.glob("shards/shard=*/*.parquet"):
         assert set(np.diff(pq.ParquetFile(file).read(["slot"])["slot"])) <= {1}

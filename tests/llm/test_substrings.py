@@ -23,7 +23,9 @@ from tests.llm.texts import ODD_TEXTS, edited, numbered, prose
 def assert_equals_a_set_of_windows(docs, window, **options):
     result = remove_repeated_substrings(docs, window, **options)
     rows = result.withColumn("tie", F.xxhash64("text")).collect()
-    assert Counter((row.doc_id, row.text) for row in rows) == Counter(docs.select("doc_id", "text").collect())
+    assert Counter((row.doc_id, row.text) for row in rows) == Counter(
+        docs.select("doc_id", "text").collect()
+    )
     seen, removed = set(), {}
     for row in sorted(rows, key=lambda row: (row.doc_id is None, row.doc_id or 0, row.tie)):
         data = (row.text or "").encode()
@@ -41,7 +43,10 @@ def assert_equals_a_set_of_windows(docs, window, **options):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from([0, 1, 255]), max_size=9).map(bytes), max_size=6), st.integers(1, 20))
+@given(
+    st.lists(st.lists(st.sampled_from([0, 1, 255]), max_size=9).map(bytes), max_size=6),
+    st.integers(1, 20),
+)
 def test_columns_build_the_same_arrays_as_sorting(strings, block):
     expected = sorted((s[at:], n, at) for n, s in enumerate(strings) for at in range(len(s) + 1))
     found = [

@@ -19,7 +19,9 @@ def labelled_urls(seed, count):
     draw = random.Random(seed)
     for _ in range(count):
         blocked = draw.random() < 0.3
-        topic = draw.choice(["casino", "pills", "betting"] if blocked else ["news", "wiki", "garden"])
+        topic = draw.choice(
+            ["casino", "pills", "betting"] if blocked else ["news", "wiki", "garden"]
+        )
         noise = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=5))
         host, path = draw.sample([topic + noise[:2], noise], 2)
         yield f"https://{host}.test/{path}/{draw.randrange(999)}", blocked
@@ -39,7 +41,13 @@ def test_held_out_urls_are_judged_right(spark, model):
 def test_the_longest_rule_decides_and_odd_urls_are_parsed(spark, model):
     long_path = "/" + "é" * 100_000
     cases = [
-        ("http://A.Example.NET/en/x?q=/de/#f", "a.example.net", "/en/x", "example.net/en/", "allow"),
+        (
+            "http://A.Example.NET/en/x?q=/de/#f",
+            "a.example.net",
+            "/en/x",
+            "example.net/en/",
+            "allow",
+        ),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("http://badexample.net/en/", "badexample.net", "/en/", "net/", "block"),
         ("http://casino.org/fr/pills", "casino.org", "/fr/pills", "org/fr/", "allow"),
@@ -52,20 +60,29 @@ def test_the_longest_rule_decides_and_odd_urls_are_parsed(spark, model):
         (None, "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
-    pages = spark.createDataFrame([(case[0], 1, 1, 1) for case in cases], "url string, host int, features int, probability int")
+    pages = spark.createDataFrame(
+        [(case[0], 1, 1, 1) for case in cases],
+        "url string, host int, features int, probability int",
+    )
     judged = judge_urls(pages, model, URL_RULES)
     found = judged.select("url", "host", "path", "rule", "verdict", "features")
     assert_same_rows(found, [(*case, 1) for case in cases])
     assert judge_urls(pages.limit(0), model).collect() == []
 
 
-@pytest.mark.parametrize(("rows", "verdict"), [([], "allow"), ([("http://a.test/", True)], "block")])
+@pytest.mark.parametrize(
+    ("rows", "verdict"), [([], "allow"), ([("http://a.test/", True)], "block")]
+)
 def test_a_model_without_two_classes_is_constant(spark, rows, verdict):
     constant = train_url_model(spark.createDataFrame(rows, LABELLED).coalesce(1))
-    assert values_of(judge_urls(spark.sql("SELECT 'http://b.test/' url"), constant), "verdict") == [verdict]
+    assert values_of(
+        judge_urls(spark.sql("SELECT 'http://b.test/' url"), constant), "verdict"
+    ) == [verdict]
 
 
 def test_rules_equal_their_sql_in_one_scan(spark, model, supplied, supplied_sql):
     judged = judge_urls(read_corpus_table(spark, supplied, "pages"), model, URL_RULES)
     assert not runs_python(judged) and "Exchange" not in plan_of(judged)
-    assert_same_rows(judged.select("page_id", "host", "path", "rule"), supplied_sql(definition("url_rules")))
+    assert_same_rows(
+        judged.select("page_id", "host", "path", "rule"), supplied_sql(definition("url_rules"))
+    )
