@@ -83,7 +83,9 @@ def add_commands(commands: Commands) -> None:
 
     remind = commands.add("remind", "prepare notices and the digest", _remind, _source, day, letter)
     remind.add_argument("outbox")
-    mail = commands.add("mailing", "prepare addressed overdue messages", _mail, _source, day, letter)
+    mail = commands.add(
+        "mailing", "prepare addressed overdue messages", _mail, _source, day, letter
+    )
     mail.add_argument("outbox")
     compare = commands.add("compare", "list how two versions of a store differ", _compare, _listing)
     compare.add_argument("old", type=int, help="a version's number")

@@ -34,7 +34,9 @@ def load_ledger(draft: Draft, lines: Ledger, now: datetime) -> None:
     judged = judge_load(lines)
     loaded = judged.where(F.col("outcome") == LOADED)
     tables = [contents(entity, with_stamps(loaded.rows(entity), now)) for entity in ENTITIES]
-    draft.write(*chain(*tables), *_refused(judged, LOADED), Replace(LOAD_OUTCOMES, _outcomes(judged)))
+    draft.write(
+        *chain(*tables), *_refused(judged, LOADED), Replace(LOAD_OUTCOMES, _outcomes(judged))
+    )
 
 
 def append_books(draft: Draft, lines: Ledger, now: datetime) -> None:
@@ -49,9 +51,13 @@ def append_books(draft: Draft, lines: Ledger, now: datetime) -> None:
         rows = judged.rows(entity).where(F.col("outcome") == APPENDED)
         if entity.parent:
             rows = rows.withColumn(entity.parent.id, F.col("ledger_parent_id"))
-        additions += inserts(entity, with_stamps(rows.withColumn(entity.id, F.col("ledger_id")), now))
+        additions += inserts(
+            entity, with_stamps(rows.withColumn(entity.id, F.col("ledger_id")), now)
+        )
     outcomes = _outcomes(judged, "ledger_id", "ledger_parent_id")
-    draft.write(*additions, *_refused(judged, APPENDED, MATCHED), Replace(APPEND_OUTCOMES, outcomes))
+    draft.write(
+        *additions, *_refused(judged, APPENDED, MATCHED), Replace(APPEND_OUTCOMES, outcomes)
+    )
 
 
 def _refused(judged: Ledger, *accepted: str) -> list[Change]:

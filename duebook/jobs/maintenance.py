@@ -117,8 +117,9 @@ def _unmerged(draft: Draft, table: Table) -> DataFrame:
     now, merged = draft.tables[table.name], draft.tables.get(_as_merged(table))
     rows = now.apart_from(merged).read(draft.spark)
     if merged and (replaced := merged.apart_from(now)).folders:
-        signed = [rows.selectExpr("*", "1 AS sign"), replaced.read(draft.spark).selectExpr("*", "-1 AS sign")]
-        rows = stack(signed).groupBy(*table.fields).agg(F.sum("sign").alias("net")).where("net != 0")
+        before = replaced.read(draft.spark).selectExpr("*", "-1 AS sign")
+        alike = stack([before, rows.selectExpr("*", "1 AS sign")]).groupBy(*table.fields)
+        rows = alike.agg(F.sum("sign").alias("net")).where("net != 0")
     return rows.select("invoice_id", F.lit(table.side).alias("side"))
 
 

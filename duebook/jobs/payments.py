@@ -32,7 +32,9 @@ def record_payments(draft: Draft, lines: DataFrame, now: datetime) -> None:
     lines = unjudged(lines, draft.read(_JUDGED_LINES, "content_hash binary"))
     judged = materialize(judge_payments(draft.ledger(), lines))
     is_recorded = F.col("outcome") == RECORDED
-    numbered = with_new_ids(judged.where(is_recorded), draft.newest().payments, PAYMENTS.id, ["line_id"])
+    numbered = with_new_ids(
+        judged.where(is_recorded), draft.newest().payments, PAYMENTS.id, ["line_id"]
+    )
     payments = materialize(with_stamps(numbered, now))
     reasons = judged.where(~is_recorded).select("line_id", "outcome", "broken_rule")
     draft.write(
@@ -46,13 +48,19 @@ def record_payments(draft: Draft, lines: DataFrame, now: datetime) -> None:
 def payment_outcomes(version: Version) -> DataFrame:
     """What became of every line, and for a recorded one what now remains on its invoice."""
     ledger = version.ledger()
-    recorded = materialize(appended_rows(ledger.payments, version.read(RECORDED_LINES), PAYMENTS.id))
+    recorded = materialize(
+        appended_rows(ledger.payments, version.read(RECORDED_LINES), PAYMENTS.id)
+    )
     wanted = recorded.select(*INVOICE).distinct()
-    paid = paid_by_invoice(ledger.with_rows(PAYMENTS, ledger.payments.join(wanted, INVOICE, "semi")))
+    paid = paid_by_invoice(
+        ledger.with_rows(PAYMENTS, ledger.payments.join(wanted, INVOICE, "semi"))
+    )
     remaining = (
         ledger.invoices.join(wanted, INVOICE, "semi")
         .join(paid, INVOICE, "left")
-        .select(*INVOICE, (F.col("total_amount") - or_zero("paid_amount")).alias("remaining_amount"))
+        .select(
+            *INVOICE, (F.col("total_amount") - or_zero("paid_amount")).alias("remaining_amount")
+        )
     )
     refused = version.read(REFUSED_LINES).select("line_id", "side", "outcome")
     return shaped(

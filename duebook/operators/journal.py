@@ -26,7 +26,9 @@ def postings(ledger: Ledger) -> DataFrame:
     method = F.col("payment_method")
     money = F.when(method == "Cash", "CASH").when(method == NETTING, "NETTING").otherwise("BANK")
     control, taxes, trade = (_by_side(*accounts) for accounts in (_CONTROL, _TAX, _TRADE))
-    invoices = _entries(ledger.live.invoices, "invoice", (control, total), (taxes, -tax), (trade, tax - total))
+    invoices = _entries(
+        ledger.live.invoices, "invoice", (control, total), (taxes, -tax), (trade, tax - total)
+    )
     payments = _entries(partner_payments(ledger), "payment", (control, -paid), (money, paid))
     lines = of_live_partners(stack([invoices, payments]), ledger).select("*", F.inline("legs"))
     return shaped(

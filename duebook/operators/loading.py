@@ -57,7 +57,7 @@ def _refusals(lines: DataFrame, entity: Entity, parents: DataFrame | None) -> Da
     checked = lines.withColumn("broken_rule", rule)
 
     outcome = F.when(F.col("broken_rule").startswith(PARENT), ORPHAN).otherwise(INVALID)
-    broken = checked.dropna(subset="broken_rule").select("line_id", outcome.alias("outcome"), "broken_rule")
+    broken = checked.select("line_id", outcome.alias("outcome"), "broken_rule").dropna()
     repeated = F.when(F.bool_or(F.col("column_name") == entity.id), entity.id).otherwise(entity.key)
     repeats = (
         clashing_lines(checked.where("broken_rule IS NULL"), entity)
@@ -79,10 +79,14 @@ def judge_append(lines: Ledger, ledger: Ledger) -> Ledger:
     loadable = judge_load(lines)
     placed: dict[Entity, DataFrame] = {}
     for entity in ENTITIES:
-        rows = materialize(_compared(loadable.rows(entity), entity, ledger, placed.get(entity.parent)))
+        rows = materialize(
+            _compared(loadable.rows(entity), entity, ledger, placed.get(entity.parent))
+        )
         is_new = F.col("outcome") == APPENDED
         stored_ids = ledger.rows(entity).withColumnRenamed(entity.id, "ledger_id")
-        new = with_new_ids(rows.where(is_new).drop("ledger_id"), stored_ids, "ledger_id", ["line_id"])
+        new = with_new_ids(
+            rows.where(is_new).drop("ledger_id"), stored_ids, "ledger_id", ["line_id"]
+        )
         placed[entity] = materialize(new).unionByName(rows.where(~is_new))
     return Ledger(placed.__getitem__)
 

@@ -42,7 +42,9 @@ def settle_in_order(pairs: DataFrame, max_replayed: int = MAX_REPLAYED_PAIRS) ->
         marked = _with_sharing(pending)
         amount = F.least("open_ar", "open_ap")
         alone = marked.where("NOT shares").withColumn("netted_amount", amount).select(*_SETTLED)
-        turns = over_groups(marked.where("shares"), ["company"], ["request_id"], count, turn=position())
+        turns = over_groups(
+            marked.where("shares"), ["company"], ["request_id"], count, turn=position()
+        )
         due = alone.unionByName(_replay(turns.where(F.col("turn") <= max_replayed)))
         if count <= max_replayed:
             return stack([*settled, due]).where("netted_amount > 0")

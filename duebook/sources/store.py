@@ -70,7 +70,9 @@ class StoredTable:
         return spark.read.schema(self.schema).parquet(*self.folders)
 
     def only(self, ranges: Iterable[str]) -> StoredTable:
-        return replace(self, partitions={n: self.partitions[n] for n in ranges if n in self.partitions})
+        return replace(
+            self, partitions={n: self.partitions[n] for n in ranges if n in self.partitions}
+        )
 
     def apart_from(self, other: StoredTable | None) -> StoredTable:
         """Without the folders that ``other`` has too, in which two versions cannot differ."""
@@ -97,6 +99,9 @@ class Append:
     table: str
     rows: DataFrame
 
+    def revise(self, stored: DataFrame) -> DataFrame:
+        return stored.unionByName(self.rows)
+
 
 @dataclass(frozen=True)
 class Rewrite:
@@ -230,12 +235,13 @@ class Draft(Version):
             new = StoredTable(schema_of(change.rows), _id_column(change), self.ids_per_partition)
             return self._add(name, new, change.rows, gather=bool(new.id_column))
         if old.borrowed:
-            rows = old.read(self.spark)
-            rows = rows.unionByName(change.rows) if isinstance(change, Append) else change.revise(rows)
-            return self._store(Replace(name, shaped(rows, old.schema)))
+            revised = change.revise(old.read(self.spark))
+            return self._store(Replace(name, shaped(revised, old.schema)))
         if isinstance(change, Append):
             return self._add(name, old, change.rows, gather=False)
-        touched = {str(n) for (n,) in change.touched.select(old.range_of_row()).distinct().collect()}
+        # At most one number for each partition of the table is collected.
+        ranges = change.touched.select(old.range_of_row()).distinct()
+        touched = {str(n) for (n,) in ranges.collect()}
         if not touched:
             return old
         revised = change.revise(old.only(touched).read(self.spark))

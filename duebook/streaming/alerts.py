@@ -68,7 +68,7 @@ def _work_off(draft: Draft, rows: DataFrame, ready: Column, ledger: Ledger) -> N
     due = rows.where(ready).where("NOT is_deleted")
     payments = materialize(_with_invoice(due.where("payment_id IS NOT NULL"), draft, ledger))
     waiting = stack([rows.where(~ready), payments.where("invoice IS NULL").drop("invoice")])
-    counted = payments.where("NOT invoice.is_deleted").withColumn("partner_id", F.col("invoice.partner_id"))
+    counted = payments.drop(*_OWNER).select("*", "invoice.*").where("NOT is_deleted")
     entries = as_entries(due.where("payment_id IS NULL"), counted)
     draft.write(Replace(_WAITING, waiting), *_alerts(draft, entries, ledger))
 

@@ -32,8 +32,12 @@ def test_a_bill_and_its_payments_are_posted_as_a_bookkeeper_would(spark, folder_
     ]
 
 
-@pytest.mark.parametrize(("lost", "place"), [("account = 'BANK'", "PAYMENT"), ("entry_id = 6", "control")])
-def test_a_journal_that_is_out_is_not_published(spark, folder_of, tmp_path, monkeypatch, lost, place):
+@pytest.mark.parametrize(
+    ("lost", "place"), [("account = 'BANK'", "PAYMENT"), ("entry_id = 6", "control")]
+)
+def test_a_journal_that_is_out_is_not_published(
+    spark, folder_of, tmp_path, monkeypatch, lost, place
+):
     monkeypatch.setattr(journal, "postings", lambda ledger: postings(ledger).where(~F.expr(lost)))
     store = TableStore(spark, str(tmp_path))
     with pytest.raises(ValueError, match=place):

@@ -106,7 +106,9 @@ def test_balances_follow_same_time_late_corrected_and_deleted_rows(spark, folder
         balances = store.apply(maintenance.refresh_balances).read(maintenance.INVOICE_BALANCES)
         return dict(rows_of(balances.where("side = 'AR'"), "invoice_id", "remaining_amount"))
 
-    owed = {1: 49_500_000, 2: 37_000_000, 3: 27_500_000, 4: 0, 5: 55_000_000, 6: 132_000_000, 7: 110}
+    owed = {
+        1: 49_500_000, 2: 37_000_000, 3: 27_500_000, 4: 0, 5: 55_000_000, 6: 132_000_000, 7: 110
+    }
     assert remaining_after(ingest_submissions, SUBMISSIONS, NOW) == owed
     owed[6] = 55_000_000
     assert remaining_after(net_requests, NETTING_REQUESTS, NOW) == owed

@@ -127,7 +127,9 @@ def test_shared_accounts_are_settled_like_a_loop_would(spark, tiny_slices, max_r
 
 def test_independent_pairs_are_not_replayed(spark, monkeypatch):
     replayed, replay = [], sequencing._replay
-    monkeypatch.setattr(sequencing, "_replay", lambda pairs: replayed.append(pairs) or replay(pairs))
+    monkeypatch.setattr(
+        sequencing, "_replay", lambda pairs: replayed.append(pairs) or replay(pairs)
+    )
     pairs = spark.range(5).selectExpr(
         "'' AS company",
         "id AS request_id",
@@ -135,7 +137,9 @@ def test_independent_pairs_are_not_replayed(spark, monkeypatch):
         "id AS supplier_id",
         *(f"CAST({amount} AS {MONEY_TOTAL}) AS open_{of}" for of, amount in (("ar", 7), ("ap", 5))),
     )
-    assert rows_of(settle_in_order(pairs), "request_id", "netted_amount") == list(enumerate([5, 5, 5, 5, 2]))
+    assert rows_of(
+        settle_in_order(pairs), "request_id", "netted_amount"
+    ) == list(enumerate([5, 5, 5, 5, 2]))
     assert [values_of(rows, "request_id") for rows in replayed] == [[3, 4]]
 
 

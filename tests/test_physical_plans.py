@@ -133,7 +133,11 @@ def test_a_hot_invoice_number_is_split_across_tasks(spark, data_folder, configur
     )
     configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
     judged = judge_submissions(read_ledger(spark, folder), forms)
-    tasks = Counter(task for task, number in rows_of(judged, F.spark_partition_id(), "invoice_number") if number == "X")
+    tasks = Counter(
+        task
+        for task, number in rows_of(judged, F.spark_partition_id(), "invoice_number")
+        if number == "X"
+    )
     assert max(tasks.values()) < tasks.total() / 8
 
     configure({"spark.sql.adaptive.skewJoin.enabled": "true"})
@@ -151,9 +155,13 @@ def test_slice_summaries_are_merged_in_parallel(spark, tiny_slices, plan_of, gro
     assert re.search(r"Exchange .*\n.*HashAggregate\(keys=\[_slice.*functions=\[sum", plan)
 
 
-def test_aging_needs_no_more_shuffles_after_an_update(spark, odd_folder, store_of, configure, plan_of):
+def test_aging_needs_no_more_shuffles_after_an_update(
+    spark, odd_folder, store_of, configure, plan_of
+):
     changes = read_table(spark, odd_folder, UPDATES)
     updated = store_of(odd_folder).apply(apply_updates, changes, RUN_TIME)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    before, after = (plan_of(aging(of, AR, RUN_DAY)) for of in (read_ledger(spark, odd_folder), updated.ledger()))
+    before, after = (
+        plan_of(aging(of, AR, RUN_DAY)) for of in (read_ledger(spark, odd_folder), updated.ledger())
+    )
     assert after.count("Exchange") == before.count("Exchange")
