@@ -42,8 +42,9 @@ def journal_faults(journal: DataFrame, ledger: Ledger) -> DataFrame:
     """Entries that do not balance, and sides whose control account differs from their aging."""
     aged = of_live_partners(invoice_balances(ledger), ledger)
     controls = journal.where(F.col("account").isin(*_CONTROL)).select("side", "signed_amount")
-    amounts = [journal, controls, aged.selectExpr("side", "-remaining_amount AS signed_amount")]
-    sums = stack(amounts).groupBy("entry_id", "entry_type", "side")
+    remaining = F.col("remaining_amount")
+    opposite = aged.select("side", _by_side(-remaining, remaining).alias("signed_amount"))
+    sums = stack([journal, controls, opposite]).groupBy("entry_id", "entry_type", "side")
     return sums.agg(F.sum("signed_amount").alias("difference")).where("difference != 0")
 
 
