@@ -46,7 +46,7 @@ class QualityRules:
     min_words: int = 20
     min_repeat_words: int = 8
     max_repeat_word_percent: int = 30
-    max_repeat_char_percent: int = 30
+    max_repeat_char_percent: int = 20
     max_longest_repeat: int = 200
 
     def first_broken(self) -> Column:

@@ -56,12 +56,14 @@ def test_each_rule_rejects_just_beyond_its_limit(docs_of):
         return f"{passage} {prose(7, filler)} {passage}"
 
     long_words = " ".join(letter * 40 for letter in "abcdefgh")
+    four_fifths = " ".join(f"{n:040d}" for n in range(64))
     cases = [
         (prose(1, 19), 0, "too_short"),
         (prose(1, 20), 0, None),
         (twice(prose(2, 15), 69), 15, "repeated_words"),
-        (twice(prose(2, 15, vocabulary=999), 70), 15, None),
-        (twice(long_words, 100), 8, "repeated_characters"),
+        (twice(" ".join("abcdefghijklmno"), 70), 15, None),
+        (f"{long_words} {four_fifths[1:]} {long_words}", 8, "repeated_characters"),
+        (f"{long_words} {four_fifths} {long_words}", 8, None),
         (twice(prose(3, 201), 2000), 201, "long_repeat"),
         (twice(prose(3, 200), 2000), 200, None),
     ]
@@ -70,7 +72,7 @@ def test_each_rule_rejects_just_beyond_its_limit(docs_of):
     assert found == [(n, longest, reason) for n, (_, longest, reason) in enumerate(cases)]
     kept = drop_low_quality(docs)
     assert plan_of(kept).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(kept)
-    assert rows_of(kept) == [(n, cases[n][0], "own", "own", "own") for n in (1, 3, 6)]
+    assert rows_of(kept) == [(n, cases[n][0], "own", "own", "own") for n in (1, 3, 5, 7)]
 
 
 def test_tables_without_words_or_rows(docs_of):
