@@ -7,10 +7,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2**20
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
 
 
 def over_texts(
@@ -20,14 +21,22 @@ def over_texts(
 
     Its first argument is the text, which the kernel gets with null as empty. Further arguments are
     cut into the same chunks. The kernel returns one value per text.
+
+    Unless the session has its own limit on Arrow batches, it is given a small one. Spark's default
+    leaves hundreds of megabytes of buffers outside the heap, in the JVM and in every worker.
     """
+    conf = SparkSession.active().conf
+    if conf.get(_BATCH_LIMIT, None) is None:
+        conf.set(_BATCH_LIMIT, _BATCH_BYTES)
 
     def apply(*columns: pa.Array) -> pa.Array:
         texts = columns[0].cast(pa.large_string()).fill_null("")
         arguments = (texts, *columns[1:])
-        return pa.concat_arrays(
-            [kernel(*(of[rows] for of in arguments)) for rows in chunks(texts, chunk_bytes)]
-        )
+        results = [kernel(*(of[rows] for of in arguments)) for rows in chunks(texts, chunk_bytes)]
+        # Workers outlive their tasks, and would otherwise keep the most that any of them needed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     apply.__name__ = getattr(kernel, "func", kernel).__name__.lstrip("_")
     return F.arrow_udf(apply, schema)

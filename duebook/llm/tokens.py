@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from functools import partial
 from pathlib import Path
@@ -49,6 +50,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: Path, end_id: int, max_tokens:
 
 
 def _load(definition: str) -> Tokenizer:
+    # A task has one core. A thread for each of the machine's would only take memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
