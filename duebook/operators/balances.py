@@ -35,7 +35,7 @@ def with_partner(rows: DataFrame, ledger: Ledger, *columns: str) -> DataFrame:
 
 def limited_to(ledger: Ledger, invoices: DataFrame) -> Ledger:
     """The ledger with only some of its ``invoices``, to work out their balances with less work."""
-    payments = narrowed(ledger.payments, invoices.select(*INVOICE))
+    payments = narrowed(ledger.payments, invoices, INVOICE)
     return ledger.with_rows(INVOICES, invoices).with_rows(PAYMENTS, payments)
 
 

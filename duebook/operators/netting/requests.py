@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from duebook.functions.money import or_zero
 from duebook.functions.text import match_key
 from duebook.ledger import Ledger
-from duebook.operators.balances import books_of, open_items
+from duebook.operators.balances import limited_to, open_items
 from duebook.operators.netting.sequencing import settle_in_order
 from duebook.operators.partners import partners_by_code
 from duebook.plans.frames import shaped, stack
 from duebook.plans.joins import lookup
-from duebook.plans.scratch import materialize, materialize_counted
+from duebook.plans.scratch import materialize, row_count
 from duebook.plans.windows import over_groups, running_sum
 from duebook.schema import ACCOUNT, AP, AR, MONEY_TOTAL, ROLES
 
@@ -27,17 +27,16 @@ class NettingPlan(NamedTuple):
     """The ``offsets`` to book, and the open ``items`` of the accounts that they concern.
 
     An offset has a ``request_id`` that orders it, the two accounts' ids and codes, a
-    ``payment_date`` and a positive ``netted_amount``.
+    ``payment_date`` and a positive ``netted_amount``. Both frames are materialized.
     """
 
     offsets: DataFrame
     items: DataFrame
-    item_count: int
 
     @property
     def most_steps(self) -> int:
-        """A bound on the items and both sides' offsets together: each offset uses up an account."""
-        return 3 * self.item_count
+        """The items and both sides' offsets together. Every payment uses up one of them."""
+        return row_count(self.items) + 2 * row_count(self.offsets)
 
 
 def both_accounts() -> Column:
@@ -80,6 +79,14 @@ def requested_accounts(judged: DataFrame) -> DataFrame:
     return judged.where("refusal IS NULL").select(both_accounts()).distinct()
 
 
+def _open_items_of(ledger: Ledger, accounts: DataFrame) -> DataFrame:
+    """The open invoices of ``accounts``, from one scan each of the invoices and the payments."""
+    item = [*ACCOUNT, "invoice_id", "invoice_date"]
+    theirs = ledger.live.invoices.join(accounts, ACCOUNT, "left_semi")
+    invoices = materialize(theirs.select(*item, "total_amount", "is_deleted"))
+    return materialize(open_items(limited_to(ledger, invoices)).select(*item, "remaining_amount"))
+
+
 def _open_totals(items: DataFrame) -> DataFrame:
     return items.groupBy(*ACCOUNT).agg(F.sum("remaining_amount").alias("open_amount"))
 
@@ -90,11 +97,7 @@ def plan_requests(ledger: Ledger, judged: DataFrame, day: date) -> NettingPlan:
     A request without a date is dated ``day``; the date changes no amount. A pair's first request
     uses up one of its two accounts, so asking for the pair again never nets anything.
     """
-    items, item_count = materialize_counted(
-        open_items(books_of(ledger, requested_accounts(judged))).select(
-            *ACCOUNT, "invoice_id", "invoice_date", "remaining_amount"
-        )
-    )
+    items = _open_items_of(ledger, requested_accounts(judged))
     pairs = (
         judged.where("refusal IS NULL")
         .groupBy("company", "customer_id", "supplier_id")
@@ -112,7 +115,7 @@ def plan_requests(ledger: Ledger, judged: DataFrame, day: date) -> NettingPlan:
         F.coalesce("netting_date", F.lit(day)).alias("payment_date"),
     )
     offsets = materialize(settle_in_order(pairs).join(labels, "request_id"))
-    return NettingPlan(offsets, items, item_count)
+    return NettingPlan(offsets, items)
 
 
 def request_outcomes(judged: DataFrame, plan: NettingPlan) -> DataFrame:

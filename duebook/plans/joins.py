@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.plans.frames import stack
+from duebook.plans.scratch import row_count
 
 MAX_BROADCAST_KEYS = 1_000_000
 _SALTS_PER_TASK = 4
@@ -41,16 +42,18 @@ def salted_lookup(
     return lookup(salted, repeated, ["salt", *keys]).drop("salt")
 
 
-def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def narrowed(rows: DataFrame, keys: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """Drop, during the scan, nearly all rows that ``keys`` does not name.
 
     This spares a small batch the shuffle of a large table. If the keys are too many to broadcast,
     all rows are kept, so use it only ahead of a join that drops the unwanted ones anyway. Only an
-    eight-byte hash of each key is broadcast, however long the key is.
+    eight-byte hash of each key is broadcast, however long the key is. The key is made of the
+    columns ``on``, by default all those of ``keys``.
     """
-    if keys.count() > MAX_BROADCAST_KEYS:
+    if row_count(keys) > MAX_BROADCAST_KEYS:
         return rows
-    key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
+    on = on or keys.columns
+    key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
     wanted = F.broadcast(keys.select(key_hash.alias("wanted_hash")))
     return rows.join(wanted, key_hash == F.col("wanted_hash"), "left_semi")
 

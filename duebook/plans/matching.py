@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.plans.scratch import row_count
 from duebook.plans.windows import latest, over_groups, running_sum
 from duebook.schema import MONEY_TOTAL
 
@@ -26,7 +27,7 @@ def match_in_order(
     grows with the sum of the queue lengths and not with their product. The items are counted
     unless they are known to be ``at_most`` so many.
     """
-    at_most = items.count() if at_most is None else at_most
+    at_most = row_count(items) if at_most is None else at_most
     queues = [*groups, "is_source"]
     laid = over_groups(items, queues, order, at_most, end=running_sum(F.col("amount")))
     stretches = laid.select(

@@ -8,14 +8,17 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from duebook.sources.paths import SharedPath
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _written: ContextVar[list[SharedPath] | None] = ContextVar("written", default=None)
+_tallies: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -46,14 +49,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     written = _written.get()
     if written is not None:
         written.append(SharedPath(spark, folder))
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    tally = Observation()
+    rows.observe(tally, F.count("*").alias("rows")).write.parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _tallies[table] = tally
+    return table
+
+
+def row_count(rows: DataFrame) -> int:
+    """The number of rows. A table from :func:`materialize` was counted as it was written."""
+    return _tallies[rows].get["rows"] if rows in _tallies else rows.count()
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """:func:`materialize`, and the number of rows, which is read from the files' footers."""
+    """:func:`materialize`, and the table's :func:`row_count`."""
     table = materialize(rows)
-    return table, table.count()
+    return table, row_count(table)
 
 
 @contextmanager

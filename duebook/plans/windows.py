@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from duebook.plans.scratch import materialize_counted
+from duebook.plans.scratch import materialize_counted, row_count
 
 MIN_SLICE_ROWS = "spark.duebook.window.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 20_000
@@ -112,7 +112,7 @@ def over_groups(
     say that there are ``at_most`` so many: they are then stored here, and only if they may need
     cutting. The result never depends on where the cuts fall.
     """
-    count = rows.count() if at_most is None else at_most
+    count = row_count(rows) if at_most is None else at_most
     if at_most is not None and _slice_count(rows, at_most):
         rows, count = materialize_counted(rows)
     cuts = _choose_cuts(rows, count, groups, order)
@@ -161,11 +161,11 @@ class _Cuts:
         return rows.drop("_key").withColumn(_SLICE, F.explode(F.array(found)))
 
 
-def _slice_count(rows: DataFrame, row_count: int) -> int:
+def _slice_count(rows: DataFrame, count: int) -> int:
     """Into how many slices so many rows are cut, or 0 if they are too few to gain from it."""
     conf = rows.sparkSession.conf
     slice_count = min(
-        math.ceil(row_count / int(conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))),
+        math.ceil(count / int(conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))),
         _SLICES_PER_TASK * int(conf.get("spark.sql.shuffle.partitions")),
         _MAX_SLICES,
     )
@@ -173,16 +173,16 @@ def _slice_count(rows: DataFrame, row_count: int) -> int:
 
 
 def _choose_cuts(
-    rows: DataFrame, row_count: int, groups: Sequence[str], order: Sequence[str]
+    rows: DataFrame, count: int, groups: Sequence[str], order: Sequence[str]
 ) -> _Cuts | None:
     """Pick evenly spaced keys from a sample, and keep those of groups larger than a slice."""
-    slice_count = _slice_count(rows, row_count)
+    slice_count = _slice_count(rows, count)
     if not slice_count:
         return None
 
     group_hash, key = F.xxhash64(F.lit(0), *groups), F.struct(*groups, *order)
-    step = min(_SAMPLES_PER_SLICE, row_count // slice_count)
-    sample = rows.sample(step * slice_count / row_count, seed=0).select(
+    step = min(_SAMPLES_PER_SLICE, count // slice_count)
+    sample = rows.sample(step * slice_count / count, seed=0).select(
         key.alias("key"), F.to_json(key, _EXACT_JSON).alias("text"), group_hash.alias("group")
     )
     # The limit is far above the sample's size; it lets Spark sort the sample without a shuffle.

@@ -17,7 +17,13 @@ from duebook.plans import joins, windows
 from duebook.plans.components import linked_groups
 from duebook.plans.concurrency import side_by_side
 from duebook.plans.matching import match_in_order
-from duebook.plans.scratch import CHECKPOINT_DIR, materialize, scratch_folder, scratch_scope
+from duebook.plans.scratch import (
+    CHECKPOINT_DIR,
+    materialize,
+    row_count,
+    scratch_folder,
+    scratch_scope,
+)
 from duebook.plans.similarity import within_one_edit
 from tests.brute_force import edit_distance, fill_in_order, lowest_linked
 from tests.comparing import assert_same_rows, rows_of, values_of
@@ -154,3 +160,11 @@ def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=re.escape(CHECKPOINT_DIR)):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
+
+
+@pytest.mark.parametrize("condition, expected", [("id < 70", 70), ("id < 0", 0), ("false", 0)])
+def test_a_written_table_is_counted_without_reading_it(spark, monkeypatch, condition, expected):
+    table = materialize(spark.range(100).where(condition).distinct().orderBy(F.desc("id")))
+    assert row_count(table.where("id % 2 = 0")) == expected / 2
+    monkeypatch.setattr(type(table), "count", lambda _: pytest.fail("the table was read again"))
+    assert row_count(table) == expected
