@@ -27,6 +27,9 @@ from duebook.llm.words import WordMemo, split_words
 _ID = np.dtype("<u4")
 _PIECES = "array<struct<piece: int, start: long, length: long, ids: binary>>"
 _SPACED_SAMPLE = " It's  two\twords,\nor 12 (more).\r\n"
+# A word that texts seldom hold, and that is a single id in a vocabulary of bytes.
+_MARK = "\x01"
+_ENCODED_BYTES = 2**14
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: Path, end_id: int, max_tokens: int) -> DataFrame:
@@ -42,8 +45,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: Path, end_id: int, max_tokens:
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    memo = WordMemo(spark, lambda: partial(_encode, _load(definition.value)))
     by_word = _drops_white_space(_load(definition.value))
+    compute = _encode_together if by_word else _encode
+    memo = WordMemo(spark, lambda: partial(compute, _load(definition.value)))
     encode = partial(_encode_by_word if by_word else _encode_by_text, memo=memo)
     kernel = partial(_pieces, encode=encode, end_id=end_id, max_tokens=max_tokens)
     return docs.select("doc_id", F.inline_outer(over_texts(kernel, _PIECES, 4 * 2**20)("text")))
@@ -71,7 +75,29 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
         encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
 
-    return pa.concat_arrays([ids(texts[rows]) for rows in chunks(texts, 2**14)])
+    return pa.concat_arrays([ids(texts[rows]) for rows in chunks(texts, _ENCODED_BYTES)])
+
+
+def _encode_together(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """:func:`_encode` for a tokenizer that drops white space, at about half the cost per word.
+
+    Many words are encoded as one line with a mark after each, and the ids are cut at the marks. If
+    a word gives the mark's id itself, the words of that line are encoded one by one instead.
+    """
+    mark = tokenizer.encode(_MARK, add_special_tokens=False).ids
+    if len(mark) != 1:
+        return _encode(tokenizer, words)
+
+    def ids(few: pa.Array) -> pa.Array:
+        line = f" {_MARK} ".join([*few.to_numpy(zero_copy_only=False), ""])
+        (encoding,) = tokenizer.encode_batch_fast([line], add_special_tokens=False)
+        marked = np.array(encoding.ids, _ID)
+        ends = np.flatnonzero(marked == mark[0])
+        if len(ends) != len(few):
+            return _encode(tokenizer, few)
+        return lists(np.append(0, ends - np.arange(len(few))), np.delete(marked, ends))
+
+    return pa.concat_arrays([ids(words[rows]) for rows in chunks(words, _ENCODED_BYTES)])
 
 
 def _flat_ids(

@@ -116,3 +116,15 @@ def test_repeated_rows_null_ids_and_no_rows(docs_of):
         [row.length for row in rows] for rows in sequences_of(placed, 4096).values()
     ] == [[3, 3, 1]]
     assert packing_plan(docs_of([])).collect() == []
+
+
+@pytest.mark.parametrize("rare", ["\x02", "\x01"])
+def test_words_of_any_characters_get_the_ids_of_the_whole_text(docs_of, rare):
+    # Made-up noise: control characters, loose accents, odd spaces and a special token.
+    parts = [*"abZ9'.é\u0301ΣİK\u00a0\u2003\x1c😀   \n", "'s", "<|endoftext|>", rare]
+    texts = ["".join(random.Random(size).choices(parts, k=size)) for size in (*range(40), 30_000)]
+    file = vocabulary_file("word_bpe_49k.json")
+    pieces = token_pieces(docs_of(list(enumerate(texts))), file, 1, 10**6).orderBy("doc_id")
+    whole = Tokenizer.from_file(str(file)).encode_batch(texts, add_special_tokens=False)
+    found = [np.frombuffer(piece.ids, "<u4").tolist() for piece in pieces.collect()]
+    assert found == [[*encoding.ids, 1] for encoding in whole]
