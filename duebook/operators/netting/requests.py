@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +17,15 @@ from duebook.operators.netting.sequencing import settle_in_order
 from duebook.operators.partners import partners_by_code
 from duebook.plans.frames import shaped, stack
 from duebook.plans.joins import lookup
-from duebook.plans.scratch import materialize, row_count
+from duebook.plans.scratch import materialize
 from duebook.plans.windows import over_groups, running_sum
 from duebook.schema import ACCOUNT, AP, AR, MONEY_TOTAL, ROLES
 
 _OPEN_TOTAL = {AR: "open_ar", AP: "open_ap"}
 
 
-class NettingPlan(NamedTuple):
+@dataclass(frozen=True)
+class NettingPlan:
     """The ``offsets`` to book, and the open ``items`` of the accounts that they concern.
 
     An offset has a ``request_id`` that orders it, the two accounts' ids and codes, a
@@ -33,10 +35,10 @@ class NettingPlan(NamedTuple):
     offsets: DataFrame
     items: DataFrame
 
-    @property
+    @cached_property
     def most_steps(self) -> int:
         """The items and both sides' offsets together. Every payment uses up one of them."""
-        return row_count(self.items) + 2 * row_count(self.offsets)
+        return self.items.count() + 2 * self.offsets.count()
 
 
 def both_accounts() -> Column:
