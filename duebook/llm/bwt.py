@@ -13,12 +13,11 @@ from dataclasses import dataclass
 from typing import BinaryIO
 
 import numpy as np
-import pyarrow as pa
 
-from duebook.llm.batches import bounds_of, raw_bytes
+from duebook.llm.batches import bounds_of, owners
 
-# The symbol that precedes a whole string.
-START = 256
+# The symbol that precedes a whole string. Those below are the bytes, and as many for the caller.
+START = 512
 _SYMBOLS = np.arange(START + 2, dtype=np.uint16)
 _NO_LIMIT = np.iinfo(np.int16).max
 # A suffix is named by where its preceding symbol lies among all symbols.
@@ -49,15 +48,15 @@ class _Column:
 
 
 def sorted_suffixes(
-    strings: pa.Array, new_file: Callable[[], BinaryIO], block: int = 2**17
+    data: np.ndarray, bounds: np.ndarray, new_file: Callable[[], BinaryIO], block: int = 2**17
 ) -> Iterator[Suffixes]:
-    """All suffixes of ``strings``, the empty ones too, in order and ``block`` at a time.
+    """All suffixes of some strings, the empty ones too, in order and ``block`` at a time.
 
-    The work is the collection's size times its longest string, so the strings should be short.
+    String ``i`` is ``data[bounds[i]:bounds[i + 1]]``, in symbols below :data:`START`. The work is
+    the collection's size times its longest string, so the strings should be short.
     """
-    data, bounds = raw_bytes(strings)
     symbols = np.insert(data.astype(np.uint16), bounds[:-1], START)
-    count = len(strings)
+    count = len(bounds) - 1
     origins = bounds + np.arange(count + 1)
     column = _Column(np.arange(count), origins[1:] - 1, *np.zeros((2, count), np.int16))
     with new_file() as old, new_file() as new:
@@ -73,9 +72,10 @@ def sorted_suffixes(
             old, new = new, old
             old.seek(0)
             new.seek(0)
+        string_of = owners(origins)
         while chunk := old.read(block * _RECORD.itemsize):
             records = np.frombuffer(chunk, _RECORD)
-            string = np.searchsorted(origins, records["suffix"], side="right") - 1
+            string = string_of[records["suffix"]]
             offset = records["suffix"] - origins[string]
             yield Suffixes(string, offset, records["symbol"], records["lcp"])
 

@@ -11,7 +11,9 @@ longest string, so it is given short fragments, in many independent collections:
 2. The other fragments are cut out, and equal ones are aggregated to their earliest.
 3. They are dealt into collections by anchor, so equal windows meet. The fragments of a crowded
    anchor are first cut again with longer anchors, in the end as long as the window.
-4. In each collection's suffix array, the earliest window of every run of equal ones is fresh.
+4. A collection's fragments are cut at anchors nearly as long as the window. Each that recurs is
+   replaced by a short name for its bytes, which leaves strings of some twenty symbols.
+5. In their suffix array, the earliest window of every run of equal ones is fresh.
 
 Hashes only decide what meets. Windows are compared by their bytes, so the result is exact.
 """
@@ -28,10 +30,11 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.llm.batches import ranges, raw_bytes, run_heads, union_spans
+from duebook.llm.batches import bounds_of, from_raw_bytes, ranges, raw_bytes, run_heads, union_spans
 from duebook.llm.bwt import sorted_suffixes
 from duebook.llm.columns import between, fields_of, let, merged, nested, or_empty, span, unnested
 from duebook.llm.steps import dealt_by, releasing_shuffles
@@ -190,7 +193,7 @@ def _cut(
     for batch in batches:
         data, bounds = raw_bytes(batch["bytes"])
         doc, variant, origin = (batch[name].to_numpy() for name in (*_DOCUMENT, "start"))
-        for row, starts, ends, anchors in _runs(data, bounds, window, anchor_bytes):
+        for row, starts, ends, _, anchors in _runs(data, bounds, window, anchor_bytes):
             if with_bytes:
                 extent = {"bytes": _slices(data, starts, ends + window - 1)}
             else:
@@ -208,14 +211,14 @@ def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
 def _runs(
     data: np.ndarray, bounds: np.ndarray, window: int, anchor_bytes: int
 ) -> Iterator[np.ndarray]:
-    """Block by block, the runs of windows that share an anchor: row, start, end and anchor."""
+    """Block by block, the runs of windows with one anchor: row, start, end, its place and hash."""
     for low in range(0, len(data) - window + 1, _BLOCK_WINDOWS):
         block = data[low : low + _BLOCK_WINDOWS + window - 1]
         starts, ends, places, anchors = _minimizer_runs(block, window, anchor_bytes)
         row = np.searchsorted(bounds, low + places, side="right") - 1
         starts = np.maximum(low + starts, bounds[row])
         ends = np.minimum(low + ends, bounds[row + 1] - window + 1)
-        yield np.stack([row, starts, ends, anchors]).compress(starts < ends, axis=1)
+        yield np.stack([row, starts, ends, low + places, anchors]).compress(starts < ends, axis=1)
 
 
 def _minimizer_runs(block: np.ndarray, window: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
@@ -243,21 +246,62 @@ def _earliest_in(collection: pa.Table, window: int, new_file: Callable[[], Binar
     shift = (document << 32) + start - bounds[:-1]
 
     # Most fragments share a short phrase and no more. A longer anchor spares them the sorting.
-    long_anchor = _anchor_lengths(window)[-2:][0]
-    row, starts, ends, anchors = np.hstack(list(_runs(data, bounds, window, long_anchor)))
+    anchor_bytes = _anchor_lengths(window)[-2:][0]
+    row, starts, ends, places, anchors = np.hstack(list(_runs(data, bounds, window, anchor_bytes)))
     _, group, uses = np.unique(anchors, return_inverse=True, return_counts=True)
-    alone = uses[group] == 1
-    places = [ranges((shift[row] + starts)[alone], (ends - starts)[alone])]
-    opens = [np.ones(len(places[0]), bool)]
-
-    row, starts, ends = union_spans(row[~alone], starts[~alone], ends[~alone])
-    for suffixes in sorted_suffixes(_slices(data, starts, ends + window - 1), new_file):
-        at = starts[suffixes.string] + suffixes.offset
-        is_window = at < ends[suffixes.string]
-        places.append((shift[row[suffixes.string]] + at)[is_window])
-        opens.append(suffixes.lcp[is_window] < window)
+    shared, order, windows = uses[group] > 1, shift[row] + starts, ends - starts
+
+    strings, saved = _with_named_anchors(
+        data, starts[shared], ends[shared] + window - 1, places[shared], anchor_bytes
+    )
+    earliest = _earliest_windows(strings, order[shared], window - saved, new_file)
 
-    first = np.sort(np.minimum.reduceat(np.hstack(places), np.flatnonzero(np.hstack(opens))))
-    row, starts, ends = union_spans(first >> 32, first, first + 1)
+    fresh = np.hstack([np.stack([order, order + windows])[:, ~shared], [earliest, earliest + 1]])
+    starts, ends = np.sort(fresh)
+    row, starts, ends = union_spans(starts >> 32, starts, ends)
     extent = {"start": starts.astype(np.int32), "windows": (ends - starts).astype(np.int32)}
     return pa.table({"doc": doc[row], "variant": variant[row], **extent})
+
+
+def _with_named_anchors(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, places: np.ndarray, anchor_bytes: int
+) -> tuple[pa.Array, int]:
+    """The stretches as 16-bit symbols with a name for the anchor, and how many symbols that saves.
+
+    A name stands for the anchor's exact bytes, and its digits are no bytes. Equal windows have
+    their anchor in the same place, so two windows are equal afterwards just if they were before.
+    """
+    spelled = sliding_window_view(data, anchor_bytes)[places].ravel()
+    edges = np.arange(len(places) + 1) * anchor_bytes
+    names = from_raw_bytes(spelled, edges, pa.large_binary()).dictionary_encode().indices.to_numpy()
+    digits = int(names.max(initial=0)).bit_length() // 8 + 1
+
+    parts = np.column_stack([starts, places + anchor_bytes])
+    sizes = np.column_stack([places + digits, ends]) - parts
+    symbols = data[ranges(parts.ravel(), sizes.ravel())].astype(np.uint16)
+    bounds = bounds_of(sizes.sum(axis=1))
+    for digit in range(digits):
+        symbols[bounds[:-1] + places - starts + digit] = 256 + (names >> 8 * digit & 255)
+    strings = from_raw_bytes(symbols, bounds * symbols.itemsize, pa.large_binary())
+    return strings, anchor_bytes - digits
+
+
+def _earliest_windows(
+    strings: pa.Array, order: np.ndarray, window: int, new_file: Callable[[], BinaryIO]
+) -> np.ndarray:
+    """The least number of each distinct window. A string's windows count up from its ``order``."""
+    if not len(strings):
+        return order
+    distinct = strings.dictionary_encode()
+    first = np.full(len(distinct.dictionary), np.iinfo(np.int64).max)
+    np.minimum.at(first, distinct.indices.to_numpy(), order)
+    data, bounds = raw_bytes(distinct.dictionary)
+    symbols = data.view(np.uint16)
+    bounds = bounds // symbols.itemsize
+
+    lengths, numbers, opens = np.diff(bounds), [], []
+    for suffixes in sorted_suffixes(symbols, bounds, new_file):
+        is_window = suffixes.offset + window <= lengths[suffixes.string]
+        numbers.append(first[suffixes.string[is_window]] + suffixes.offset[is_window])
+        opens.append(suffixes.lcp[is_window] < window)
+    return np.minimum.reduceat(np.hstack(numbers), np.flatnonzero(np.hstack(opens)))

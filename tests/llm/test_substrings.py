@@ -14,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from duebook.llm.batches import raw_bytes
 from duebook.llm.bwt import START, sorted_suffixes
 from duebook.llm.substrings import remove_repeated_substrings
 from duebook.llm.tables import read_corpus_table
@@ -51,7 +52,7 @@ def test_columns_build_the_same_arrays_as_sorting(strings, block):
     expected = sorted((s[at:], n, at) for n, s in enumerate(strings) for at in range(len(s) + 1))
     found = [
         row
-        for part in sorted_suffixes(pa.array(strings, pa.binary()), io.BytesIO, block)
+        for part in sorted_suffixes(*raw_bytes(pa.array(strings, pa.binary())), io.BytesIO, block)
         for row in zip(part.string, part.offset, part.bwt, part.lcp)
     ]
     assert found == [
@@ -83,6 +84,13 @@ def test_crowded_anchors_are_cut_again_and_nothing_is_lost(docs_of):
     assert_equals_a_set_of_windows(docs_of(numbered(texts)), 32, collection_fragments=12)
 
 
+@pytest.mark.parametrize("window", [8, 14])
+def test_named_anchors_keep_different_windows_apart(docs_of, window):
+    draw = random.Random(2)
+    texts = ["".join(draw.choices("\x00\x01a", [6, 6, 1], k=900)) for _ in range(4)]
+    assert_equals_a_set_of_windows(docs_of(numbered(texts)), window)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")]])
 def test_tables_without_windows(docs_of, rows):
     assert_equals_a_set_of_windows(docs_of(rows), 100)
