@@ -3,21 +3,30 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables, and all but
 the last return the columns that they were given. Nulls, repeated rows and extra columns are treated
 as the operators describe, and an empty table passes through every stage as no rows.
+
+``spark-submit corpus_pipeline.py TABLES OUT`` goes on to write the packed sequences as shuffled
+shards. Started again with the same ``OUT``, it continues after the last step that was finished.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.llm.decontamination import drop_contaminated
 from duebook.llm.near_duplicates import drop_near_duplicates
 from duebook.llm.quality import drop_low_quality
-from duebook.llm.queries import packing_plan
+from duebook.llm.queries import SHARDS, packing_plan, planned_sequences
 from duebook.llm.secrets import redact_secrets
-from duebook.llm.steps import releasing_shuffles
+from duebook.llm.sharding import shuffle_into_shards, write_shards
+from duebook.llm.steps import finished_step
 from duebook.llm.tables import read_corpus_table
-from duebook.plans.scratch import materialize
+from duebook.plans.scratch import materialize, scratch_folder
+from duebook.session import build_session
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +65,36 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    with releasing_shuffles(spark):
-        for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return run_stages(spark, sf_dir, scratch_folder(spark, "corpus"))["packing"]
+
+
+def run_stages(spark: SparkSession, sf_dir: str, out: str) -> dict[str, DataFrame]:
+    """Each stage's result by name, kept under ``out``. A stage finished there is not run again."""
+    docs, results = read_corpus_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        docs = results[name] = finished_step(spark, out, name, partial(stage, spark, docs, sf_dir))
+    return results
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the stages, write the training shards, and print how many rows each step left."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="folder for the results; take a new one when anything changes")
+    parser.add_argument("--shards", type=int, default=SHARDS)
+    parser.add_argument("--seed", type=int, default=0, help="seed of the shuffle")
+    args = parser.parse_args(argv)
+    spark = spark or build_session()
+    results = run_stages(spark, args.tables, args.out)
+
+    def shuffled() -> DataFrame:
+        sequences = materialize(planned_sequences(results["secret_scan"], results["packing"]))
+        return shuffle_into_shards(sequences, args.shards, F.length("ids"), args.seed)
+
+    results["shards"] = finished_step(spark, args.out, "shards", shuffled, write_shards)
+    for name, rows in results.items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -16,7 +16,7 @@ from duebook.llm.decontamination import find_contamination
 from duebook.llm.language import identify_languages, read_pieces, train_language_model
 from duebook.llm.minmax import Similarity
 from duebook.llm.near_duplicates import find_near_duplicates
-from duebook.llm.packing import pack_pieces
+from duebook.llm.packing import assemble_sequences, pack_pieces
 from duebook.llm.quality import judge_quality
 from duebook.llm.secrets import ENTROPY, PATTERNS, scan_secrets
 from duebook.llm.sharding import shuffle_into_shards, write_shards
@@ -24,6 +24,7 @@ from duebook.llm.substrings import remove_repeated_substrings
 from duebook.llm.tables import read_corpus_table, vocabulary_file
 from duebook.llm.tokens import token_pieces
 from duebook.llm.urls import ALLOW, BLOCK, Rule, judge_urls, train_url_model
+from duebook.plans.joins import lookup
 from duebook.plans.scratch import scratch_folder
 
 SEQUENCE_TOKENS = 4096
@@ -101,6 +102,14 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
+def planned_sequences(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """The sequences, with their ids, that the :func:`packing_plan` of ``docs`` lays out."""
+    key = F.struct("doc_id", "piece", "length", "ids_crc32").alias("key")
+    pieces = document_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
+    ids = pieces.select(key, "ids").dropDuplicates(["key"])
+    return assemble_sequences(lookup(plan.select("*", key), ids, ["key"], "inner"))
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The packing plan of all documents."""
     return packing_plan(_documents(spark, folder))

@@ -1,11 +1,17 @@
-"""Control over the shuffles of jobs that take several steps over a corpus."""
+"""Control over the shuffles and restarts of jobs that take several steps over a corpus."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from duebook.plans.scratch import scratch_scope
+from duebook.sources.paths import SharedPath
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -29,3 +35,28 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 def dealt_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` for work that is heavy for its size, which Spark must not coalesce."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def finished_step(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    compute: Callable[[], DataFrame],
+    write: Callable[[DataFrame, str], object] = lambda rows, path: rows.write.parquet(path),
+) -> DataFrame:
+    """The Parquet table of step ``name`` in ``folder``, which is computed unless it is there.
+
+    Every attempt writes a folder of its own, and ``<name>.json`` then names the one that ended, so
+    a stopped attempt is neither read nor overwritten. The step's intermediate tables and shuffle
+    files are freed when it ends.
+    """
+    receipt = SharedPath(spark, f"{folder}/{name}.json")
+    if not receipt.exists():
+        attempt = f"{name}-{uuid.uuid4().hex}"
+        with scratch_scope(), releasing_shuffles(spark):
+            rows = compute()
+            write(rows, f"{folder}/{attempt}")
+        receipt.create_text(json.dumps({"folder": attempt, "schema": rows.schema.jsonValue()}))
+    table = json.loads(receipt.read_text())
+    schema = StructType.fromJson(table["schema"])
+    return spark.read.schema(schema).parquet(f"{folder}/{table['folder']}")

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import zlib
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from duebook.llm.queries import PACKING_TOKENIZER
+from duebook.llm.steps import finished_step
 from duebook.llm.tables import read_corpus_table, vocabulary_file
 from duebook.plans.scratch import materialize
 from tests.comparing import assert_same_rows
@@ -62,3 +66,43 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
 def test_an_empty_corpus_gives_an_empty_plan(spark, tmp_path):
     plan = corpus_pipeline.run(spark, write_tables(tmp_path, []))
     assert "sequence_id" in plan.columns and plan.collect() == []
+
+
+def test_a_stopped_step_starts_afresh_and_a_finished_one_is_reread(spark, tmp_path):
+    scratch_files = []
+
+    def numbers():
+        table = materialize(spark.range(3))
+        scratch_files.extend(Path(urlparse(name).path) for name in table.inputFiles())
+        return table
+
+    def write_and_stop(rows, folder):
+        rows.write.parquet(folder)
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        finished_step(spark, str(tmp_path), "numbers", numbers, write_and_stop)
+    for compute in (numbers, pytest.fail):
+        table = finished_step(spark, str(tmp_path), "numbers", compute)
+        assert_same_rows(table, [(0,), (1,), (2,)])
+    assert scratch_files and not any(file.exists() for file in scratch_files)
+
+
+def test_the_shards_hold_the_ids_of_every_redacted_row(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    rows = [(1, prose(1, 2000)), (None, prose(2, 60)), (2, "same"), (2, "same"), (2, "other")]
+    folder = write_tables(tmp_path, [*rows, (3, None), (4, "a token=abc123xyz b")])
+    corpus_pipeline.main([folder, f"{folder}/out", "--shards", "2"], spark)
+    assert "secret_scan: 7 rows" in capsys.readouterr().out
+
+    tokenizer, expected = Tokenizer.from_file(str(vocabulary_file(PACKING_TOKENIZER))), []
+    for doc_id, text in [*rows, (3, ""), (4, "a [REDACTED] b")]:
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+        expected += [(doc_id, ids[at : at + 4096]) for at in range(0, len(ids), 4096)]
+    (shards,) = (tmp_path / "out").glob("shards-*")
+    found = [
+        (at.doc_id, np.frombuffer(sequence.ids, "<u4", at.length, 4 * at.offset).tolist())
+        for sequence in spark.read.parquet(str(shards)).collect()
+        for at in sequence.pieces
+    ]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
