@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable
 from functools import partial
 from pathlib import Path
@@ -20,6 +21,7 @@ from duebook.llm.batches import (
     lists,
     over_texts,
     ranges,
+    raw_bytes,
     structs,
 )
 from duebook.llm.words import WordMemo, split_words
@@ -41,14 +43,19 @@ def token_pieces(docs: DataFrame, tokenizer_file: Path, end_id: int, max_tokens:
     and null ids each get their pieces, and other columns are ignored.
 
     If the tokenizer drops white space, a text's ids are those of its words, and a frequent word is
-    encoded once per worker. Any other tokenizer is given whole texts.
+    encoded once per worker, apart from the punctuation after it where that changes no id. Any other
+    tokenizer is given whole texts.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    by_word = _drops_white_space(_load(definition.value))
+    tokenizer = _load(definition.value)
+    by_word = _drops_white_space(tokenizer)
     compute = _encode_together if by_word else _encode
     memo = WordMemo(spark, lambda: partial(compute, _load(definition.value)))
-    encode = partial(_encode_by_word if by_word else _encode_by_text, memo=memo)
+    if by_word:
+        encode = partial(_encode_by_word, memo=memo, word_ends=_word_ends(tokenizer))
+    else:
+        encode = partial(_encode_by_text, memo=memo)
     kernel = partial(_pieces, encode=encode, end_id=end_id, max_tokens=max_tokens)
     return docs.select("doc_id", F.inline_outer(over_texts(kernel, _PIECES, 4 * 2**20)("text")))
 
@@ -67,6 +74,33 @@ def _drops_white_space(tokenizer: Tokenizer) -> bool:
     return _encode(tokenizer, whole).flatten().equals(_encode(tokenizer, words).flatten())
 
 
+def _word_ends(tokenizer: Tokenizer) -> str:
+    """The punctuation that ends a run of letters just as a space before it would.
+
+    An added token is matched before any splitting, so none of its characters can be among these.
+    """
+    added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+
+    def ids(ending: str) -> pa.Array:
+        probes = [f"{letter}{ending} ab{letter}{ending}s" for letter in string.ascii_letters]
+        return _encode(tokenizer, pa.array(probes))
+
+    free = (mark for mark in string.punctuation if mark not in added)
+    return "".join(mark for mark in free if ids(mark).equals(ids(f" {mark}")))
+
+
+def _spaced(texts: pa.Array, word_ends: str) -> pa.Array:
+    """The texts with a space wherever one of ``word_ends`` follows an ASCII letter."""
+    data, bounds = raw_bytes(texts)
+    is_end, is_letter = (
+        np.isin(np.arange(256), list(each.encode())) for each in (word_ends, string.ascii_letters)
+    )
+    marks = np.flatnonzero(is_end[data[1:]]) + 1
+    cuts = marks[is_letter[data[marks - 1]]]
+    moved = bounds + np.searchsorted(cuts, bounds)
+    return from_raw_bytes(np.insert(data, cuts, ord(" ")), moved, pa.large_string())
+
+
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     """Encodings are many times larger than their text, so only a few are held at once."""
 
@@ -107,8 +141,10 @@ def _flat_ids(
     return encoded.flatten().to_numpy(), encoded.offsets.to_numpy().astype(np.int64)
 
 
-def _encode_by_word(texts: pa.Array, memo: WordMemo) -> tuple[np.ndarray, np.ndarray]:
-    words = split_words(texts)
+def _encode_by_word(
+    texts: pa.Array, memo: WordMemo, word_ends: str
+) -> tuple[np.ndarray, np.ndarray]:
+    words = split_words(_spaced(texts, word_ends))
     ids, bounds = _flat_ids(memo, words.vocabulary, words.ids)
     return ids, bounds[words.bounds]
 

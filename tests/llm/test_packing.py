@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import string
 from collections import defaultdict
 
 import numpy as np
@@ -128,3 +129,14 @@ def test_words_of_any_characters_get_the_ids_of_the_whole_text(docs_of, rare):
     whole = Tokenizer.from_file(str(file)).encode_batch(texts, add_special_tokens=False)
     found = [np.frombuffer(piece.ids, "<u4").tolist() for piece in pieces.collect()]
     assert found == [[*encoding.ids, 1] for encoding in whole]
+
+
+def test_punctuation_after_letters_gets_the_ids_of_the_whole_text(docs_of):
+    # Made-up noise, with marks that compose with the character before them.
+    parts = [*string.punctuation, *"aJst" * 5, "'ll", "\u0338", "\u030c", "<|endoftext|>", " "]
+    texts = ["".join(random.Random(size).choices(parts, k=size)) for size in (*range(60), 30_000)]
+    file = vocabulary_file("word_bpe_49k.json")
+    pieces = token_pieces(docs_of(numbered(texts)), file, 1, 10**6).collect()
+    whole = Tokenizer.from_file(str(file)).encode_batch(texts, add_special_tokens=False)
+    found = {piece.doc_id: np.frombuffer(piece.ids, "<u4").tolist() for piece in pieces}
+    assert found == {n: [*encoding.ids, 1] for n, encoding in enumerate(whole)}
