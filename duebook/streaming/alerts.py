credit_limit_alerts_stream: read each batch twice, not six times

Symptom: Every batch was read six times at full width, all streamed invoices were scanned even when the ledger knew every payment's invoice, and the customer totals were aggregated three times.
Evidence: On 800,000 invoices and 739,505 payments the query read 32,940,468 rows in 113 scans and 137 stages, shuffled 323 MB, used 0.24 GB of disk and peaked at 160 MB in a task.
Fix: Store the needed columns of a batch and the customer totals once and reuse them, and look in the streamed invoices only for payments that the ledger does not know.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1231 -> 924 s, shuffle 3.10 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 8.09 -> 5.58 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 638 -> 268 MB; at 6 GB of input CPU 3429 -> 2999 s, shuffle 19.11 -> 16.41 GB, spill 0.00 -> 0.00 GB, read 48.63 -> 33.31 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 437 -> 537 MB; with hot keys, at 1 GB of input CPU 1411 -> 981 s, shuffle 3.06 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 8.08 -> 5.57 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 638 -> 268 MB.

@@ -37,6 +37,9 @@ _ALERT = (
 _CUSTOMER = f"side string, partner_id bigint, balance {MONEY_TOTAL}, alerts bigint"
 _OWNER = ["partner_id", "is_deleted"]
 _ENTRY_ORDER = ["created_at", "entry_type", "entry_id"]
+# What is kept of an arriving row. No alert depends on an entry's labels, so they are left blank.
+_KEPT = ["side", "invoice_id", "payment_id", *_OWNER, "total_amount", "amount_paid", "created_at"]
+_LABELS = ["invoice_number", "invoice_date", "payment_number", "payment_date", "payment_method"]
 
 
 def start_credit_alerts(runner: StreamRunner) -> StreamingQuery:
@@ -57,34 +60,47 @@ def release_waiting(draft: Draft, ledger: Ledger) -> None:
 
 def _advance(draft: Draft, batch: DataFrame, ledger: Ledger) -> None:
     is_invoice, entered = F.isnull("payment_id"), F.col("created_at")
-    draft.write(Append(_STREAMED, batch.where(is_invoice).select("invoice_id", *_OWNER)))
     # Each stream's latest entry always waits, so the waiting rows tell how far both have come.
-    rows = stack([draft.read(_WAITING, schema_of(batch)), batch])
+    rows = stack([draft.read(_WAITING, schema_of(batch)), batch.withColumn("is_new", F.lit(True))])
     reached = rows.agg(*(F.max(F.when(own, entered)) for own in (is_invoice, ~is_invoice))).first()
-    _work_off(draft, rows, entered < stamp(min(reached)) if all(reached) else F.lit(False), ledger)
+    ready = entered < stamp(min(reached)) if all(reached) else F.lit(False)
+    # Spark pushes no filter or choice of columns into a batch, so every use would read all of it.
+    rows = materialize(rows.select(*_KEPT, "is_new", ready.alias("is_ready")))
+    streamed = rows.where(is_invoice & F.col("is_new"))
+    draft.write(Append(_STREAMED, streamed.select("invoice_id", *_OWNER)))
+    _work_off(draft, rows, F.col("is_ready"), ledger)
 
 
 def _work_off(draft: Draft, rows: DataFrame, ready: Column, ledger: Ledger) -> None:
     due = rows.where(ready).where("NOT is_deleted")
-    payments = materialize(_with_invoice(due.where("payment_id IS NOT NULL"), draft, ledger))
-    waiting = stack([rows.where(~ready), payments.where("invoice IS NULL").drop("invoice")])
+    invoices = due.where("payment_id IS NULL")
+    payments = _with_invoice(due.where("payment_id IS NOT NULL"), draft, ledger)
+    waiting = stack([rows.where(~ready), payments.where("is_unknown")]).select(*_KEPT)
     counted = payments.drop(*_OWNER).select("*", "invoice.*").where("NOT is_deleted")
-    entries = as_entries(due.where("payment_id IS NULL"), counted)
+    blank = dict.fromkeys(_LABELS, F.lit(None))
+    entries = as_entries(invoices.withColumns(blank), counted.withColumns(blank))
     draft.write(Replace(_WAITING, waiting), *_alerts(draft, entries, ledger))
 
 
 def _with_invoice(payments: DataFrame, draft: Draft, ledger: Ledger) -> DataFrame:
     """Add the struct ``invoice``: from the ledger, else from the stream, else null."""
-    known = stack(
-        invoices.select("invoice_id", F.struct(*_OWNER).alias("invoice"), F.lit(rank).alias("rank"))
-        for rank, invoices in enumerate([ledger.invoices, draft.read(_STREAMED)])
-    )
+    payments = _looked_up(payments, ledger.invoices)
+    unknown = payments.where("is_unknown")
+    if not unknown.count():
+        return payments
+    return stack([payments.where("NOT is_unknown"), _looked_up(unknown, draft.read(_STREAMED))])
+
+
+def _looked_up(payments: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The payments, stored with their ``invoice`` among ``invoices`` or flagged ``is_unknown``."""
     wanted = (
-        known.join(payments.select("invoice_id").distinct(), "invoice_id", "left_semi")
+        invoices.join(payments.select("invoice_id").distinct(), "invoice_id", "left_semi")
         .groupBy("invoice_id")
-        .agg(F.min_by("invoice", "rank").alias("invoice"))
+        .agg(F.last(F.struct(*_OWNER)).alias("invoice"))
     )
-    return lookup(payments, wanted, ["invoice_id"])
+    found = lookup(payments.select(*_KEPT), wanted, ["invoice_id"])
+    # A scan can skip rows by a flag, but not by whether a struct is null.
+    return materialize(found.withColumn("is_unknown", F.isnull("invoice")))
 
 
 def _alerts(draft: Draft, entries: DataFrame, ledger: Ledger) -> list[Change]:
@@ -123,5 +139,5 @@ def _alerts(draft: Draft, entries: DataFrame, ledger: Ledger) -> list[Change]:
     )
     return [
         Append(ALERT_OUTBOX, shaped(alerts, _ALERT)),
-        Upsert(_CUSTOMERS, shaped(customers, _CUSTOMER), ACCOUNT),
+        Upsert(_CUSTOMERS, materialize(shaped(customers, _CUSTOMER)), ACCOUNT),
     ]

@@ -106,6 +106,52 @@ def test_payments_count_even_if_their_invoices_come_only_by_stream(spark, folder
     assert rows_of(released.read("credit_alert_waiting"), "invoice_id") == [(99,)]
 
 
+def _rows_read(stream):
+    """Run a stream to its end. Spark counts a batch's rows once for each time they are read."""
+    stream.awaitTermination()
+    return sum(progress.numInputRows for progress in stream.recentProgress)
+
+
+def _paid_invoice(invoice_id):
+    entered = f"2026-07-{invoice_id:02d}"
+    books = Books().invoice(AR, invoice_id, 1, 80, created_at=entered)
+    return books.payment(AR, invoice_id, 80, payment_id=invoice_id, created_at=f"{entered} 12:00")
+
+
+def test_alerts_read_each_batch_only_twice(folder_of, runner_over):
+    runner = runner_over(folder_of(Books().partner(AR, 1, credit_limit=100)))
+    for invoice_id in (1, 2):
+        _deliver(runner, _paid_invoice(invoice_id).rows)
+        assert _rows_read(alerts.start_credit_alerts(runner)) == 2 * 2
+
+
+def test_alerts_over_null_repeated_and_conflicting_rows(spark, folder_of, runner_over):
+    # The broken rows are made up for the test.
+    stored = Books().partner(AR, 1, credit_limit=100).invoice(AR, 1, 1, 85)
+    folder = folder_of(stored.invoice(AR, 1, 1, 85).invoice(AR, 2, 1, 10, is_deleted=True))
+    runner = runner_over(folder)
+    books = Books().invoice(AR, 1, 1, 85, created_at="2026-07-01")
+    books.payment(AR, 1, 5, created_at="2026-07-01")
+    # The ledger has the last word on invoice 2, so its payment does not count.
+    books.invoice(AR, 2, 1, 10, created_at="2026-07-02").payment(AR, 2, 10, created_at="2026-07-03")
+    for _ in range(2):
+        books.invoice(AR, 3, 1, 20, created_at="2026-07-04")
+    books.payment(AR, 3, 40, created_at="2026-07-05").payment(AR, None, 5, created_at="2026-07-05")
+    books.invoice(AR, 4, None, 500, created_at="2026-07-06").invoice(AR, 5, 1, 500, created_at=None)
+    books.invoice(AR, 6, 1, None, created_at="2026-07-07")
+    books.invoice(AR, 7, 1, 15, created_at="2026-07-08")
+    _deliver(runner, books.rows)
+    alerts.start_credit_alerts(runner).awaitTermination()
+    _deliver(runner, Books().rows)
+    alerts.start_credit_alerts(runner).awaitTermination()
+
+    released = runner.store.apply(alerts.release_waiting, read_ledger(spark, folder))
+    raised = rows_of(released.read(alerts.ALERT_OUTBOX), "invoice_id", "alert_no", "balance_after")
+    assert raised == [(3, 1, 110), (7, 2, 105)]
+    assert rows_of(released.read("credit_alert_waiting"), "invoice_id") == [(None,)]
+    assert released.read("credit_alert_invoices").count() == len(books.rows[BILLS])
+
+
 class _StopsAfterPublishing(TableStore):
     def apply(self, *arguments, **options):
         super().apply(*arguments, **options)
