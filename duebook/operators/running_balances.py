@@ -27,24 +27,17 @@ SETTLEMENTS = (
 )
 
 
-def _arrivals(invoices: DataFrame, payments: DataFrame) -> DataFrame:
-    return stack(
-        [
-            invoices.where("NOT is_deleted").selectExpr(
-                *INVOICE,
-                "partner_id",
-                "total_amount",
-                "created_at AS invoice_entered_at",
-                "created_at AS last_entered_at",
-            ),
-            payments.where("NOT is_deleted").selectExpr(
-                *INVOICE,
-                "payment_date",
-                "1L AS payment_count",
-                "amount_paid AS paid_amount",
-                "created_at AS last_entered_at",
-            ),
-        ]
+def _arrivals(rows: DataFrame, is_payment: Column) -> DataFrame:
+    """What each row adds to its invoice, from one pass over stacked invoices and payments."""
+    return rows.where("NOT is_deleted").select(
+        *INVOICE,
+        "partner_id",
+        "total_amount",
+        F.when(is_payment, F.col("payment_date")).alias("payment_date"),
+        F.when(is_payment, 1).cast("bigint").alias("payment_count"),
+        F.when(is_payment, F.col("amount_paid")).alias("paid_amount"),
+        F.when(is_payment, None).otherwise(F.col("created_at")).alias("invoice_entered_at"),
+        F.col("created_at").alias("last_entered_at"),
     )
 
 
@@ -61,9 +54,10 @@ def _combined(*also_latest: str) -> list[Column]:
 
 def balances_of(ledger: Ledger, wanted: DataFrame) -> DataFrame:
     """The rows of a ``BALANCES`` table for the ``wanted`` invoices, from all their payments."""
-    own = (rows.join(wanted, INVOICE, "left_semi") for rows in (ledger.invoices, ledger.payments))
+    payments = ledger.payments.withColumn("is_payment", F.lit(True))
+    own = stack(rows.join(wanted, INVOICE, "left_semi") for rows in (ledger.invoices, payments))
     balances = (
-        _arrivals(*own)
+        _arrivals(own, F.col("is_payment"))
         .withColumnRenamed("payment_date", "last_payment_date")
         .groupBy(*INVOICE)
         .agg(*_combined("last_payment_date", "invoice_entered_at", "last_entered_at"))
@@ -72,13 +66,15 @@ def balances_of(ledger: Ledger, wanted: DataFrame) -> DataFrame:
     return shaped(balances, BALANCES)
 
 
-def merge_settlements(stored: DataFrame, invoices: DataFrame, payments: DataFrame) -> DataFrame:
+def merge_settlements(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The rows of a ``SETTLEMENTS`` table that new invoices and payments add or change.
 
+    ``batch`` holds both, stacked: its payments are the rows with a ``payment_id``.
+
     A row remembers its payments as one sum per day. That is enough to move ``settled_on`` when a
     back-dated payment arrives, and the calendar bounds the row's size.
     """
-    arrivals = _arrivals(invoices, payments)
+    arrivals = _arrivals(batch, F.isnotnull("payment_id"))
     known = _touched(stored, arrivals).select(
         *INVOICE, "partner_id", "total_amount", F.inline_outer("days")
     )

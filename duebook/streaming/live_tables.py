@@ -26,12 +26,11 @@ def start_balances(runner: StreamRunner, side: str = AR) -> StreamingQuery:
     """Keep ``live_balances``, settlement days included, current for one side."""
 
     def merge(draft: Draft, batch: DataFrame, _: datetime) -> None:
-        changed = merge_settlements(
-            draft.read(LIVE_BALANCES, SETTLEMENTS),
-            invoices=batch.where("payment_id IS NULL"),
-            payments=batch.where("payment_id IS NOT NULL"),
-        )
-        draft.write(Upsert(LIVE_BALANCES, materialize(changed), INVOICE))
+        changed = merge_settlements(draft.read(LIVE_BALANCES, SETTLEMENTS), batch)
+        # An upsert scans its rows several times, unless it creates the table.
+        if LIVE_BALANCES in draft.tables:
+            changed = materialize(changed)
+        draft.write(Upsert(LIVE_BALANCES, changed, INVOICE))
 
     return runner.start(
         stack(runner.read(Table(side, entity)) for entity in (INVOICES, PAYMENTS)), merge

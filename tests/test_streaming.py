@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 from random import Random
 
@@ -152,6 +153,35 @@ def test_alerts_over_null_repeated_and_conflicting_rows(spark, folder_of, runner
     assert released.read("credit_alert_invoices").count() == len(books.rows[BILLS])
 
 
+def test_balances_read_the_first_batch_once_and_later_ones_twice(runner_over):
+    runner = runner_over(None)
+    for invoice_id, passes in ((1, 1), (2, 2)):
+        _deliver(runner, _paid_invoice(invoice_id).rows)
+        assert _rows_read(live_tables.start_balances(runner)) == 2 * passes
+
+
+def test_balances_over_empty_null_and_repeated_rows(runner_over):
+    # The broken rows are made up for the test.
+    first = Books().invoice(AR, 1, 1, 10).invoice(AR, 2, None, None).invoice(AR, None, 3, 7)
+    first.payment(AR, 1, 6).payment(AR, 1, 6, payment_id=1).payment(AR, 1, None)
+    later = Books().invoice(AR, 1, 2, 12).payment(AR, 2, 4, None).payment(AR, None, 1)
+    later.payment(AR, 1, 9, is_deleted=None).payment(AR, 1, 50, "2026-06-01", payment_id=None)
+    runner = runner_over(None)
+    for books in (Books(), first, later):
+        _deliver(runner, books.rows)
+        live_tables.start_balances(runner).awaitTermination()
+    balances = runner.store.current().read(live_tables.LIVE_BALANCES)
+    assert_same_rows(
+        balances.drop("side", "days"),
+        [
+            (1, 2, 12, 3, 12, 0, date(2026, 7, 1)),
+            (2, None, None, 1, 4, None, None),
+            (None, 3, 7, 0, 0, 7, None),
+            (None, None, None, 1, 1, None, None),
+        ],
+    )
+
+
 class _StopsAfterPublishing(TableStore):
     def apply(self, *arguments, **options):
         super().apply(*arguments, **options)
