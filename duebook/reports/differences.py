@@ -38,7 +38,8 @@ def _as_text(value: str, type_name: str) -> str:
 
 def _differences(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
     def keyed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(F.col(table.id).alias("row_id"), F.struct("*").alias(name))
+        # The flag tells a row of nulls from a row that the version lacks.
+        return rows.withColumn("is_stored", F.lit(True)).alias(name)
 
     def finding(column: str, change: str, before: str = "NULL", after: str = "NULL") -> str:
         return f"""named_struct('column_name', '{column}', 'change_type', '{change}',
@@ -49,13 +50,18 @@ def _differences(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
         return f"IF(old.{name} <=> new.{name}, NULL, {finding(name, 'CHANGED', *values)})"
 
     changes = ", ".join(if_changed(name, field.type) for name, field in table.fields.items())
-    findings = f"""CASE WHEN old IS NULL THEN array({finding("*", "ADDED")})
-                        WHEN new IS NULL THEN array({finding("*", "REMOVED")})
+    findings = f"""CASE WHEN old.is_stored IS NULL THEN array({finding("*", "ADDED")})
+                        WHEN new.is_stored IS NULL THEN array({finding("*", "REMOVED")})
                         ELSE array({changes}) END"""
+    alike = " AND ".join(f"old.{name} <=> new.{name}" for name in ("is_stored", *table.fields))
     return (
         keyed(old, "old")
-        .join(keyed(new, "new"), "row_id", "full")
-        .where("NOT old <=> new")
-        .selectExpr(f"'{table.name}' AS table_name", "row_id", f"inline({findings})")
+        .join(keyed(new, "new"), F.expr(f"old.{table.id} = new.{table.id}"), "full")
+        .where(f"NOT ({alike})")
+        .selectExpr(
+            f"'{table.name}' AS table_name",
+            f"coalesce(old.{table.id}, new.{table.id}) AS row_id",
+            f"inline({findings})",
+        )
         .where("change_type IS NOT NULL")
     )

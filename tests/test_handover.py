@@ -13,6 +13,7 @@ from duebook.jobs.reminders import prepare_mailing
 from duebook.operators.journal import postings
 from duebook.operators.reminders import Letter
 from duebook.reports.differences import version_differences
+from duebook.schema import PAYMENTS, Table
 from duebook.sources.outbox import OVERDUE_MESSAGES, UNADDRESSED_MESSAGES, Outbox
 from duebook.sources.store import attach_ledger
 from tests.books import TODAY, Books, days_ago, small_firm
@@ -83,3 +84,21 @@ def test_versions_are_compared_exactly(spark, folder_of, tmp_path):
     ]
     unchanged = version_differences(second, second)
     assert unchanged.isEmpty() and not unchanged.inputFiles()
+
+
+def test_versions_with_null_and_repeated_ids_are_compared(spark, folder_of, tmp_path):
+    # The broken rows are made up for the test.
+    old = Books().partner(AR, 1).partner(AR, 1).partner(AR, 2).invoice(AR, None, 1, 5)
+    new = Books().partner(AR, 1, email="a").partner(AR, 2).partner(AR, 2).invoice(AR, None, 1, 5)
+    old.rows[Table(AP, PAYMENTS)].append({})
+    new.rows[Table(AR, PAYMENTS)].append({})
+    store = TableStore(spark, str(tmp_path))
+    first, second = (store.apply(attach_ledger, folder_of(books)) for books in (old, new))
+    assert rows_of(version_differences(first, second)) == [
+        ("ap_payments", None, "*", "REMOVED", None, None),
+        ("ar_customers", 1, "email", "CHANGED", None, "a"),
+        ("ar_customers", 1, "email", "CHANGED", None, "a"),
+        ("ar_invoices", None, "*", "ADDED", None, None),
+        ("ar_invoices", None, "*", "REMOVED", None, None),
+        ("ar_payments", None, "*", "ADDED", None, None),
+    ]

@@ -17,10 +17,12 @@ from duebook.plans import joins, windows
 from duebook.queries import aging as aging_queries
 from duebook.queries import audit, intake, netting, reports
 from duebook.queries.setting import CLOSED_MONTHS, RUN_DAY, RUN_TIME
+from duebook.reports.differences import version_differences
 from duebook.reports.history import month_end_trend
-from duebook.schema import INVOICES, SUBMISSIONS, UPDATES
+from duebook.schema import INVOICES, SUBMISSIONS, TABLES, UPDATES
 from duebook.sources.catalog import read_catalog, save_bucketed
 from duebook.sources.files import read_load_lines, read_table
+from duebook.sources.store import attach_ledger
 from tests.comparing import rows_of
 
 # The thresholds of a large cluster, scaled down to the size of the test tables.
@@ -165,3 +167,11 @@ def test_aging_needs_no_more_shuffles_after_an_update(
         plan_of(aging(of, AR, RUN_DAY)) for of in (read_ledger(spark, odd_folder), updated.ledger())
     )
     assert after.count("Exchange") == before.count("Exchange")
+
+
+def test_versions_are_scanned_once_and_joined_as_plain_columns(odd_folder, store_of, plan_of):
+    store = store_of(None)
+    old, new = (store.apply(attach_ledger, odd_folder) for _ in range(2))
+    plan = plan_of(version_differences(old, new))
+    assert plan.count("FileScan") == 2 * len(TABLES)
+    assert not re.search(r"Project .*struct\(", plan)
